@@ -1,6 +1,7 @@
 """How the markets and their places compare."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from vacancylens.analytics.reports import posting_counts
 from vacancylens.analytics.skills import leading_skills
 from vacancylens.functions import fields
 from vacancylens.functions.numbers import percent, whole_euros
-from vacancylens.functions.text import names_where, or_null
 from vacancylens.operators.bridge import flag_tagged
 from vacancylens.operators.cleaning import dedup_keep_first
 from vacancylens.operators.joins import join_null_safe
@@ -88,25 +88,35 @@ def area_rollup(postings: DataFrame) -> DataFrame:
 def dashboard_cube(jobs: DataFrame, job_skills: DataFrame, filters: Sequence[str] = DASHBOARD_FILTERS) -> DataFrame:
     """Demand, company and salary measures for every subset of the dashboard's filters, named in ``grouped_by``.
 
-    Postings are first reduced to the cells of the finest grouping. Only these are expanded into the subsets.
+    Spark's ``cube`` would shuffle each distinct salary and company once per subset. Here postings are first reduced to
+    the cells of the finest grouping, and cells are expanded into their groups only after the large shuffles.
     """
-    keys = ["grouped_by", *filters]
-    grouped_by = F.coalesce(or_null(names_where({name: F.grouping(name) == 0 for name in filters})), F.lit("all"))
-
-    def cube(rows: DataFrame, *measures: Column) -> DataFrame:
-        return rows.cube(*filters).agg(grouped_by.alias("grouped_by"), *measures)
-
     cell = F.struct(*filters).alias("cell")
-    cells = flag_tagged(jobs, job_skills).groupBy(*filters).agg(F.count_if("has_skill").alias("n")).select("*", cell)
-    groups = cube(cells, F.sum("n").alias("n_with_skill"), F.collect_list("cell").alias("cells"))
-    members = checkpoint(groups.select(*keys, "n_with_skill", F.explode("cells").alias("cell"), F.lit(1).alias("sign")))
-    pay = pooled_medians(value_counts(jobs, [cell], "salary_eur"), members, [*keys, "n_with_skill"])
-    companies = cube(jobs.select(*filters, "company").distinct(), F.count_distinct("company").alias("n_companies"))
-    return join_null_safe(pay, companies, keys).select(
-        *keys,
+    cells = flag_tagged(jobs, job_skills).groupBy(cell).agg(F.count_if("has_skill").alias("n"))
+    members = checkpoint(cells.withColumn("group", F.explode(_groups_of(F.col("cell"), filters))).select(
+        "cell", "group", F.sum("n").over(Window.partitionBy("group")).alias("n_with_skill"), F.lit(1).alias("sign")
+    ))
+    pay = pooled_medians(value_counts(jobs, [cell], "salary_eur"), members, ["group", "n_with_skill"])
+
+    footprints = jobs.groupBy("company").agg(F.collect_set(cell).alias("cells"))
+    groups = F.array_distinct(F.flatten(F.transform("cells", lambda cell: _groups_of(cell, filters))))
+    companies = footprints.withColumn("group", F.explode(groups)).groupBy("group").agg(F.count("company").alias("n"))
+    return pay.join(companies, "group").select(
+        "group.*",
         F.col("n_rows").alias("total_jobs"),
-        "n_companies",
+        F.col("n").alias("n_companies"),
         "n_with_skill",
         F.col("n_values").alias("n_with_salary"),
         whole_euros("median").alias("median_salary_eur"),
     )
+
+
+def _groups_of(cell: Column, filters: Sequence[str]) -> Column:
+    """The cell's group in each subset of the filters, with null for the filters outside the subset."""
+    subsets = [subset for size in range(len(filters) + 1) for subset in combinations(filters, size)]
+
+    def group(subset: Column) -> Column:
+        values = [F.when(F.find_in_set(F.lit(name), subset) > 0, cell[name]).alias(name) for name in filters]
+        return F.struct(subset.alias("grouped_by"), *values)
+
+    return F.transform(F.lit([",".join(subset) or "all" for subset in subsets]), group)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacancylens.operators.materialize import broadcast_if_small
 from vacancylens.settings import MIN_SKILL_POSTINGS
 
 
@@ -30,7 +31,7 @@ def frequent_skills(pairs: DataFrame, min_postings: int = MIN_SKILL_POSTINGS) ->
 
 def semi_join_frequent_skills(rows: DataFrame, frequent: DataFrame) -> DataFrame:
     """The rows whose skill is among the frequent ones."""
-    return rows.join(frequent, "skill", "left_semi")
+    return rows.join(broadcast_if_small(frequent.select("skill")), "skill", "left_semi")
 
 
 def anti_join_without_skill(jobs: DataFrame, job_skills: DataFrame, skill: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on columns of the same name, in which null equals null as it does in grouping."""
+    """An inner, left or anti join on columns of the same name, in which null equals null as it does in grouping."""
     aliases = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())

@@ -21,7 +21,8 @@ def extract_skills(
     hundreds of labels or more, use ``tag_with_term_table``.
     """
     all_spellings = [spelling for label in spellings for spelling in spellings[label]]
-    found = {label: mentions_any("_digest", spellings[label]) for label in spellings}
+    has_any = F.col("_digest") != ""
+    found = {label: has_any & mentions_any("_digest", spellings[label]) for label in spellings}
     found |= {label: advert_text().rlike(pattern) for label, pattern in patterns.items()}
     digested = postings.withColumn("_digest", keyword_digest(advert_text(), all_spellings))
     return digested.withColumn("skills", labels_where(found)).drop("_digest")

@@ -61,26 +61,31 @@ def upsert_jobs(target: VersionedTable, incoming: DataFrame) -> DataFrame:
     """
     version = target.next_version()
     target.merge(incoming, version=version)
+    rows, is_merged = target.read_with_versions(), F.col("written_by") == version
     stored_before = target.read(before=version).select("id", F.lit("updated").alias("action"))
-    merged = incoming.select("id").join(stored_before, "id", "left").fillna({"action": "inserted"})
-    return target.read().join(merged, "id", "left").fillna({"action": "kept"})
+    merged = rows.where(is_merged).join(stored_before, "id", "left").fillna({"action": "inserted"})
+    kept = rows.where(~is_merged).withColumn("action", F.lit("kept"))
+    return merged.unionByName(kept).drop("written_by")
 
 
 def merge_job_skills(target: VersionedTable, jobs: DataFrame, postings: DataFrame) -> DataFrame:
-    """Bring the bridge in step with a new collection of raw postings.
+    """Bring the bridge in step with a new collection of raw postings, writing only the inserts and deletes.
 
     A posting that was seen again gets exactly the labels of its new text. Other stored postings keep theirs, and
     orphans, null ids and repeats go. Returns each old or new pair with its ``action``: 'inserted', 'deleted' or 'kept'.
     """
     fresh = job_skills_long(dedup_keep_first(postings, ["title", "description"]))
+    pairs = target.read().withColumn("is_fresh", F.lit(False)).union(fresh.withColumn("is_fresh", F.lit(True)))
+    sides = pairs.groupBy(*JOB_SKILLS).agg(
+        F.count_if(~F.col("is_fresh")).alias("n_stored"), F.max("is_fresh").alias("is_fresh")
+    )
     not_seen_again = jobs.select("id").join(drop_null_ids(postings).select("id").distinct(), "id", "left_anti")
-    old = target.read().where(F.col("job_id").isNotNull())
-    pairs = old.withColumn("is_old", F.lit(True)).union(fresh.withColumn("is_old", F.lit(False)))
-    sides = pairs.groupBy(*JOB_SKILLS).agg(F.max("is_old").alias("is_old"), (~F.min("is_old")).alias("is_fresh"))
     stays = F.col("is_fresh") | F.col("id").isNotNull()
-    action = F.when(~F.col("is_old"), "inserted").when(stays, "kept").otherwise("deleted")
+    action = F.when(F.col("n_stored") == 0, "inserted").when(stays, "kept").otherwise("deleted")
     judged = sides.join(not_seen_again, F.col("job_id") == F.col("id"), "left")
-    actions = checkpoint(judged.select(*JOB_SKILLS, action.alias("action")))
-    # Null ids and repeats have no key of their own to be deleted by, so the result is committed as a snapshot.
-    target.replace(actions.where(F.col("action") != "deleted"))
-    return actions
+    actions = checkpoint(judged.select(*JOB_SKILLS, "n_stored", action.alias("action")))
+
+    # Writing a repeated pair once more replaces all its stored copies by that one.
+    is_deleted = F.col("action") == "deleted"
+    target.merge(actions.where(~is_deleted & (F.col("n_stored") != 1)), deletes=actions.where(is_deleted))
+    return actions.where(F.col("job_id").isNotNull()).drop("n_stored")

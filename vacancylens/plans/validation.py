@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vacancylens.analytics.quality import check_postings
 from vacancylens.plans.parallel import run_together
-from vacancylens.schemas import SIGHTING_KEY
 from vacancylens.sources.warehouse import Warehouse
 
 
@@ -19,6 +18,6 @@ def validate_postings(postings: DataFrame, warehouse: Warehouse) -> tuple[DataFr
     checked, sound = check_postings(postings), F.col("reasons") == ""
     outputs = {"accepted": checked.where(sound).drop("reasons"), "quarantine": checked.where(~sound)}
     accepted, quarantine = run_together(warehouse.spark, [
-        partial(warehouse.save, rows.dropDuplicates(list(SIGHTING_KEY)), name) for name, rows in outputs.items()
+        partial(warehouse.save, rows.distinct(), name) for name, rows in outputs.items()
     ])
     return accepted, quarantine

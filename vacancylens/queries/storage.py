@@ -8,7 +8,7 @@ from vacancylens.analytics import premium, profiles
 from vacancylens.plans import exports, maintenance, reporting
 from vacancylens.plans.parallel import run_together
 from vacancylens.queries import reports
-from vacancylens.queries.sql_parts import MEDIAN_EUR, SALARY, finite, position
+from vacancylens.queries.sql_parts import JOB_COLUMNS, MEDIAN_EUR, SALARY, finite, position
 from vacancylens.schemas import JOB_SKILLS, JOBS
 from vacancylens.sources.dataset import read_jobs_and_skills, read_table
 from vacancylens.sources.files import new_work_folder
@@ -99,6 +99,20 @@ def export_skills_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_skills_long(spark, folder)
 
 
+SINK_CLEAN_CSV_SQL = f"""
+SELECT {JOB_COLUMNS}, (SELECT count(*) FROM job_skills WHERE coalesce(job_id, '') = id) AS n_skill_rows
+FROM ({EXPORT_JOBS_FLAT_SQL}) JOIN (SELECT id, description, nullif(url, '') AS url FROM jobs) USING (id)
+"""
+
+
+def sink_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write full CSV copies of both tables, and read each posting back with its number of bridge rows."""
+    folder = new_work_folder(spark, "copies")
+    exports.sink_clean_csv(*read_jobs_and_skills(spark, data_dir), folder)
+    jobs, job_skills = exports.read_clean_csv(spark, folder)
+    return jobs.join(job_skills.groupBy("job_id").count().toDF("id", "n_skill_rows"), "id", "left").fillna(0, "n_skill_rows")
+
+
 EXPORT_SKILL_PREMIUM_SQL = reports.SKILL_PREMIUM_SQL
 
 

@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs were tuned under. Results don't depend on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +19,16 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Start a session, or return the running one. Without ``master``, spark-submit's choice applies."""
     builder = SparkSession.builder.appName("vacancylens").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply those of the settings that the session leaves unset, until the block ends."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,8 +1,9 @@
 """Defaults of the market study. Every function that uses one also takes it as a parameter."""
 
-# Markets searched, and the paging limits of the postings API.
+# Markets and phrases searched, and the paging limits of the postings API.
 COUNTRY_NAMES = {"it": "italy", "de": "germany", "nl": "netherlands", "fr": "france", "es": "spain", "gb": "britain"}
 COUNTRIES = tuple(COUNTRY_NAMES)
+PHRASES = ("data analyst", "business analyst")
 MAX_PAGES = 20
 PAGE_SIZE = 50
 

@@ -45,11 +45,17 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder of few entries; none if the folder doesn't exist."""
+    """The sorted names in a folder; none if the folder doesn't exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size in bytes of every file in a folder, by name."""
+    file_system, location = _locate(spark, folder)
+    return {file.getPath().getName(): file.getLen() for file in file_system.listStatus(location) if file.isFile()}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,5 +91,5 @@ def temporary_work_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

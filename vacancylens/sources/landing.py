@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vacancylens.operators.materialize import local_table
 from vacancylens.schemas import RAW_PAGES, ddl
-from vacancylens.sources.files import qualified
+from vacancylens.sources.files import file_sizes, qualified
 from vacancylens.sources.page_store import PageStore
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -25,7 +25,11 @@ def stream_raw_pages(spark: SparkSession, folder: str, max_files_per_batch: int
 
 def unscanned_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that Spark's scans pass over, empty and hidden ones, with '' as body. None can be a usable page."""
-    sizes = PageStore(qualified(spark, folder)).sizes()
+    try:
+        sizes = PageStore(qualified(spark, folder)).sizes()
+    except (OSError, ValueError):
+        # Arrow lists much faster, but doesn't reach every file system that Spark does.
+        sizes = file_sizes(spark, folder)
     names = [name for name, size in sizes.items() if size == 0 or _is_hidden(name)]
     return local_table(spark, [(name, None, "") for name in names], ddl(RAW_PAGES))
 

@@ -7,12 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylens.operators.joins import join_null_safe
 from vacancylens.operators.materialize import local_table
+from vacancylens.operators.ordering import top_per_group
 from vacancylens.schemas import ddl
 from vacancylens.sources import files
 
 _MARKER = "_COMMITTED"
-_CHANGE_COLUMNS = {"_version": "bigint", "_deleted": "boolean"}
 
 
 class _Version(NamedTuple):
@@ -28,7 +29,7 @@ class VersionedTable:
     writes no more than its own rows and cannot harm readers. After ``max_changes`` merges the next one writes a new
     snapshot, which keeps reads cheap. Folders before the last two snapshots are no longer read and may be expired.
 
-    Key columns must not be null. There may be one writer at a time.
+    There may be one writer at a time.
     """
 
     def __init__(
@@ -44,36 +45,43 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the version of that number."""
+        return self.read_with_versions(before).select(*self.columns)
+
+    def read_with_versions(self, before: int | None = None) -> DataFrame:
+        """``read``, with the number of the version that last wrote each row as ``written_by``."""
         live = self._live_versions(before)
-        snapshot = self._scan([version.path for version in live if version.is_snapshot], self.columns)
-        change_paths = [version.path for version in live if not version.is_snapshot]
-        if not change_paths:
-            return snapshot
-        changes = self._scan(change_paths, self.columns | _CHANGE_COLUMNS)
-        unchanged = snapshot.join(changes, self.key, "left_anti")
-        if len(change_paths) > 1:
-            newest = F.max_by(F.struct(*self.columns, "_deleted"), "_version")
-            changes = changes.groupBy(*self.key).agg(newest.alias("newest")).select("newest.*")
-        return self._combine(unchanged, changes)
+        rows = self._scan(live[:1]).drop("deleted")
+        if len(live) > 1:
+            changes = self._scan(live[1:])
+            newest = top_per_group(changes, self.key, 1, F.desc("written_by")) if len(live) > 2 else changes
+            rows = self._apply(newest, rows)
+        return rows
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit a snapshot that replaces all rows."""
-        self._commit(rows.select(*self.columns), self._claim(version), "snapshot")
+        version = self._claim(version)
+        self._commit(self._stamp(rows.select(*self.columns), version), version, "snapshot")
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None) -> None:
-        """Commit rows that replace or add to the stored ones by key, and keys to delete. No key may occur twice."""
+        """Commit rows that replace all stored ones of their key, and keys to delete. No key may be given twice."""
         version = self._claim(version)
-        changes = upserts.select(*self.columns, F.lit(False).alias("_deleted"))
+        changes = upserts.select(*self.columns, F.lit(False).alias("deleted"))
         if deletes is not None:
-            tombstones = deletes.select(*self.key, F.lit(True).alias("_deleted"))
+            tombstones = deletes.select(*self.key, F.lit(True).alias("deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
+        changes = self._stamp(changes, version)
         if 0 < len(self._live_versions()) <= self.max_changes:
-            self._commit(changes.withColumn("_version", F.lit(version).cast("bigint")), version, "changes")
+            self._commit(changes, version, "changes")
         else:
-            self.replace(self._combine(self.read().join(changes, self.key, "left_anti"), changes), version)
+            self._commit(self._apply(changes, self.read_with_versions()), version, "snapshot")
+
+    def _apply(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
+        unchanged = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
+        return unchanged.union(changes.where(~F.col("deleted")).select(*rows.columns))
 
-    def _combine(self, unchanged: DataFrame, changes: DataFrame) -> DataFrame:
-        return unchanged.select(*self.columns).union(changes.where(~F.col("_deleted")).select(*self.columns))
+    @staticmethod
+    def _stamp(rows: DataFrame, version: int) -> DataFrame:
+        return rows.withColumn("written_by", F.lit(version).cast("bigint"))
 
     def _claim(self, version: int | None) -> int:
         free = self.next_version()
@@ -99,7 +107,8 @@ class VersionedTable:
                     break
         return live
 
-    def _scan(self, paths: list[str], columns: Mapping[str, str]) -> DataFrame:
-        if not paths:
-            return local_table(self.spark, [], ddl(columns))
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+    def _scan(self, versions: list[_Version]) -> DataFrame:
+        schema = ddl({**self.columns, "written_by": "bigint", "deleted": "boolean"})
+        if not versions:
+            return local_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*[version.path for version in versions])

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vacancylens.operators.pages import page_records, parse_pages, skip_corrupt_pages
 from vacancylens.schemas import POSTING_FIELDS, SIGHTING_KEY, ddl
+from vacancylens.session import default_settings
 from vacancylens.sources.files import join_path
 from vacancylens.sources.landing import stream_raw_pages, unscanned_files
 from vacancylens.streaming.job import StreamingJob
@@ -25,7 +26,10 @@ class PageIngest(StreamingJob):
 
     def run(self) -> None:
         """Take the files that have landed since the last run."""
-        self.catch_up(stream_raw_pages(self.spark, self.page_folder))
+        # Spark would look up each of a batch's many small files in a task of its own.
+        tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism}
+        with default_settings(self.spark, tasks):
+            self.catch_up(stream_raw_pages(self.spark, self.page_folder))
 
     def read(self) -> DataFrame:
         """All ingested postings, nested as they were delivered."""

@@ -5,13 +5,13 @@ RocksDB on the executors' disks and in the checkpoint rather than on the heap.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vacancylens.schemas import RAW_POSTINGS, ddl
+from vacancylens.session import default_settings
 from vacancylens.sources.files import join_path
 from vacancylens.sources.versioned import VersionedTable
 
@@ -45,7 +45,7 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the job with the arguments of ``DataStreamWriter.trigger``, such as ``processingTime='1 minute'``."""
         writer = self.writer(stream).option("checkpointLocation", join_path(self.folder, "checkpoint"))
-        with _defaults(self.spark, _STATE_SETTINGS):
+        with default_settings(self.spark, _STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -87,16 +87,3 @@ class LiveTable(StreamingJob):
         else:
             # Stateful operators commit their state only when the batch is read to its end.
             batch.write.save(format="noop", mode="overwrite")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set what the session leaves unset while a query starts. The query keeps a copy of the settings."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
