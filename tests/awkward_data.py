@@ -18,7 +18,7 @@ TITLES = [
     "back\\slash\\", "Stagista\r\n🚀", "#1 Power", "Internship\t",
 ]
 TEXTS = [
-    "", "SQL and Power-BI, fully remote", "BI tools: python/R, NoSQL", "TÉLÉTRAVAIL; Big Query; C++", "x" * 500,
+    "", "SQL and Power-BI, fully remote", "BI tools: python/R, NoSQL", "TÉLÉTRAVAIL; Big\u00a0Query; C++", "x" * 500,
     "excel " * 100, "Éxcel, sql_server, (R) and .NET", "home  office, Google Sheets, english",
 ]
 COMPANIES = ["Big Agency Ltd"] * 4 + ["big agency", "Zeta", "Ähre", "", " Acme, Inc. ", None]
@@ -33,7 +33,7 @@ TIMES = [
 FLAGS = ["0", "0", "0", "1", " 2 ", "-0", "TRUE", "false", "1.0", "yes", "", None]
 AREAS = [
     None, [], ["Italia"], ["Italia", "Lazio", " Roma\t"], ["Italia", "Lazio", "Roma", "EUR"], ["Italia", " ", "Roma"],
-    ["Italia", None], ["Italia", "Umbria", " Roma"], [None, "Lazio"],
+    ["Italia", None], ["Italia", "Umbria", "\u00a0Roma"], [None, "Lazio"],
 ]
 PHRASES = ["Data Analyst", "data  analyst!", "BI analyst P3", "Analyste données", "???"]
 TERMS = [

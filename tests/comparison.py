@@ -19,13 +19,8 @@ def run_sql(sql, data_dir):
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result, sql, data_dir):
-    """Same columns, types and rows, in any order. Doubles may differ in their last bits."""
-    assert_same_table(result.toArrow(), run_sql(sql, data_dir))
-
-
 def assert_same_table(actual, expected):
-    """The comparison behind ``assert_matches_sql``, on two Arrow tables."""
+    """Two Arrow tables have the same columns, types and rows, in any order. Doubles may differ in their last bits."""
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):

@@ -13,7 +13,6 @@ def spark(tmp_path_factory):
     """A session far from UTC, so that any dependence on the time zone shows."""
     session = build_session("local[*]", {
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

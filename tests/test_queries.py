@@ -22,7 +22,7 @@ def dataset(request, spark, data_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, dataset):
     """The selected queries, started side by side, since one small query keeps only one core busy."""
-    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    selected = {item.callspec.params["name"] for item in request.session.items if item.path == request.path}
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
         name: pool.submit(lambda query=query: query.run(spark, dataset).toArrow())

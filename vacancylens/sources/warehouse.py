@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,6 +40,8 @@ class Warehouse:
         """Create the namespace and the two typed tables unless they exist. Existing rows stay."""
         location = re.sub(r"['\\]", r"\\\g<0>", self.path("tables"))
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION '{location}'")
+        if unquote(self.spark.catalog.getDatabase(f"`{self.namespace}`").locationUri) != self.path("tables"):
+            raise ValueError(f"the namespace {self.namespace} belongs to another folder than {self.folder}")
         for name, columns in _CATALOG_TABLES.items():
             if not self.spark.catalog.tableExists(self.table_name(name)):
                 files.make_folder(self.spark, self.path("tables", name))
