@@ -15,7 +15,8 @@ def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(data_dir) / f"{name}.parquet"
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
@@ -28,7 +29,8 @@ def assert_same_table(actual, expected):
 
 
 def _columns(table):
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    kinds = ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types]
+    return list(zip(table.schema.names, kinds))
 
 
 def _sorted_rows(table):

@@ -44,7 +44,7 @@ def test_date_is_kept_as_written(spark):
 
 
 def test_salary_is_the_mean_of_the_bounds_present(spark):
-    cases = [(30_000, 40_000, 35_000), (30_000, None, 30_000), (math.nan, 9, 9), (0, 40, 20), (50, 10, 30), (math.inf, None, None)]
+    cases = [(30, 41, 35.5), (30, None, 30), (math.nan, 9, 9), (0, 40, 20), (50, 10, 30), (math.inf, None, None)]
     postings = postings_table(spark, [{"salary_min": low, "salary_max": high} for low, high, _ in cases])
     assert values(cleaning.clean_sightings(postings), "salary_mid") == [mid for *_, mid in cases]
 

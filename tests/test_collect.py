@@ -35,7 +35,8 @@ REQUEST = PageRequest("it", "R&D analyst", 2, 50, "it_r_d_analyst_p2.json")
 
 @pytest.fixture
 def collect(spark, tmp_path):
-    phrases = table(spark, SEARCH_PHRASES, [{"phrase_id": 1, "phrase": "Data Analyst"}, {"phrase_id": 2, "phrase": "data analyst!"}])
+    one_search = [{"phrase_id": 1, "phrase": "Data Analyst"}, {"phrase_id": 2, "phrase": "data analyst!"}]
+    phrases = table(spark, SEARCH_PHRASES, one_search)
 
     def run(mirror_name, bodies, **limits):
         source = MirrorSource(PageStore(qualified(spark, write_pages(tmp_path / mirror_name, bodies))))

@@ -13,10 +13,11 @@ from vacancylens.analytics.intervals import skill_premium_intervals
 def market(spark):
     """60,000 postings whose skills range from rare to nearly universal, some tied to the best or worst pay."""
     salary = F.exp(F.randn(seed=1) / 2 + 11)
+    day = F.date_add(F.lit(NOON.date()), (F.rand(seed=4) * 50).cast("int"))
     jobs = spark.range(0, 60_000, numPartitions=7).select(
         F.col("id").cast("string"),
         F.when(F.rand(seed=2) < 0.7, "gb").otherwise("fr").alias("country"),
-        F.when(F.rand(seed=3) < 0.9, F.date_add(F.lit(NOON.date()), (F.rand(seed=4) * 50).cast("int"))).alias("created"),
+        F.when(F.rand(seed=3) < 0.9, day).alias("created"),
         F.when(F.rand(seed=5) < 0.3, F.round(salary, -4)).when(F.rand(seed=6) < 0.9, salary).alias("salary_eur"),
         F.rand(seed=7).alias("luck"),
     ).toPandas()
@@ -45,7 +46,8 @@ def test_salary_quantiles(market):
     bands = sketches.approx_salary_quantiles(jobs).collect()
     assert len(bands) == 2 * (month.nunique() + 1) * len(sketches.PERCENTILES)
     for band in bands:
-        group = salaried["salary_eur"][(salaried["country"] == band.country) & ((month == band.period) | (band.period == "all"))]
+        in_period = (month == band.period) | (band.period == "all")
+        group = salaried["salary_eur"][(salaried["country"] == band.country) & in_period]
         assert band.n_with_salary == len(group)
         assert_rank_within_one_percent(band.salary_eur, group, band.pct / 100)
 
@@ -83,7 +85,8 @@ def test_top_companies_survive_a_flood_of_rare_names(spark):
     row = F.col("id")
     name = F.when(row < 3_000, "").when(row < 5_399, "just too small").when(row >= 200_000, "agency")
     postings = spark.range(0, 300_000, numPartitions=3).select(
-        F.lit("gb").alias("country"), F.struct(name.otherwise(row.cast("string")).alias("display_name")).alias("company")
+        F.lit("gb").alias("country"),
+        F.struct(name.otherwise(row.cast("string")).alias("display_name")).alias("company"),
     )
     leaders = dict(values(sketches.approx_top_companies(postings), "company", "approx_rows"))
     assert leaders == pytest.approx({"": 3_000, "agency": 100_000}, abs=0.002 * 300_000)
@@ -97,7 +100,8 @@ def test_intervals_match_resampling_the_postings(spark, n_with, n_without):
     jobs, job_skills = jobs_and_bridge(spark, [*rows, {"skills": ["sql", "unsalaried"]}])
 
     (row,) = skill_premium_intervals(jobs, job_skills, min_postings=1).collect()
-    assert (row.n_with, row.n_without, row.diff_eur) == (n_with, n_without, round(np.median(having) - np.median(lacking)))
+    assert (row.n_with, row.n_without) == (n_with, n_without)
+    assert row.diff_eur == round(np.median(having) - np.median(lacking))
     resampled = np.subtract(*[np.median(random.choice(side, (5_000, len(side))), axis=1) for side in (having, lacking)])
     assert np.percentile(resampled, 1.5) - 1 <= row.ci_low <= np.percentile(resampled, 3.5) + 1
     assert np.percentile(resampled, 96.5) - 1 <= row.ci_high <= np.percentile(resampled, 98.5) + 1
@@ -106,9 +110,9 @@ def test_intervals_match_resampling_the_postings(spark, n_with, n_without):
 
 def test_intervals_of_a_very_large_side_follow_the_normal_limit(spark):
     size = 1_000_000
-    jobs = spark.range(-1, size).select(F.col("id").cast("string").alias("id"), F.col("id").cast("double").alias("salary_eur"))
+    jobs = spark.range(-1, size).selectExpr("string(id) AS id", "double(id) AS salary_eur")
     job_skills = spark.createDataFrame([("-1", "sql")], "job_id string, skill string")
     (row,) = skill_premium_intervals(jobs, job_skills, min_postings=1).collect()
     half_width = 1.96 * size**0.5 / 2
     assert row.diff_eur == -500_001
-    assert (row.ci_low, row.ci_high) == pytest.approx((-500_000 - half_width, -500_000 + half_width), abs=half_width / 20)
+    assert (row.diff_eur - row.ci_low, row.ci_high - row.diff_eur) == pytest.approx((half_width, half_width), rel=0.05)

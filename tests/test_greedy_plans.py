@@ -85,7 +85,11 @@ def test_skill_learning_path(spark):
     draw = random.Random(10)
     labels = ["sql", "excel", "python", "dax", "git", "r", "sas", "english"]
     rows = [
-        {"country": draw.choice(["gb", "fr"]), "is_junior": n % 4 > 0, "skills": draw.choices(labels, k=draw.randrange(5))}
+        {
+            "country": draw.choice(["gb", "fr"]),
+            "is_junior": n % 4 > 0,
+            "skills": draw.choices(labels, k=draw.randrange(5)),
+        }
         for n in range(120)
     ]
     rows += [
@@ -94,6 +98,7 @@ def test_skill_learning_path(spark):
     ]
     expected = []
     for country in ("at", "fr", "gb", "nl"):
-        baskets = [set(row["skills"]) - {"english", "italian"} for row in rows if row["country"] == country and row["is_junior"]]
+        juniors = [row for row in rows if row["country"] == country and row["is_junior"]]
+        baskets = [set(row["skills"]) - {"english", "italian"} for row in juniors]
         expected += plain_learning_path(country, [basket for basket in baskets if basket])
     assert sorted(skill_learning_path(*jobs_and_bridge(spark, rows)).collect()) == expected

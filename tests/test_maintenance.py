@@ -21,11 +21,14 @@ def test_upsert_replaces_whole_rows_and_a_repeat_changes_nothing(spark, tmp_path
 
 
 def test_bridge_merge_removes_stale_labels_orphans_and_repeats(spark, tmp_path):
-    old = [("seen", "sql"), ("seen", "sas"), ("emptied", "git"), ("unseen", "dax"), ("unseen", "dax"), ("orphan", "r"), (None, "r")]
+    old = [("seen", "sql"), ("seen", "sas"), ("emptied", "git"), ("unseen", "dax"), ("unseen", "dax")]
+    old += [("orphan", "r"), (None, "r")]
     target = maintenance.versioned_bridge(spark, tmp_path)
     target.replace(bridge_table(spark, old))
     jobs = jobs_table(spark, [{"id": name} for name in ("seen", "emptied", "unseen")])
-    postings = postings_table(spark, [{"id": "seen", "title": "SQL, Excel"}, {"id": "emptied"}, {"id": "new", "title": "AWS"}])
+    postings = postings_table(spark, [
+        {"id": "seen", "title": "SQL, Excel"}, {"id": "emptied"}, {"id": "new", "title": "AWS"},
+    ])
     expected = [("new", "aws"), ("seen", "excel"), ("seen", "sql"), ("unseen", "dax")]
 
     actions = maintenance.merge_job_skills(target, jobs, postings)
@@ -56,7 +59,7 @@ def test_reload_touches_one_country_and_may_leave_it_empty(spark, tmp_path):
 
 def test_validation_stores_every_sighting_exactly_once(spark, tmp_path):
     postings = postings_table(spark, [
-        {"id": "1", "created": "2026-05-04T23:59:00Z", "salary_min": float("nan"), "location": {"area": ["Italia", None]}},
+        {"id": "1", "created": "2026-05-04T23:59:00Z", "salary_min": float("nan"), "location": {"area": ["UK", None]}},
         {"id": "", "created": "2026-05-05", "salary_is_predicted": "maybe", "salary_min": 5, "salary_max": 0},
     ])
     for _ in range(2):

@@ -60,7 +60,11 @@ def test_value_ranks(rows, groups):
 def test_pooled_groups_add_and_subtract_cells(spark, groups, many_partitions):
     cells = {"whole": groups["wide"], "top": sorted(groups["wide"])[200:], "other": groups["mostly missing"]}
     rows = table(spark, COLUMNS, [{"cell": name, "x": x} for name, xs in cells.items() for x in xs])
-    recipes = {"sum": [("top", 1), ("other", 1)], "rest": [("whole", 1), ("top", -1)], "none": [("top", 1), ("top", -1)]}
+    recipes = {
+        "sum": [("top", 1), ("other", 1)],
+        "rest": [("whole", 1), ("top", -1)],
+        "none": [("top", 1), ("top", -1)],
+    }
     members = [{"group": name, "cell": cell, "sign": sign} for name, parts in recipes.items() for cell, sign in parts]
     found = pooled_medians(value_counts(rows, ["cell"], "x"), table(spark, MEMBERS, members), ["group"])
     assert {name: row[1:] for name, row in by_key(found, "group").items()} == {

@@ -69,7 +69,8 @@ def test_adjusted_premium_is_the_ridge_solution(spark, countries):
 
 def test_weights_equal_raking_posting_by_posting(spark):
     rows = [*random_jobs(["gb", "gb", "fr", "it"]), {"country": "at"}]
-    rows += [{"country": "nl", "is_junior": junior, "is_remote": False, "salary_eur": pay} for junior, pay in ((False, 1.0), (True, None))]
+    rows.append({"country": "nl", "is_junior": False, "is_remote": False, "salary_eur": 1.0})
+    rows.append({"country": "nl", "is_junior": True, "is_remote": False, "salary_eur": None})
     population = [row for row in rows if row["country"] != "at"]
     salaried = [row for row in population if row["salary_eur"] is not None and math.isfinite(row["salary_eur"])]
     weight = np.ones(len(salaried))
@@ -98,8 +99,8 @@ def test_salary_model_beats_the_country_median_and_never_sees_held_out_pay(sampl
     assert error <= 0.8 * baseline
     assert pay.salary_model_error(jobs, predictions).first() == pytest.approx((len(held_out), error, baseline))
 
-    altered = jobs.withColumn("salary_eur", F.when(is_held_out(), 400_000).otherwise(F.col("salary_eur"))).repartition(3)
-    again = pay.predict_missing_salaries(altered, job_skills)
+    altered = jobs.withColumn("salary_eur", F.when(is_held_out(), 400_000).otherwise(F.col("salary_eur")))
+    again = pay.predict_missing_salaries(altered.repartition(3), job_skills)
     assert dict(values(again, "id", "predicted_salary_eur")) == dict(zip(rows["id"], rows["predicted_salary_eur"]))
 
 
@@ -128,9 +129,10 @@ def test_junior_model_uses_neither_titles_nor_held_out_labels(sample, local_jobs
 
 def test_models_score_every_row_when_there_is_nothing_to_learn(spark):
     jobs, job_skills = jobs_and_bridge(spark, [{"contract_time": "part_time"}] * 8 + [{}])
-    assert set(values(adverts.predict_contract_time(jobs), "p_part_time", "contract_time_filled")) == {(1.0, "part_time")}
+    contracts, salaries = adverts.predict_contract_time(jobs), pay.predict_missing_salaries(jobs, job_skills)
+    assert set(values(contracts, "p_part_time", "contract_time_filled")) == {(1.0, "part_time")}
     assert set(values(adverts.detect_untitled_juniors(jobs), "junior_score")) == {0.0}
-    assert all(estimate > 0 for estimate in values(pay.predict_missing_salaries(jobs, job_skills), "predicted_salary_eur"))
+    assert all(estimate > 0 for estimate in values(salaries, "predicted_salary_eur"))
 
 
 def test_suggestions_beat_the_commonest_labels(sample, baskets):

@@ -3,9 +3,10 @@
 import random
 import re
 from collections import Counter
+from datetime import date
 
 from tests.builders import by_key, jobs_table, values
-from vacancylens.analytics.employers import LEGAL_FORMS, company_name_clusters
+from vacancylens.analytics.employers import LEGAL_FORMS, company_name_clusters, top_employers
 from vacancylens.analytics.titles import canonical_job_titles, demand_and_pay_by_role
 
 
@@ -27,11 +28,11 @@ def plain_clusters(counts):
     for name in counts:
         touching = [cluster for cluster in clusters if any(linked(name, other) for other in cluster)]
         clusters = [cluster for cluster in clusters if cluster not in touching] + [{name}.union(*touching)]
-    return {
-        name: (name, counts[name], min(cluster, key=lambda n: (-counts[n], n)), len(cluster), sum(map(counts.get, cluster)))
-        for cluster in clusters
-        for name in cluster
-    }
+    rows = {}
+    for cluster in clusters:
+        canonical = min(cluster, key=lambda name: (-counts[name], name))
+        rows |= {name: (name, counts[name], canonical, len(cluster), sum(map(counts.get, cluster))) for name in cluster}
+    return rows
 
 
 def test_company_clusters_equal_comparing_every_two_names(spark):
@@ -45,6 +46,14 @@ def test_company_clusters_equal_comparing_every_two_names(spark):
     assert by_key(clusters, "company") == plain_clusters(Counter(names))
 
 
+def test_top_employers_count_variants_and_reposts_once(spark):
+    adverts = [("Acme Ltd", "Analyst"), ("Acme Ltd", "Analyst"), ("ACME", "Analyst"), (None, "Analyst")]
+    adverts += [("Zeta", "Analyst"), ("Zeta", "Engineer"), ("Tiny", "Analyst")]
+    rows = [{"company": company, "title": title, "created": date(2026, 1, 1)} for company, title in adverts]
+    ranking = top_employers(jobs_table(spark, rows), k=2).orderBy("place")
+    assert ranking.collect() == [("it", "Zeta", 2, 2, 1), ("it", "Acme Ltd", 1, 3, 2)]
+
+
 def test_titles_in_six_languages_share_roles_and_levels(spark):
     expected = {
         "Sr. Data Analyst - Retail": ("data analyst", "senior"),
@@ -68,7 +77,8 @@ def test_titles_in_six_languages_share_roles_and_levels(spark):
 
 
 def test_demand_and_pay_by_role_counts_every_posting_once(spark):
-    adverts = [("Data Platform Analyst", 10), ("DATA PLATFORM ANALYST H/F", 20), ("Data Platform Analyst", None), ("Cook", 5)]
+    adverts = [("Data Platform Analyst", 10), ("DATA PLATFORM ANALYST H/F", 20)]
+    adverts += [("Data Platform Analyst", None), ("Cook", 5)]
     report = demand_and_pay_by_role(jobs_table(spark, [{"title": title, "salary_eur": pay} for title, pay in adverts]))
     assert sorted(values(report, "role", "n_postings", "pct_of_postings", "median_salary_eur")) == [
         ("data platform analyst", 3, 75.0, 15), ("other", 1, 25.0, 5),

@@ -28,7 +28,7 @@ def test_ties_at_a_limit_add_no_rows(spark):
 
 
 def test_a_hot_key_is_spread_over_slices(spark):
-    rows = spark.range(4_000).withColumn("key", F.when(F.col("id") < 3_000, "hot").otherwise(F.col("id").cast("string")))
+    rows = spark.range(4_000).selectExpr("id", "if(id < 3000, 'hot', string(id)) AS key")
     assert max(values(into_slices(rows, "key", "id").groupBy("slice").count(), "count")) < 1_000
 
 

@@ -72,7 +72,8 @@ def test_schema_census_counts_a_field_once_per_posting(spark):
     body = page_body([{"a": {"b": 1, "c": {"d": 1}}, "a.b": 2.5}, {"a": None}, {"a": [{"e": 1}]}, 3])
     census = page_schema_drift(parse_pages(pages_table(spark, {"it_data_p1.json": body, "it_data_p2.json": body})))
     assert sorted(values(census, "field", "json_type", "n_postings", "n_files")) == [
-        ("a", "array", 2, 2), ("a", "null", 2, 2), ("a", "object", 2, 2), ("a.b", "number", 2, 2), ("a.c", "object", 2, 2),
+        ("a", "array", 2, 2), ("a", "null", 2, 2), ("a", "object", 2, 2),
+        ("a.b", "number", 2, 2), ("a.c", "object", 2, 2),
     ]
 
 
@@ -83,7 +84,7 @@ def test_folder_scan_sees_every_file(spark, tmp_path):
         "it_latin_p1.json": '{"title": "é"}'.encode("latin-1"),
         "_hidden_p1.json": "{}",
         ".notes": "x",
-        "archive.gz": "not compressed",
+        "backup 12:30.gz": "not compressed",
     }
     pages = parse_pages(scan_raw_pages(spark, write_pages(tmp_path / "landing 100%", bodies)))
     statuses = {name: row.status for name, row in by_key(triage_pages(pages), "file_name").items()}
@@ -95,5 +96,5 @@ def test_folder_scan_works_on_file_systems_that_arrow_lacks(spark, tmp_path, mon
         raise ValueError(f"unrecognised file system in {store.uri}")
 
     monkeypatch.setattr(PageStore, "sizes", unsupported)
-    bodies = {"it_empty_p1.json": "", "it_full_p1.json": "{}"}
-    assert dict(values(scan_raw_pages(spark, write_pages(tmp_path, bodies)), "file_name", "body")) == bodies
+    pages = scan_raw_pages(spark, write_pages(tmp_path, {"it_a_p1.json": "{}", "it_a_p2.json": "", "notes": "x"}))
+    assert dict(values(pages, "file_name", "body")) == {"it_a_p1.json": "{}", "it_a_p2.json": None, "notes": None}

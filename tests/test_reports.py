@@ -18,7 +18,9 @@ def test_overview_rounds_one_in_sixteen_up(spark):
 
 def test_an_unknown_estimate_flag_is_not_employer_stated(spark):
     jobs = jobs_table(spark, [{"salary_eur": 10}, {"salary_eur": 11}, {}, {"country": "at"}])
-    assert salaries.salary_medians(jobs).collect() == [("it", 11, None, None, 2, 0, 1), ("at", None, None, None, 0, 0, 2)]
+    assert salaries.salary_medians(jobs).collect() == [
+        ("it", 11, None, None, 2, 0, 1), ("at", None, None, None, 0, 0, 2),
+    ]
 
 
 def test_premium_subtracts_before_rounding_and_needs_both_sides(spark):
@@ -41,10 +43,12 @@ def test_premium_threshold_counts_distinct_pairs_including_unknown_ids(spark):
 
 def test_equal_tools_do_not_beat_each_other(spark):
     columns = {"skill": "string", "n_postings_with_skill": "bigint", "diff_eur": "bigint", "n_with_salary": "bigint"}
-    rows = [("a", 90, 5), ("twin", 90, 5), ("b", 90, 4), ("c", 50, 9), ("d", 99, 0), ("english", 999, 99), ("e", 70, None)]
+    rows = [("a", 90, 5), ("twin", 90, 5), ("b", 90, 4), ("c", 50, 9), ("d", 99, 0)]
+    rows += [("english", 999, 99), ("e", 70, None)]
     judged = premium.skill_recommendation(table(spark, columns, [dict(zip(columns, row)) for row in rows]))
     assert sorted(values(judged, "skill", "demand_rank", "premium_rank", "beaten_by", "recommended")) == [
-        ("a", 2, 2, 0, True), ("b", 2, 4, 2, False), ("c", 5, 1, 0, True), ("d", 1, 5, 0, False), ("twin", 2, 2, 0, True),
+        ("a", 2, 2, 0, True), ("b", 2, 4, 2, False), ("c", 5, 1, 0, True), ("d", 1, 5, 0, False),
+        ("twin", 2, 2, 0, True),
     ]
 
 
@@ -54,7 +58,8 @@ def test_contract_share_leaves_out_unknown_types(spark):
 
 
 def test_single_country_reports_take_any_country(spark):
-    jobs, job_skills = jobs_and_bridge(spark, [{"country": "fr", "is_remote": True, "skills": ["sql"]}, {"country": "fr"}])
+    rows = [{"country": "fr", "is_remote": True, "skills": ["sql"]}, {"country": "fr"}]
+    jobs, job_skills = jobs_and_bridge(spark, rows)
     assert values(reports.segment_remote_share(jobs, "fr"), "pct_remote_france") == [50.0]
     assert values(reports.segment_skill_demand(jobs, job_skills, "fr"), "pct_of_fr_postings") == [50.0]
     assert values(reports.segment_remote_share(jobs), "pct_remote_italy") == [None]
@@ -78,7 +83,7 @@ def test_a_failed_gate_warns_and_goes_on(spark, caplog):
 
 def test_a_posting_gets_the_latest_usable_rate_up_to_its_day(spark):
     entries = [(1, 5, 1.1), (3, 9, 1.3), (2, 9, 1.2), (4, 9, None), (5, 12, 0.0)]
-    rates = [{"rate_id": n, "country": "gb", "rate_date": date(2026, 1, day), "eur_rate": rate} for n, day, rate in entries]
+    rates = [dict(zip(FX_RATES, (n, "gb", date(2026, 1, day), rate))) for n, day, rate in entries]
     days = [date(2026, 1, 4), date(2026, 1, 5), date(2026, 1, 8), date(2026, 1, 9), date(2030, 1, 1), None]
     jobs = jobs_table(spark, [{"country": "gb", "created": day, "salary_mid": 100} for day in days])
     repriced = salaries.reprice_at_dated_rates(jobs, table(spark, FX_RATES, rates)).orderBy("id")

@@ -40,7 +40,8 @@ def csv_lines(folder):
 
 def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
     draw = random.Random(14)
-    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", "\t", " ", "#", "a", "é", "🚀", "\u2028", "NULL", "\\N", "\ufeff"]
+    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", "\t", " ", "#"]
+    pieces += ["a", "é", "🚀", "\u2028", "NULL", "\\N", "\ufeff"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(4_000)]
     rows = [*zip(texts[::2], texts[1::2]), ("long", "x" * 200_000)]
     write_csv(pairs(spark, *rows).coalesce(1), tmp_path / "out")
@@ -66,7 +67,9 @@ def test_csv_with_other_columns_is_refused(spark, tmp_path):
 
 
 def test_premium_extract_is_one_ordered_file_with_a_fixed_name(spark, tmp_path):
-    tables = jobs_and_bridge(spark, [{"salary_eur": 10, "skills": ["a"]}, {"salary_eur": 3e7, "skills": ["z,"]}, {"skills": ["b"]}])
+    tables = jobs_and_bridge(spark, [
+        {"salary_eur": 10, "skills": ["a"]}, {"salary_eur": 3e7, "skills": ["z,"]}, {"skills": ["b"]},
+    ])
     written = tmp_path / "skill_premium" / "skill_premium.csv"
     header = ",".join(exports.SKILL_PREMIUM)
 
@@ -82,7 +85,8 @@ def test_declaring_keeps_rows_and_replacing_adds_none(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "it's 100% a study")
     assert [rows.count() for rows in warehouse.tables()] == [0, 0]
     warehouse.replace_tables(*jobs_and_bridge(spark, [{"skills": ["sql"]}] * 3))
-    warehouse.replace_tables(jobs_table(spark, [{}]), bridge_table(spark, [(None, "git")] * 2).select("skill", "job_id"))
+    reordered = bridge_table(spark, [(None, "git")] * 2).select("skill", "job_id")
+    warehouse.replace_tables(jobs_table(spark, [{}]), reordered)
     warehouse.declare_tables()
     assert spark.sql(f"SELECT * FROM {warehouse.table_name('job_skills')}").collect() == [(None, "git")] * 2
 
@@ -99,8 +103,8 @@ def test_a_namespace_serves_only_one_folder(spark, tmp_path):
 def test_jdbc_copy_replaces_each_table_over_few_connections(spark):
     with mock.patch.object(DataFrameWriter, "save") as save:
         replace_jdbc_tables({"jobs": pairs(spark)}, "jdbc:postgresql://db.example/jobs", {"user": "analyst"})
-    settings = save.call_args.kwargs
-    assert (settings["dbtable"], settings["mode"], settings["user"], settings["numPartitions"]) == ("jobs", "overwrite", "analyst", 8)
+    expected = {"dbtable": "jobs", "mode": "overwrite", "user": "analyst", "numPartitions": 8}
+    assert expected.items() <= save.call_args.kwargs.items()
 
 
 def test_partition_values_survive_and_filters_read_one_folder(spark, tmp_path):
@@ -128,7 +132,8 @@ def test_merges_equal_updating_a_dict_across_snapshots(spark, tmp_path):
 
     for version, rows in enumerate(expected):
         assert sorted(map(tuple, stored.read(before=version + 1).collect()), key=str) == sorted(rows.items(), key=str)
-    assert [path.name.partition("-")[2] for path in sorted(tmp_path.iterdir())] == ["snapshot", "changes", "changes"] * 2
+    kinds = [path.name.partition("-")[2] for path in sorted(tmp_path.iterdir())]
+    assert kinds == ["snapshot", "changes", "changes"] * 2
     with pytest.raises(ValueError, match="not after"):
         stored.merge(pairs(spark), version=5)
 

@@ -120,7 +120,8 @@ def test_an_offer_alerts_once_and_a_revised_one_again(spark, tmp_path, deliver):
     def restarted():
         return SalaryAlerts(spark, tmp_path / "job", jobs_table(spark, [{"id": "known", "salary_eur": 100}]))
 
-    quiet = [offer(2, 149.9), offer(3, 900, id="known"), offer(4, 900, salary_is_predicted=None), offer(5, 900, country="fr")]
+    quiet = [offer(2, 149.9), offer(3, 900, id="known")]
+    quiet += [offer(4, 900, salary_is_predicted=None), offer(5, 900, country="fr")]
     deliver(restarted(), offer(1, 150), *quiet)
     deliver(restarted(), offer(6, 150, salary_max=float("inf")), offer(7, 160))
     assert sorted(restarted().read().collect()) == [("1", "it", 150, None, 150, 100), ("1", "it", 160, None, 160, 100)]
@@ -142,4 +143,6 @@ def test_each_page_is_ingested_once_whenever_it_lands(spark, tmp_path):
     assert values(job.read().orderBy("file_name", "pos"), "file_name", "id") == [
         ("it_a b[1]_p10.json", "1"), ("it_a_p2.json", "1"), ("it_a_p2.json", None),
     ]
-    assert dict(job.skipped_files().collect()) == {"it_a_p3.json": "corrupt", "it_a_p4.json": "corrupt", "a.json": "bad_name"}
+    assert dict(job.skipped_files().collect()) == {
+        "it_a_p3.json": "corrupt", "it_a_p4.json": "corrupt", "a.json": "bad_name",
+    }

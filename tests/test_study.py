@@ -16,7 +16,9 @@ from vacancylens.sources.warehouse import Warehouse
 PAGES = {
     "gb_data_analyst_p10.json": page_body([{"id": "1", "title": "Junior SQL Analyst", "salary_min": 40_000}, {}]),
     "gb_data_analyst_p2.json": page_body([{"id": "1", "title": "Excel Analyst"}]),
-    "it_data_analyst_p1.json": page_body([{"id": str(n), "description": "SQL,\nPython", "location": "Roma"} for n in range(2, 7)]),
+    "it_data_analyst_p1.json": page_body([
+        {"id": str(n), "description": "SQL,\nPython", "location": "Roma"} for n in range(2, 7)
+    ]),
     "it_data_analyst_p2.json": '{"results": [{"id": "cut off',
     "it_data_analyst_p3.json": "",
     "notes.json": page_body([{"id": "misnamed"}]),
@@ -76,7 +78,8 @@ def test_a_stopped_or_failed_study_goes_on_where_it_left_off(pages, warehouse, t
         study.refresh_market_study(pages, warehouse)
     assert study.refresh_market_study(pages, warehouse) == ["extracts", "summary"]
     assert summary_of(warehouse) == SUMMARY
-    assert len(list(tmp_path.glob("warehouse/reports/*"))) == 9 and len(list(tmp_path.glob("warehouse/extracts/*"))) == 3
+    assert len(list(tmp_path.glob("warehouse/reports/*"))) == 9
+    assert len(list(tmp_path.glob("warehouse/extracts/*"))) == 3
 
     assert study.refresh_market_study(pages, warehouse, stop_after="load") == ["load"]
     assert study.refresh_market_study(pages, warehouse, stop_after="load") == []

@@ -71,7 +71,8 @@ def skill_learning_path(
     """
     pool = tagged_jobs(jobs.where("is_junior"), job_skills.where(~F.col("skill").isin(*excluded)))
     baskets = checkpoint(pool.groupBy("country", "skills").agg(F.count("*").alias("n")))
-    progress = baskets.groupBy("country").agg(F.sum("n").alias("n_pool"), F.array().cast("array<string>").alias("learned"))
+    nothing = F.array().cast("array<string>")
+    progress = baskets.groupBy("country").agg(F.sum("n").alias("n_pool")).withColumn("learned", nothing)
     taken = []
     for _ in range(steps):
         progress = checkpoint(_learn_next_tool(baskets, progress.select("country", "n_pool", "learned")))

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vacancylens.analytics.history import repost_chains
 from vacancylens.analytics.reports import posting_counts
 from vacancylens.analytics.skills import leading_skills
 from vacancylens.functions.numbers import percent, whole_euros
@@ -12,6 +13,7 @@ from vacancylens.functions.text import words
 from vacancylens.operators.components import connected_components
 from vacancylens.operators.materialize import broadcast_if_small, checkpoint
 from vacancylens.operators.medians import medians
+from vacancylens.operators.ordering import top_per_group
 
 # Words that state a company's legal form and say nothing about which company it is.
 LEGAL_FORMS = ("ltd", "limited", "plc", "gmbh", "ag", "bv", "sarl", "sa", "sas", "srl", "spa", "sl")
@@ -72,6 +74,16 @@ def company_name_clusters(jobs: DataFrame, min_typo_length: int = 10) -> DataFra
     return clustered.join(broadcast_if_small(clusters), "cluster").select(*counted.columns, *clusters.columns[1:])
 
 
+def top_employers(jobs: DataFrame, k: int = 20) -> DataFrame:
+    """Each country's ``k`` employers with the most vacancies, counting name variants and reposted adverts once."""
+    canonical = broadcast_if_small(company_name_clusters(jobs).select("company", "canonical_company"))
+    renamed = jobs.join(canonical, "company").withColumn("company", F.col("canonical_company"))
+    counts = renamed.join(repost_chains(renamed), "id").groupBy("country", "company").agg(
+        F.count_if(F.col("repost_no") == 0).alias("n_vacancies"), F.count("*").alias("n_postings")
+    )
+    return top_per_group(counts, ["country"], k, F.desc("n_vacancies"), "company")
+
+
 def _one_edit_links(forms: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` that connect all forms one edit apart, found without comparing any two of them.
 

@@ -41,7 +41,8 @@ def posting_history(postings: DataFrame) -> DataFrame:
 
     A version is valid until the next one is first seen, so ``valid_to`` is null for the current one.
     """
-    sightings = distinct_sightings(drop_non_finite_bounds(drop_null_ids(postings)), "id", "fetched_at", *VERSIONED_COLUMNS)
+    usable = drop_non_finite_bounds(drop_null_ids(postings))
+    sightings = distinct_sightings(usable, "id", "fetched_at", *VERSIONED_COLUMNS)
     runs = number_runs(sightings, "id", ["fetched_at", "file_name", "pos"], VERSIONED_COLUMNS)
 
     # A sighting also tells the version before its own when that ended, which spares a join of versions with versions.

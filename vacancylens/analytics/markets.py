@@ -12,7 +12,6 @@ from vacancylens.functions import fields
 from vacancylens.functions.numbers import percent, whole_euros
 from vacancylens.operators.bridge import flag_tagged
 from vacancylens.operators.cleaning import dedup_keep_first
-from vacancylens.operators.joins import join_null_safe
 from vacancylens.operators.materialize import broadcast_if_small, checkpoint
 from vacancylens.operators.medians import medians, pooled_medians, value_counts
 from vacancylens.operators.ordering import top_per_group

@@ -11,7 +11,8 @@ _DIGEST_BYTES = 32
 
 def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
     """Per column: its place, and the exact numbers of rows, nulls and distinct values. One scan serves all columns."""
-    cells = rows.select(F.posexplode(F.array(*[_identity(name, kind) for name, kind in rows.dtypes])).alias("place", "value"))
+    identities = F.array(*[_identity(name, kind) for name, kind in rows.dtypes])
+    cells = rows.select(F.posexplode(identities).alias("place", "value"))
     values = cells.groupBy((F.col("place") + 1).alias("ordinal"), "value").count()
     figures = values.groupBy("ordinal").agg(
         F.sum("count").alias("n_rows"),

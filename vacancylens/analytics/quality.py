@@ -15,6 +15,7 @@ from vacancylens.operators.bridge import with_skills
 from vacancylens.operators.cleaning import distinct_sightings, drop_non_finite_bounds, drop_null_ids
 from vacancylens.operators.joins import with_totals
 from vacancylens.operators.pages import BAD_NAME, CORRUPT, IGNORED, OK, results_as
+from vacancylens.operators.tagging import extract_skills
 from vacancylens.settings import MIN_SALARY_COVERAGE_PCT
 
 CONFLICT_FIELDS = ("country", "title", "company", "created", "description", "salary_min", "salary_max", "contract_time")
@@ -127,18 +128,19 @@ def page_schema_drift(pages: DataFrame) -> DataFrame:
     """A census of the postings' keys, two levels deep, and their JSON types, with the time each first landed."""
     members = "map<string, variant>"
 
-    def describe(field: Column, value: Column) -> Column:
-        return F.struct(field.alias("field"), _json_type(value).alias("json_type"))
+    def describe(entry: Column, *parent: Column) -> Column:
+        field = F.concat_ws(".", *parent, entry["key"])
+        return F.struct(field.alias("field"), _json_type(entry["value"]).alias("json_type"))
 
     def with_children(entry: Column) -> Column:
         children = F.map_entries(F.try_variant_get(entry["value"], "$", members))
-        described = F.transform(children, lambda sub: describe(F.concat_ws(".", entry["key"], sub["key"]), sub["value"]))
-        return F.array_append(F.coalesce(described, F.array()), describe(entry["key"], entry["value"]))
+        described = F.transform(children, lambda child: describe(child, entry["key"]))
+        return F.array_append(F.coalesce(described, F.array()), describe(entry))
 
     postings = pages.select("file_name", "landed_at", F.explode(results_as(members)).alias("posting"))
     fields = F.array_distinct(F.flatten(F.transform(F.map_entries("posting"), with_children)))
-    per_file = postings.select("file_name", "landed_at", F.inline(fields))
-    return per_file.groupBy("field", "json_type").agg(
+    occurrences = postings.select("file_name", "landed_at", F.inline(fields))
+    return occurrences.groupBy("field", "json_type").agg(
         F.count("*").alias("n_postings"),
         F.count_distinct("file_name").alias("n_files"),
         F.min("landed_at").alias("first_landed_at"),
@@ -160,8 +162,20 @@ def truncation_audit(jobs: DataFrame, job_skills: DataFrame, limit: int = DESCRI
     )
 
 
+def skill_label_drift(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
+    """Per skill, the postings on which the stored bridge and a fresh tagging of the stored text agree and differ."""
+    both = with_skills(extract_skills(jobs).select("id", F.col("skills").alias("found")), job_skills)
+    labels = both.withColumn("skill", F.explode(F.array_union("skills", "found")))
+    is_stored, is_found = (F.array_contains(side, F.col("skill")) for side in ("skills", "found"))
+    return labels.groupBy("skill").agg(
+        F.count_if(is_stored & is_found).alias("n_agreed"),
+        F.count_if(~is_found).alias("n_only_stored"),
+        F.count_if(~is_stored).alias("n_only_in_text"),
+        percent(F.count_if(is_stored & is_found), F.count("*")).alias("pct_agreed"),
+    )
+
+
 def _json_type(value: Column) -> Column:
-    """The JSON type of a variant, which the first character of its spelling gives away."""
-    openers = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-    types = F.create_map(*[F.lit(text) for pair in openers.items() for text in pair])
-    return F.coalesce(F.try_element_at(types, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
+    """The JSON name of a variant's type."""
+    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    return F.replace(F.regexp_replace(kind, "^(bigint|decimal|double).*", "number"), F.lit("void"), F.lit("null"))

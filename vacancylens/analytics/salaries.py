@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylens.functions.fields import fixed_eur_rate
-from vacancylens.functions.numbers import finite, round_half_away, total, whole_euros
+from vacancylens.functions.numbers import finite, midpoint, percent, round_half_away, total, whole_euros
 from vacancylens.operators.materialize import broadcast_if_small
-from vacancylens.operators.medians import medians, pooled_medians, value_counts, value_ranks
+from vacancylens.operators.medians import (
+    medians,
+    middle_ranks,
+    pooled_medians,
+    value_at_rank,
+    value_counts,
+    value_ranks,
+)
 from vacancylens.operators.ordering import report_ordering
 from vacancylens.settings import FIXED_EUR_RATES
 
@@ -37,6 +44,38 @@ def junior_discount(jobs: DataFrame) -> DataFrame:
     )
 
 
+def salary_estimate_gap(jobs: DataFrame) -> DataFrame:
+    """By how many percent the median of the API's estimates lies above that of employer-stated pay in each country."""
+    cohorts = {"estimated": F.col("salary_is_predicted"), "stated": ~F.col("salary_is_predicted")}
+    gap = 100 * (F.try_divide("median_estimated", "median_stated") - 1)
+    return _cohort_medians(jobs, cohorts).select(
+        "country",
+        *[F.col(f"n_values_{cohort}").alias(f"n_{cohort}") for cohort in cohorts],
+        *[whole_euros(f"median_{cohort}").alias(f"median_{cohort}") for cohort in cohorts],
+        round_half_away(gap, 1).alias("gap_pct"),
+    )
+
+
+def salary_median_reliability(jobs: DataFrame) -> DataFrame:
+    """Each country's median with its salary coverage and a 95% confidence interval, to show which ones can be quoted.
+
+    The interval runs between the salaries 0.98 * sqrt(n) ranks either side of the middle, which assumes nothing about
+    their distribution. It is null where there are too few salaries to reach that far.
+    """
+    n_values = F.col("n_values")
+    low_rank = F.floor((n_values + 1) / 2 - 0.98 * F.sqrt(n_values))
+    levels = value_ranks(jobs, ["country"], "salary_eur").groupBy("country").agg(
+        whole_euros(midpoint(*map(value_at_rank, middle_ranks()))).alias("median_salary_eur"),
+        whole_euros(value_at_rank(low_rank)).alias("ci_low_eur"),
+        whole_euros(value_at_rank(n_values + 1 - low_rank)).alias("ci_high_eur"),
+    )
+    coverage = jobs.groupBy("country").agg(
+        F.count(finite("salary_eur")).alias("n_with_salary"),
+        percent(F.count(finite("salary_eur")), F.count("*")).alias("pct_with_salary"),
+    )
+    return coverage.join(levels, "country", "left")
+
+
 def country_benchmarks(jobs: DataFrame) -> DataFrame:
     """``(country, country_median)`` where the median is positive, prepared for a join with posting-level rows."""
     positive = medians(jobs, ["country"], "salary_eur").where(F.col("median") > 0)
@@ -104,7 +143,7 @@ def reprice_at_dated_rates(
 
 
 def _daily_rates(fx_rates: DataFrame) -> DataFrame:
-    """The rate in force on each ``day`` from a country's first usable rate to its last. A later entry corrects a day."""
+    """The rate in force on each ``day`` from a country's first usable rate to its last. Later entries win."""
     usable = fx_rates.where(finite("eur_rate") > 0)
     rates = usable.groupBy("country", "rate_date").agg(F.max_by("eur_rate", "rate_id").alias("eur_rate"))
     next_date = F.lead("rate_date").over(Window.partitionBy("country").orderBy("rate_date"))

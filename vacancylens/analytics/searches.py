@@ -1,13 +1,14 @@
 """What each search contributes for the API calls it costs. A search is one phrase in one country."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from vacancylens.analytics.collection import SEARCH_KEY
-from vacancylens.functions.numbers import total
+from vacancylens.functions.numbers import percent
 from vacancylens.operators.cleaning import drop_null_ids
 from vacancylens.operators.materialize import checkpoint, local_table
 from vacancylens.operators.ordering import top_per_group
+from vacancylens.operators.pages import page_number
 
 # An id that more searches than this have seen is paired up in several tasks.
 _SEARCHES_PER_TASK = 256
@@ -35,6 +36,20 @@ def search_yield(postings: DataFrame) -> DataFrame:
     return cost.join(found, SEARCH_KEY, "left").join(kept, SEARCH_KEY, "left").fillna(0)
 
 
+def page_depth_yield(postings: DataFrame) -> DataFrame:
+    """Per country and page number: the pages fetched, and the ids that no search had on an earlier page.
+
+    ``pct_found`` is the share of the country's ids that a collection would find if it stopped at that page.
+    """
+    paged = postings.withColumn("page", page_number()).where(F.col("page").isNotNull())
+    cost = paged.groupBy("country", "page").agg(F.count_distinct("file_name").alias("n_pages"))
+    first_pages = drop_null_ids(paged).groupBy("country", "id").agg(F.min("page").alias("page"))
+    gains = first_pages.groupBy("country", "page").agg(F.count("*").alias("n_new"))
+    country = Window.partitionBy("country")
+    found = percent(F.sum("n_new").over(country.orderBy("page")), F.sum("n_new").over(country))
+    return cost.join(gains, ["country", "page"], "left").fillna({"n_new": 0}).withColumn("pct_found", found)
+
+
 def search_overlap(postings: DataFrame, min_shared: int = 5) -> DataFrame:
     """The pairs of a country's searches that share at least ``min_shared`` ids, with their exact Jaccard similarity.
 
@@ -52,8 +67,8 @@ def search_overlap(postings: DataFrame, min_shared: int = 5) -> DataFrame:
         F.collect_list(F.when(F.col("place") < min_shared, F.col("id"))).alias("set_aside"),
         F.max(F.when(F.col("place") == min_shared, breadth)).alias("cut"),
     )
-    prefixes = shared.join(widespread, SEARCH_KEY).where(breadth <= F.col("cut")).select(*shared.columns)
-    candidates = _count_meetings(prefixes)
+    prefixes = shared.join(widespread, SEARCH_KEY).where(breadth <= F.col("cut"))
+    candidates = _count_meetings(checkpoint(prefixes.select(*finds.columns)))
 
     sizes = finds.groupBy(*SEARCH_KEY).count()
     searches = widespread.join(sizes, SEARCH_KEY).select(*SEARCH_KEY, "set_aside", "count")
@@ -96,19 +111,33 @@ def _finds(postings: DataFrame) -> DataFrame:
 
 def _count_meetings(finds: DataFrame) -> DataFrame:
     """``(country, query_a, query_b, n_met)``: on how many of the given ids two searches meet."""
-    n_salts = F.ceil(F.col("n_searches") / _SEARCHES_PER_TASK)
-    one_salt = F.pmod(F.xxhash64("search_query"), n_salts)
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    left = finds.select("country", "id", one_salt.alias("salt"), F.col("search_query").alias("query_a"))
-    right = finds.select("country", "id", every_salt.alias("salt"), F.col("search_query").alias("query_b"))
+    delegates = finds.join(checkpoint(_delegate_ids(finds)), ["country", "id"])
+    n_salts = F.ceil(F.col("n_finders") / _SEARCHES_PER_TASK)
+    one_salt = F.pmod(F.xxhash64("search_query"), n_salts).alias("salt")
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt")
+    left = delegates.select("country", "id", one_salt, F.col("search_query").alias("query_a"), "n_ids")
+    right = delegates.select("country", "id", every_salt, F.col("search_query").alias("query_b"))
     meetings = left.join(right, ["country", "id", "salt"]).where(F.col("query_a") < F.col("query_b"))
-    return meetings.groupBy("country", "query_a", "query_b").agg(F.count("*").alias("n_met"))
+    return meetings.groupBy("country", "query_a", "query_b").agg(F.sum("n_ids").alias("n_met"))
+
+
+def _delegate_ids(finds: DataFrame) -> DataFrame:
+    """One ``id`` for all ``n_ids`` that the same ``n_finders`` searches found, so that lookalike searches meet once.
+
+    A set of searches is recognised by 128 bits of hashes, which need no list of its members.
+    """
+    marks = {f"mark_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "search_query")) for seed in (1, 2)}
+    finders = finds.groupBy("country", "id").agg(
+        F.count("*").alias("n_finders"), *[mark.alias(name) for name, mark in marks.items()]
+    )
+    alike = finders.where(F.col("n_finders") > 1).groupBy("country", "n_finders", *marks)
+    return alike.agg(F.min("id").alias("id"), F.count("*").alias("n_ids")).drop(*marks)
 
 
 def _add_ids_set_aside(candidates: DataFrame, finds: DataFrame) -> DataFrame:
     """Complete each pair's count with the ids that both set aside, and those that one did and the other has seen."""
 
-    def lookups(own: str, other: str):
+    def lookups(own: str, other: str) -> Column:
         only_own = F.array_except(f"set_aside_{own}", f"set_aside_{other}")
         other_query = F.col(f"query_{other}").alias("search_query")
         return F.transform(only_own, lambda found: F.struct(found.alias("id"), other_query))

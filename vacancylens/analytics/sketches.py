@@ -20,14 +20,19 @@ _GRID_SIZE = 1_000
 _LOG_REGISTERS = 14
 # A frequent-items summary of this size is off by less than 0.1% of the rows, in any order of rows.
 _TRACKED_NAMES = 6_000
+# Halfway between the share from which a company must be reported and the share below which it must not.
+_REPORTED_SHARE = 0.009
 
 
 def approx_salary_quantiles(jobs: DataFrame) -> DataFrame:
     """Five salary percentiles per country, by month of publication and for 'all', each within 1% of rank."""
     month = F.coalesce(F.substring(F.col("created").cast("string"), 1, 7), F.lit("unknown"))
-    salaried = jobs.where(finite("salary_eur").isNotNull()).withColumn("period", F.explode(F.array(F.lit("all"), month)))
-    quantiles = F.percentile_approx("salary_eur", [pct / 100 for pct in PERCENTILES], _QUANTILE_ACCURACY)
-    groups = salaried.groupBy("country", "period").agg(F.count("*").alias("n_with_salary"), quantiles.alias("quantiles"))
+    salaried = jobs.where(finite("salary_eur").isNotNull())
+    periods = salaried.withColumn("period", F.explode(F.array(F.lit("all"), month)))
+    groups = periods.groupBy("country", "period").agg(
+        F.count("*").alias("n_with_salary"),
+        F.percentile_approx("salary_eur", [pct / 100 for pct in PERCENTILES], _QUANTILE_ACCURACY).alias("quantiles"),
+    )
     rows = groups.select("*", F.inline(F.arrays_zip(F.lit(list(PERCENTILES)), "quantiles")).alias("pct", "salary_eur"))
     return rows.select("country", "period", "pct", "n_with_salary", "salary_eur")
 
@@ -57,12 +62,11 @@ def approx_distinct_reach(summaries: DataFrame) -> DataFrame:
 
 def approx_top_companies(postings: DataFrame) -> DataFrame:
     """The companies that dominate each country's rows: all with 1% or more and none under 0.8%, counted within 0.2%."""
-    reported_share = 0.009
     named = postings.select("country", F.col("company.display_name").alias("company")).dropna(subset="company")
-    leaders = F.call_function("approx_top_k", "company", F.lit(int(1 / 0.008)), F.lit(_TRACKED_NAMES))
+    leaders = F.call_function("approx_top_k", "company", F.lit(int(2 / _REPORTED_SHARE)), F.lit(_TRACKED_NAMES))
     countries = named.groupBy("country").agg(leaders.alias("leaders"), F.count("*").alias("country_rows"))
     companies = countries.select("country", F.inline("leaders").alias("company", "approx_rows"), "country_rows")
-    return companies.where(F.col("approx_rows") >= F.col("country_rows") * reported_share)
+    return companies.where(F.col("approx_rows") >= F.col("country_rows") * _REPORTED_SHARE)
 
 
 def approx_skill_premium(jobs: DataFrame, job_skills: DataFrame, min_postings: int = MIN_SKILL_POSTINGS) -> DataFrame:
@@ -80,7 +84,9 @@ def approx_skill_premium(jobs: DataFrame, job_skills: DataFrame, min_postings: i
         F.count("salary").alias("n_with"),
         F.percentile_approx("salary", grid, _QUANTILE_ACCURACY).alias("grid"),
     ))
-    overall = summaries.where(F.col("skill").isNull()).agg(F.max("n_with").alias("n_all"), F.max("grid").alias("grid_all"))
+    overall = summaries.where(F.col("skill").isNull()).agg(
+        F.max("n_with").alias("n_all"), F.max("grid").alias("grid_all")
+    )
     skills = with_totals(summaries.where(F.col("skill").isNotNull() & (F.col("n_postings") >= min_postings)), overall)
     skills = skills.withColumn("n_without", F.col("n_all") - F.col("n_with")).where(F.least("n_with", "n_without") > 0)
 

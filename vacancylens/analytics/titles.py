@@ -20,7 +20,9 @@ SENIORITY_WORDS = {
         "intern", "internship", "stage", "stagiaire", "alternance", "alternant", "werkstudent", "praktik", "praktikum",
         "praktikant", "stagista", "tirocinio", "tirocinante", "stagiair", "becario", "becaria", "practicas",
     ),
-    "junior": ("junior", "jr", "graduate", "trainee", "entry~level", "debutant", "berufseinsteiger", "neolaureato", "starter"),
+    "junior": (
+        "junior", "jr", "graduate", "trainee", "entry~level", "debutant", "berufseinsteiger", "neolaureato", "starter",
+    ),
     "lead": ("lead", "principal", "head", "manager", "responsable", "leiter", "responsabile", "jefe"),
     "senior": ("senior", "sr", "confirme", "esperto"),
 }
@@ -68,7 +70,8 @@ def canonical_job_titles(jobs: DataFrame, min_postings: int = 3, min_share: floa
     """
     counted = jobs.groupBy("title").agg(F.count("*").alias("n_postings"))
     plain = counted.withColumn("plain", F.translate(F.lower("title"), _ACCENTED + "_", _PLAIN + " "))
-    titles = checkpoint(_with_phrases(plain).select("title", "n_postings", "phrases", _seniority("plain").alias("seniority")))
+    described = _with_phrases(plain).withColumn("seniority", _seniority("plain"))
+    titles = checkpoint(described.select("title", "n_postings", "phrases", "seniority"))
 
     uses = titles.select("*", F.posexplode("phrases").alias("specificity", "role"))
     support = with_totals(

@@ -14,14 +14,16 @@ from vacancylens.operators.joins import with_totals
 def dictionary_gap_terms(
     jobs: DataFrame, job_skills: DataFrame, skill_terms: DataFrame, min_postings: int = 5, min_lift: float = 1.5
 ) -> DataFrame:
-    """Unlisted words of descriptions that are at least ``min_lift`` times as likely as average to be in a tagged posting.
+    """Unlisted words whose postings are at least ``min_lift`` times as likely to be tagged as postings in general.
 
     Skills come in lists, so a word that keeps the company of known skills is often a skill itself.
     """
     # Descriptions are shuffled by id for the join in any case. Saying so spreads the splitting of small tables too.
     postings = flag_tagged(jobs.select("id", "description").repartition("id"), job_skills)
     occurrences = postings.select("has_skill", F.explode(F.array_distinct(words("description"))).alias("word"))
-    counts = occurrences.groupBy("word").agg(F.count("*").alias("n_postings"), F.count_if("has_skill").alias("n_tagged"))
+    counts = occurrences.groupBy("word").agg(
+        F.count("*").alias("n_postings"), F.count_if("has_skill").alias("n_tagged")
+    )
     known = skill_terms.select(F.explode(words("term")).alias("word")).distinct()
     candidates = counts.where((F.col("n_postings") >= min_postings) & (F.col("n_tagged") > 0))
     candidates = with_totals(candidates.join(known, "word", "left_anti"), skill_coverage(jobs, job_skills))

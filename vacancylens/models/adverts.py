@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylens.functions.numbers import total
-from vacancylens.models.linear import commonest_terms, fit_logistic, is_held_out, prefixed, value_terms, word_terms
+from vacancylens.models import linear
+from vacancylens.models.linear import is_held_out, prefixed, value_terms, word_terms
 from vacancylens.operators.materialize import checkpoint, spread
 
 _VOCABULARY_SIZE = 2_000
@@ -17,7 +18,8 @@ _SCORE_DECIMALS = 4
 def predict_contract_time(jobs: DataFrame) -> DataFrame:
     """Each posting's probability of being part-time, and its contract type with the gaps filled from that."""
     label = F.when(F.col("contract_time").isin("full_time", "part_time"), F.col("contract_time") == "part_time")
-    terms = F.concat(value_terms("country", "is_junior"), prefixed("title", word_terms("title")), word_terms("description"))
+    title_terms = prefixed("title", word_terms("title"))
+    terms = F.concat(value_terms("country", "is_junior"), title_terms, word_terms("description"))
     is_part_time = F.coalesce("label", "score") >= 0.5
     return _classify(jobs, label, terms).select(
         "id",
@@ -29,7 +31,7 @@ def predict_contract_time(jobs: DataFrame) -> DataFrame:
 
 
 def detect_untitled_juniors(jobs: DataFrame) -> DataFrame:
-    """How much each description reads like those under junior titles, and whether the title keywords likely missed it."""
+    """How much each description reads like those under junior titles, and whether the keywords likely missed it."""
     is_junior = F.col("label") == 1
     return _classify(jobs, F.col("is_junior"), word_terms("description")).select(
         "id",
@@ -58,9 +60,11 @@ def _classify(jobs: DataFrame, label: Column, terms: Column) -> DataFrame:
         (label.isNotNull() & is_held_out()).alias("held_out"),
         terms.alias("terms"),
     ))
-    training = rows.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    model = fit_logistic(training, commonest_terms(training, _VOCABULARY_SIZE, _MIN_ROWS_PER_TERM), _PENALTY)
-    return model.score(rows).withColumn("score", F.round(F.coalesce("score", F.lit(0.0)), _SCORE_DECIMALS))
+    trains = F.col("label").isNotNull() & ~F.col("held_out")
+    vocabulary = linear.commonest_terms(rows.where(trains), _VOCABULARY_SIZE, _MIN_ROWS_PER_TERM)
+    vectors = linear.vectorise(rows, vocabulary)
+    model = linear.fit_logistic(vectors.where(trains), vocabulary, _PENALTY)
+    return model.score(vectors).withColumn("score", F.round(F.coalesce("score", F.lit(0.0)), _SCORE_DECIMALS))
 
 
 def _held_out_quality(predictions: DataFrame, positive: Column, score: str) -> DataFrame:

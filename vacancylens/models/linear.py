@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.functions.text import words
+from vacancylens.operators.materialize import checkpoint
 
 HELD_OUT_SHARE = 0.2
 
@@ -43,6 +44,15 @@ def commonest_terms(rows: DataFrame, size: int, min_rows: int) -> list[str]:
     return [row.term for row in useful.orderBy(F.desc("count"), "term").take(size)]
 
 
+def vectorise(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """Replace ``terms`` by the sparse vector ``features``, once for all passes of fitting and scoring.
+
+    Terms outside the vocabulary are ignored. An empty vocabulary gives one feature that no row has.
+    """
+    encoder = CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], "terms", "features", binary=True)
+    return checkpoint(encoder.transform(rows).drop("terms"))
+
+
 @dataclass(frozen=True)
 class TermModel:
     """A fitted model. Where there was nothing to learn, ``fitted`` is None and every row scores the mean label."""
@@ -62,12 +72,12 @@ class TermModel:
         return dict(zip(self.vocabulary, self.fitted.coefficients.toArray().tolist())) if self.fitted else {}
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``: the estimated label of a regression, or the probability of label 1. Unseen terms are ignored."""
+        """Add ``score``: the estimated label of a regression, or the probability of label 1."""
         if self.fitted is None:
             return rows.withColumn("score", F.lit(self.mean_label).cast("double"))
         is_classifier = isinstance(self.fitted, LogisticRegressionModel)
         score = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
-        return self.fitted.transform(_with_features(rows, self.vocabulary)).select(*rows.columns, score.alias("score"))
+        return self.fitted.transform(rows).select(*rows.columns, score.alias("score"))
 
 
 def fit_ridge(rows: DataFrame, vocabulary: Sequence[str], penalty: float) -> TermModel:
@@ -80,7 +90,7 @@ def fit_ridge(rows: DataFrame, vocabulary: Sequence[str], penalty: float) -> Ter
         return TermModel(vocabulary, mean)
     # Spark's penalty is relative to the mean squared error and is divided by the label's standard deviation.
     ridge = LinearRegression(regParam=penalty * deviation / n_rows, standardization=False, tol=1e-12, maxIter=500)
-    return TermModel(vocabulary, mean, ridge.fit(_with_features(rows, vocabulary)))
+    return TermModel(vocabulary, mean, ridge.fit(rows))
 
 
 def fit_logistic(rows: DataFrame, vocabulary: Sequence[str], penalty: float, max_iterations: int = 30) -> TermModel:
@@ -89,8 +99,4 @@ def fit_logistic(rows: DataFrame, vocabulary: Sequence[str], penalty: float, max
     if not vocabulary or mean in (None, 0, 1):
         return TermModel(vocabulary, mean)
     logistic = LogisticRegression(regParam=penalty / n_rows, standardization=False, maxIter=max_iterations)
-    return TermModel(vocabulary, mean, logistic.fit(_with_features(rows, vocabulary)))
-
-
-def _with_features(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    return CountVectorizerModel.from_vocabulary(list(vocabulary), "terms", "features", binary=True).transform(rows)
+    return TermModel(vocabulary, mean, logistic.fit(rows))

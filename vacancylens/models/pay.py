@@ -5,13 +5,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.models.linear import commonest_terms, fit_ridge, is_held_out, prefixed, value_terms, word_terms
+from vacancylens.models import linear
+from vacancylens.models.linear import is_held_out, prefixed, value_terms, word_terms
 from vacancylens.operators.bridge import with_skills
 from vacancylens.operators.joins import with_totals
 from vacancylens.operators.materialize import broadcast_if_small, checkpoint, collect_bounded, local_table
 from vacancylens.operators.medians import medians
 from vacancylens.settings import MIN_SKILL_POSTINGS, PLAUSIBLE_SALARY_EUR
 
+_INTERCEPT = "intercept:intercept"
 _MAX_FEATURES = 100_000
 
 
@@ -24,7 +26,7 @@ def adjusted_skill_premium(
     intercept's factor is the pay that the others multiply.
     """
     flags = F.array(*[F.when(F.col(flag), f"flag:{flag}") for flag in ("is_junior", "is_remote")])
-    terms = F.concat(F.lit(["intercept:intercept"]), value_terms("country"), F.array_compact(flags), prefixed("skill", "skills"))
+    terms = F.concat(F.lit([_INTERCEPT]), value_terms("country"), F.array_compact(flags), prefixed("skill", "skills"))
     rows = checkpoint(with_skills(jobs, job_skills).select(terms.alias("terms"), _log_salary().alias("label")))
 
     counts = rows.withColumn("term", F.explode("terms")).groupBy("term").agg(
@@ -35,14 +37,14 @@ def adjusted_skill_premium(
     )
     features = collect_bounded(counts.where(is_feature).select("term", "n_fitted"), _MAX_FEATURES, "features")
     n_fitted = {"flag:is_junior": 0, "flag:is_remote": 0, **dict(features)}
-    n_all = n_fitted.get("intercept:intercept", 0)
+    n_all = n_fitted.get(_INTERCEPT, 0)
 
     factors = []
     if n_all:
         # A feature that no fitted row has, or that every one has, explains nothing and keeps the coefficient 0.
         varying = sorted(term for term, n in n_fitted.items() if 0 < n < n_all)
-        model = fit_ridge(rows.where(F.col("label").isNotNull()), varying, penalty)
-        effects = {"intercept:intercept": model.intercept, **model.coefficients}
+        model = linear.fit_ridge(linear.vectorise(rows.dropna(subset="label"), varying), varying, penalty)
+        effects = {_INTERCEPT: model.intercept, **model.coefficients}
         factors = [(*term.split(":", 1), n, math.exp(effects.get(term, 0))) for term, n in sorted(n_fitted.items())]
     return local_table(jobs.sparkSession, factors, "kind string, name string, n_rows bigint, factor double")
 
@@ -69,11 +71,13 @@ def predict_missing_salaries(
         terms.alias("terms"),
         _log_salary().alias("label"),
     ))
-    training = rows.where(F.col("labelled") & ~F.col("held_out"))
-    model = fit_ridge(training, commonest_terms(training, vocabulary_size, min_rows=3), penalty)
+    trains = F.col("labelled") & ~F.col("held_out")
+    vocabulary = linear.commonest_terms(rows.where(trains), vocabulary_size, min_rows=3)
+    vectors = linear.vectorise(rows, vocabulary)
+    model = linear.fit_ridge(vectors.where(trains), vocabulary, penalty)
     lowest, highest = map(F.lit, PLAUSIBLE_SALARY_EUR)
     estimate = F.round(F.least(F.greatest(F.exp("score"), lowest), highest))
-    return model.score(rows).select("id", "labelled", "held_out", estimate.alias("predicted_salary_eur"))
+    return model.score(vectors).select("id", "labelled", "held_out", estimate.alias("predicted_salary_eur"))
 
 
 def salary_model_error(jobs: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ same for any partitioning, and no segment is ever empty.
 """
 
 import json
+import math
 from collections import Counter, defaultdict
 
 from pyspark.sql import Column, DataFrame
@@ -95,7 +96,8 @@ def _squared_distance(tally: Counter) -> Column:
     """The distance of an empty basket from the mean, corrected for each label that the basket has."""
     mean = {label: n / tally[None] for label, n in tally.items() if label is not None}
     shares = F.from_json(F.lit(json.dumps(mean)), "map<string, double>")
-    from_empty = F.lit(sum(sorted(share**2 for share in mean.values())))
-    return F.aggregate(
-        "skills", from_empty, lambda so_far, label: so_far + 1 - 2 * F.coalesce(F.try_element_at(shares, label), F.lit(0))
-    )
+
+    def add_label(distance: Column, label: Column) -> Column:
+        return distance + 1 - 2 * F.coalesce(F.try_element_at(shares, label), F.lit(0))
+
+    return F.aggregate("skills", F.lit(math.fsum(share**2 for share in mean.values())), add_label)

@@ -58,7 +58,9 @@ def _rank_labels(baskets: DataFrame, labels: DataFrame, k: int) -> DataFrame:
     )
     lacking = F.array_except("commonest", "visible")
     suggested = F.array_union(F.coalesce("likeliest", F.array()), lacking)
-    return ranked.select("visible", F.slice(suggested, 1, k).alias("suggested"), F.slice(lacking, 1, k).alias("baseline"))
+    return ranked.select(
+        "visible", F.slice(suggested, 1, k).alias("suggested"), F.slice(lacking, 1, k).alias("baseline")
+    )
 
 
 def _highest_first(label: str, figure: str) -> Column:

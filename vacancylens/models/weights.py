@@ -30,7 +30,8 @@ def salary_coverage_weights(jobs: DataFrame, sweeps: int = 20) -> DataFrame:
     counts = jobs.groupBy(*MARGINS).agg(
         F.count("*").alias("n_jobs"), F.count(salary).alias("n_with_salary"), F.avg(salary).alias("mean_salary")
     )
-    covered = counts.withColumn("covered", F.sum("n_with_salary").over(Window.partitionBy("country")) > 0).where("covered")
+    country_has_salary = F.sum("n_with_salary").over(Window.partitionBy("country")) > 0
+    covered = counts.withColumn("covered", country_has_salary).where("covered")
     cells = pd.DataFrame(sorted(collect_bounded(covered, _MAX_CELLS, "cells to rake")), columns=covered.columns)
     if cells.empty:
         return local_table(jobs.sparkSession, [], _SCHEMA)

@@ -73,6 +73,11 @@ def middle_ranks() -> tuple[Column, Column]:
     return quotient(n_values + 1, 2), quotient(n_values, 2) + 1
 
 
+def value_at_rank(rank: Column) -> Column:
+    """An aggregate over ranked values: the one at that rank, or null if there is no such rank."""
+    return F.min(F.when(rank.between(F.col("n_up_to") - F.col("n") + 1, F.col("n_up_to")), F.col("value")))
+
+
 def _with_band(counts: DataFrame) -> DataFrame:
     band = (F.signum("value") * F.log1p(F.abs("value")) * _BANDS_PER_LOG_UNIT).cast("int")
     return counts.withColumn("band", F.coalesce(band, F.lit(_BAND_OF_MISSING)))
@@ -109,5 +114,5 @@ def _rank_values(middle_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _pick_median(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    lower, upper = (F.min(F.when(F.col("n_up_to") >= rank, F.col("value"))) for rank in middle_ranks())
-    return ranked.groupBy(*keys, "n_rows", "n_values").agg(midpoint(lower, upper).alias("median"))
+    median = midpoint(*map(value_at_rank, middle_ranks()))
+    return ranked.groupBy(*keys, "n_rows", "n_values").agg(median.alias("median"))

@@ -7,7 +7,7 @@ on pages archived in a table.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.functions.text import unslug
+from vacancylens.functions.text import or_null, unslug
 from vacancylens.schemas import POSTING_FIELDS, ddl
 
 OK, CORRUPT, BAD_NAME, IGNORED = "ok", "corrupt", "bad_name", "ignored"
@@ -23,9 +23,12 @@ _DELIVERED_POSTING = f"struct<{ddl(POSTING_FIELDS | dict.fromkeys(_AMOUNTS, 'var
 
 def file_lineage(files: DataFrame) -> DataFrame:
     """Add the ``country``, ``search_query`` and ``page`` that a file's name gives; null for a misnamed file."""
-    well_named = F.col("file_name").rlike(_PAGE_NAME)
-    country, slug, page = (F.when(well_named, F.regexp_extract("file_name", _PAGE_NAME, part)) for part in (1, 2, 3))
-    return files.withColumns({"country": country, "search_query": unslug(slug), "page": page.try_cast("int")})
+    return files.withColumns({"country": _name_part(1), "search_query": unslug(_name_part(2)), "page": page_number()})
+
+
+def page_number() -> Column:
+    """The page in ``file_name``; null if the file is misnamed or the number too large."""
+    return _name_part(3).try_cast("int")
 
 
 def parse_pages(files: DataFrame) -> DataFrame:
@@ -103,6 +106,10 @@ def unnest_postings(postings: DataFrame) -> DataFrame:
     )
 
 
+def _name_part(group: int) -> Column:
+    return or_null(F.regexp_extract("file_name", _PAGE_NAME, group))
+
+
 def _with_document(files: DataFrame) -> DataFrame:
     """Add ``document``, the JSON array ``[body, seal]`` as a variant, or null if that doesn't parse.
 

@@ -46,7 +46,8 @@ def read_skills_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_skill_premium(premiums: DataFrame, folder: str) -> None:
     """Write a ``skill_premium`` report as one file, in the report's order."""
-    write_report_csv(premiums.select(*SKILL_PREMIUM, "sort_pos"), join_path(folder, "skill_premium"), "skill_premium.csv")
+    report = premiums.select(*SKILL_PREMIUM, "sort_pos")
+    write_report_csv(report, join_path(folder, "skill_premium"), "skill_premium.csv")
 
 
 def read_skill_premium(spark: SparkSession, folder: str) -> DataFrame:

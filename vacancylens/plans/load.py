@@ -29,16 +29,16 @@ class NothingToLoad(RuntimeError):
 def transform_pages_to_tables(page_folder: str, warehouse: Warehouse) -> DataFrame:
     """Clean, deduplicate and tag the folder's postings, replace both tables and their CSV copies, and check them.
 
-    Unusable files are skipped and listed in the result ``skipped_files``. Returns the sanity report. The JSON is parsed
-    once, and every later step reads Parquet.
+    Unusable files are skipped and listed in the result ``skipped_files``. The sanity report is stored and returned.
+    The JSON is parsed once, and every later step reads Parquet.
     """
     spark = warehouse.spark
     if not files.exists(spark, page_folder):
         raise NothingToLoad(f"there is no folder {page_folder}")
 
+    records = page_records(parse_pages(scan_raw_pages(spark, page_folder)))
     with files.temporary_work_folder(spark) as staging:
-        records = Warehouse(spark, staging).save(page_records(parse_pages(scan_raw_pages(spark, page_folder))), "records")
-        postings, skipped = skip_corrupt_pages(records)
+        postings, skipped = skip_corrupt_pages(Warehouse(spark, staging).save(records, "records"))
         if postings.isEmpty():
             raise NothingToLoad(f"no usable page in {page_folder} holds a posting")
         warehouse.declare_tables()
@@ -53,7 +53,7 @@ def transform_pages_to_tables(page_folder: str, warehouse: Warehouse) -> DataFra
         partial(emit_sanity_report, jobs, job_skills),
         partial(sink_clean_csv, jobs, job_skills, warehouse.path("processed")),
     ])
-    return report
+    return warehouse.save(report, "sanity_report")
 
 
 def triage_folder(page_folder: str, warehouse: Warehouse) -> DataFrame:
@@ -65,10 +65,14 @@ def triage_folder(page_folder: str, warehouse: Warehouse) -> DataFrame:
 
 def store_skipped_files(skipped: DataFrame, warehouse: Warehouse) -> None:
     """Store the full list of skipped files with their reasons, and name the first few in the log."""
-    stored = warehouse.save(skipped, "skipped_files")
-    examples = [f"{name} ({reason})" for name, reason in stored.orderBy("file_name").take(_LOGGED_FILE_NAMES)]
+    log_skipped_files(warehouse.save(skipped, "skipped_files"))
+
+
+def log_skipped_files(skipped: DataFrame) -> None:
+    """Warn of skipped files, naming the first few with their reasons."""
+    examples = [f"{name} ({reason})" for name, reason in skipped.orderBy("file_name").take(_LOGGED_FILE_NAMES)]
     if examples:
-        logger.warning("skipped the files listed in %s, such as %s", warehouse.path("skipped_files"), ", ".join(examples))
+        logger.warning("files were skipped, among them %s", ", ".join(examples))
 
 
 def emit_sanity_report(jobs: DataFrame, job_skills: DataFrame, min_pct: float = MIN_SALARY_COVERAGE_PCT) -> DataFrame:

@@ -15,7 +15,11 @@ STAGES = ("load", "reports", "extracts", "summary")
 
 
 def refresh_market_study(
-    page_folder: str, warehouse: Warehouse, country: str = FOCUS_COUNTRY, stop_after: str = STAGES[-1], resume: bool = True
+    page_folder: str,
+    warehouse: Warehouse,
+    country: str = FOCUS_COUNTRY,
+    stop_after: str = STAGES[-1],
+    resume: bool = True,
 ) -> list[str]:
     """Run the stages up to ``stop_after``, each on the stored output of those before it. Returns the stages it ran.
 

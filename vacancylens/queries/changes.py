@@ -101,7 +101,8 @@ def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPOST_CHAINS_SQL = """
 WITH starts AS (
-    SELECT id, created, [country, company, city, title, description, if(company IS NULL OR created IS NULL, id, NULL)] AS advert,
+    SELECT id, created,
+        [country, company, city, title, description, if(company IS NULL OR created IS NULL, id, NULL)] AS advert,
         coalesce(created - lag(created) OVER (PARTITION BY advert ORDER BY created, id) > 30, true) AS is_start
     FROM jobs),
 chains AS (SELECT *, count_if(is_start) OVER (PARTITION BY advert ORDER BY created, id) AS chain_no FROM starts)

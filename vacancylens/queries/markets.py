@@ -7,7 +7,8 @@ from vacancylens.queries.sql_parts import MEDIAN_EUR, SALARY, SKILL_PAIRS, TAGGE
 from vacancylens.sources.dataset import read_jobs_and_skills, read_table
 
 COUNTRY_VS_OVERALL_SQL = f"""
-WITH overall AS (SELECT count(*) AS n, count(*) FILTER (is_junior) AS junior, count(*) FILTER (is_remote) AS remote FROM jobs)
+WITH overall AS (
+    SELECT count(*) AS n, count(*) FILTER (is_junior) AS junior, count(*) FILTER (is_remote) AS remote FROM jobs)
 SELECT country, count(*) AS total_jobs, {pct("count(*)", "n")} AS pct_of_all,
     {pct("count(*) FILTER (is_junior)", "count(*)")} AS pct_junior, {pct("junior", "n")} AS pct_junior_overall,
     {pct("count(*) FILTER (is_remote)", "count(*)")} AS pct_remote, {pct("remote", "n")} AS pct_remote_overall
@@ -69,13 +70,15 @@ AREA_ROLLUP_SQL = f"""
 WITH names AS (
     SELECT country, list_append([{stripped("coalesce(name, '')")} FOR name IN location.area], '') AS names
     FROM {first_sightings()}),
-levels AS (SELECT *, list_position(names, '') - 1 AS length, unnest(range(list_position(names, ''))) AS depth FROM names),
+levels AS (
+    SELECT *, list_position(names, '') - 1 AS length, unnest(range(list_position(names, ''))) AS depth FROM names),
 places AS (
     SELECT country, depth, names[:depth] AS place, count(*) AS n, count(*) FILTER (depth = length) AS n_ending_here
     FROM levels GROUP BY ALL)
 SELECT p.country, p.depth::INTEGER AS depth, coalesce(array_to_string(p.place, ' > '), '') AS area_path,
     p.n AS n_postings, p.n_ending_here, {pct("p.n", "up.n")} AS pct_of_parent
-FROM places p LEFT JOIN places up ON up.country = p.country AND up.depth = p.depth - 1 AND up.place = p.place[:p.depth - 1]
+FROM places p LEFT JOIN places up
+    ON up.country = p.country AND up.depth = p.depth - 1 AND up.place = p.place[:p.depth - 1]
 """
 
 
@@ -108,6 +111,11 @@ def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return employers.company_name_clusters(read_table(spark, data_dir, "jobs"))
 
 
+def top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's 20 largest employers, with name variants merged and reposts counted once."""
+    return employers.top_employers(read_table(spark, data_dir, "jobs"))
+
+
 def canonical_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct title with its canonical role and seniority."""
     return titles.canonical_job_titles(read_table(spark, data_dir, "jobs"))

@@ -1,4 +1,4 @@
-"""Fitted models. Those that predict also store their predictions, and store and log how well they did on held-out rows."""
+"""Fitted models. Those that predict store their predictions, and store and log their quality on held-out rows."""
 
 import logging
 
@@ -49,7 +49,8 @@ def detect_untitled_juniors(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_cut_off_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three skills that each tagged posting most likely lost when its description was cut off."""
     warehouse = Warehouse.in_work_folder(spark, "skill-model")
-    predictions = warehouse.save(suggestions.suggest_cut_off_skills(*read_jobs_and_skills(spark, data_dir)), "predictions")
+    jobs, job_skills = read_jobs_and_skills(spark, data_dir)
+    predictions = warehouse.save(suggestions.suggest_cut_off_skills(jobs, job_skills), "predictions")
     _report_quality(suggestions.suggestion_hit_rates(predictions), warehouse)
     return predictions.drop("baseline")
 

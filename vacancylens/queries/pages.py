@@ -36,12 +36,14 @@ PAGE_POSTINGS = f"""(
         try_cast(json_extract(p, 'salary_max')::VARCHAR AS DOUBLE) AS salary_max,
         p ->> 'salary_is_predicted' AS salary_is_predicted, p ->> 'contract_time' AS contract_time,
         p ->> 'redirect_url' AS redirect_url
-    FROM (SELECT file_name, country, search_query, unnest(range(n_results)) AS pos, unnest(results) AS p FROM {PARSED_PAGES}))"""
+    FROM (
+        SELECT file_name, country, search_query, unnest(range(n_results)) AS pos, unnest(results) AS p
+        FROM {PARSED_PAGES}))"""
 
 EXPLODE_PAGE_RESULTS_SQL = f"""
 SELECT file_name, pos, country, search_query, id, title, company.display_name AS company_name,
-    location.area[-1] AS area_last, location.display_name AS location_name, created, description, salary_min, salary_max,
-    salary_is_predicted, contract_time, redirect_url
+    location.area[-1] AS area_last, location.display_name AS location_name, created, description,
+    salary_min, salary_max, salary_is_predicted, contract_time, redirect_url
 FROM {PAGE_POSTINGS}
 """
 
@@ -58,8 +60,9 @@ FROM (
         count(*) FILTER (status = 'corrupt') AS n_corrupt, count(*) FILTER (status = 'ok') AS n_ok
     FROM {PARSED_PAGES} WHERE status <> 'ignored'
 ), (
-    SELECT count(*) AS n_raw_records, count(*) - count(id) AS n_null_ids, count(id) - count(DISTINCT id) AS n_duplicates,
-        n_null_ids + n_duplicates AS n_removed, count(DISTINCT id) AS n_jobs
+    SELECT count(*) AS n_raw_records, count(*) - count(id) AS n_null_ids,
+        count(id) - count(DISTINCT id) AS n_duplicates, n_null_ids + n_duplicates AS n_removed,
+        count(DISTINCT id) AS n_jobs
     FROM {PAGE_POSTINGS})
 """
 
@@ -79,8 +82,11 @@ fields AS (
     SELECT file_name, landed_at, field || '.' || member.key, member.value, member.type
     FROM own, json_each(own.value) member WHERE kind = 'OBJECT')
 SELECT field,
-    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END
-        AS json_type,
+    CASE
+        WHEN kind = 'VARCHAR' THEN 'string'
+        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(kind)
+    END AS json_type,
     count(*) AS n_postings, count(DISTINCT file_name) AS n_files, min(landed_at) AS first_landed_at
 FROM fields GROUP BY ALL
 """
@@ -121,7 +127,8 @@ def pending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAGE_AUDIT_SQL = f"""
-SELECT country, search_query, count(*) FILTER (status = 'ok') AS n_pages, count(*) FILTER (status = 'corrupt') AS n_corrupt,
+SELECT country, search_query,
+    count(*) FILTER (status = 'ok') AS n_pages, count(*) FILTER (status = 'corrupt') AS n_corrupt,
     coalesce(sum(p.n_results), 0)::BIGINT AS n_results, max(source_total) AS source_total,
     min(page) FILTER (p.n_results < 50) AS first_short_page
 FROM {PARSED_PAGES} p WHERE status IN ('ok', 'corrupt') GROUP BY ALL

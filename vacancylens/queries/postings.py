@@ -24,8 +24,8 @@ FROM {first_sightings()} JOIN (SELECT id, count(*) AS n_sightings FROM {SIGHTING
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sighting of each posting id, and how many sightings the id has."""
-    postings = read_table(spark, data_dir, "raw_postings")
-    sightings = cleaning.distinct_sightings(postings, "id", "country", "search_query", "fetched_at", "title", "redirect_url")
+    columns = ("id", "country", "search_query", "fetched_at", "title", "redirect_url")
+    sightings = cleaning.distinct_sightings(read_table(spark, data_dir, "raw_postings"), *columns)
     return cleaning.dedup_keep_first(sightings, n_sightings=F.count("*"))
 
 
@@ -62,7 +62,8 @@ texts AS (
     SELECT id, exact, if(exact, title || ' ' || description, lower(title || ' ' || description)) AS text
     FROM {NEW_JOBS}, (VALUES (true), (false)) cases(exact)),
 contained AS MATERIALIZED (FROM texts JOIN terms USING (exact) WHERE contains(text, sought))
-SELECT id AS job_id, skill, count(*) AS n_terms FROM contained WHERE {has_word("text", "regexp_escape(sought)")} GROUP BY ALL
+SELECT id AS job_id, skill, count(*) AS n_terms
+FROM contained WHERE {has_word("text", "regexp_escape(sought)")} GROUP BY ALL
 """
 
 

@@ -3,24 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.analytics import quality
+from vacancylens.operators.materialize import spread
 from vacancylens.plans import load, validation
 from vacancylens.queries.skills import TOP_SKILLS_SQL
-from vacancylens.queries.sql_parts import SIGHTINGS, cleaned, finite, pct
+from vacancylens.queries.sql_parts import SIGHTINGS, SKILL_PAIRS, cleaned, finite, labelled, pct
 from vacancylens.sources.dataset import read_jobs_and_skills, read_table
 from vacancylens.sources.warehouse import Warehouse
 
 SANITY_REPORT_SQL = f"""
 WITH bridge AS (SELECT count(*) AS n_skill_rows FROM job_skills),
 counts AS (
-    SELECT count(*) AS total_jobs, count({finite("salary_mid")}) AS n_with_salary, count(*) FILTER (is_junior) AS n_junior,
-        count(*) FILTER (is_remote) AS n_remote, count(*) - count(DISTINCT id) AS n_duplicate_ids
+    SELECT count(*) AS total_jobs, count({finite("salary_mid")}) AS n_with_salary,
+        count(*) FILTER (is_junior) AS n_junior, count(*) FILTER (is_remote) AS n_remote,
+        count(*) - count(DISTINCT id) AS n_duplicate_ids
     FROM jobs)
 SELECT total_jobs, n_with_salary,
     coalesce({pct("n_with_salary", "total_jobs")}, 0) AS pct_salary,
     coalesce({pct("n_junior", "total_jobs")}, 0) AS pct_junior,
     coalesce({pct("n_remote", "total_jobs")}, 0) AS pct_remote,
     n_skill_rows, coalesce((200 * n_skill_rows + total_jobs) // nullif(2 * total_jobs, 0) / 100, 0) AS skills_per_job,
-    (SELECT coalesce(string_agg(skill || ':' || mentions, ',' ORDER BY sort_pos), '') FROM ({TOP_SKILLS_SQL})) AS top_skills,
+    (SELECT coalesce(string_agg(skill || ':' || mentions, ',' ORDER BY sort_pos), '') FROM ({TOP_SKILLS_SQL}))
+        AS top_skills,
     n_duplicate_ids, total_jobs > 0 AND 5 * n_with_salary >= total_jobs AS passed
 FROM counts, bridge
 """
@@ -40,7 +43,8 @@ FROM (
     UNION ALL SELECT 'jobs_repeated_id', count(id) - count(DISTINCT id) FROM jobs
     UNION ALL SELECT 'skills_null_job_id', count(*) - count(job_id) FROM job_skills
     UNION ALL SELECT 'skills_orphan', count(job_id) FROM job_skills ANTI JOIN jobs ON id = job_id
-    UNION ALL SELECT 'skills_repeated_pair', count(*) - count(DISTINCT (job_id, skill)) FROM job_skills WHERE job_id NOTNULL)
+    UNION ALL SELECT 'skills_repeated_pair', count(*) - count(DISTINCT (job_id, skill))
+        FROM job_skills WHERE job_id IS NOT NULL)
 """
 
 
@@ -104,3 +108,16 @@ GROUP BY ALL
 def truncation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many descriptions were cut off, and how skill detection differs with their length."""
     return quality.truncation_audit(*read_jobs_and_skills(spark, data_dir))
+
+
+SKILL_LABEL_DRIFT_SQL = f"""
+SELECT skill, count(stored.id = found.id) AS n_agreed, count(*) - count(found.id) AS n_only_stored,
+    count(*) - count(stored.id) AS n_only_in_text, {pct("n_agreed", "count(*)")} AS pct_agreed
+FROM {SKILL_PAIRS} stored FULL JOIN {labelled("jobs")} found USING (id, skill) GROUP BY skill
+"""
+
+
+def skill_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the stored skill labels no longer agree with the stored text, to show when to tag afresh."""
+    jobs, job_skills = read_jobs_and_skills(spark, data_dir)
+    return quality.skill_label_drift(spread(jobs), job_skills)

@@ -26,7 +26,9 @@ def join_skills_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridge.join_skills_jobs(job_skills, jobs)
 
 
-JOIN_GROUP_TOTALS_SQL = f"SELECT country, skill, skill_job_count, country_job_count FROM ({SKILL_DEMAND_BY_COUNTRY_SQL})"
+JOIN_GROUP_TOTALS_SQL = f"""
+SELECT country, skill, skill_job_count, country_job_count FROM ({SKILL_DEMAND_BY_COUNTRY_SQL})
+"""
 
 
 def join_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:

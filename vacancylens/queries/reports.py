@@ -122,7 +122,7 @@ CONTRACT_SHARE_SQL = f"""
 SELECT *, {position("country, pct_within_country DESC, contract_time")}
 FROM (
     SELECT *, {pct("n_postings", "sum(n_postings) OVER (PARTITION BY country)")} AS pct_within_country
-    FROM (SELECT country, contract_time, count(contract_time) AS n_postings FROM jobs GROUP BY ALL HAVING n_postings > 0))
+    FROM (SELECT country, contract_time, count(*) AS n_postings FROM jobs WHERE contract_time IS NOT NULL GROUP BY ALL))
 """
 
 

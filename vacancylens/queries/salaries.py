@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.analytics import intervals, premium, salaries
 from vacancylens.queries.reports import SKILL_PREMIUM_SQL
-from vacancylens.queries.sql_parts import MEDIAN_EUR, SALARY, SKILL_PAIRS, euros
+from vacancylens.queries.sql_parts import MEDIAN_EUR, SALARY, SKILL_PAIRS, euros, pct
 from vacancylens.sources.dataset import read_jobs_and_skills, read_table
 
 JUNIOR_DISCOUNT_SQL = f"""
@@ -22,6 +22,40 @@ def junior_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     return salaries.junior_discount(read_table(spark, data_dir, "jobs"))
 
 
+SALARY_ESTIMATE_GAP_SQL = f"""
+SELECT country, n_estimated, n_stated, {euros("estimated")} AS median_estimated, {euros("stated")} AS median_stated,
+    round((100 * (estimated / nullif(stated, 0) - 1))::DECIMAL(38, 6), 1)::DOUBLE AS gap_pct
+FROM (
+    SELECT country,
+        count({SALARY}) FILTER (salary_is_predicted) AS n_estimated,
+        count({SALARY}) FILTER (NOT salary_is_predicted) AS n_stated,
+        median({SALARY}) FILTER (salary_is_predicted) AS estimated,
+        median({SALARY}) FILTER (NOT salary_is_predicted) AS stated
+    FROM jobs GROUP BY country)
+"""
+
+
+def salary_estimate_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the API's estimated salaries lie from employer-stated ones in each country."""
+    return salaries.salary_estimate_gap(read_table(spark, data_dir, "jobs"))
+
+
+SALARY_MEDIAN_RELIABILITY_SQL = f"""
+SELECT country, n AS n_with_salary, {pct("n", "n_jobs")} AS pct_with_salary, median_salary_eur,
+    {euros("if(low > 0, sorted[low], NULL)")} AS ci_low_eur, {euros("if(low > 0, sorted[-low], NULL)")} AS ci_high_eur
+FROM (
+    SELECT country, count(*) AS n_jobs, count({SALARY}) AS n, {MEDIAN_EUR} AS median_salary_eur,
+        list(salary_eur ORDER BY salary_eur) FILTER (isfinite(salary_eur)) AS sorted,
+        floor((n + 1) / 2 - 0.98 * sqrt(n))::BIGINT AS low
+    FROM jobs GROUP BY country)
+"""
+
+
+def salary_median_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's median salary with its coverage and a 95% confidence interval."""
+    return salaries.salary_median_reliability(read_table(spark, data_dir, "jobs"))
+
+
 SALARY_OUTLIERS_SQL = """
 SELECT *, if(salary_eur < country_median, 'low', 'high') AS side
 FROM (
@@ -67,7 +101,8 @@ SELECT * EXCLUDE (salary_mid), salary_mid * eur_rate AS salary_eur_dated
 FROM (
     SELECT id, j.country, rate_date, coalesce(eur_rate, if(j.country = 'gb', 1.17, 1)) AS eur_rate, salary_mid
     FROM jobs j
-    LEFT JOIN (FROM fx_rates WHERE isfinite(eur_rate) AND eur_rate > 0) r ON r.country = j.country AND rate_date <= created
+    LEFT JOIN (FROM fx_rates WHERE isfinite(eur_rate) AND eur_rate > 0) r
+        ON r.country = j.country AND rate_date <= created
     WHERE isfinite(salary_mid)
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY rate_date DESC, rate_id DESC) = 1)
 """

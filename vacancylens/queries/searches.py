@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.analytics import searches
-from vacancylens.queries.sql_parts import SIGHTINGS
+from vacancylens.queries.sql_parts import SIGHTINGS, pct
 from vacancylens.sources.dataset import read_table
 
 SEARCH_YIELD_SQL = f"""
-SELECT country, search_query, count(DISTINCT file_name) AS n_pages, count(*) AS n_sightings, count(DISTINCT id) AS n_ids,
-    count(DISTINCT id) FILTER (n_searches = 1) AS n_exclusive, count(id) FILTER (place = 1) AS n_kept
+SELECT country, search_query, count(DISTINCT file_name) AS n_pages, count(*) AS n_sightings,
+    count(DISTINCT id) AS n_ids, count(DISTINCT id) FILTER (n_searches = 1) AS n_exclusive,
+    count(id) FILTER (place = 1) AS n_kept
 FROM (
     SELECT *, count(DISTINCT (country, search_query)) OVER (PARTITION BY id) AS n_searches,
         row_number() OVER (PARTITION BY id ORDER BY file_name, pos) AS place
@@ -22,6 +23,23 @@ def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.search_yield(read_table(spark, data_dir, "raw_postings"))
 
 
+PAGE_DEPTH_YIELD_SQL = rf"""
+WITH paged AS (
+    SELECT *, try_cast(regexp_extract(file_name, '^[a-z]+_.+_p([0-9]+)\.json$', 1) AS INTEGER) AS page
+    FROM raw_postings WHERE page IS NOT NULL),
+counts AS (
+    SELECT country, page, count(DISTINCT file_name) AS n_pages, count(DISTINCT id) FILTER (page = first_page) AS n_new
+    FROM (SELECT *, min(page) OVER (PARTITION BY country, id) AS first_page FROM paged) GROUP BY ALL)
+SELECT *, {pct("sum(n_new) OVER (market ORDER BY page)", "sum(n_new) OVER market")} AS pct_found
+FROM counts WINDOW market AS (PARTITION BY country)
+"""
+
+
+def page_depth_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new postings each further page brings, to show how deep a collection needs to go."""
+    return searches.page_depth_yield(read_table(spark, data_dir, "raw_postings"))
+
+
 SEARCH_OVERLAP_SQL = """
 WITH finds AS (
     SELECT *, count(*) OVER (PARTITION BY country, search_query) AS n

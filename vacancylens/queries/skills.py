@@ -7,7 +7,8 @@ from vacancylens.queries.sql_parts import SKILL_PAIRS, TAGGED, euros, finite, pc
 from vacancylens.sources.dataset import read_jobs_and_skills, read_table
 
 TOP_SKILLS_SQL = f"""
-SELECT skill, count(*) AS mentions, {position("mentions DESC, skill")} FROM job_skills GROUP BY skill QUALIFY sort_pos <= 5
+SELECT skill, count(*) AS mentions, {position("mentions DESC, skill")}
+FROM job_skills GROUP BY skill QUALIFY sort_pos <= 5
 """
 
 
@@ -54,7 +55,8 @@ shares AS (
     GROUP BY country, month_start, skill, month_jobs)
 SELECT s.*, round(s.pct - earlier.pct, 1) AS change_points
 FROM shares s LEFT JOIN shares earlier
-    ON earlier.country = s.country AND earlier.skill = s.skill AND earlier.month_start = s.month_start - INTERVAL 1 MONTH
+    ON earlier.country = s.country AND earlier.skill = s.skill
+    AND earlier.month_start = s.month_start - INTERVAL 1 MONTH
 """
 
 
@@ -103,7 +105,9 @@ DICTIONARY_GAP_TERMS_SQL = rf"""
 WITH postings AS (SELECT id, description, {TAGGED} AS tagged FROM jobs),
 overall AS (SELECT count(*) AS n_all, count(*) FILTER (tagged) AS n_all_tagged FROM postings),
 known AS (SELECT unnest(regexp_extract_all(lower(term), '[\pL\p{{Nd}}]+')) AS word FROM skill_terms),
-used AS (SELECT DISTINCT id, tagged, unnest(regexp_extract_all(lower(description), '[\pL\p{{Nd}}]+')) AS word FROM postings)
+used AS (
+    SELECT DISTINCT id, tagged, unnest(regexp_extract_all(lower(description), '[\pL\p{{Nd}}]+')) AS word
+    FROM postings)
 SELECT word, count(*) AS n_postings, count(*) FILTER (tagged) AS n_tagged,
     n_tagged * n_all / (n_postings * n_all_tagged) AS lift
 FROM used ANTI JOIN known USING (word), overall GROUP BY word, n_all, n_all_tagged

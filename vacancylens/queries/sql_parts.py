@@ -46,7 +46,8 @@ TAGGED = "EXISTS (FROM job_skills WHERE job_id = id)"
 
 def first_sightings(postings: str = "raw_postings") -> str:
     """Each id's first row."""
-    return f"(FROM {postings} WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_name, pos) = 1)"
+    place = "row_number() OVER (PARTITION BY id ORDER BY file_name, pos)"
+    return f"(FROM {postings} WHERE id IS NOT NULL QUALIFY {place} = 1)"
 
 
 _JUNIOR = "'(?i:junior|intern|graduate|entry|trainee|stage|werkstudent|praktik|stagista|becario)'"
@@ -63,8 +64,10 @@ def cleaned(postings: str) -> str:
         {has_word("title || ' ' || description", _REMOTE)} AS is_remote
     FROM (
         SELECT file_name, pos, id, coalesce(title, '') AS title, company.display_name AS company, country,
-            coalesce(nullif({stripped("location.area[-1]")}, ''), nullif({stripped("location.display_name")}, '')) AS city,
-            try_cast(regexp_extract(trim(created, ' '), '^([0-9]{{4}}-[0-9][0-9]-[0-9][0-9])($|T| )', 1) AS DATE) AS created,
+            coalesce(nullif({stripped("location.area[-1]")}, ''), nullif({stripped("location.display_name")}, ''))
+                AS city,
+            try_cast(regexp_extract(trim(created, ' '), '^([0-9]{{4}}-[0-9][0-9]-[0-9][0-9])($|T| )', 1) AS DATE)
+                AS created,
             coalesce(description, '') AS description,
             {finite("salary_min")} AS salary_min,
             {finite("salary_max")} AS salary_max,

@@ -33,7 +33,8 @@ def declare_and_replace_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STORE_PARTITIONED_TABLES_SQL = """
-SELECT 'jobs' AS table_name, country AS filter_value, count(*) AS n_rows, count(DISTINCT id) AS n_ids FROM jobs GROUP BY ALL
+SELECT 'jobs' AS table_name, country AS filter_value, count(*) AS n_rows, count(DISTINCT id) AS n_ids
+FROM jobs GROUP BY ALL
 UNION ALL SELECT 'job_skills', skill, count(*), count(DISTINCT job_id) FROM job_skills GROUP BY ALL
 """
 
@@ -42,11 +43,13 @@ def store_partitioned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store jobs by country and the bridge by skill, and count what each partition holds."""
     folder = new_work_folder(spark, "partitioned")
     maintenance.sink_partitioned(*read_jobs_and_skills(spark, data_dir), folder)
-    jobs, job_skills = maintenance.jobs_by_country(spark, folder).read(), maintenance.bridge_by_skill(spark, folder).read()
+    jobs = maintenance.jobs_by_country(spark, folder).read()
+    job_skills = maintenance.bridge_by_skill(spark, folder).read()
     countries = profiles.partition_profile(jobs, "jobs", "country", "id")
     return countries.union(profiles.partition_profile(job_skills, "job_skills", "skill", "job_id"))
 
 
+_LABELLED_REMOTE_SHARE = f"SELECT *, 1 AS sort_pos, NULL AS label FROM ({reports.SEGMENT_REMOTE_SHARE_SQL})"
 _REPORT_LABELS = {
     "country_overview": (reports.COUNTRY_OVERVIEW_SQL, "country"),
     "skill_demand_by_country": (reports.SKILL_DEMAND_BY_COUNTRY_SQL, "country, skill"),
@@ -55,14 +58,16 @@ _REPORT_LABELS = {
     "city_breakdown": (reports.CITY_BREAKDOWN_SQL, "city"),
     "segment_skill_demand": (reports.SEGMENT_SKILL_DEMAND_SQL, "skill"),
     "top_companies": (reports.TOP_COMPANIES_SQL, "company"),
-    "segment_remote_share": (f"SELECT *, 1 AS sort_pos, NULL AS label FROM ({reports.SEGMENT_REMOTE_SHARE_SQL})", "label"),
+    "segment_remote_share": (_LABELLED_REMOTE_SHARE, "label"),
     "contract_share": (reports.CONTRACT_SHARE_SQL, "country, contract_time"),
 }
 
 RUN_ANALYSIS_REPORTS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS report, sort_pos, measure, labels[1] AS label_1, labels[2] AS label_2, value
-    FROM (SELECT sort_pos, [{labels}]::VARCHAR[] AS labels, COLUMNS(* EXCLUDE (sort_pos, {labels}))::DOUBLE FROM ({sql}))
+    FROM (
+        SELECT sort_pos, [{labels}]::VARCHAR[] AS labels, COLUMNS(* EXCLUDE (sort_pos, {labels}))::DOUBLE
+        FROM ({sql}))
     UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE (sort_pos, labels))))"""
     for name, (sql, labels) in _REPORT_LABELS.items()
 )
@@ -110,7 +115,8 @@ def sink_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "copies")
     exports.sink_clean_csv(*read_jobs_and_skills(spark, data_dir), folder)
     jobs, job_skills = exports.read_clean_csv(spark, folder)
-    return jobs.join(job_skills.groupBy("job_id").count().toDF("id", "n_skill_rows"), "id", "left").fillna(0, "n_skill_rows")
+    bridge_rows = job_skills.groupBy("job_id").count().toDF("id", "n_skill_rows")
+    return jobs.join(bridge_rows, "id", "left").fillna(0, "n_skill_rows")
 
 
 EXPORT_SKILL_PREMIUM_SQL = reports.SKILL_PREMIUM_SQL
@@ -130,7 +136,8 @@ WITH skills AS (
 FROM skills WHERE sort_pos <= 15
 UNION ALL BY NAME SELECT 'kpi' AS section, 'total_postings' AS label, 1 AS sort_pos, count(*) AS n FROM jobs
 UNION ALL BY NAME
-    SELECT 'kpi' AS section, 'salary_share' AS label, 2 AS sort_pos, count({SALARY}) / nullif(count(*), 0) AS salary_share
+    SELECT 'kpi' AS section, 'salary_share' AS label, 2 AS sort_pos,
+        count({SALARY}) / nullif(count(*), 0) AS salary_share
     FROM jobs
 UNION ALL BY NAME
     SELECT 'kpi' AS section, 'median_' || code AS label, sort_pos, {MEDIAN_EUR} AS median_salary_eur

@@ -1,4 +1,7 @@
-"""Where pages come from. A page source is any picklable callable from a ``PageRequest`` to a body, or None on failure."""
+"""Where pages come from.
+
+A page source is any picklable callable that answers a ``PageRequest`` with a body, or with None if it failed.
+"""
 
 import http.client
 import time
@@ -40,9 +43,9 @@ class HttpSource:
     """Fetches pages from a paginated search API.
 
     ``url_template`` may use the fields of ``PageRequest``, as in
-    ``https://jobs.example/{country}/search/{page}?what={phrase}&results_per_page={page_size}``. ``parameters`` are added
-    to every query string and are the place for keys. Each task pauses after every call, so the number of tasks sets the
-    overall request rate.
+    ``https://jobs.example/{country}/search/{page}?what={phrase}&results_per_page={page_size}``. ``parameters`` are
+    added to every query string and are the place for keys. Each task pauses after every call, so the number of tasks
+    sets the overall request rate.
     """
 
     url_template: str

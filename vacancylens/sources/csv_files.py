@@ -35,7 +35,9 @@ def write_report_csv(report: DataFrame, folder: str, file_name: str) -> None:
     files.rename(report.sparkSession, files.join_path(folder, part), files.join_path(folder, file_name))
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], nullable_text: Collection[str] = ()) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, str], nullable_text: Collection[str] = ()
+) -> DataFrame:
     """Read CSV files with the given columns and types. A wrong header or a malformed line is an error.
 
     CSV cannot tell empty text from null, so empty text is null in ``nullable_text`` and '' in all other columns.

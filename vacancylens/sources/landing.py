@@ -1,4 +1,9 @@
-"""The landing folder, in which each fetched page is one JSON file, as a DataFrame ``(file_name, landed_at, body)``."""
+"""The landing folder, in which each fetched page is one JSON file, as a DataFrame ``(file_name, landed_at, body)``.
+
+Only files that are named roughly like pages are opened, so a stray archive can neither slow a load nor break it.
+"""
+
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,34 +13,35 @@ from vacancylens.schemas import RAW_PAGES, ddl
 from vacancylens.sources.files import file_sizes, qualified
 from vacancylens.sources.page_store import PageStore
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+PAGE_GLOB = "[a-z]*_*_p[0-9]*.json"
+
+_SCAN = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "pathGlobFilter": PAGE_GLOB,
+}
 
 
 def scan_raw_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in the folder. The body is null if it is not UTF-8."""
-    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(str(folder))
-    return _as_pages(files).unionByName(unscanned_files(spark, folder))
+    """Every file in the folder. The body is null for ``unopened_files`` and for those that are not UTF-8."""
+    return _as_pages(spark.read.load(str(folder), **_SCAN)).unionByName(unopened_files(spark, folder))
 
 
 def stream_raw_pages(spark: SparkSession, folder: str, max_files_per_batch: int = 1_000_000) -> DataFrame:
-    """The folder's files as a stream, except for ``unscanned_files``. A file is taken however old it is."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_pages(reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d").load(str(folder)))
+    """The folder's files as a stream, except for ``unopened_files``. A file is taken however old it is."""
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
+    return _as_pages(reader.load(str(folder), **_SCAN))
 
 
-def unscanned_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that Spark's scans pass over, empty and hidden ones, with '' as body. None can be a usable page."""
+def unopened_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The names of the stray files, and of the empty ones, for which Spark's scans give no row."""
     try:
         sizes = PageStore(qualified(spark, folder)).sizes()
     except (OSError, ValueError):
         # Arrow lists much faster, but doesn't reach every file system that Spark does.
         sizes = file_sizes(spark, folder)
-    names = [name for name, size in sizes.items() if size == 0 or _is_hidden(name)]
-    return local_table(spark, [(name, None, "") for name in names], ddl(RAW_PAGES))
-
-
-def _is_hidden(name: str) -> bool:
-    return name.startswith((".", "_")) or name.endswith("._COPYING_")
+    names = [name for name, size in sizes.items() if size == 0 or not fnmatchcase(name, PAGE_GLOB)]
+    return local_table(spark, [(name, None, None) for name in names], ddl(RAW_PAGES))
 
 
 def _as_pages(files: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ class PageStore:
     def sizes(self) -> dict[str, int]:
         """The size in bytes of every file, by name."""
         file_system, folder = self._location
-        return {file.base_name: file.size for file in file_system.get_file_info(fs.FileSelector(folder)) if file.is_file}
+        entries = file_system.get_file_info(fs.FileSelector(folder))
+        return {entry.base_name: entry.size for entry in entries if entry.is_file}
 
     @cached_property
     def _location(self) -> tuple[fs.FileSystem, str]:

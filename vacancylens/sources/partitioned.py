@@ -20,7 +20,10 @@ class PartitionedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], column: str):
-        self.spark, self.path, self.columns, self.column = spark, str(path), columns, column
+        self.spark = spark
+        self.path = str(path)
+        self.columns = columns
+        self.column = column
 
     def read(self) -> DataFrame:
         """All rows. Filters on the partition column prune folders."""

@@ -1,14 +1,14 @@
 """A Parquet table that can be merged into by key without being rewritten, and stays readable if a merge stops."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylens.operators.joins import join_null_safe
-from vacancylens.operators.materialize import local_table
+from vacancylens.operators.materialize import broadcast_if_small, local_table
 from vacancylens.operators.ordering import top_per_group
 from vacancylens.schemas import ddl
 from vacancylens.sources import files
@@ -35,7 +35,10 @@ class VersionedTable:
     def __init__(
         self, spark: SparkSession, path: str, columns: Mapping[str, str], key: Sequence[str], max_changes: int = 20
     ):
-        self.spark, self.path, self.columns, self.key = spark, str(path), dict(columns), list(key)
+        self.spark = spark
+        self.path = str(path)
+        self.columns = columns
+        self.key = list(key)
         self.max_changes = max_changes
 
     def next_version(self) -> int:
@@ -49,13 +52,17 @@ class VersionedTable:
 
     def read_with_versions(self, before: int | None = None) -> DataFrame:
         """``read``, with the number of the version that last wrote each row as ``written_by``."""
+        return self._resolve(self._live_versions(before), self._scan)
+
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` that match a row of ``keys``, which has some or all of the key columns.
+
+        Few keys are broadcast and applied while scanning, so a small batch never makes a large table shuffle.
+        """
         live = self._live_versions(before)
-        rows = self._scan(live[:1]).drop("deleted")
-        if len(live) > 1:
-            changes = self._scan(live[1:])
-            newest = top_per_group(changes, self.key, 1, F.desc("written_by")) if len(live) > 2 else changes
-            rows = self._apply(newest, rows)
-        return rows
+        wanted = broadcast_if_small(keys) if live else keys
+        found = self._resolve(live, lambda versions: self._scan(versions).join(wanted, keys.columns, "left_semi"))
+        return found.select(*self.columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit a snapshot that replaces all rows."""
@@ -75,6 +82,15 @@ class VersionedTable:
         else:
             self._commit(self._apply(changes, self.read_with_versions()), version, "snapshot")
 
+    def _resolve(self, live: list[_Version], scan: Callable[[list[_Version]], DataFrame]) -> DataFrame:
+        """The snapshot with each key's newest change applied."""
+        snapshot = scan(live[:1]).drop("deleted")
+        if len(live) <= 1:
+            return snapshot
+        changes = scan(live[1:])
+        newest = top_per_group(changes, self.key, 1, F.desc("written_by")) if len(live) > 2 else changes
+        return self._apply(newest, snapshot)
+
     def _apply(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
         unchanged = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
         return unchanged.union(changes.where(~F.col("deleted")).select(*rows.columns))

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from vacancylens.analytics.salaries import country_benchmarks
 from vacancylens.operators.cleaning import clean_sightings, drop_null_ids
 from vacancylens.schemas import JOBS, ddl, subset
-from vacancylens.sources.files import join_path
 from vacancylens.streaming.job import StreamingJob
 
 _OFFER = ("id", "country", "salary_min", "salary_max")
@@ -22,14 +21,16 @@ class SalaryAlerts(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, jobs: DataFrame, factor: float = 1.5):
         super().__init__(spark, folder)
-        self.known_ids, self.benchmarks, self.factor = jobs.select("id"), country_benchmarks(jobs), factor
+        self.known_ids = jobs.select("id")
+        self.benchmarks = country_benchmarks(jobs)
+        self.factor = factor
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(ddl(_ALERTS)).parquet(join_path(self.folder, "table"))
+        return self.spark.read.schema(ddl(_ALERTS)).parquet(self.table_path)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         stated = clean_sightings(drop_null_ids(stream)).where(~F.col("salary_is_predicted"))
         multiple = F.round(F.col("salary_eur") / F.col("country_median"), 6)
         high = stated.join(self.benchmarks, "country").where(multiple >= self.factor).select(*_ALERTS)
         alerts = high.dropDuplicates(list(_OFFER)).join(self.known_ids, "id", "left_anti")
-        return alerts.writeStream.format("parquet").option("path", join_path(self.folder, "table"))
+        return alerts.writeStream.format("parquet").option("path", self.table_path)

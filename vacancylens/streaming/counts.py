@@ -13,7 +13,7 @@ from vacancylens.streaming.job import LiveTable
 
 
 class WeeklySkillDemand(LiveTable):
-    """Distinct postings per country, week of publication and skill. Every sighting's text counts, and past weeks change."""
+    """Distinct postings per country, week of publication and skill. The text of every sighting counts."""
 
     columns = {"country": "string", "week_start": "date", "skill": "string", "n_postings": "bigint"}
     key = ("country", "week_start", "skill")

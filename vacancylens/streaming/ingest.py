@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from vacancylens.operators.pages import page_records, parse_pages, skip_corrupt_pages
+from vacancylens.plans.load import log_skipped_files
 from vacancylens.schemas import POSTING_FIELDS, SIGHTING_KEY, ddl
 from vacancylens.session import default_settings
-from vacancylens.sources.files import join_path
-from vacancylens.sources.landing import stream_raw_pages, unscanned_files
+from vacancylens.sources.landing import stream_raw_pages, unopened_files
 from vacancylens.streaming.job import StreamingJob
 
 _RECORDS = {**SIGHTING_KEY, "country": "string", "search_query": "string", **POSTING_FIELDS, "status": "string"}
@@ -25,24 +25,27 @@ class PageIngest(StreamingJob):
         self.page_folder = page_folder
 
     def run(self) -> None:
-        """Take the files that have landed since the last run."""
+        """Take the files that have landed since the last run, and name those that are of no use."""
         # Spark would look up each of a batch's many small files in a task of its own.
-        tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism}
-        with default_settings(self.spark, tasks):
+        cores = self.spark.sparkContext.defaultParallelism
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
             self.catch_up(stream_raw_pages(self.spark, self.page_folder))
+        log_skipped_files(self.skipped_files())
 
     def read(self) -> DataFrame:
         """All ingested postings, nested as they were delivered."""
-        return skip_corrupt_pages(self._records())[0].drop("status")
+        postings, _ = skip_corrupt_pages(self._records())
+        return postings.drop("status")
 
     def skipped_files(self) -> DataFrame:
         """``(file_name, reason)`` for the files that gave no postings because they are misnamed, corrupt or empty."""
-        unscanned = parse_pages(unscanned_files(self.spark, self.page_folder))
-        return skip_corrupt_pages(self._records())[1].union(skip_corrupt_pages(unscanned)[1])
+        _, opened = skip_corrupt_pages(self._records())
+        _, unopened = skip_corrupt_pages(parse_pages(unopened_files(self.spark, self.page_folder)))
+        return opened.union(unopened)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         records = page_records(parse_pages(stream))
-        return records.writeStream.format("parquet").partitionBy("status").option("path", join_path(self.folder, "table"))
+        return records.writeStream.format("parquet").partitionBy("status").option("path", self.table_path)
 
     def _records(self) -> DataFrame:
-        return self.spark.read.schema(ddl(_RECORDS)).parquet(join_path(self.folder, "table"))
+        return self.spark.read.schema(ddl(_RECORDS)).parquet(self.table_path)

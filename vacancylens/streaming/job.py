@@ -32,7 +32,9 @@ class StreamingJob(ABC):
     """A stream's output and its progress, kept together in one folder. Using the folder again resumes the job."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, str(folder)
+        self.spark = spark
+        self.table_path = join_path(folder, "table")
+        self.checkpoint_path = join_path(folder, "checkpoint")
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -44,8 +46,10 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the job with the arguments of ``DataStreamWriter.trigger``, such as ``processingTime='1 minute'``."""
-        writer = self.writer(stream).option("checkpointLocation", join_path(self.folder, "checkpoint"))
-        with default_settings(self.spark, _STATE_SETTINGS):
+        writer = self.writer(stream).option("checkpointLocation", self.checkpoint_path)
+        # The number of state partitions is fixed by the first run and never adapts, so it has to suit the cluster.
+        state_partitions = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
+        with default_settings(self.spark, _STATE_SETTINGS | state_partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -65,7 +69,7 @@ class LiveTable(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, join_path(folder, "table"), self.columns, self.key)
+        self.table = VersionedTable(spark, self.table_path, self.columns, self.key)
 
     @abstractmethod
     def updates(self, postings: DataFrame) -> DataFrame:

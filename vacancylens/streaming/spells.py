@@ -33,8 +33,8 @@ class PostingSpells(LiveTable):
         period = F.floor(F.unix_micros("fetched_at") / self.max_gap_micros)
         points = batch.select("id", "fetched_at", "fetched_at", F.lit(1), period).toDF(*self.columns, "part")
         with cached(_span(points)) as intervals:
-            stored = self.table.read().join(intervals, "id", "left_semi")
-            with cached(self._join_close(stored.union(intervals))) as spells:
+            touched = self.table.lookup(intervals.select("id"))
+            with cached(touched) as stored, cached(self._join_close(stored.union(intervals))) as spells:
                 absorbed = stored.join(spells, list(self.key), "left_anti")
                 self.table.merge(spells, deletes=absorbed, version=version)
 

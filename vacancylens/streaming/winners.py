@@ -15,7 +15,7 @@ _COUNTS = dict.fromkeys(("total_jobs", "n_junior", "n_remote", "n_with_salary"),
 
 
 class CleanJobs(LiveTable):
-    """The clean jobs table with each winner's file_name and pos. A batch writes only the postings whose winner changed."""
+    """The clean jobs table with each winner's file_name and pos. A batch writes only its new winners."""
 
     columns = JOBS | SIGHTING_KEY
     key = ("id",)
@@ -24,7 +24,7 @@ class CleanJobs(LiveTable):
         return drop_null_ids(postings)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        stored = self.table.read().select("id", *SIGHTING_KEY)
+        stored = self.table.lookup(batch.select("id").distinct()).select("id", *SIGHTING_KEY)
         self.table.merge(clean_sightings(_new_winners(dedup_keep_first(batch), stored)), version=version)
 
 
@@ -47,14 +47,12 @@ class CountryOverview(LiveTable):
         return overview_shares(self.table.read())
 
     def updates(self, postings: DataFrame) -> DataFrame:
-        counted = (F.lit(True), F.col("is_junior"), F.col("is_remote"), F.col("salary_mid").isNotNull())
-        counts = [condition.cast("bigint").alias(name) for name, condition in zip(_COUNTS, counted)]
-        return clean_sightings(drop_null_ids(postings)).select("id", *SIGHTING_KEY, "country", *counts)
+        return drop_null_ids(postings)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         # If the job stopped between the two commits below, the contributions are already one version ahead.
-        stored = self.contributions.read(before=version)
-        with cached(_new_winners(dedup_keep_first(batch), stored)) as winners:
+        stored = self.contributions.lookup(batch.select("id").distinct(), before=version)
+        with cached(_new_winners(dedup_keep_first(_contributions(batch)), stored)) as winners:
             if version >= self.contributions.next_version():
                 self.contributions.merge(winners, version=version)
             displaced = winners.where(F.col("displaced").isNotNull()).select("displaced.*")
@@ -64,6 +62,13 @@ class CountryOverview(LiveTable):
             self.table.replace(counts.where(F.col("total_jobs") > 0), version)
 
 
+def _contributions(postings: DataFrame) -> DataFrame:
+    """What each sighting would add to its country's counts. Its text is not needed beyond this point."""
+    counted = (F.lit(True), F.col("is_junior"), F.col("is_remote"), F.col("salary_mid").isNotNull())
+    counts = [condition.cast("bigint").alias(name) for name, condition in zip(_COUNTS, counted)]
+    return clean_sightings(postings).select("id", *SIGHTING_KEY, "country", *counts)
+
+
 def _new_winners(challengers: DataFrame, stored: DataFrame) -> DataFrame:
     """The challengers whose id is new or whose sighting precedes the stored one, with that row as ``displaced``."""
     holders = stored.select("id", F.struct("*").alias("displaced"))
