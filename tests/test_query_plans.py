@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from vacancylens.operators.bridge import join_skills_jobs
+from vacancylens.operators.bridge import join_skills_jobs, with_skills
 from vacancylens.operators.materialize import broadcast_if_small, collect_bounded
 from vacancylens.queries.catalog import all_queries
+from vacancylens.sources.dataset import read_jobs_and_skills
+from vacancylens.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -62,6 +64,16 @@ def test_no_nested_loops_and_no_python(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop|Python|InPandas|InArrow", plan_of(name))
 
 
+def test_bucketed_tables_join_without_a_shuffle_in_any_later_session(spark, data_dir, tmp_path, executed_plan):
+    sample = read_jobs_and_skills(spark, data_dir)
+    Warehouse(spark, tmp_path, buckets=5).replace_tables(*sample)
+    joined = with_skills(*Warehouse(spark, tmp_path, "declared_later").tables()).select("id", "skills")
+    assert "Exchange" not in executed_plan(joined)
+    assert sorted(joined.collect()) == sorted(with_skills(*sample).select("id", "skills").collect())
+    with pytest.raises(ValueError, match="have 5 buckets"):
+        Warehouse(spark, tmp_path, buckets=7).declare_tables()
+
+
 @pytest.fixture
 def skewed_bridge(spark, configure):
     """Half of the rows have one job_id, and partitions count as skewed at a size that a test can reach."""

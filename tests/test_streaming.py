@@ -146,3 +146,14 @@ def test_each_page_is_ingested_once_whenever_it_lands(spark, tmp_path):
     assert dict(job.skipped_files().collect()) == {
         "it_a_p3.json": "corrupt", "it_a_p4.json": "corrupt", "a.json": "bad_name",
     }
+
+
+def test_ingested_pages_feed_a_live_table(spark, tmp_path):
+    ingest, gate = PageIngest(spark, tmp_path / "ingest", tmp_path / "pages"), CoverageGate(spark, tmp_path / "gate")
+    for bodies in ({"it_a_p1.json": page_body([{"id": "1"}]), "it_a_p2.json": "[]"}, {"it_a_p3.json": page_body([{}])}):
+        write_pages(tmp_path / "pages", bodies)
+        for name in bodies:
+            os.utime(tmp_path / "pages" / name, (NOON.timestamp(), NOON.timestamp()))
+        ingest.run()
+        gate.catch_up(stream_postings(spark, ingest.table_path))
+    assert gate.read().collect() == [("it", NOON.date(), 2, 2, 1, 0, 0.0, False)]

@@ -3,7 +3,7 @@
 import random
 
 from tests.builders import jobs_table, table, values
-from vacancylens.functions.vocabulary import SKILL_SPELLINGS
+from vacancylens.functions.vocabulary import SKILL_PATTERNS, SKILL_SPELLINGS
 from vacancylens.operators.tagging import extract_skills, job_skills_long, tag_with_term_table
 from vacancylens.schemas import SKILL_TERMS
 
@@ -13,7 +13,9 @@ def labels(spark, texts, **dictionary):
 
 
 def test_every_label_matches_its_own_name_in_any_case(spark):
-    assert labels(spark, [f"({label.upper()})" for label in SKILL_SPELLINGS]) == [[label] for label in SKILL_SPELLINGS]
+    names = [*SKILL_SPELLINGS, *SKILL_PATTERNS]
+    assert len(names) == 25
+    assert labels(spark, [f"({name.upper()})" for name in names]) == [[name] for name in names]
 
 
 def test_spellings_and_near_misses(spark):

@@ -38,7 +38,7 @@ _LIVE_TABLES = {
 _FOLDERS = {
     "pages": "the landing folder of page files",
     "warehouse": "the folder of the study's tables and results",
-    "postings": "the folder in which Parquet files of raw postings arrive",
+    "postings": "the folder in which Parquet files of raw postings arrive, such as TARGET/table of the command ingest",
     "target": "the folder of this job's output and progress",
 }
 
@@ -135,7 +135,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.namespace)
+    return Warehouse(spark, options.warehouse, options.namespace, options.buckets)
 
 
 def _show(rows: DataFrame) -> None:
@@ -154,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vacancylens", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit doesn't set one")
     parser.add_argument("--namespace", help="the catalog namespace of the warehouse's tables")
+    parser.add_argument("--buckets", type=int, help="bucket a new warehouse's tables by id, so joins need no shuffle")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(name: str, run: Callable[[SparkSession, argparse.Namespace], None], *folders: str):

@@ -1,7 +1,7 @@
 """From page files to postings.
 
-The operators take a DataFrame ``(file_name, body)``, so they work alike on a landing folder, on a stream of files and
-on pages archived in a table.
+The operators take a DataFrame ``(file_name, landed_at, body)``, so they work alike on a landing folder, on a stream of
+files and on pages archived in a table.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -76,7 +76,7 @@ def skip_corrupt_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per posting and one per unusable file, told apart by ``status``, so that one pass yields both."""
     rows = pages.select("*", F.posexplode_outer(results_as(_DELIVERED_POSTING)).alias("pos", "posting"))
-    fields = {name: F.col("posting")[name] for name in POSTING_FIELDS}
+    fields = {"fetched_at": F.col("landed_at")} | {name: F.col("posting")[name] for name in POSTING_FIELDS}
     # Only a JSON number is an amount: the JSON spelling of a string keeps its quotes and fails the cast.
     fields |= {name: F.to_json(fields[name]).try_cast("double") for name in _AMOUNTS}
     records = rows.where(F.col("pos").isNotNull() | ~is_ok())
@@ -84,7 +84,7 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 
 def explode_results(pages: DataFrame) -> DataFrame:
-    """One nested posting per element of each usable page's results, with the place where it was seen."""
+    """The raw postings table: one nested posting per result of each usable page, with where and when it was seen."""
     return page_records(pages.where(is_ok())).drop("status")
 
 

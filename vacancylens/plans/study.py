@@ -49,8 +49,10 @@ def _progress_folder(warehouse: Warehouse, resume: bool) -> str:
     if not refreshes:
         return warehouse.path("progress", "1")
     last, new = (warehouse.path("progress", str(max(refreshes) + step)) for step in (0, 1))
-    if resume and STAGES[-1] not in files.list_names(spark, last):
+    if STAGES[-1] in files.list_names(spark, last):
+        return new
+    if resume:
         return last
-    # From here on the earlier markers no longer describe the outputs, even if the first stage fails.
+    # The abandoned refresh must not be resumed later, even if this one fails in its first stage.
     files.make_folder(spark, new)
     return new

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vacancylens.operators import cleaning, tagging
 from vacancylens.operators.materialize import spread
-from vacancylens.queries.sql_parts import JOB_COLUMNS, NEW_JOBS, SIGHTINGS, cleaned, first_sightings, has_word, labelled
+from vacancylens.queries.sql_parts import JOB_COLUMNS, NEW_JOBS, NON_WORD, SIGHTINGS, cleaned, first_sightings, labelled
 from vacancylens.sources.dataset import read_table
 
 FLATTEN_POSTINGS_SQL = f"SELECT * EXCLUDE (salary_mid, salary_eur, is_junior, is_remote) FROM {cleaned(SIGHTINGS)}"
@@ -56,14 +56,19 @@ def extract_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TAG_WITH_TERM_TABLE_SQL = f"""
 WITH terms AS (
-    SELECT skill, match_case IS TRUE AS exact, if(exact, trim(term, ' '), lower(trim(term, ' '))) AS sought
+    SELECT term_id, skill, match_case IS TRUE AS exact, if(exact, trim(term, ' '), lower(trim(term, ' '))) AS sought
     FROM skill_terms WHERE sought <> ''),
 texts AS (
     SELECT id, exact, if(exact, title || ' ' || description, lower(title || ' ' || description)) AS text
     FROM {NEW_JOBS}, (VALUES (true), (false)) cases(exact)),
-contained AS MATERIALIZED (FROM texts JOIN terms USING (exact) WHERE contains(text, sought))
-SELECT id AS job_id, skill, count(*) AS n_terms
-FROM contained WHERE {has_word("text", "regexp_escape(sought)")} GROUP BY ALL
+places AS (
+    SELECT *, unnest(range(1, length(text) + 1)) AS place
+    FROM texts JOIN terms USING (exact) WHERE contains(text, sought))
+SELECT id AS job_id, skill, count(DISTINCT term_id) AS n_terms
+FROM places
+WHERE substr(text, place, length(sought)) = sought
+    AND regexp_full_match((' ' || text)[place] || text[place + length(sought)], '{NON_WORD}*')
+GROUP BY ALL
 """
 
 

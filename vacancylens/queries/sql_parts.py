@@ -1,5 +1,6 @@
 """Pieces that several of the queries' SQL statements share."""
 
+from vacancylens.functions.vocabulary import JUNIOR_TERMS, REMOTE_TERMS, SKILL_SPELLINGS
 from vacancylens.schemas import JOBS
 
 
@@ -28,9 +29,10 @@ def stripped(text: str) -> str:
     return rf"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
 
 
-def has_word(text: str, choices: str) -> str:
-    """Whether the text holds a whole word that matches the pattern in the SQL expression ``choices``."""
-    return f"regexp_matches({text}, '(^|{NON_WORD})(' || {choices} || ')($|{NON_WORD})')"
+def has_word(text: str, *patterns: str, any_case: bool = True) -> str:
+    """Whether the text holds a whole word that matches one of the patterns."""
+    choices = f"(?{'i' if any_case else ''}:{'|'.join(patterns)})"
+    return f"regexp_matches({text}, '(^|{NON_WORD}){choices}($|{NON_WORD})')"
 
 
 SPACE = r"[\s\pZ\x0b\x85]"
@@ -50,18 +52,14 @@ def first_sightings(postings: str = "raw_postings") -> str:
     return f"(FROM {postings} WHERE id IS NOT NULL QUALIFY {place} = 1)"
 
 
-_JUNIOR = "'(?i:junior|intern|graduate|entry|trainee|stage|werkstudent|praktik|stagista|becario)'"
-_REMOTE = "'(?i:remote|hybrid|smart working|home office|t[ée]l[ée]travail|teletrabajo)'"
-
-
 def cleaned(postings: str) -> str:
     """Nested postings as their file_name, pos and the columns of the jobs table."""
     return f"""(
     SELECT *,
         coalesce((salary_min + salary_max) / 2, salary_min, salary_max) AS salary_mid,
         salary_mid * CASE country WHEN 'gb' THEN 1.17 ELSE 1 END::DOUBLE AS salary_eur,
-        {has_word("title", _JUNIOR)} AS is_junior,
-        {has_word("title || ' ' || description", _REMOTE)} AS is_remote
+        {has_word("title", *JUNIOR_TERMS)} AS is_junior,
+        {has_word("title || ' ' || description", *REMOTE_TERMS)} AS is_remote
     FROM (
         SELECT file_name, pos, id, coalesce(title, '') AS title, company.display_name AS company, country,
             coalesce(nullif({stripped("location.area[-1]")}, ''), nullif({stripped("location.display_name")}, ''))
@@ -82,19 +80,12 @@ def cleaned(postings: str) -> str:
 def labelled(jobs: str) -> str:
     """The given rows once for each built-in label that their text mentions, with that ``skill``."""
     text = "title || ' ' || description"
-    spelled = {
-        "sql": "sql|postgresql|postgres|mysql|tsql",
-        "power bi": f"power(-|{SPACE})?bi",
-        "bigquery": f"big(-|{SPACE})?query",
-        "powerpoint": f"power(-|{SPACE})?point",
+    tests = {
+        label: has_word(text, *[spelling.replace("~", f"(-|{SPACE})?") for spelling in spellings])
+        for label, spellings in SKILL_SPELLINGS.items()
     }
-    plain = (
-        "python", "tableau", "excel", "sas", "looker", "qlik", "dax", "snowflake", "aws", "azure", "gcp", "spark",
-        "pandas", "git", "vba", "google sheets", "matplotlib", "numpy", "english", "italian",
-    )
-    tests = {label: has_word(text, f"'(?i:{spelled.get(label, label)})'") for label in (*spelled, *plain)}
     tests["r"] = " OR ".join([
-        has_word(text, f"'R{SPACE}+(programming|language|studio|stats|shiny)'"),
+        has_word(text, f"R{SPACE}+(programming|language|studio|stats|shiny)", any_case=False),
         f"regexp_matches({text}, '(^|[^a-zA-Z])R{SPACE}?[,/).]|[,/(]R($|[^a-zA-Z])')",
     ])
     cases = ", ".join(f"CASE WHEN {test} THEN '{label}' END" for label, test in tests.items())

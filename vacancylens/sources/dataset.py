@@ -6,9 +6,14 @@ from vacancylens.schemas import TABLES, ddl
 from vacancylens.sources.files import join_path
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a dataset folder keeps a table."""
+    return join_path(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``vacancylens.schemas.TABLES``, read with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(join_path(data_dir, f"{name}.parquet"))
+    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
 def read_jobs_and_skills(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

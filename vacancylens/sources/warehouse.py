@@ -5,25 +5,30 @@ import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from vacancylens.schemas import JOB_SKILLS, JOBS, ddl
+from vacancylens.schemas import TABLES, ddl
 from vacancylens.sources import files
+from vacancylens.sources.dataset import table_path
 
-_CATALOG_TABLES = {"jobs": JOBS, "job_skills": JOB_SKILLS}
+_ID_COLUMNS = {"jobs": "id", "job_skills": "job_id"}
+_LAYOUT_MARKER = "_buckets_"
 
 
 class Warehouse:
     """A folder that holds the catalog tables ``jobs`` and ``job_skills``, and results stored beside them.
 
-    The tables are external, so a session with an empty catalog finds their rows again by declaring them. Without a
-    ``namespace``, one is derived from the folder.
+    The tables are external, so a session with an empty catalog finds their rows again by declaring them, and their
+    subfolder ``tables`` is a dataset folder. Without a ``namespace``, one is derived from the folder.
+
+    With ``buckets``, both tables are bucketed by posting id, and reports join them without a shuffle. The folder
+    remembers the choice made when its tables were first declared.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, namespace: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, namespace: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.folder = files.qualified(spark, folder)
         self.namespace = namespace or f"vacancylens_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
+        self.buckets = buckets
         if not re.fullmatch(r"\w+", self.namespace, re.ASCII):
             raise ValueError(f"not a namespace: {namespace!r}")
 
@@ -38,15 +43,19 @@ class Warehouse:
 
     def declare_tables(self) -> None:
         """Create the namespace and the two typed tables unless they exist. Existing rows stay."""
-        location = re.sub(r"['\\]", r"\\\g<0>", self.path("tables"))
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION '{location}'")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {_literal(self.path('tables'))}")
         if unquote(self.spark.catalog.getDatabase(f"`{self.namespace}`").locationUri) != self.path("tables"):
             raise ValueError(f"the namespace {self.namespace} belongs to another folder than {self.folder}")
-        for name, columns in _CATALOG_TABLES.items():
-            if not self.spark.catalog.tableExists(self.table_name(name)):
-                files.make_folder(self.spark, self.path("tables", name))
-                schema = StructType.fromDDL(ddl(columns))
-                self.spark.catalog.createTable(self.table_name(name), self.path("tables", name), "parquet", schema)
+
+        buckets = self._stored_buckets()
+        for name, id_column in _ID_COLUMNS.items():
+            path = table_path(self.path("tables"), name)
+            layout = f"CLUSTERED BY ({id_column}) INTO {buckets} BUCKETS" if buckets else ""
+            files.make_folder(self.spark, path)
+            self.spark.sql(f"""
+                CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({ddl(TABLES[name])})
+                USING parquet {layout} LOCATION {_literal(path)}
+            """)
 
     def table_name(self, name: str) -> str:
         """The name under which SQL finds a table."""
@@ -63,7 +72,10 @@ class Warehouse:
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
         """Replace all rows of a declared table. Columns are matched by name."""
-        rows.select(*_CATALOG_TABLES[name]).write.insertInto(self.table_name(name), overwrite=True)
+        if buckets := self._stored_buckets():
+            # Otherwise every task would write a file for every bucket.
+            rows = rows.repartition(buckets, _ID_COLUMNS[name])
+        rows.select(*TABLES[name]).write.insertInto(self.table_name(name), overwrite=True)
 
     def replace_tables(self, jobs: DataFrame, job_skills: DataFrame) -> None:
         """Declare both tables and replace their content in full, so that a rerun adds no rows."""
@@ -71,11 +83,28 @@ class Warehouse:
         self.replace_table("jobs", jobs)
         self.replace_table("job_skills", job_skills)
 
-    def save(self, rows: DataFrame, *names: str) -> DataFrame:
+    def save(self, rows: DataFrame, name: str, *subnames: str) -> DataFrame:
         """Store a result as Parquet in place of the last run's, and return it as read from there."""
-        rows.write.parquet(self.path(*names), mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self.path(*names))
+        path = self.path(name, *subnames)
+        rows.write.parquet(path, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def load(self, *names: str) -> DataFrame:
         """A stored result."""
         return self.spark.read.parquet(self.path(*names))
+
+    def _stored_buckets(self) -> int:
+        """The folder's number of buckets, or 0. Declaring its files with any other would make joins lose rows."""
+        markers = [name for name in files.list_names(self.spark, self.path("tables")) if _LAYOUT_MARKER in name]
+        if not markers:
+            files.touch(self.spark, self.path("tables", f"{_LAYOUT_MARKER}{self.buckets or 0}"))
+            return self.buckets or 0
+        stored = int(markers[0].removeprefix(_LAYOUT_MARKER))
+        if self.buckets not in (None, stored):
+            raise ValueError(f"the tables in {self.folder} have {stored} buckets, not {self.buckets}")
+        return stored
+
+
+def _literal(text: str) -> str:
+    escaped = re.sub(r"['\\]", r"\\\g<0>", text)
+    return f"'{escaped}'"

@@ -5,19 +5,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vacancylens.operators.pages import page_records, parse_pages, skip_corrupt_pages
 from vacancylens.plans.load import log_skipped_files
-from vacancylens.schemas import POSTING_FIELDS, SIGHTING_KEY, ddl
+from vacancylens.schemas import RAW_POSTINGS, ddl
 from vacancylens.session import default_settings
 from vacancylens.sources.landing import stream_raw_pages, unopened_files
 from vacancylens.streaming.job import StreamingJob
 
-_RECORDS = {**SIGHTING_KEY, "country": "string", "search_query": "string", **POSTING_FIELDS, "status": "string"}
+_RECORDS = {**RAW_POSTINGS, "status": "string"}
 
 
 class PageIngest(StreamingJob):
     """Appends the postings of every new file in a landing folder to a Parquet table, exactly once.
 
     Nothing is deduplicated here: which sighting of an id comes first is decided by file name and not by arrival, so
-    ``clean_jobs`` over the result equals a full load.
+    ``clean_jobs`` over the result equals a full load. ``stream_postings`` on ``table_path`` feeds the live tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str, page_folder: str):

@@ -23,9 +23,12 @@ _STATE_SETTINGS = {
 
 
 def stream_postings(spark: SparkSession, folder: str, max_batch_bytes: int = 64 * 2**30) -> DataFrame:
-    """Raw postings as a stream of the Parquet files that arrive in a folder or below it."""
+    """Raw postings as a stream of the Parquet files that arrive in a folder or below it.
+
+    The folder may be the table of a ``PageIngest``, whose rows without a position stand for skipped files.
+    """
     options = {"maxBytesPerTrigger": max_batch_bytes, "recursiveFileLookup": True, "maxFileAge": "36500d"}
-    return spark.readStream.schema(ddl(RAW_POSTINGS)).options(**options).parquet(str(folder))
+    return spark.readStream.schema(ddl(RAW_POSTINGS)).options(**options).parquet(str(folder)).dropna(subset="pos")
 
 
 class StreamingJob(ABC):
