@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import table, values
 from vacancylens.operators.components import connected_components
-from vacancylens.operators.ordering import into_slices, long_report_ordering, number_runs, top_per_group, top_rows
+from vacancylens.operators.ordering import (
+    hot_keys,
+    into_slices,
+    long_report_ordering,
+    number_runs,
+    top_per_group,
+    top_rows,
+)
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -29,11 +36,13 @@ def test_ties_at_a_limit_add_no_rows(spark):
 
 def test_a_hot_key_is_spread_over_slices(spark):
     rows = spark.range(4_000).selectExpr("id", "if(id < 3000, 'hot', string(id)) AS key")
+    assert hot_keys(rows, "key") == ["hot"]
     assert max(values(into_slices(rows, "key", "id").groupBy("slice").count(), "count")) < 1_000
 
 
+@pytest.mark.parametrize("hot", [[], ["hot"], ["a", "hot", "m", "warm", "z"]], ids=["none", "one", "all"])
 @pytest.mark.parametrize("chance_of_change", [0, 0.01, 0.5])
-def test_runs_continue_across_slices(spark, chance_of_change):
+def test_runs_are_the_same_whichever_keys_are_sliced(spark, chance_of_change, hot):
     draw, rows, value = random.Random(3), [], None
     for key, size in {"a": 3, "hot": 500, "m": 1, "warm": 150, "z": 2}.items():
         for time in range(size):
@@ -46,7 +55,7 @@ def test_runs_continue_across_slices(spark, chance_of_change):
         for row in run
     ]
     shuffled = table(spark, {"key": "string", "time": "int", "value": "string"}, draw.sample(rows, len(rows)))
-    assert sorted(values(number_runs(shuffled, "key", ["time"], ["value"]), "key", "time", "run_no")) == expected
+    assert sorted(values(number_runs(shuffled, "key", ["time"], ["value"], hot), "key", "time", "run_no")) == expected
 
 
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):

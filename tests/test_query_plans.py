@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from vacancylens.operators.bridge import join_skills_jobs, with_skills
 from vacancylens.operators.materialize import broadcast_if_small, collect_bounded
+from vacancylens.operators.term_table import tag_with_term_table
 from vacancylens.queries.catalog import all_queries
-from vacancylens.sources.dataset import read_jobs_and_skills
+from vacancylens.sources.dataset import read_jobs_and_skills, read_table
 from vacancylens.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
+SLOW_OPERATORS = "CartesianProduct|NestedLoop|Python|InPandas|InArrow"
+
 
 @pytest.fixture
 def executed_plan(capsys, configure):
@@ -59,9 +62,19 @@ def test_medians_scan_once_and_keep_no_group_in_memory(plan_of, name):
     assert plan.count("FileScan") == 1 and "percentile" not in plan and "collect_" not in plan
 
 
-@pytest.mark.parametrize("name", ["skill_premium", "tag_with_term_table", "search_overlap", "reprice_at_dated_rates"])
+@pytest.mark.parametrize("name", ["skill_premium", "dashboard_cube", "search_overlap", "reprice_at_dated_rates"])
 def test_no_nested_loops_and_no_python(plan_of, name):
-    assert not re.search("CartesianProduct|NestedLoop|Python|InPandas|InArrow", plan_of(name))
+    assert not re.search(SLOW_OPERATORS, plan_of(name))
+
+
+def test_a_small_dictionary_adds_no_shuffle(plan_of):
+    plan = plan_of("tag_with_term_table")
+    assert plan.count("Exchange") == 1 and re.findall(SLOW_OPERATORS, plan) == ["InArrow"]
+
+
+def test_a_large_dictionary_is_joined_without_nested_loops_or_python(spark, data_dir, executed_plan):
+    jobs, terms = read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "skill_terms")
+    assert not re.search(SLOW_OPERATORS, executed_plan(tag_with_term_table(jobs, terms, max_automaton_characters=0)))
 
 
 def test_bucketed_tables_join_without_a_shuffle_in_any_later_session(spark, data_dir, tmp_path, executed_plan):

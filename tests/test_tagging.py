@@ -2,9 +2,12 @@
 
 import random
 
+import pytest
+
 from tests.builders import jobs_table, table, values
 from vacancylens.functions.vocabulary import SKILL_PATTERNS, SKILL_SPELLINGS
-from vacancylens.operators.tagging import extract_skills, job_skills_long, tag_with_term_table
+from vacancylens.operators.tagging import extract_skills, job_skills_long
+from vacancylens.operators.term_table import MAX_AUTOMATON_CHARACTERS, tag_with_term_table
 from vacancylens.schemas import SKILL_TERMS
 
 
@@ -49,7 +52,8 @@ def test_own_labels_may_overlap(spark):
     assert found == [["admin", "mssql", "sql"], ["c", "cpp", "sql"]]
 
 
-def test_term_table_equals_trying_every_term_at_every_place(spark, many_partitions):
+@pytest.mark.parametrize("size_limit", [MAX_AUTOMATON_CHARACTERS, 0], ids=["automaton", "join"])
+def test_term_table_equals_trying_every_term_at_every_place(spark, many_partitions, size_limit):
     draw = random.Random(4)
     pieces = ["a", "B", "é", "É", "Σ", "1", "_", " ", " ", "+", ".", "\\E", "(", "\t", "$"]
 
@@ -70,6 +74,6 @@ def test_term_table_equals_trying_every_term_at_every_place(spark, many_partitio
                 expected[str(job_id), skill] = expected.get((str(job_id), skill), 0) + 1
 
     dictionary = table(spark, SKILL_TERMS, [dict(zip(SKILL_TERMS, term)) for term in terms])
-    tagged = tag_with_term_table(jobs_table(spark, [{"description": text} for text in texts]), dictionary)
+    tagged = tag_with_term_table(jobs_table(spark, [{"description": text} for text in texts]), dictionary, size_limit)
     assert len(expected) > 100
     assert {(job_id, skill): n for job_id, skill, n in tagged.collect()} == expected

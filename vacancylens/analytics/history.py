@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from vacancylens.functions.numbers import finite
 from vacancylens.functions.text import fingerprint, names_where
 from vacancylens.operators.cleaning import distinct_sightings, drop_non_finite_bounds, drop_null_ids
-from vacancylens.operators.ordering import into_slices, number_runs
+from vacancylens.operators.joins import join_null_safe
+from vacancylens.operators.materialize import broadcast_if_small, checkpoint
+from vacancylens.operators.ordering import hot_keys, into_slices, number_runs
 
 COMPARED_COLUMNS = (
     "title", "company", "country", "city", "created", "description", "salary_min", "salary_max", "contract_time",
@@ -43,7 +45,7 @@ def posting_history(postings: DataFrame) -> DataFrame:
     """
     usable = drop_non_finite_bounds(drop_null_ids(postings))
     sightings = distinct_sightings(usable, "id", "fetched_at", *VERSIONED_COLUMNS)
-    runs = number_runs(sightings, "id", ["fetched_at", "file_name", "pos"], VERSIONED_COLUMNS)
+    runs = number_runs(sightings, "id", ["fetched_at", "file_name", "pos"], VERSIONED_COLUMNS, hot_keys(postings, "id"))
 
     # A sighting also tells the version before its own when that ended, which spares a join of versions with versions.
     version_no = F.explode(F.sequence(F.greatest(F.col("run_no") - 1, F.lit(1)), "run_no"))
@@ -60,37 +62,46 @@ def posting_history(postings: DataFrame) -> DataFrame:
 def repost_chains(jobs: DataFrame, max_gap_days: int = 30) -> DataFrame:
     """Link each posting to the earlier copies of the same advert, as long as none follows the last by a longer gap.
 
-    Chains are cut on counts per advert and day, so an advert with any number of copies needs no large window. A
-    posting without a company or a date is a chain of its own.
+    A posting without a company or a date is a chain of its own. Adverts are compared by their SHA-256, so their texts
+    are read once and never shuffled.
     """
     unlinked_id = F.when(F.col("company").isNull() | F.col("created").isNull(), F.col("id"))
     advert = F.unhex(F.sha2(F.to_json(F.struct(*ADVERT_COLUMNS, unlinked_id.alias("id"))), 256))
-    # The shuffle by id lets the slice cuts be sampled from the digests instead of from a second scan of the texts.
-    digests = jobs.select("id", "created", advert.alias("advert")).repartition("id")
-    day = F.coalesce(F.unix_date("created"), F.lit(0))
-    copies = into_slices(digests.withColumn("day", day), "advert", "day", "id")
-
-    batch = ["advert", "day", "slice"]
-    batches = copies.groupBy(*batch).agg(F.count("*").alias("n"), F.min("id").alias("first_id"))
-    place_in_batch = F.row_number().over(Window.partitionBy(*batch).orderBy("id")) - 1
-    return copies.join(_chain_batches(batches, max_gap_days), batch).select(
+    copies = checkpoint(jobs.select("id", "created", advert.alias("advert")))
+    hot = hot_keys(copies, "advert")
+
+    ordinary = copies.where(~F.col("advert").isin(*hot)).withColumn("n", F.lit(1))
+    chained = _chain_batches(ordinary, max_gap_days).drop("n")
+    if hot:
+        chained = chained.unionByName(_chain_in_slices(copies.where(F.col("advert").isin(*hot)), max_gap_days))
+    return chained.select(
         "id",
         "chain_id",
-        (F.col("n_earlier") + place_in_batch).cast("int").alias("repost_no"),
+        F.col("repost_no").cast("int"),
         F.col("chain_size").cast("int"),
-        (F.unix_date("created") - F.col("first_day")).alias("days_since_first"),
+        F.datediff("created", "first_created").alias("days_since_first"),
     )
 
 
+def _chain_in_slices(copies: DataFrame, max_gap_days: int) -> DataFrame:
+    """Chain very many copies of an advert through their counts per day and slice, and then number them within those."""
+    sliced, batch = into_slices(copies, "advert", "created", "id"), ["advert", "created", "slice"]
+    batches = sliced.groupBy(*batch).agg(F.count("*").alias("n"), F.min("id").alias("id"))
+    placed = join_null_safe(sliced, broadcast_if_small(_chain_batches(batches, max_gap_days).drop("id", "n")), batch)
+    place_in_batch = F.row_number().over(Window.partitionBy(*batch).orderBy("id")) - 1
+    return placed.withColumn("repost_no", F.col("repost_no") + place_in_batch).drop("slice")
+
+
 def _chain_batches(batches: DataFrame, max_gap_days: int) -> DataFrame:
-    """Describe the chain that each batch of same-day copies belongs to."""
-    by_advert = Window.partitionBy("advert").orderBy("day", "slice")
-    breaks = batches.withColumn("breaks", F.col("day") - F.lag("day").over(by_advert) > max_gap_days)
-    by_chain = Window.partitionBy("advert", "chain_no").orderBy("day", "slice")
+    """Place batches of ``n`` consecutive copies from one day in their chains. ``id`` is a batch's first copy."""
+    by_advert = Window.partitionBy("advert").orderBy("created", "id")
+    breaks = batches.withColumn("breaks", F.datediff("created", F.lag("created").over(by_advert)) > max_gap_days)
+    by_chain = Window.partitionBy("advert", "chain_no").orderBy("created", "id")
     whole_chain = by_chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return breaks.withColumn("chain_no", F.count_if("breaks").over(by_advert)).withColumns({
-        "chain_id": F.first("first_id").over(by_chain),
-        "first_day": F.first("day").over(by_chain),
-        "n_earlier": F.sum("n").over(by_chain) - F.col("n"),
-        "chain_size": F.sum("n").over(whole_chain),
-    })
+    return breaks.withColumn("chain_no", F.count_if("breaks").over(by_advert)).select(
+        *batches.columns,
+        F.first("id").over(by_chain).alias("chain_id"),
+        F.first("created").over(by_chain).alias("first_created"),
+        (F.sum("n").over(by_chain) - F.col("n")).alias("repost_no"),
+        F.sum("n").over(whole_chain).alias("chain_size"),
+    )

@@ -1,13 +1,13 @@
 """Positions and running figures in an order, from small reports to groups too large for one task.
 
-A window sends each group to one task. Where a group may hold a third of a table, the rows are first cut into
-*slices*: ranges of the sort order of about equal size. Windows then run inside a slice, and a summary of one row per
-slice carries their results across the cuts.
+A window sends each group to one task, which suits all but the few *hot* keys that would overfill a task. The rows of
+those are first cut into *slices*: ranges of the sort order of about equal size. Windows then run inside a slice, and a
+summary of one row per slice carries their results across the cuts.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vacancylens.operators.materialize import checkpoint
@@ -39,6 +39,17 @@ def long_report_ordering(report: DataFrame, *order: Column | str) -> DataFrame:
     return shifted.select(*report.columns, (F.col("serial") + F.col("shift")).cast("int").alias("sort_pos"))
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The non-null keys that alone would fill more than half of an average shuffle partition.
+
+    By that definition there are fewer of them than twice the number of partitions, whatever the size of the data.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = rows.agg(F.count("*") / (2 * partitions)).scalar()
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    return [row[key] for row in counts.where(F.col("count") > limit).collect()]
+
+
 def into_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``slice``, the number of the row's range of ``order``.
 
@@ -47,18 +58,31 @@ def into_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
-def number_runs(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+def number_runs(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str], hot: Sequence) -> DataFrame:
     """Add ``run_no``, which counts from 1 within each non-null key and rises whenever ``values`` change.
 
-    ``order`` must leave no ties within a key. Null equals null.
+    ``order`` must leave no ties within a key, and null equals null. The keys in ``hot`` are processed in slices, which
+    spreads their work and doesn't change the result.
     """
-    sliced = into_slices(rows, key, *order).withColumn("state", F.struct(*values))
-    in_slice = Window.partitionBy("slice", key).orderBy(*order)
+    stated = rows.withColumn("state", F.struct(*values))
+    in_key = Window.partitionBy(key).orderBy(*order)
+    ordinary = _count_changes(stated.where(~F.col(key).isin(*hot)), in_key, F.lag("state").over(in_key))
+    numbered = ordinary.select(*rows.columns, F.col("runs").alias("run_no"))
+    if not hot:
+        return numbered
+    return numbered.union(_number_runs_in_slices(stated.where(F.col(key).isin(*hot)), key, order).drop("state"))
 
-    with_earlier = _carry_over_cuts(sliced, key, order, F.col("state"))
-    previous = F.coalesce(F.lag("state").over(in_slice), "carried")
-    changes = with_earlier.withColumn("changed", ~F.col("state").eqNullSafe(previous)).drop("carried")
-    counted = changes.withColumn("runs", F.count_if("changed").over(in_slice))
+
+def _count_changes(rows: DataFrame, window: WindowSpec, previous: Column) -> DataFrame:
+    """Add ``runs``: how often the ``state`` has differed from the previous one so far."""
+    changes = rows.withColumn("changed", ~F.col("state").eqNullSafe(previous))
+    return changes.withColumn("runs", F.count_if("changed").over(window))
+
+
+def _number_runs_in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    in_slice = Window.partitionBy("slice", key).orderBy(*order)
+    sliced = _carry_over_cuts(into_slices(rows, key, *order), key, order, F.col("state"))
+    counted = _count_changes(sliced, in_slice, F.coalesce(F.lag("state").over(in_slice), "carried")).drop("carried")
 
     runs_so_far = F.sum("runs").over(Window.partitionBy(key).orderBy("slice"))
     run_no = F.col("runs") + F.coalesce("carried", F.lit(0))

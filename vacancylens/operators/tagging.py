@@ -5,10 +5,8 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.functions.keywords import advert_text, contains_term, keyword_digest, labels_where, mentions_any
-from vacancylens.functions.text import WORD_CHARACTER
+from vacancylens.functions.keywords import advert_text, keyword_digest, labels_where, mentions_any
 from vacancylens.functions.vocabulary import SKILL_PATTERNS, SKILL_SPELLINGS
-from vacancylens.operators.materialize import broadcast_if_small
 
 
 def extract_skills(
@@ -19,7 +17,7 @@ def extract_skills(
     """Add ``skills``, the sorted labels that title and description mention.
 
     A label is defined either by its ``spellings`` or by a Java regular expression in ``patterns``. For a dictionary of
-    hundreds of labels or more, use ``tag_with_term_table``.
+    hundreds of labels or more, use ``vacancylens.operators.term_table``.
     """
     all_spellings = [spelling for label in spellings for spelling in spellings[label]]
     has_any = F.col("_digest") != ""
@@ -40,39 +38,3 @@ def unnest_skills(tagged: DataFrame, *columns: Column | str) -> DataFrame:
 def job_skills_long(jobs: DataFrame) -> DataFrame:
     """The bridge table ``(job_id, skill)`` of the built-in labels. A posting without a label has no row."""
     return unnest_skills(extract_skills(jobs), F.col("id").alias("job_id"))
-
-
-def tag_with_term_table(jobs: DataFrame, skill_terms: DataFrame) -> DataFrame:
-    """``(job_id, skill, n_terms)``: how many rows of a dictionary table of literal terms match each posting.
-
-    A term can only occur in a text that has the term's most telling token among its own. An equi-join on that token
-    leaves a handful of candidates per posting, and only those are checked against the text. The work therefore doesn't
-    grow with the dictionary, which may be of any size. Tokens are joined without their text, so no text is multiplied.
-    """
-    texts = jobs.select(F.col("id").alias("job_id"), advert_text().alias("text"))
-    tokens = texts.select("job_id", F.explode(F.array_distinct(_tokens("text"))).alias("token"))
-    candidates = tokens.join(broadcast_if_small(_anchored_terms(skill_terms)), "token")
-    searched = F.when(F.col("match_case"), F.col("text")).otherwise(F.lower("text"))
-    matches = texts.join(candidates, "job_id").where(contains_term(searched, F.col("term")))
-    return matches.groupBy("job_id", "skill").agg(F.sum("n_rows").alias("n_terms"))
-
-
-def _anchored_terms(skill_terms: DataFrame) -> DataFrame:
-    """The distinct usable terms as they are searched for, each with its number of rows and its ``token``.
-
-    That is the token that the fewest other terms have, and the longest of those. Punctuation is the last resort.
-    """
-    match_case = F.coalesce("match_case", F.lit(False))
-    term = F.when(match_case, F.trim("term")).otherwise(F.lower(F.trim("term")))
-    usable = skill_terms.select("skill", term.alias("term"), match_case.alias("match_case")).where(F.col("term") != "")
-    terms = usable.groupBy(*usable.columns).agg(F.count("*").alias("n_rows"))
-    tokens = terms.withColumn("token", F.explode(_tokens("term")))
-    rated = tokens.join(tokens.groupBy("token").count(), "token")
-    preference = F.struct(~F.col("token").rlike(WORD_CHARACTER), "count", -F.length("token"), "token")
-    return rated.groupBy(*terms.columns).agg(F.min_by("token", preference).alias("token"))
-
-
-def _tokens(text: str) -> Column:
-    """Lower-cased words and single other characters. Final sigma is folded, since its form depends on what follows."""
-    folded = F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
-    return F.regexp_extract_all(folded, F.lit(f"{WORD_CHARACTER}+|[^ ]"), 0)

@@ -14,7 +14,7 @@ from vacancylens.plans.exports import sink_clean_csv
 from vacancylens.plans.parallel import run_together
 from vacancylens.settings import MIN_SALARY_COVERAGE_PCT
 from vacancylens.sources import files
-from vacancylens.sources.landing import scan_raw_pages
+from vacancylens.sources.landing import scan_raw_pages, tuned_for_small_files
 from vacancylens.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -38,7 +38,8 @@ def transform_pages_to_tables(page_folder: str, warehouse: Warehouse) -> DataFra
 
     records = page_records(parse_pages(scan_raw_pages(spark, page_folder)))
     with files.temporary_work_folder(spark) as staging:
-        postings, skipped = skip_corrupt_pages(Warehouse(spark, staging).save(records, "records"))
+        with tuned_for_small_files(spark):
+            postings, skipped = skip_corrupt_pages(Warehouse(spark, staging).save(records, "records"))
         if postings.isEmpty():
             raise NothingToLoad(f"no usable page in {page_folder} holds a posting")
         warehouse.declare_tables()
@@ -58,7 +59,8 @@ def transform_pages_to_tables(page_folder: str, warehouse: Warehouse) -> DataFra
 
 def triage_folder(page_folder: str, warehouse: Warehouse) -> DataFrame:
     """Store and return the status of every file in the folder, and store the unusable ones as ``skipped_files``."""
-    triage = warehouse.save(triage_pages(parse_pages(scan_raw_pages(warehouse.spark, page_folder))), "triage")
+    with tuned_for_small_files(warehouse.spark):
+        triage = warehouse.save(triage_pages(parse_pages(scan_raw_pages(warehouse.spark, page_folder))), "triage")
     store_skipped_files(skip_corrupt_pages(triage)[1], warehouse)
     return triage
 

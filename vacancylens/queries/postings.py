@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylens.operators import cleaning, tagging
+from vacancylens.operators import cleaning, tagging, term_table
 from vacancylens.operators.materialize import spread
 from vacancylens.queries.sql_parts import JOB_COLUMNS, NEW_JOBS, NON_WORD, SIGHTINGS, cleaned, first_sightings, labelled
 from vacancylens.sources.dataset import read_table
@@ -74,7 +74,7 @@ GROUP BY ALL
 
 def tag_with_term_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated postings tagged from the dictionary table instead of the built-in labels."""
-    return tagging.tag_with_term_table(_first_texts(spark, data_dir), read_table(spark, data_dir, "skill_terms"))
+    return term_table.tag_with_term_table(_first_texts(spark, data_dir), read_table(spark, data_dir, "skill_terms"))
 
 
 def _first_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Only files that are named roughly like pages are opened, so a stray archive can neither slow a load nor break it.
 """
 
+from contextlib import AbstractContextManager
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vacancylens.operators.materialize import local_table
 from vacancylens.schemas import RAW_PAGES, ddl
+from vacancylens.session import default_settings
 from vacancylens.sources.files import file_sizes, qualified
 from vacancylens.sources.page_store import PageStore
 
@@ -22,6 +24,17 @@ _SCAN = {
 }
 
 
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which scans of a landing folder use far fewer tasks, and so also write fewer files.
+
+    By default Spark reckons every file as 4 MB, and a stream looks up each new file in a task of its own.
+    """
+    return default_settings(spark, {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    })
+
+
 def scan_raw_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every file in the folder. The body is null for ``unopened_files`` and for those that are not UTF-8."""
     return _as_pages(spark.read.load(str(folder), **_SCAN)).unionByName(unopened_files(spark, folder))

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vacancylens.operators.pages import page_records, parse_pages, skip_corrupt_pages
 from vacancylens.plans.load import log_skipped_files
 from vacancylens.schemas import RAW_POSTINGS, ddl
-from vacancylens.session import default_settings
-from vacancylens.sources.landing import stream_raw_pages, unopened_files
+from vacancylens.sources.landing import stream_raw_pages, tuned_for_small_files, unopened_files
 from vacancylens.streaming.job import StreamingJob
 
 _RECORDS = {**RAW_POSTINGS, "status": "string"}
@@ -26,9 +25,7 @@ class PageIngest(StreamingJob):
 
     def run(self) -> None:
         """Take the files that have landed since the last run, and name those that are of no use."""
-        # Spark would look up each of a batch's many small files in a task of its own.
-        cores = self.spark.sparkContext.defaultParallelism
-        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        with tuned_for_small_files(self.spark):
             self.catch_up(stream_raw_pages(self.spark, self.page_folder))
         log_skipped_files(self.skipped_files())
 
