@@ -10,8 +10,8 @@ from vacancylens.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any dependence on the time zone shows."""
-    session = build_session("local[*]", {
+    """A session far from UTC, so that any dependence on the time zone shows. A failed task is tried again."""
+    session = build_session("local[*, 2]", {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Kiritimati",

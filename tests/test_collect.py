@@ -5,6 +5,7 @@ import urllib.error
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 from tests.builders import page_body, table, values, write_pages
 from vacancylens.plans.collect import CollectionRun, collect_pages, landed_pages
@@ -66,6 +67,20 @@ def test_a_resumed_run_never_asks_for_a_landed_page(collect, tmp_path):
     assert landed(tmp_path) == REACHABLE
 
 
+def test_a_task_that_dies_part_way_is_made_good_by_its_retry(spark, tmp_path):
+    bodies = {name: body.encode() for name, body in REACHABLE.items()}
+
+    def source(request):
+        if request.page == 3 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor was lost")
+        return bodies.get(request.file_name)
+
+    phrases = table(spark, SEARCH_PHRASES, [{"phrase_id": 1, "phrase": "data analyst"}])
+    run = collect_pages(phrases, source, tmp_path / "landing", max_pages=3, page_size=2)
+    assert run.skipped >= 2 and run.landed + run.skipped == len(REACHABLE)
+    assert landed(tmp_path) == REACHABLE
+
+
 def fetch(*responses):
     """The source's answer to the responses, the addresses it called and the seconds it waited."""
     source = HttpSource("https://jobs.example/{country}/{page}?what={phrase}", {"key": "made-up"}, pause_seconds=1)

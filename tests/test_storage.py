@@ -101,6 +101,7 @@ def test_a_namespace_serves_only_one_folder(spark, tmp_path):
 
 
 def test_jdbc_copy_replaces_each_table_over_few_connections(spark):
+    # The address and the user are made up for the test.
     with mock.patch.object(DataFrameWriter, "save") as save:
         replace_jdbc_tables({"jobs": pairs(spark)}, "jdbc:postgresql://db.example/jobs", {"user": "analyst"})
     expected = {"dbtable": "jobs", "mode": "overwrite", "user": "analyst", "numPartitions": 8}

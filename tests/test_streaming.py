@@ -95,6 +95,12 @@ def test_coverage_gate_counts_pages_and_sightings_once_across_batches(spark, tmp
     assert job.read().collect() == [("it", NOON.date(), 1, 6, 1, 1, 16.7, False)]
 
 
+def test_state_is_kept_in_rocksdb_and_the_session_is_left_alone(spark, tmp_path, deliver):
+    deliver(CoverageGate(spark, tmp_path / "job"), seen(1))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_late_sighting_joins_two_spells_once_despite_a_crash(spark, tmp_path, deliver):
     def after(hours, microseconds=0):
         return seen(hours, fetched_at=NOON + timedelta(hours=hours, microseconds=microseconds))

@@ -105,6 +105,25 @@ def test_collect_and_ingest_commands(spark, pages, tmp_path):
     assert sorted(values(spark.read.parquet(f"{target}/table"), "id")) == list("23456")
 
 
+def test_collections_are_validated_merged_and_watched_for_high_offers(spark, pages, warehouse, tmp_path, capsys):
+    first, second, store = (str(tmp_path / name) for name in ("first", "second", "store"))
+    offer = {"id": "9", "country": "gb", "salary_min": 90_000, "salary_is_predicted": "0"}
+    postings_table(spark, [{"id": "1", "title": "Excel"}, offer]).write.parquet(second)
+
+    assert cli.main(["ingest", pages, first]) == 0
+    assert cli.main(["validate", f"{first}/table", warehouse.folder]) == 0
+    assert values(warehouse.load("quarantine"), "reasons") == ["missing_id"]
+
+    assert cli.main(["merge", f"{first}/table", store, "--warehouse", warehouse.folder]) == 0
+    assert cli.main(["alerts", second, warehouse.folder, str(tmp_path / "alerts")]) == 0
+    assert "90000.0" in capsys.readouterr().out
+
+    assert cli.main(["merge", second, store, "--warehouse", warehouse.folder]) == 0
+    jobs, job_skills = warehouse.tables()
+    assert sorted(values(jobs, "id")) == list("1234569")
+    assert values(job_skills.where("job_id = '1'"), "skill") == ["excel"]
+
+
 def test_update_command_shows_the_live_table(spark, tmp_path, capsys):
     postings_table(spark, [{"id": "1", "title": "Remote"}]).write.parquet(str(tmp_path / "inbox"))
     assert cli.main(["update", str(tmp_path / "inbox"), str(tmp_path / "live"), "--table", "country-overview"]) == 0

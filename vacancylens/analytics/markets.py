@@ -96,20 +96,24 @@ def dashboard_cube(jobs: DataFrame, job_skills: DataFrame, filters: Sequence[str
         "cell", "group", F.sum("n").over(Window.partitionBy("group")).alias("n_with_skill"), F.lit(1).alias("sign")
     ))
     pay = pooled_medians(value_counts(jobs, [cell], "salary_eur"), members, ["group", "n_with_skill"])
-
-    footprints = jobs.groupBy("company").agg(F.collect_set(cell).alias("cells"))
-    groups = F.array_distinct(F.flatten(F.transform("cells", lambda cell: _groups_of(cell, filters))))
-    companies = footprints.withColumn("group", F.explode(groups)).groupBy("group").agg(F.count("company").alias("n"))
-    return pay.join(companies, "group").select(
+    return pay.join(_companies_per_group(jobs.select("company", cell), members), "group").select(
         "group.*",
         F.col("n_rows").alias("total_jobs"),
-        F.col("n").alias("n_companies"),
+        "n_companies",
         "n_with_skill",
         F.col("n_values").alias("n_with_salary"),
         whole_euros("median").alias("median_salary_eur"),
     )
 
 
+def _companies_per_group(postings: DataFrame, members: DataFrame) -> DataFrame:
+    """``(group, n_companies)``. One company stands for all those that appear in exactly the same cells."""
+    footprints = postings.groupBy("company").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+    delegates = footprints.groupBy("cells").agg(F.min("company").alias("company"), F.count("company").alias("n"))
+    in_groups = delegates.withColumn("cell", F.explode("cells")).join(members, "cell")
+    return in_groups.select("group", "company", "n").distinct().groupBy("group").agg(F.sum("n").alias("n_companies"))
+
+
 def _groups_of(cell: Column, filters: Sequence[str]) -> Column:
     """The cell's group in each subset of the filters, with null for the filters outside the subset."""
     subsets = [subset for size in range(len(filters) + 1) for subset in combinations(filters, size)]

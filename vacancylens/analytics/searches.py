@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vacancylens.analytics.collection import SEARCH_KEY
 from vacancylens.functions.numbers import percent
 from vacancylens.operators.cleaning import drop_null_ids
-from vacancylens.operators.materialize import checkpoint, local_table
+from vacancylens.operators.materialize import broadcast_if_small, checkpoint, local_table
 from vacancylens.operators.ordering import top_per_group
 from vacancylens.operators.pages import page_number
 
@@ -59,22 +59,21 @@ def search_overlap(postings: DataFrame, min_shared: int = 5) -> DataFrame:
     those pairs.
     """
     finds = checkpoint(_finds(postings))
-    spread = finds.groupBy("country", "id").agg(F.count("*").alias("n_searches")).where(F.col("n_searches") > 1)
-    shared = checkpoint(finds.join(checkpoint(spread), ["country", "id"]))
+    reach = finds.groupBy("country", "id").agg(F.count("*").alias("n_searches")).where(F.col("n_searches") > 1)
+    shared = checkpoint(finds.join(broadcast_if_small(reach), ["country", "id"]))
 
     breadth = F.struct("n_searches", "id")
     widespread = top_per_group(shared, SEARCH_KEY, min_shared, breadth.desc()).groupBy(*SEARCH_KEY).agg(
         F.collect_list(F.when(F.col("place") < min_shared, F.col("id"))).alias("set_aside"),
         F.max(F.when(F.col("place") == min_shared, breadth)).alias("cut"),
     )
-    prefixes = shared.join(widespread, SEARCH_KEY).where(breadth <= F.col("cut"))
-    candidates = _count_meetings(checkpoint(prefixes.select(*finds.columns)))
+    searches = broadcast_if_small(widespread.join(finds.groupBy(*SEARCH_KEY).count(), SEARCH_KEY))
+    prefixes = shared.join(searches, SEARCH_KEY).where(breadth <= F.col("cut"))
 
-    sizes = finds.groupBy(*SEARCH_KEY).count()
-    searches = widespread.join(sizes, SEARCH_KEY).select(*SEARCH_KEY, "set_aside", "count")
+    candidates = _count_meetings(checkpoint(prefixes.select(*finds.columns)))
     for side in "ab":
-        described = searches.toDF("country", f"query_{side}", f"set_aside_{side}", f"n_{side}")
-        candidates = candidates.join(described, ["country", f"query_{side}"])
+        names = {"search_query": f"query_{side}", "set_aside": f"set_aside_{side}", "count": f"n_{side}"}
+        candidates = candidates.join(searches.drop("cut").withColumnsRenamed(names), ["country", f"query_{side}"])
 
     pairs = _add_ids_set_aside(candidates, shared).where(F.col("n_shared") >= min_shared)
     return pairs.withColumn("jaccard", F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared")))

@@ -8,12 +8,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.operators.materialize import local_table
-from vacancylens.plans import collect, load, reporting, study
+from vacancylens.plans import collect, load, maintenance, reporting, study, validation
 from vacancylens.queries.catalog import all_queries
 from vacancylens.schemas import SEARCH_PHRASES, ddl
 from vacancylens.session import build_session
 from vacancylens.settings import COUNTRIES, FOCUS_COUNTRY, PHRASES
 from vacancylens.sources.api import HttpSource, MirrorSource
+from vacancylens.sources.dataset import read_postings
 from vacancylens.sources.files import qualified
 from vacancylens.sources.jdbc import replace_jdbc_tables
 from vacancylens.sources.page_store import PageStore
@@ -38,7 +39,7 @@ _LIVE_TABLES = {
 _FOLDERS = {
     "pages": "the landing folder of page files",
     "warehouse": "the folder of the study's tables and results",
-    "postings": "the folder in which Parquet files of raw postings arrive, such as TARGET/table of the command ingest",
+    "postings": "a folder of raw postings in Parquet, such as TARGET/table of the command ingest",
     "target": "the folder of this job's output and progress",
 }
 
@@ -106,6 +107,19 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     replace_jdbc_tables({"jobs": jobs, "job_skills": job_skills}, options.jdbc_url, dict(options.secret))
 
 
+def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """split raw postings into accepted ones and a quarantine"""
+    _, quarantine = validation.validate_postings(read_postings(spark, options.postings), _warehouse(spark, options))
+    _show(quarantine.groupBy("reasons").count())
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """merge a collection of raw postings by id into the tables of earlier collections"""
+    tables = maintenance.merge_collection(read_postings(spark, options.postings), options.target)
+    if options.warehouse:
+        _warehouse(spark, options).replace_tables(*tables)
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """append the postings of newly landed pages to a table"""
     PageIngest(spark, options.target, options.pages).run()
@@ -191,6 +205,10 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("jdbc_url")
     publishing.add_argument("--secret", help="a connection option whose value is in an environment variable", **secret)
 
+    command("validate", _validate, "postings", "warehouse")
+    merging = command("merge", _merge, "postings", "target")
+    merging.add_argument("--warehouse", help="also replace this warehouse's tables by the merged ones, for reporting")
+
     command("ingest", _ingest, "pages", "target")
     command("update", _update, "postings", "target").add_argument("--table", choices=_LIVE_TABLES, required=True)
     command("alerts", _alerts, "postings", "warehouse", "target")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vacancylens.functions.numbers import total
 from vacancylens.models import linear
 from vacancylens.models.linear import is_held_out, prefixed, value_terms, word_terms
-from vacancylens.operators.materialize import checkpoint, spread
+from vacancylens.operators.materialize import checkpoint
 
 _VOCABULARY_SIZE = 2_000
 _MIN_ROWS_PER_TERM = 10
@@ -54,7 +54,7 @@ def junior_model_quality(predictions: DataFrame) -> DataFrame:
 
 def _classify(jobs: DataFrame, label: Column, terms: Column) -> DataFrame:
     """Train on the labelled postings that are not held out, and score all. The texts are split into words only once."""
-    rows = checkpoint(spread(jobs).select(
+    rows = checkpoint(jobs.select(
         "id",
         label.cast("double").alias("label"),
         (label.isNotNull() & is_held_out()).alias("held_out"),

@@ -48,8 +48,9 @@ def transform_pages_to_tables(page_folder: str, warehouse: Warehouse) -> DataFra
             partial(store_skipped_files, skipped, warehouse),
         ])
 
-    warehouse.replace_table("job_skills", job_skills_long(warehouse.table("jobs")))
-    jobs, job_skills = warehouse.tables()
+    jobs = warehouse.table("jobs")
+    warehouse.replace_table("job_skills", job_skills_long(jobs))
+    job_skills = warehouse.table("job_skills")
     report, _ = run_together(spark, [
         partial(emit_sanity_report, jobs, job_skills),
         partial(sink_clean_csv, jobs, job_skills, warehouse.path("processed")),

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylens.operators.cleaning import dedup_keep_first, drop_null_ids
+from vacancylens.operators.cleaning import clean_jobs, dedup_keep_first, drop_null_ids
 from vacancylens.operators.materialize import checkpoint
 from vacancylens.operators.tagging import job_skills_long
 from vacancylens.plans.parallel import run_together
@@ -54,6 +54,17 @@ def reload_country(target: PartitionedTable, incoming: DataFrame, country: str)
     target.replace_partition(country, incoming.join(elsewhere, "id", "left_anti"))
 
 
+def merge_collection(postings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Merge raw postings into the folder's two versioned tables, and return ``jobs`` and ``job_skills`` afterwards.
+
+    The tables are committed one after the other. If the job stops in between, running it again completes it.
+    """
+    jobs, job_skills = versioned_jobs(postings.sparkSession, folder), versioned_bridge(postings.sparkSession, folder)
+    upsert_jobs(jobs, clean_jobs(postings))
+    merge_job_skills(job_skills, jobs.read(), postings)
+    return jobs.read(), job_skills.read()
+
+
 def upsert_jobs(target: VersionedTable, incoming: DataFrame) -> DataFrame:
     """Merge clean postings into the target by id, writing only those postings. Nothing is deleted.
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.models import adverts, pay, segments, suggestions, weights
+from vacancylens.operators.materialize import spread
 from vacancylens.sources.dataset import read_jobs_and_skills, read_table
 from vacancylens.sources.warehouse import Warehouse
 
@@ -32,16 +33,18 @@ def predict_missing_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_contract_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-time or part-time for every posting, inferred from its text where it isn't stated."""
+    jobs = spread(read_table(spark, data_dir, "jobs"))
     warehouse = Warehouse.in_work_folder(spark, "contract-model")
-    predictions = warehouse.save(adverts.predict_contract_time(read_table(spark, data_dir, "jobs")), "predictions")
+    predictions = warehouse.save(adverts.predict_contract_time(jobs), "predictions")
     _report_quality(adverts.contract_model_quality(predictions), warehouse)
     return predictions
 
 
 def detect_untitled_juniors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings that read like entry-level ones although their titles lack the keywords."""
+    jobs = spread(read_table(spark, data_dir, "jobs"))
     warehouse = Warehouse.in_work_folder(spark, "junior-model")
-    predictions = warehouse.save(adverts.detect_untitled_juniors(read_table(spark, data_dir, "jobs")), "predictions")
+    predictions = warehouse.save(adverts.detect_untitled_juniors(jobs), "predictions")
     _report_quality(adverts.junior_model_quality(predictions), warehouse)
     return predictions
 

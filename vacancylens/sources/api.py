@@ -4,6 +4,7 @@ A page source is any picklable callable that answers a ``PageRequest`` with a bo
 """
 
 import http.client
+import logging
 import time
 import urllib.error
 import urllib.parse
@@ -14,6 +15,8 @@ from typing import NamedTuple
 
 from vacancylens.sources.page_store import PageStore
 
+logger = logging.getLogger(__name__)
+
 
 class PageRequest(NamedTuple):
     """One page of one search, and the name that it will land under."""
@@ -62,6 +65,7 @@ class HttpSource:
             except (OSError, http.client.HTTPException) as error:
                 wait = next(waits, None)
                 if wait is None or not _may_pass(error):
+                    logger.warning("gave up on %s: %s", request.file_name, getattr(error, "code", type(error).__name__))
                     return None
                 time.sleep(wait)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacancylens.schemas import TABLES, ddl
+from vacancylens.schemas import RAW_POSTINGS, TABLES, ddl
 from vacancylens.sources.files import join_path
 
 
@@ -16,6 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def read_postings(spark: SparkSession, path: str) -> DataFrame:
+    """Raw postings from any Parquet folder. In an ingested table, rows without a position stand for skipped files."""
+    return spark.read.schema(ddl(RAW_POSTINGS)).parquet(str(path)).dropna(subset="pos")
+
+
 def read_jobs_and_skills(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The jobs table and its skill bridge, which most reports take together."""
     return read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "job_skills")

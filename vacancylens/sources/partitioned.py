@@ -17,6 +17,7 @@ class PartitionedTable:
 
     Folder names lose the difference between '' and null, and on some file systems that between upper and lower case.
     Values other than plain lower-case words are therefore stored as '~' and their bytes in hex, and decoded on reading.
+    Like any folder name they have to be short: up to about 100 bytes.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], column: str):
