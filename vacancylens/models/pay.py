@@ -44,7 +44,7 @@ def adjusted_skill_premium(
         # A feature that no fitted row has, or that every one has, explains nothing and keeps the coefficient 0.
         varying = sorted(term for term, n in n_fitted.items() if 0 < n < n_all)
         model = linear.fit_ridge(linear.vectorise(rows.dropna(subset="label"), varying), varying, penalty)
-        effects = {_INTERCEPT: model.intercept, **model.coefficients}
+        effects = _centre_countries({_INTERCEPT: model.intercept, **model.coefficients})
         factors = [(*term.split(":", 1), n, math.exp(effects.get(term, 0))) for term, n in sorted(n_fitted.items())]
     return local_table(jobs.sparkSession, factors, "kind string, name string, n_rows bigint, factor double")
 
@@ -96,5 +96,17 @@ def salary_model_error(jobs: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
+def _centre_countries(effects: dict[str, float]) -> dict[str, float]:
+    """Move the mean of the country effects into the intercept, which changes no fitted value.
+
+    Every posting has one country, so only the penalty tells the two apart, and it is least when that mean is zero. On
+    a large table the penalty is so slight that floating-point error would otherwise decide.
+    """
+    countries = {term: effect for term, effect in effects.items() if term.startswith("country:")}
+    mean = sum(countries.values()) / len(countries) if countries else 0
+    centred = {term: effect - mean for term, effect in countries.items()}
+    return {**effects, **centred, _INTERCEPT: effects[_INTERCEPT] + mean}
+
+
 def _log_salary() -> Column:
     return F.when(F.col("salary_eur").between(*PLAUSIBLE_SALARY_EUR), F.log("salary_eur"))
