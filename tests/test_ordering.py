@@ -1,9 +1,11 @@
 """Positions, runs and components come out right wherever the partitions are cut."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import table, values
@@ -13,6 +15,7 @@ from vacancylens.operators.ordering import (
     into_slices,
     long_report_ordering,
     number_runs,
+    task_per_slice,
     top_per_group,
     top_rows,
 )
@@ -34,10 +37,14 @@ def test_ties_at_a_limit_add_no_rows(spark):
     assert sorted(values(top_per_group(rows, ["group"], 1, "name"), "group", "name")) == [(1, "a"), (2, "a")]
 
 
-def test_a_hot_key_is_spread_over_slices(spark):
+def test_a_hot_key_is_spread_over_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
     rows = spark.range(4_000).selectExpr("id", "if(id < 3000, 'hot', string(id)) AS key")
     assert hot_keys(rows, "key") == ["hot"]
-    assert max(values(into_slices(rows, "key", "id").groupBy("slice").count(), "count")) < 1_000
+    place = F.row_number().over(Window.partitionBy("slice", "key").orderBy("id"))
+    numbered = task_per_slice(into_slices(rows, "key", "id")).withColumn("place", place)
+    tasks = Counter(task for task, _ in values(numbered, F.spark_partition_id(), "place"))
+    assert max(tasks.values()) < 1_000
 
 
 @pytest.mark.parametrize("hot", [[], ["hot"], ["a", "hot", "m", "warm", "z"]], ids=["none", "one", "all"])

@@ -8,7 +8,7 @@ from vacancylens.functions.text import fingerprint, names_where
 from vacancylens.operators.cleaning import distinct_sightings, drop_non_finite_bounds, drop_null_ids
 from vacancylens.operators.joins import join_null_safe
 from vacancylens.operators.materialize import broadcast_if_small, checkpoint
-from vacancylens.operators.ordering import hot_keys, into_slices, number_runs
+from vacancylens.operators.ordering import hot_keys, into_slices, number_runs, task_per_slice
 
 COMPARED_COLUMNS = (
     "title", "company", "country", "city", "created", "description", "salary_min", "salary_max", "contract_time",
@@ -89,7 +89,7 @@ def _chain_in_slices(copies: DataFrame, max_gap_days: int) -> DataFrame:
     batches = sliced.groupBy(*batch).agg(F.count("*").alias("n"), F.min("id").alias("id"))
     placed = join_null_safe(sliced, broadcast_if_small(_chain_batches(batches, max_gap_days).drop("id", "n")), batch)
     place_in_batch = F.row_number().over(Window.partitionBy(*batch).orderBy("id")) - 1
-    return placed.withColumn("repost_no", F.col("repost_no") + place_in_batch).drop("slice")
+    return task_per_slice(placed).withColumn("repost_no", F.col("repost_no") + place_in_batch).drop("slice")
 
 
 def _chain_batches(batches: DataFrame, max_gap_days: int) -> DataFrame:

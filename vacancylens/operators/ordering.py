@@ -44,8 +44,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
     By that definition there are fewer of them than twice the number of partitions, whatever the size of the data.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = rows.agg(F.count("*") / (2 * partitions)).scalar()
+    limit = rows.agg(F.count("*") / (2 * _shuffle_partitions(rows))).scalar()
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
     return [row[key] for row in counts.where(F.col("count") > limit).collect()]
 
@@ -55,7 +54,13 @@ def into_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
 
     The cuts come from a sample, so the result is checkpointed: every later step must see the same ones.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(_shuffle_partitions(rows), *order)
+    return checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
+
+
+def task_per_slice(sliced: DataFrame) -> DataFrame:
+    """The shuffle for a window within slices. Left to itself, Spark might hash or coalesce them together again."""
+    return sliced.repartitionById(_shuffle_partitions(sliced), "slice")
 
 
 def number_runs(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str], hot: Sequence) -> DataFrame:
@@ -73,6 +78,10 @@ def number_runs(rows: DataFrame, key: str, order: Sequence[str], values: Sequenc
     return numbered.union(_number_runs_in_slices(stated.where(F.col(key).isin(*hot)), key, order).drop("state"))
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _count_changes(rows: DataFrame, window: WindowSpec, previous: Column) -> DataFrame:
     """Add ``runs``: how often the ``state`` has differed from the previous one so far."""
     changes = rows.withColumn("changed", ~F.col("state").eqNullSafe(previous))
@@ -82,7 +91,8 @@ def _count_changes(rows: DataFrame, window: WindowSpec, previous: Column) -> Dat
 def _number_runs_in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     in_slice = Window.partitionBy("slice", key).orderBy(*order)
     sliced = _carry_over_cuts(into_slices(rows, key, *order), key, order, F.col("state"))
-    counted = _count_changes(sliced, in_slice, F.coalesce(F.lag("state").over(in_slice), "carried")).drop("carried")
+    previous = F.coalesce(F.lag("state").over(in_slice), "carried")
+    counted = _count_changes(task_per_slice(sliced), in_slice, previous).drop("carried")
 
     runs_so_far = F.sum("runs").over(Window.partitionBy(key).orderBy("slice"))
     run_no = F.col("runs") + F.coalesce("carried", F.lit(0))
