@@ -13,7 +13,9 @@ from vacancylens.llm.arrays import list_array, list_parts, offsets_of
 from vacancylens.llm.words import Texts, WordCache, byte_class
 
 # The first bytes of characters that are certainly not white space, in ASCII or elsewhere in Unicode.
-_STARTS_VISIBLE = byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
+_VISIBLE = byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
+_LETTER = byte_class(rb"[A-Za-z]")
+_PUNCTUATION = byte_class(rb"[!-&(-/:;?]")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -29,11 +31,13 @@ def read_tokenizer(path: str) -> bytes:
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A byte-level tokenizer always starts a new token at a space that precedes a visible character. Its texts are cut
-    there, and the library encodes each distinct piece once. Any other tokenizer gets the texts whole.
+    The texts of a byte-level tokenizer are cut where its pattern always starts a new token, and the library encodes
+    each distinct piece once. Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str):
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -41,19 +45,33 @@ class TextEncoder:
         self._cache = WordCache(lambda pieces: self._encode_each(Texts.of(pieces)))
 
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._splits_at_spaces = (
-            isinstance(splitter, ByteLevel) and splitter.use_regex and tokenizer.normalizer is None
-            and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        # An added token ends the text before it, so white space there is grouped as at the end of a text.
+        openers = {token.content.encode()[0] for token in added}
+        self._visible = bytes(is_visible and value not in openers for value, is_visible in enumerate(_VISIBLE))
+        self._can_be_cut = (
+            isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+            and tokenizer.normalizer is None
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and not any(len(self._token_starts(Texts.of(pa.array([token.content + "x"])))) for token in added)
         )
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that divide them."""
-        if not self._splits_at_spaces:
+        if not self._can_be_cut:
             return list_parts(self._encode_each(texts))
-        pieces = texts.cut(np.flatnonzero((texts.data[:-1] == ord(" ")) & texts.mask(_STARTS_VISIBLE)[1:]))
+        pieces = texts.cut(self._token_starts(texts))
         ids, offsets = list_parts(self._cache.lookup(pieces.vocabulary).take(pieces.ids))
         return ids, offsets[pieces.offsets]
 
     def _encode_each(self, texts: Texts) -> pa.Array:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts.strings(), add_special_tokens=False)]
+        encodings = self._tokenizer.encode_batch_fast(texts.strings(), add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
         return list_array(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids))))
+
+    def _token_starts(self, texts: Texts) -> np.ndarray:
+        """Before a space and around a line break that precede a visible character, and before punctuation."""
+        is_visible = np.append(texts.mask(self._visible), False)
+        is_visible[texts.offsets] = False
+        spaces, breaks = (np.flatnonzero((texts.data == blank) & is_visible[1:]) for blank in b" \n")
+        word_ends = np.flatnonzero(texts.mask(_LETTER)[:-1] & texts.mask(_PUNCTUATION)[1:])
+        return np.concatenate([spaces, breaks, breaks + 1, word_ends + 1])

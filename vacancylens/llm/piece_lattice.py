@@ -1,6 +1,5 @@
 """A SentencePiece vocabulary as a unigram model, and the lattice of all ways to spell words with its pieces."""
 
-import re
 from collections.abc import Iterator
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -46,17 +45,24 @@ class PieceModel:
         for piece in np.flatnonzero(self.is_ordinary).tolist():
             self.automaton.add_word(self.pieces[piece], piece)
         self.automaton.make_automaton()
-        self._pieces_span_words = any(map(re.compile(f"[^{SPACE}]{SPACE}").search, self.pieces))
+
+        spellings = Texts.of(pa.array(self.pieces).filter(self.is_ordinary))
+        starts = np.delete(np.arange(len(spellings.data)), spellings.offsets[1:] - 1)
+        self._is_joined = np.zeros((256, 256), bool)
+        self._is_joined[spellings.data[starts], spellings.data[starts + 1]] = True
+        self._known_ascii = bytes(value < 0x80 and chr(value) in self.automaton for value in range(256))
 
     def words(self, texts: Texts) -> Words:
-        """The texts, normalised as the file says and cut before each run of spaces, unless a piece could cross there."""
+        """The texts, normalised as the file says and cut into words that no piece can cross.
+
+        A word starts at a space or known ASCII character that follows its preceding byte in no piece.
+        """
         texts = Texts.of(pa.array(map(self._processor.normalize, texts.strings()), pa.large_string()))
-        if self._pieces_span_words:
-            return texts.cut(texts.offsets)
-        first, second, third = SPACE.encode()
-        spaces = np.flatnonzero(texts.data == first)
-        spaces = spaces[(texts.data[spaces + 1] == second) & (texts.data[spaces + 2] == third)]
-        return texts.cut(spaces[np.diff(spaces, prepend=-1) != 3])
+        data, (first, second, third) = texts.data, SPACE.encode()
+        is_start = texts.mask(self._known_ascii).copy()
+        is_start[:-2] |= (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+        is_start[1:] &= ~self._is_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return texts.cut(np.flatnonzero(is_start))
 
     def surfaces(self, at_start: bool) -> list[bytes]:
         """The bytes that each id decodes to. At the start of a text, the space that encoding added is dropped."""

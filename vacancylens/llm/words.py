@@ -8,7 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from vacancylens.llm.arrays import binary_array, binary_parts, dense_ids, mix, offsets_of, owners, ranges, segment_sums
+from vacancylens.llm.arrays import (
+    binary_array, binary_parts, blocks, dense_ids, mix, offsets_of, owners, ranges, segment_sums,
+)
+
+# New words are worked on in portions whose arrays fit the processor's cache.
+_COMPUTED_BYTES = 1 << 15
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -115,7 +120,8 @@ class WordCache:
         new_words = vocabulary.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(new_words))
         self._words = pa.concat_arrays([self._words, new_words])
-        self._results = pa.concat_arrays([self._results, self._compute(new_words)])
+        parts = blocks(pc.binary_length(new_words).to_numpy(), _COMPUTED_BYTES)
+        self._results = pa.concat_arrays([self._results, *(self._compute(new_words[part]) for part in parts)])
         results = self._results.take(slots)
         if self._words.nbytes + self._results.nbytes > self._max_bytes:
             self._words, self._results = vocabulary, results
