@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.llm.arrays import binary_array, list_array, offsets_of, segment_sums
-from vacancylens.llm.maxent import BRANCHES, AdaGrad, Softmaxes, WordClasses, context_features
+from vacancylens.llm.maxent import BRANCHES, AdaGrad, WordClasses, context_features, log_gains
 from vacancylens.llm.tasks import Columns, map_batches, map_texts, text_batches, text_bytes
 from vacancylens.llm.words import NON_SPACE, Texts, Words
 from vacancylens.llm.workspace import RELEASE_SHUFFLES, store_result
@@ -36,7 +36,8 @@ class Training:
     """The model's size and how it is learnt. Only ``max_outcomes`` words and ``2 ** hash_bits`` rows are collected.
 
     A pattern lists how far before a token the words of one feature stand: ``(1, 2)`` is a trigram, and ``(2,)`` skips
-    a word. Every text is learnt from once, in one of the ``synchronisations``.
+    a word. The first pattern also chooses words within classes. Every text is learnt from once, in one of the
+    ``synchronisations``.
     """
 
     patterns: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
@@ -45,7 +46,7 @@ class Training:
     synchronisations: int = 2
     minibatch: int = 4096
     learning_rate: float = 0.5
-    damping: float = 2.0
+    damping: float = 8.0
 
 
 class LanguageModel(NamedTuple):
@@ -75,13 +76,13 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     octaves = sorted(counts.groupBy(octave).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
     levels, n_words, n_tokens = np.array(octaves, np.int64).reshape(-1, 3).T
     lowest = levels[(np.cumsum(n_words) <= training.max_outcomes) & (levels > 0)].min(initial=64)
-    frequent = counts.where(octave >= int(lowest)).toArrow().sort_by("word")
+    frequent = counts.where(octave >= int(lowest)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
     total_mass = float(n_tokens.sum() + SMOOTHING * (n_words.sum() + 1))
     masses = frequent["count"].to_numpy() + SMOOTHING
     classes = WordClasses.of(np.append(masses, total_mass - masses.sum()))
 
-    # The last column holds AdaGrad's sums of squares.
+    # The last column counts the steps that a row has had. Starting above zero damps the first ones.
     state = np.zeros((1 << training.hash_bits, BRANCHES + 1), np.float32)
     state[:, -1] = training.damping
     turn = F.pmod(F.xxhash64("text"), F.lit(training.synchronisations))
@@ -105,7 +106,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         outcomes = _outcomes(tokens, frequent)
         features, is_rare = context_features(outcomes, tokens.offsets, training.patterns), outcomes == len(frequent)
         gains = np.concatenate([
-            Softmaxes(classes, weights, outcomes[part], features[:, part]).log_gains()
+            log_gains(classes, weights, outcomes[part], features[:, part])
             for part in _minibatches(len(outcomes), training)
         ])
         n_tokens, n_rare = np.diff(tokens.offsets), segment_sums(is_rare, tokens.offsets)
@@ -160,7 +161,7 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
 def _mean_change(
     texts: DataFrame, frequent: pa.Table, classes: WordClasses, state: np.ndarray, training: Training
 ) -> np.ndarray:
-    """How the tasks change the state, averaged row by row in proportion to the gradient that each saw there.
+    """How the tasks change the state, averaged row by row in proportion to the steps that each took there.
 
     A task sends its change in blocks of rows, so the sums are spread over the cluster and one table is collected.
     """
@@ -173,9 +174,9 @@ def _mean_change(
             features, order = context_features(outcomes, tokens.offsets, training.patterns), shuffler.permutation(len(outcomes))
             for part in _minibatches(len(order), training):
                 learner.step(outcomes[order[part]], features.take(order[part], axis=1))
-        change = np.column_stack([learner.weights, learner.squares]) - state
+        change = np.column_stack([learner.weights, learner.n_steps]) - state
         if change.any():
-            weighted = np.column_stack([change * change[:, -1:], change[:, -1]])
+            weighted = np.column_stack([change * change[:, -1:], change[:, -1]]).astype(np.float32)
             starts = np.append(np.arange(0, len(state), _ROWS_PER_BLOCK), len(state))
             yield {"first_row": starts[:-1], "sums": binary_array(weighted.view(np.uint8).ravel(), starts * weighted[0].nbytes)}
 

@@ -2,11 +2,12 @@
 
 The softmax is factored by nested word classes: a word's probability is that of its class, times that of its subclass
 within the class, and so on. Each factor is a softmax over at most ``BRANCHES`` members. Its logits are the members' log
-frequencies plus one row of weights for each feature of the context, found by hashing the feature with the class.
+frequencies plus one row of weights for each feature of the context, found by hashing the feature with the class. All
+features choose the top class. Within a class there are fewer examples to learn from, and only the first feature is used.
 """
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -43,14 +44,15 @@ class WordClasses(NamedTuple):
         return cls(seats, log_priors)
 
     def choices(self, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every choice on the way to each outcome, as the outcome's place, the class, and the branch taken."""
-        places, seats, steps = np.arange(len(outcomes)), self.seats[outcomes], []
+        """The seats on the way to each outcome: the one in the root, and all others with their outcomes' places."""
+        top, places, steps = self.seats[outcomes], np.arange(len(outcomes)), []
         while len(places):
-            classes, branches = np.divmod(seats, BRANCHES)
-            steps.append((places, classes, branches))
-            seats = self.seats[classes - len(self.log_priors)]
-            places, seats = places[seats >= 0], seats[seats >= 0]
-        return tuple(map(np.concatenate, zip(*steps)))
+            above = self.seats[top[places] // BRANCHES - len(self.log_priors)]
+            inner = np.flatnonzero(above >= 0)
+            places = places[inner]
+            steps.append((top[places], places))
+            top[places] = above[inner]
+        return top, *map(np.concatenate, zip(*steps))
 
 
 def context_features(outcomes: np.ndarray, offsets: np.ndarray, patterns: Sequence[Sequence[int]]) -> np.ndarray:
@@ -65,52 +67,64 @@ def context_features(outcomes: np.ndarray, offsets: np.ndarray, patterns: Sequen
 
 
 class Softmaxes:
-    """All factors of the probabilities of some tokens. The number of rows of ``weights`` is a power of two."""
+    """Choices of ``seats`` within their classes, given features. The number of rows of ``weights`` is a power of two."""
 
-    def __init__(self, classes: WordClasses, weights: np.ndarray, outcomes: np.ndarray, features: np.ndarray):
-        self._tokens, in_class, branches = classes.choices(outcomes)
-        self._taken = np.arange(len(branches)) * BRANCHES + branches
-        hashes = (features.take(self._tokens, axis=1) + in_class.astype(np.uint64)) * _SPREAD
-        self._rows = (hashes >> np.uint64(65 - len(weights).bit_length())).view(np.int64)
+    def __init__(self, classes: WordClasses, weights: np.ndarray, seats: np.ndarray, features: np.ndarray):
+        in_class = seats // BRANCHES
+        self.taken = seats - in_class * BRANCHES
+        hashes = (features + in_class.view(np.uint64)) * _SPREAD
+        self.rows = (hashes >> np.uint64(65 - len(weights).bit_length())).view(np.int64)
 
-        logits = weights.take(self._rows[0], axis=0)
-        for rows in self._rows[1:]:
+        logits = weights.take(self.rows[0], axis=0)
+        for rows in self.rows[1:]:
             logits += weights.take(rows, axis=0)
         np.clip(logits, -30, 30, out=logits)
-        self._lift = logits.ravel()[self._taken]
+        self._lift = logits.take(np.arange(0, logits.size, BRANCHES) + self.taken)
         logits += classes.log_priors.take(in_class, axis=0)
         self._odds = np.exp(logits, out=logits)
-        self._totals = np.einsum("ij->i", self._odds)
 
     def log_gains(self) -> np.ndarray:
-        """For each token, the natural log of how much likelier its context makes it than its frequency alone."""
-        return np.bincount(self._tokens, self._lift - np.log(self._totals))
-
-    def add_gradient(self, gradient: np.ndarray) -> np.ndarray:
-        """Add the log-likelihood's gradient to a table shaped like the weights, and return the rows it touches."""
-        errors = self._odds * (-1 / self._totals)[:, None]
-        errors.ravel()[self._taken] += 1
-        # Scattering goes element by element, so each two floats are added as one complex number.
-        table, pairs = gradient.view(np.complex64).ravel(), errors.view(np.complex64)
-        is_touched = np.zeros(len(gradient), bool)
-        for rows in self._rows:
-            np.add.at(table, (rows[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])).ravel(), pairs.ravel())
-            is_touched[rows] = True
-        return np.flatnonzero(is_touched)
+        """For each choice, the natural log of how much likelier the features make it than its frequency alone."""
+        return self._lift - np.log(self._odds @ np.ones(BRANCHES, np.float32))
+
+    def draw(self, random: np.random.Generator) -> np.ndarray:
+        """For each choice, a branch drawn with the model's probabilities."""
+        running = np.tri(BRANCHES, dtype=np.float32) @ self._odds.T
+        return (running < running[-1] * random.random(len(self._odds), np.float32)).sum(axis=0, dtype=np.uint8)
+
+
+def factorise(
+    classes: WordClasses, weights: np.ndarray, outcomes: np.ndarray, features: np.ndarray
+) -> Iterator[tuple[np.ndarray, Softmaxes]]:
+    """The choices of top classes, and then those within classes, each with the tokens that they belong to."""
+    top, inner, tokens = classes.choices(outcomes)
+    yield np.arange(len(outcomes)), Softmaxes(classes, weights, top, features)
+    yield tokens, Softmaxes(classes, weights, inner, features[:1].take(tokens, axis=1))
+
+
+def log_gains(classes: WordClasses, weights: np.ndarray, outcomes: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """For each token, the natural log of how much likelier its context makes it than its frequency alone."""
+    factors = factorise(classes, weights, outcomes, features)
+    return sum(np.bincount(tokens, softmaxes.log_gains(), len(outcomes)) for tokens, softmaxes in factors)
 
 
 class AdaGrad:
-    """Gradient ascent on a copy of the weights. Each row's steps shrink with the squared gradients it has had."""
+    """Stochastic gradient ascent on a copy of the weights. A row's steps shrink with the number it has had.
+
+    The gradient of a softmax is the branch taken minus the expected branch. One branch drawn from the model estimates
+    the latter without bias, so a step changes two weights of a row instead of all.
+    """
 
-    def __init__(self, classes: WordClasses, weights: np.ndarray, squares: np.ndarray, learning_rate: float):
-        self.weights, self.squares = weights.copy(), squares.copy()
-        self._classes, self._rate, self._gradient = classes, learning_rate, np.zeros_like(weights)
+    def __init__(self, classes: WordClasses, weights: np.ndarray, n_steps: np.ndarray, learning_rate: float):
+        self.weights, self.n_steps = weights.copy(), n_steps.astype(float)
+        self._classes, self._rate, self._random = classes, learning_rate, np.random.default_rng(0)
 
     def step(self, outcomes: np.ndarray, features: np.ndarray) -> None:
         """Learn from one minibatch of tokens."""
-        rows = Softmaxes(self._classes, self.weights, outcomes, features).add_gradient(self._gradient)
-        gradient = self._gradient.take(rows, axis=0)
-        self.squares[rows] += np.einsum("ij,ij->i", gradient, gradient)
-        gradient *= (self._rate / np.sqrt(self.squares[rows]))[:, None]
-        gradient += self.weights.take(rows, axis=0)
-        self.weights[rows], self._gradient[rows] = gradient, 0
+        for _, softmaxes in factorise(self._classes, self.weights, outcomes, features):
+            drawn = softmaxes.draw(self._random)
+            for rows in softmaxes.rows:
+                np.add.at(self.n_steps, rows, 1.0)
+                sizes = self._rate / np.sqrt(self.n_steps[rows], dtype=np.float32)
+                np.add.at(self.weights.ravel(), rows * BRANCHES + softmaxes.taken, sizes)
+                np.add.at(self.weights.ravel(), rows * BRANCHES + drawn, -sizes)
