@@ -1,9 +1,11 @@
 """Ready-made queries that apply each operator to the ``documents`` of a dataset folder.
 
-Where plain SQL can state some of a query's columns, that statement is in the ``sql`` folder beside this module, in
-DuckDB's dialect, and the tests hold the query to it.
+Where plain SQL can state a query's result, that statement stands beside it, in DuckDB's dialect, and the tests hold the
+query to it.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ from vacancylens.sources.files import new_work_folder
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+_LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_PLAIN_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents (doc_id, text, lang, source, n_chars)``, ``labels (doc_id, quality)`` or ``benchmark (item_id, text)``."""
@@ -65,6 +70,22 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([words[i:i + 1] FOR i IN range(1, greatest(len(words), 2))]) AS shingle
+    FROM texts WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+shared AS (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
+links AS (
+    SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * n >= 80 * (x.n_shingles + y.n_shingles - n)),
+reach AS (SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON a = other)
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = component_id AS kept
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by word pairs."""
     return near_duplicates(_documents(spark, data_dir), MinHash(shingle_words=2))
@@ -103,6 +124,24 @@ def repeated_passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = f"""
+WITH texts AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
+items AS (SELECT item_id, {_PLAIN_WORDS} AS words FROM benchmark),
+windows AS (
+    SELECT DISTINCT item_id, unnest([words[i:i + 12] FOR i IN range(1, greatest(len(words) - 11, 2))]) AS passage
+    FROM items WHERE len(words) > 0),
+passages AS (
+    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start,
+        unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS passage
+    FROM texts, (SELECT DISTINCT len(passage) AS width FROM windows)),
+hits AS (SELECT doc_id, item_id, unnest(range(start, start + len(passage))) AS word FROM passages JOIN windows USING (passage))
+SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, with a digest of those items' ids."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
