@@ -19,7 +19,7 @@ from vacancylens.llm.near_duplicates import near_duplicates
 from vacancylens.llm.quality_classifier import classify_quality
 from vacancylens.llm.quality_rules import apply_quality_rules
 from vacancylens.llm.repeated_passages import remove_repeated_passages
-from vacancylens.llm.segmentation import decode_pieces, encode_pieces
+from vacancylens.llm.segmentation import encode_pieces
 from vacancylens.llm.token_counts import count_tokens
 from vacancylens.llm.token_files import read_token_files, write_token_files
 from vacancylens.operators.materialize import spread
@@ -158,10 +158,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's four best segmentations into pieces, and whether the best one decodes to the text again."""
-    model, text_hash = tokenizer_path(PIECE_MODEL), F.xxhash64(F.coalesce("text", F.lit("")))
-    encoded = encode_pieces(_documents(spark, data_dir), model, carry=["doc_id", text_hash.alias("text_hash")])
-    decoded = decode_pieces(encoded, model)
-    return decoded.withColumn("round_trips", text_hash == F.col("text_hash")).drop("text", "text_hash")
+    return encode_pieces(_documents(spark, data_dir), tokenizer_path(PIECE_MODEL), check_round_trip=True)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,11 @@ _IDS_PER_BATCH = 1 << 20
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, n_best: int = 4, carry: Sequence[str | Column] = ("doc_id",)
+    docs: DataFrame,
+    model_path: str,
+    n_best: int = 4,
+    check_round_trip: bool = False,
+    carry: Sequence[str | Column] = ("doc_id",),
 ) -> DataFrame:
     """The ``carry`` columns with each text's best segmentation: ``n_tokens``, log-probability ``score`` and ``ids``.
 
@@ -40,9 +45,22 @@ def encode_pieces(
     and the few ``edits`` that turn ``ids`` into it; ``apply_edits`` spells it out. ``model_path`` is a SentencePiece
     file, read as ``PieceModel`` describes. Of equally good segmentations the best is the one with the longest last
     piece, and alternatives prefer earlier words. An empty text has no ids, no alternatives and a score of 0.
+
+    With ``check_round_trip`` the ids are decoded again, and ``round_trips`` tells whether that gives the text back.
     """
     content = read_tokenizer(model_path)
-    return map_texts(docs, lambda: Segmenter(PieceModel(content), n_best).encode, _FIELDS, carry)
+
+    def start_task():
+        model = PieceModel(content)
+        segmenter, decoder = Segmenter(model, n_best), Decoder(model)
+
+        def encode_and_check(texts):
+            columns = segmenter.encode(texts)
+            return {**columns, "round_trips": pc.equal(decoder.decode(columns["ids"]), binary_array(*texts))}
+
+        return encode_and_check if check_round_trip else segmenter.encode
+
+    return map_texts(docs, start_task, f"{_FIELDS}, round_trips boolean" if check_round_trip else _FIELDS, carry)
 
 
 def apply_edits(ids: Column, edits: Column) -> Column:
@@ -61,17 +79,36 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     content, rows = read_tokenizer(model_path), rows.drop("text")
 
     def decode(batches):
-        model = PieceModel(content)
-        surfaces = pa.array(model.surfaces(at_start=False) + model.surfaces(at_start=True), pa.large_binary())
+        decoder = Decoder(PieceModel(content))
         for batch in batches:
             for part in blocks(batch["ids"].value_lengths().fill_null(0).to_numpy(), _IDS_PER_BATCH):
                 columns = dict(zip(batch.schema.names, batch[part].columns))
-                yield {**columns, "text": _spell(columns["ids"], surfaces, model.unknown_id)}
+                yield {**columns, "text": decoder.decode(columns["ids"])}
 
     decoded = map_batches(rows, decode, rows.schema[:].add("text", "binary"))
     return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 
+class Decoder:
+    """Turns lists of ids into bytes with one gather from a table of what each id spells."""
+
+    def __init__(self, model: PieceModel):
+        surfaces = model.surfaces(at_start=False)
+        self._size, self._unknown_id, self._spells_anything = len(surfaces), model.unknown_id, np.array(list(map(bool, surfaces)))
+        self._surfaces = pa.array(surfaces + model.surfaces(at_start=True), pa.large_binary())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list. Its first id that spells anything is looked up in the table's second half."""
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        ids = lists.flatten().fill_null(self._unknown_id).to_numpy()
+        ids = np.where((ids >= 0) & (ids < self._size), ids, self._unknown_id)
+        spelling = np.append(np.flatnonzero(self._spells_anything[ids]), len(ids))
+        firsts = spelling[np.searchsorted(spelling, offsets[:-1])]
+        ids[firsts[firsts < offsets[1:]]] += self._size
+        spelled = Texts.of(self._surfaces.take(ids))
+        return binary_array(spelled.data, spelled.offsets[offsets])
+
+
 class Segmenter:
     """Encodes the batches of one task, and remembers the best path of the words it has met."""
 
@@ -195,15 +232,3 @@ def _smallest_per_segment(values: np.ndarray, offsets: np.ndarray, limit: int) -
         is_chosen[places] |= np.isfinite(values[places])
         values[places] = np.inf
     return np.flatnonzero(is_chosen)
-
-
-def _spell(lists: pa.Array, surfaces: pa.Array, unknown_id: int) -> pa.Array:
-    """Join the surfaces of each list's ids. The second half of ``surfaces`` is for the first id that spells anything."""
-    size, offsets = len(surfaces) // 2, offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-    ids = lists.flatten().fill_null(unknown_id).to_numpy()
-    ids = np.where((ids >= 0) & (ids < size), ids, unknown_id)
-    audible = np.append(np.flatnonzero((np.diff(Texts.of(surfaces).offsets) > 0)[ids]), len(ids))
-    firsts = audible[np.searchsorted(audible, offsets[:-1])]
-    ids[firsts[firsts < offsets[1:]]] += size
-    spelled = Texts.of(surfaces.take(ids))
-    return binary_array(spelled.data, spelled.offsets[offsets])
