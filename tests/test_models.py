@@ -97,7 +97,9 @@ def test_salary_model_beats_the_country_median_and_never_sees_held_out_pay(sampl
     assert len(rows) == len(local_jobs) and (rows["predicted_salary_eur"] > 0).all()
     assert 0.15 <= len(held_out) / rows["labelled"].sum() <= 0.25
     assert error <= 0.8 * baseline
-    assert pay.salary_model_error(jobs, predictions).first() == pytest.approx((len(held_out), error, baseline))
+    report = pay.salary_model_error(jobs, predictions).first()
+    assert report[:3] == pytest.approx((len(held_out), error, baseline))
+    assert report.converged and report.n_iterations > 1
 
     altered = jobs.withColumn("salary_eur", F.when(is_held_out(), 400_000).otherwise(F.col("salary_eur")))
     again = pay.predict_missing_salaries(altered.repartition(3), job_skills)
@@ -110,7 +112,8 @@ def test_contract_model_ranks_held_out_part_time_posts_higher(sample, local_jobs
     held_out = rows[rows["held_out"]]
     quality = auc(held_out["p_part_time"], held_out["contract_time"] == "part_time")
     assert 0.15 <= len(held_out) / rows["labelled"].sum() <= 0.25 and quality >= 0.8
-    assert adverts.contract_model_quality(predictions).first().auc == pytest.approx(quality)
+    report = adverts.contract_model_quality(predictions).first()
+    assert report.auc == pytest.approx(quality) and report.converged and report.n_iterations > 1
     guessed = np.where(rows["p_part_time"] >= 0.5, "part_time", "full_time")
     assert (rows["contract_time_filled"] == rows["contract_time"].where(rows["labelled"], guessed)).all()
 
@@ -127,6 +130,23 @@ def test_junior_model_uses_neither_titles_nor_held_out_labels(sample, local_jobs
     assert dict(values(again, "id", "junior_score")) == dict(zip(rows["id"], rows["junior_score"]))
 
 
+def test_a_rare_telling_word_counts_among_thousands_of_commoner_ones(spark):
+    def advert(number, *more_words):
+        return " ".join([*(f"word{word}" for word in range(number % 5, 3_000, 5)), *more_words])
+
+    usual = {"contract_time": "full_time", "salary_eur": 60_000, "salary_is_predicted": False}
+    unusual = {**usual, "contract_time": "part_time", "salary_eur": 15_000, "is_junior": True}
+    rows = [{"description": advert(number), **usual} for number in range(150)]
+    jobs, job_skills = jobs_and_bridge(spark, rows + [{"description": advert(n, "rare"), **unusual} for n in range(10)])
+    for predictions, score, sign in [
+        (adverts.predict_contract_time(jobs), "p_part_time", 1),
+        (adverts.detect_untitled_juniors(jobs), "junior_score", 1),
+        (pay.predict_missing_salaries(jobs, job_skills), "predicted_salary_eur", -1),
+    ]:
+        scores = dict(values(predictions, "id", score))
+        assert (scores["150"] / scores["0"]) ** sign > 1.3
+
+
 def test_models_score_every_row_when_there_is_nothing_to_learn(spark):
     jobs, job_skills = jobs_and_bridge(spark, [{"contract_time": "part_time"}] * 8 + [{}])
     contracts, salaries = adverts.predict_contract_time(jobs), pay.predict_missing_salaries(jobs, job_skills)

@@ -5,40 +5,38 @@ from pyspark.sql import functions as F
 
 from vacancylens.functions.numbers import total
 from vacancylens.models import linear
-from vacancylens.models.linear import is_held_out, prefixed, value_terms, word_terms
-from vacancylens.operators.materialize import checkpoint
+from vacancylens.models.linear import FIT_COLUMNS, HASH_FEATURES, is_held_out, prefixed, value_terms, word_terms
 
-_VOCABULARY_SIZE = 2_000
-_MIN_ROWS_PER_TERM = 10
 _PENALTY = 10
-# Sums over partitions differ in their last bits from run to run. Four decimals are far above that noise.
 _SCORE_DECIMALS = 4
 
 
-def predict_contract_time(jobs: DataFrame) -> DataFrame:
+def predict_contract_time(jobs: DataFrame, n_features: int = HASH_FEATURES) -> DataFrame:
     """Each posting's probability of being part-time, and its contract type with the gaps filled from that."""
     label = F.when(F.col("contract_time").isin("full_time", "part_time"), F.col("contract_time") == "part_time")
     title_terms = prefixed("title", word_terms("title"))
     terms = F.concat(value_terms("country", "is_junior"), title_terms, word_terms("description"))
     is_part_time = F.coalesce("label", "score") >= 0.5
-    return _classify(jobs, label, terms).select(
+    return _classify(jobs, label, terms, n_features).select(
         "id",
         F.col("label").isNotNull().alias("labelled"),
         "held_out",
         F.col("score").alias("p_part_time"),
         F.when(is_part_time, "part_time").otherwise("full_time").alias("contract_time_filled"),
+        *FIT_COLUMNS,
     )
 
 
-def detect_untitled_juniors(jobs: DataFrame) -> DataFrame:
+def detect_untitled_juniors(jobs: DataFrame, n_features: int = HASH_FEATURES) -> DataFrame:
     """How much each description reads like those under junior titles, and whether the keywords likely missed it."""
     is_junior = F.col("label") == 1
-    return _classify(jobs, F.col("is_junior"), word_terms("description")).select(
+    return _classify(jobs, F.col("is_junior"), word_terms("description"), n_features).select(
         "id",
         is_junior.alias("is_junior"),
         "held_out",
         F.col("score").alias("junior_score"),
         (~is_junior & (F.col("score") >= 0.5)).alias("likely_missed"),
+        *FIT_COLUMNS,
     )
 
 
@@ -52,25 +50,23 @@ def junior_model_quality(predictions: DataFrame) -> DataFrame:
     return _held_out_quality(predictions, F.col("is_junior"), "junior_score")
 
 
-def _classify(jobs: DataFrame, label: Column, terms: Column) -> DataFrame:
+def _classify(jobs: DataFrame, label: Column, terms: Column, n_features: int) -> DataFrame:
     """Train on the labelled postings that are not held out, and score all. The texts are split into words only once."""
-    rows = checkpoint(jobs.select(
+    rows = jobs.select(
         "id",
         label.cast("double").alias("label"),
         (label.isNotNull() & is_held_out()).alias("held_out"),
         terms.alias("terms"),
-    ))
-    trains = F.col("label").isNotNull() & ~F.col("held_out")
-    vocabulary = linear.commonest_terms(rows.where(trains), _VOCABULARY_SIZE, _MIN_ROWS_PER_TERM)
-    vectors = linear.vectorise(rows, vocabulary)
-    model = linear.fit_logistic(vectors.where(trains), vocabulary, _PENALTY)
+    )
+    vectors = linear.hash_terms(rows, n_features)
+    model = linear.fit_logistic(vectors.where(F.col("label").isNotNull() & ~F.col("held_out")), _PENALTY)
     return model.score(vectors).withColumn("score", F.round(F.coalesce("score", F.lit(0.0)), _SCORE_DECIMALS))
 
 
 def _held_out_quality(predictions: DataFrame, positive: Column, score: str) -> DataFrame:
     """``auc`` is the share of positive-negative pairs that the scores order rightly, with ties counting half."""
     by_score = predictions.where("held_out").groupBy(score).agg(
-        F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
+        F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"), *linear.fit_report()
     )
     outscored = F.sum("negatives").over(Window.orderBy(score)) - F.col("negatives") / 2
     right = F.when(F.col(score) >= 0.5, F.col("positives")).otherwise(F.col("negatives"))
@@ -79,4 +75,5 @@ def _held_out_quality(predictions: DataFrame, positive: Column, score: str) -> D
         n_held_out.alias("n_held_out"),
         F.try_divide(F.sum("ordered_pairs"), F.sum("positives").cast("double") * F.sum("negatives")).alias("auc"),
         F.try_divide(F.sum(right), n_held_out).alias("accuracy"),
+        *linear.fit_report(),
     )

@@ -1,11 +1,12 @@
 """Linear models over *terms*: an array of distinct strings per row, each a feature that the row has."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,17 @@ from vacancylens.operators.materialize import checkpoint
 
 HELD_OUT_SHARE = 0.2
 
+# Hashed terms share this many coefficients. A corpus with many more distinct terms is better served by more.
+HASH_FEATURES = 2**18
+
+# The columns in which scored rows say how the fit went.
+FIT_COLUMNS = ("n_iterations", "converged")
+
+# A fit ends when the loss has all but stopped falling. The limit on iterations only guards against a runaway.
+_MAX_ITERATIONS = 1_000
+_FIT = {"tol": 1e-6, "maxIter": _MAX_ITERATIONS, "standardization": False}
+_ROWS_PER_TASK = 100_000
+
 
 def is_held_out(posting_id: Column | str = "id", share: float = HELD_OUT_SHARE) -> Column:
     """True for about that share of ids. It depends on the id alone, so a posting never changes sides between runs."""
@@ -37,15 +49,14 @@ def word_terms(text: Column | str) -> Column:
     return F.array_distinct(words(text))
 
 
-def commonest_terms(rows: DataFrame, size: int, min_rows: int) -> list[str]:
-    """The vocabulary of a model: the ``size`` terms on most rows, leaving out rare ones and those on every row."""
-    counts = rows.select(F.explode("terms").alias("term")).groupBy("term").count()
-    useful = counts.where((F.col("count") >= min_rows) & (F.col("count") < rows.agg(F.count("*")).scalar()))
-    return [row.term for row in useful.orderBy(F.desc("count"), "term").take(size)]
+def hash_terms(rows: DataFrame, n_features: int = HASH_FEATURES) -> DataFrame:
+    """Replace ``terms`` by the sparse vector ``features``. Every term counts, however rare, and none is listed."""
+    encoder = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
+    return checkpoint(encoder.transform(rows).drop("terms"))
 
 
 def vectorise(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Replace ``terms`` by the sparse vector ``features``, once for all passes of fitting and scoring.
+    """Replace ``terms`` by the sparse vector ``features``, for a model whose coefficients must have names.
 
     Terms outside the vocabulary are ignored. An empty vocabulary gives one feature that no row has.
     """
@@ -57,7 +68,6 @@ def vectorise(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
 class TermModel:
     """A fitted model. Where there was nothing to learn, ``fitted`` is None and every row scores the mean label."""
 
-    vocabulary: Sequence[str]
     mean_label: float | None
     fitted: Model | None = None
 
@@ -67,12 +77,14 @@ class TermModel:
         return self.fitted.intercept if self.fitted else self.mean_label
 
     @property
-    def coefficients(self) -> dict[str, float]:
-        """The coefficient of each term."""
-        return dict(zip(self.vocabulary, self.fitted.coefficients.toArray().tolist())) if self.fitted else {}
+    def coefficients(self) -> list[float]:
+        """The coefficient of each feature."""
+        return self.fitted.coefficients.toArray().tolist() if self.fitted else []
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``: the estimated label of a regression, or the probability of label 1."""
+        """Add ``score``, the estimated label of a regression or the probability of label 1, and the ``FIT_COLUMNS``."""
+        n_iterations = self.fitted.summary.totalIterations if self.fitted else 0
+        rows = rows.withColumns(dict(zip(FIT_COLUMNS, [F.lit(n_iterations), F.lit(n_iterations < _MAX_ITERATIONS)])))
         if self.fitted is None:
             return rows.withColumn("score", F.lit(self.mean_label).cast("double"))
         is_classifier = isinstance(self.fitted, LogisticRegressionModel)
@@ -80,23 +92,33 @@ class TermModel:
         return self.fitted.transform(rows).select(*rows.columns, score.alias("score"))
 
 
-def fit_ridge(rows: DataFrame, vocabulary: Sequence[str], penalty: float) -> TermModel:
-    """Minimise the squared errors of ``label`` plus ``penalty`` times the squared coefficients, in closed form.
+def fit_report() -> list[Column]:
+    """Aggregates that carry the ``FIT_COLUMNS`` of scored rows into a quality report."""
+    return [F.max(name).alias(name) for name in FIT_COLUMNS]
 
-    The normal equations are summed in one pass, so the cost doesn't depend on how hard the problem is.
+
+def fit_ridge(rows: DataFrame, penalty: float, solver: str) -> TermModel:
+    """Minimise the squared errors of ``label`` plus ``penalty`` times the squared coefficients.
+
+    The solver 'normal' sums the normal equations in one pass and is exact, for up to 4,096 features. 'l-bfgs' iterates.
     """
-    n_rows, mean, deviation = rows.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
-    if not vocabulary or not deviation:
-        return TermModel(vocabulary, mean)
+    n_rows, mean, deviation = rows.agg(F.count("*"), F.avg("label"), F.round(F.stddev_pop("label"), 10)).first()
+    if not deviation:
+        return TermModel(mean)
     # Spark's penalty is relative to the mean squared error and is divided by the label's standard deviation.
-    ridge = LinearRegression(regParam=penalty * deviation / n_rows, standardization=False, tol=1e-12, maxIter=500)
-    return TermModel(vocabulary, mean, ridge.fit(rows))
+    ridge = LinearRegression(regParam=penalty * deviation / n_rows, solver=solver, **_FIT)
+    return TermModel(mean, ridge.fit(_in_fixed_order(rows, n_rows)))
 
 
-def fit_logistic(rows: DataFrame, vocabulary: Sequence[str], penalty: float, max_iterations: int = 30) -> TermModel:
+def fit_logistic(rows: DataFrame, penalty: float) -> TermModel:
     """Fit a logistic regression of the 0 or 1 in ``label``. The penalty is absolute, so more data outweighs it."""
     n_rows, mean = rows.agg(F.count("*"), F.avg("label")).first()
-    if not vocabulary or mean in (None, 0, 1):
-        return TermModel(vocabulary, mean)
-    logistic = LogisticRegression(regParam=penalty / n_rows, standardization=False, maxIter=max_iterations)
-    return TermModel(vocabulary, mean, logistic.fit(rows))
+    if mean in (None, 0, 1):
+        return TermModel(mean)
+    logistic = LogisticRegression(regParam=penalty / n_rows, **_FIT)
+    return TermModel(mean, logistic.fit(_in_fixed_order(rows, n_rows)))
+
+
+def _in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
+    """An optimiser magnifies rounding differences, so the order of its sums must not depend on the input's layout."""
+    return rows.repartition(math.ceil(n_rows / _ROWS_PER_TASK), "id").sortWithinPartitions("id")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.models import linear
-from vacancylens.models.linear import is_held_out, prefixed, value_terms, word_terms
+from vacancylens.models.linear import FIT_COLUMNS, HASH_FEATURES, is_held_out, prefixed, value_terms, word_terms
 from vacancylens.operators.bridge import with_skills
 from vacancylens.operators.joins import with_totals
 from vacancylens.operators.materialize import broadcast_if_small, checkpoint, collect_bounded, local_table
@@ -14,7 +14,8 @@ from vacancylens.operators.medians import medians
 from vacancylens.settings import MIN_SKILL_POSTINGS, PLAUSIBLE_SALARY_EUR
 
 _INTERCEPT = "intercept:intercept"
-_MAX_FEATURES = 100_000
+# The most that Spark solves exactly.
+_MAX_FEATURES = 4_096
 
 
 def adjusted_skill_premium(
@@ -27,7 +28,7 @@ def adjusted_skill_premium(
     """
     flags = F.array(*[F.when(F.col(flag), f"flag:{flag}") for flag in ("is_junior", "is_remote")])
     terms = F.concat(F.lit([_INTERCEPT]), value_terms("country"), F.array_compact(flags), prefixed("skill", "skills"))
-    rows = checkpoint(with_skills(jobs, job_skills).select(terms.alias("terms"), _log_salary().alias("label")))
+    rows = checkpoint(with_skills(jobs, job_skills).select("id", terms.alias("terms"), _log_salary().alias("label")))
 
     counts = rows.withColumn("term", F.explode("terms")).groupBy("term").agg(
         F.count("label").alias("n_fitted"), F.count("*").alias("n_postings")
@@ -43,16 +44,16 @@ def adjusted_skill_premium(
     if n_all:
         # A feature that no fitted row has, or that every one has, explains nothing and keeps the coefficient 0.
         varying = sorted(term for term, n in n_fitted.items() if 0 < n < n_all)
-        model = linear.fit_ridge(linear.vectorise(rows.dropna(subset="label"), varying), varying, penalty)
-        effects = _centre_countries({_INTERCEPT: model.intercept, **model.coefficients})
+        model = linear.fit_ridge(linear.vectorise(rows.dropna(subset="label"), varying), penalty, "normal")
+        effects = _centre_countries({_INTERCEPT: model.intercept, **dict(zip(varying, model.coefficients))})
         factors = [(*term.split(":", 1), n, math.exp(effects.get(term, 0))) for term, n in sorted(n_fitted.items())]
     return local_table(jobs.sparkSession, factors, "kind string, name string, n_rows bigint, factor double")
 
 
 def predict_missing_salaries(
-    jobs: DataFrame, job_skills: DataFrame, vocabulary_size: int = 800, penalty: float = 10
+    jobs: DataFrame, job_skills: DataFrame, n_features: int = HASH_FEATURES, penalty: float = 10
 ) -> DataFrame:
-    """``(id, labelled, held_out, predicted_salary_eur)`` for every posting.
+    """``(id, labelled, held_out, predicted_salary_eur)`` for every posting, and how the fit went.
 
     The model learns from plausible employer-stated salaries, of which a fifth is held out. It sees the advert's words,
     place, company, flags and skills, and nothing that derives from a salary.
@@ -64,20 +65,18 @@ def predict_missing_salaries(
         prefixed("title", word_terms("title")),
         word_terms("description"),
     )
-    rows = checkpoint(with_skills(jobs.repartition("id"), job_skills).select(
+    rows = with_skills(jobs.repartition("id"), job_skills).select(
         "id",
         labelled.alias("labelled"),
         (labelled & is_held_out()).alias("held_out"),
         terms.alias("terms"),
         _log_salary().alias("label"),
-    ))
-    trains = F.col("labelled") & ~F.col("held_out")
-    vocabulary = linear.commonest_terms(rows.where(trains), vocabulary_size, min_rows=3)
-    vectors = linear.vectorise(rows, vocabulary)
-    model = linear.fit_ridge(vectors.where(trains), vocabulary, penalty)
+    )
+    vectors = linear.hash_terms(rows, n_features)
+    model = linear.fit_ridge(vectors.where(F.col("labelled") & ~F.col("held_out")), penalty, "l-bfgs")
     lowest, highest = map(F.lit, PLAUSIBLE_SALARY_EUR)
-    estimate = F.round(F.least(F.greatest(F.exp("score"), lowest), highest))
-    return model.score(vectors).select("id", "labelled", "held_out", estimate.alias("predicted_salary_eur"))
+    estimate = F.round(F.least(F.greatest(F.exp("score"), lowest), highest)).alias("predicted_salary_eur")
+    return model.score(vectors).select("id", "labelled", "held_out", estimate, *FIT_COLUMNS)
 
 
 def salary_model_error(jobs: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -93,6 +92,7 @@ def salary_model_error(jobs: DataFrame, predictions: DataFrame) -> DataFrame:
         F.count("*").alias("n_held_out"),
         F.avg(F.abs(F.col("predicted_salary_eur") - F.col("salary_eur"))).alias("mean_absolute_error"),
         F.avg(F.abs(F.coalesce("median", "overall_median") - F.col("salary_eur"))).alias("baseline_error"),
+        *linear.fit_report(),
     )
 
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.models import adverts, pay, segments, suggestions, weights
+from vacancylens.models.linear import FIT_COLUMNS
 from vacancylens.operators.materialize import spread
 from vacancylens.sources.dataset import read_jobs_and_skills, read_table
 from vacancylens.sources.warehouse import Warehouse
@@ -28,7 +29,7 @@ def predict_missing_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_work_folder(spark, "salary-model")
     predictions = warehouse.save(pay.predict_missing_salaries(jobs, job_skills), "predictions")
     _report_quality(pay.salary_model_error(jobs, predictions), warehouse)
-    return predictions
+    return predictions.drop(*FIT_COLUMNS)
 
 
 def predict_contract_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def predict_contract_time(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_work_folder(spark, "contract-model")
     predictions = warehouse.save(adverts.predict_contract_time(jobs), "predictions")
     _report_quality(adverts.contract_model_quality(predictions), warehouse)
-    return predictions
+    return predictions.drop(*FIT_COLUMNS)
 
 
 def detect_untitled_juniors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def detect_untitled_juniors(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_work_folder(spark, "junior-model")
     predictions = warehouse.save(adverts.detect_untitled_juniors(jobs), "predictions")
     _report_quality(adverts.junior_model_quality(predictions), warehouse)
-    return predictions
+    return predictions.drop(*FIT_COLUMNS)
 
 
 def suggest_cut_off_skills(spark: SparkSession, data_dir: str) -> DataFrame:
