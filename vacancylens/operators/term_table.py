@@ -1,40 +1,26 @@
 """Skill labels from a dictionary table of literal terms."""
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.functions.keywords import advert_text, contains_term
 from vacancylens.functions.text import WORD_CHARACTER
 from vacancylens.operators.materialize import broadcast_if_small
 
-try:
-    import ahocorasick
-except ImportError:
-    ahocorasick = None
-
-# Every Python worker holds its own automaton, which takes about 50 bytes for each character of the dictionary.
-MAX_AUTOMATON_CHARACTERS = 2_000_000
 
-
-def tag_with_term_table(
-    jobs: DataFrame, skill_terms: DataFrame, max_automaton_characters: int = MAX_AUTOMATON_CHARACTERS
-) -> DataFrame:
+def tag_with_term_table(jobs: DataFrame, skill_terms: DataFrame) -> DataFrame:
     """``(job_id, skill, n_terms)``: how many of a skill's dictionary rows occur in each posting as whole words.
 
-    Overlapping terms all match, and case is ignored unless a term's ``match_case`` is true. A dictionary within the
-    size limit is broadcast as an Aho-Corasick automaton, if pyahocorasick is installed. Any other is joined, which
-    takes about three times as long. Either way the work per posting doesn't grow with the dictionary.
+    Overlapping terms all match, and case is ignored unless a term's ``match_case`` is true. Each term is joined to the
+    texts that have its most telling token, and only those candidates are checked, so the work per posting doesn't grow
+    with the dictionary. Tokens are joined without their text, so no text is multiplied.
     """
     texts = jobs.select(F.col("id").alias("job_id"), advert_text().alias("text"))
-    terms = _usable_terms(skill_terms)
-    size = terms.agg(F.sum(F.length("term") + F.length("skill"))).first()[0] or 0
-    if ahocorasick and size <= max_automaton_characters:
-        return _match_by_automaton(texts, terms.collect())
-    return _match_by_join(texts, terms)
+    tokens = texts.select("job_id", F.explode(F.array_distinct(_tokens("text"))).alias("token"))
+    candidates = tokens.join(broadcast_if_small(_with_telling_token(_usable_terms(skill_terms))), "token")
+    searched = F.when(F.col("match_case"), F.col("text")).otherwise(F.lower("text"))
+    matches = texts.join(candidates, "job_id").where(contains_term(searched, F.col("term")))
+    return matches.groupBy("job_id", "skill").agg(F.sum("n_rows").alias("n_terms"))
 
 
 def _usable_terms(skill_terms: DataFrame) -> DataFrame:
@@ -45,64 +31,6 @@ def _usable_terms(skill_terms: DataFrame) -> DataFrame:
     return usable.groupBy(*usable.columns).agg(F.count("*").alias("n_rows"))
 
 
-def _match_by_automaton(texts: DataFrame, terms: Sequence[Row]) -> DataFrame:
-    automata = texts.sparkSession.sparkContext.broadcast(_build_automata(terms))
-
-    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [
-                {"job_id": job_id, "skill": skill, "n_terms": n_terms}
-                for job_id, text in zip(batch["job_id"].to_pylist(), batch["text"].to_pylist())
-                for skill, n_terms in _count_matches(text, automata.value).items()
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
-
-    return texts.mapInArrow(tag, "job_id string, skill string, n_terms bigint")
-
-
-def _build_automata(terms: Sequence[Row]) -> dict:
-    """One automaton for each value of ``match_case``. A match gives the term and its rows by skill."""
-    automata = defaultdict(ahocorasick.Automaton)
-    for skill, term, match_case, n_rows in terms:
-        automaton = automata[match_case]
-        _, rows_by_skill = automaton.get(term) if term in automaton else (term, {})
-        automaton.add_word(term, (term, {**rows_by_skill, skill: n_rows}))
-    for automaton in automata.values():
-        automaton.make_automaton()
-    return dict(automata)
-
-
-def _count_matches(text: str, automata: dict) -> Counter:
-    counts = Counter()
-    for match_case, automaton in automata.items():
-        padded = f" {text if match_case else text.lower()} "
-        whole_words = {
-            term: rows_by_skill
-            for end, (term, rows_by_skill) in automaton.iter(padded)
-            if _is_separator(padded[end + 1]) and _is_separator(padded[end - len(term)])
-        }
-        for rows_by_skill in whole_words.values():
-            counts.update(rows_by_skill)
-    return counts
-
-
-def _is_separator(character: str) -> bool:
-    return not character.isalnum() and character != "_"
-
-
-def _match_by_join(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Join each term to the texts that have one of its tokens, and check only those candidates.
-
-    Tokens are joined without their text, so no text is multiplied.
-    """
-    tokens = texts.select("job_id", F.explode(F.array_distinct(_tokens("text"))).alias("token"))
-    candidates = tokens.join(broadcast_if_small(_with_telling_token(terms)), "token")
-    searched = F.when(F.col("match_case"), F.col("text")).otherwise(F.lower("text"))
-    matches = texts.join(candidates, "job_id").where(contains_term(searched, F.col("term")))
-    return matches.groupBy("job_id", "skill").agg(F.sum("n_rows").alias("n_terms"))
-
-
 def _with_telling_token(terms: DataFrame) -> DataFrame:
     """Add the ``token`` that the fewest other terms have, and the longest of those. Punctuation is the last resort."""
     tokens = terms.withColumn("token", F.explode(_tokens("term")))
