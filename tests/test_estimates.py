@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.builders import NOON, by_key, jobs_and_bridge, postings_table, values
 from vacancylens.analytics import sketches
 from vacancylens.analytics.intervals import skill_premium_intervals
+from vacancylens.operators.medians import pooled_values_at, value_counts
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +109,16 @@ def test_intervals_match_resampling_the_postings(spark, n_with, n_without):
     assert skill_premium_intervals(jobs.repartition(3), job_skills, min_postings=1).collect() == [row]
 
 
+def test_any_rank_is_looked_up_exactly_however_far_from_the_middle(spark):
+    counts = value_counts(
+        spark.range(20_000).select(F.lit("all").alias("cell"), F.floor(F.col("id") / 2).alias("x")), ["cell"], "x"
+    )
+    members = spark.createDataFrame([("all", "group", 1)], "cell string, name string, sign int")
+    ranks = spark.createDataFrame([("group", rank) for rank in (1, 2, 3, 9_999, 20_000)], "name string, rank bigint")
+    found = dict(values(pooled_values_at(counts, members, ["name"], ranks), "rank", "value"))
+    assert found == {1: 0, 2: 0, 3: 1, 9_999: 4_999, 20_000: 9_999}
+
+
 def test_intervals_of_a_very_large_side_follow_the_normal_limit(spark):
     size = 1_000_000
     jobs = spark.range(-1, size).selectExpr("string(id) AS id", "double(id) AS salary_eur")

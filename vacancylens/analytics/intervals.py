@@ -1,8 +1,8 @@
 """Bootstrap intervals for the skill premium, without resampling any posting.
 
 The median of n draws with replacement is the sample's value at a random rank, and that rank follows from an order
-statistic of n uniform numbers, which has a beta distribution. So a resampled median costs two random numbers and a
-lookup among the values near the middle, whatever n is.
+statistic of n uniform numbers, which has a beta distribution. So the ranks are drawn first, and only the values at
+those ranks are looked up, whatever n is.
 """
 
 import zlib
@@ -13,14 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.analytics.premium import skill_sides
-from vacancylens.functions.numbers import quotient, whole_euros
-from vacancylens.operators.medians import middle_ranks, pooled_middle_values
+from vacancylens.functions.numbers import whole_euros
+from vacancylens.operators.materialize import checkpoint
+from vacancylens.operators.medians import pooled_values_at
 from vacancylens.settings import MIN_SKILL_POSTINGS
 
-# The random rank has a standard deviation of sqrt(n) / 2, so 3 * sqrt(n) is six of them.
-_REACH = 3
-# Of the values within reach, about this many evenly ranked ones are kept for a side, which bounds a task's input.
-_MAX_VALUES = 4_096
+_SIDE = ["skill", "side"]
 
 
 def skill_premium_intervals(
@@ -31,54 +29,51 @@ def skill_premium_intervals(
     min_postings: int = MIN_SKILL_POSTINGS,
 ) -> DataFrame:
     """Each frequent skill's premium with a percentile bootstrap interval. The same input gives the same interval."""
-    values = pooled_middle_values(*skill_sides(jobs, job_skills, min_postings), ["skill", "side"], _REACH)
-    last, before = F.col("n_up_to"), F.col("n_up_to") - F.col("n")
-    stride = F.floor(2 * _REACH * F.sqrt("n_values") / _MAX_VALUES) + 1
-    lower, upper = middle_ranks()
-    needed = (quotient(last, stride) > quotient(before, stride)) | ((before < upper) & (last >= lower))
+    counts, members = skill_sides(jobs, job_skills, min_postings)
+    cell_sizes = counts.dropna(subset="value").groupBy("cell").agg(F.sum("n").alias("n"))
+    sizes = cell_sizes.join(members, "cell").groupBy(*_SIDE).agg(F.sum(F.col("n") * F.col("sign")).alias("n_values"))
+
+    @F.pandas_udf("array<bigint>")
+    def distinct_ranks(skills: pd.Series, sides: pd.Series, n_values: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(_middle_ranks(*side, resamples)) for side in zip(skills, sides, n_values)])
+
+    ranks = sizes.where(F.col("n_values") > 0).withColumn("rank", F.explode(distinct_ranks(*_SIDE, "n_values")))
+    values = pooled_values_at(counts, members, _SIDE, checkpoint(ranks))
 
     def interval(sides: pd.DataFrame) -> pd.DataFrame:
         return _premium_interval(sides, confidence, resamples)
 
     schema = "skill string, n_with bigint, n_without bigint, diff_eur double, ci_low double, ci_high double"
-    intervals = values.where((F.col("n_values") > 0) & needed).groupBy("skill").applyInPandas(interval, schema)
-    return intervals.withColumn("diff_eur", whole_euros("diff_eur"))
+    return values.groupBy("skill").applyInPandas(interval, schema).withColumn("diff_eur", whole_euros("diff_eur"))
 
 
 def _premium_interval(sides: pd.DataFrame, confidence: float, resamples: int) -> pd.DataFrame:
-    having, lacking = (sides[sides["side"] == side].sort_values("n_up_to") for side in ("with", "without"))
+    having, lacking = (sides[sides["side"] == side] for side in ("with", "without"))
     if having.empty or lacking.empty:
         return pd.DataFrame()
-    skill = sides["skill"].iloc[0]
-    random = np.random.default_rng(zlib.crc32(skill.encode()))
-    differences = _resampled_medians(having, resamples, random) - _resampled_medians(lacking, resamples, random)
-    low, high = np.quantile(differences, [(1 - confidence) / 2, (1 + confidence) / 2], method="inverted_cdf")
+    observed, *resampled = _medians(having, resamples) - _medians(lacking, resamples)
+    low, high = np.quantile(resampled, [(1 - confidence) / 2, (1 + confidence) / 2], method="inverted_cdf")
     return pd.DataFrame([{
-        "skill": skill,
-        "n_with": _size(having),
-        "n_without": _size(lacking),
-        "diff_eur": _median(having) - _median(lacking),
+        "skill": sides["skill"].iloc[0],
+        "n_with": having["n_values"].iloc[0],
+        "n_without": lacking["n_values"].iloc[0],
+        "diff_eur": observed,
         "ci_low": low,
         "ci_high": high,
     }])
 
 
-def _resampled_medians(side: pd.DataFrame, resamples: int, random: np.random.Generator) -> np.ndarray:
-    n = _size(side)
-    rank = (n + 1) // 2
-    lower = random.beta(rank, n - rank + 1, resamples)
-    upper = lower if n % 2 else lower + (1 - lower) * random.beta(1, n - rank, resamples)
-    return _mean_at_ranks(side, np.ceil(n * lower), np.ceil(n * upper))
-
-
-def _median(side: pd.DataFrame) -> float:
-    return _mean_at_ranks(side, (_size(side) + 1) // 2, _size(side) // 2 + 1)
-
-
-def _mean_at_ranks(side: pd.DataFrame, *ranks: np.ndarray | int) -> np.ndarray:
-    places = np.searchsorted(side["n_up_to"].to_numpy(), np.array(ranks)).clip(max=len(side) - 1)
-    return side["value"].to_numpy()[places].mean(axis=0)
+def _medians(side: pd.DataFrame, resamples: int) -> np.ndarray:
+    """The side's own median, followed by the resampled ones."""
+    values = side.set_index("rank")["value"]
+    lower, upper = _middle_ranks(*side[[*_SIDE, "n_values"]].iloc[0], resamples)
+    return (values.loc[lower].to_numpy() + values.loc[upper].to_numpy()) / 2
 
 
-def _size(side: pd.DataFrame) -> int:
-    return int(side["n_values"].iloc[0])
+def _middle_ranks(skill: str, side: str, n: int, resamples: int) -> np.ndarray:
+    """The two ranks behind the side's own median and each resampled one. Every call makes the same draws."""
+    random, rank = np.random.default_rng(zlib.crc32(f"{side} {skill}".encode())), (n + 1) // 2
+    lower = random.beta(rank, n - rank + 1, resamples)
+    upper = lower if n % 2 else lower + (1 - lower) * random.beta(1, n - rank, resamples)
+    drawn = np.maximum(np.ceil(n * np.array([lower, upper])), 1).astype(np.int64)
+    return np.column_stack([[rank, n // 2 + 1], drawn])

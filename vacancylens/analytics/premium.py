@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vacancylens.functions.numbers import whole_euros
 from vacancylens.functions.vocabulary import LANGUAGE_LABELS
-from vacancylens.operators.bridge import distinct_skill_pairs, frequent_skills, with_skills
+from vacancylens.operators.bridge import skill_baskets
 from vacancylens.operators.materialize import checkpoint
 from vacancylens.operators.medians import pooled_medians, value_counts
 from vacancylens.operators.ordering import report_ordering
@@ -22,33 +22,41 @@ from vacancylens.settings import MIN_SKILL_POSTINGS
 
 
 def skill_sides(
-    jobs: DataFrame, job_skills: DataFrame, min_postings: int, strata: Sequence[str] = ()
+    jobs: DataFrame, job_skills: DataFrame, min_postings: int, strata: Sequence[str] = (), count_orphans: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The counts and members that describe the groups ``(strata, skill, side)`` to the pooled median operators.
 
-    ``side`` is 'with' or 'without'. Skills on fewer than ``min_postings`` postings over all strata are left out.
+    ``side`` is 'with' or 'without'. Members also have the skill's ``n_postings`` over all strata, and skills with fewer
+    than ``min_postings`` are left out. With ``count_orphans`` that number includes the ids that only the bridge has.
     """
 
     def cell(skill: Column) -> Column:
-        return F.struct(*strata, skill.alias("skill")).alias("cell")
+        return F.struct(*strata, "is_posting", skill.alias("skill")).alias("cell")
 
     any_skill = F.lit(None).cast("string")
-    postings = with_skills(jobs, job_skills).withColumn("skill", F.explode(F.array_append("skills", any_skill)))
-    counts = checkpoint(value_counts(postings, [cell(F.col("skill"))], "salary_eur"))
+    postings = jobs.withColumn("is_posting", F.lit(True))
+    rows = postings.join(skill_baskets(job_skills), "id", "full" if count_orphans else "left")
+    rows = rows.withColumn("skill", F.explode(F.array_append(F.coalesce("skills", F.array()), any_skill)))
+    counts = checkpoint(value_counts(rows, [cell(F.col("skill"))], "salary_eur"))
 
     sizes = counts.groupBy("cell").agg(F.sum("n").alias("n")).select("cell.*", "n").where(F.col("skill").isNotNull())
-    frequent = sizes.withColumn("n", F.sum("n").over(Window.partitionBy("skill"))).where(F.col("n") >= min_postings)
+    sizes = sizes.withColumn("n_postings", F.sum("n").over(Window.partitionBy("skill")))
+    frequent = sizes.where(F.col("is_posting") & (F.col("n_postings") >= min_postings))
     parts = [("with", F.col("skill"), 1), ("without", any_skill, 1), ("without", F.col("skill"), -1)]
     members = [F.struct(F.lit(side).alias("side"), cell(of), F.lit(sign).alias("sign")) for side, of, sign in parts]
-    return counts, frequent.select(*strata, "skill", F.inline(F.array(*members)))
+    return counts, frequent.select(*strata, "skill", "n_postings", F.inline(F.array(*members)))
 
 
 def compare_sides(
-    jobs: DataFrame, job_skills: DataFrame, min_postings: int = 1, strata: Sequence[str] = ()
+    jobs: DataFrame,
+    job_skills: DataFrame,
+    min_postings: int = 1,
+    strata: Sequence[str] = (),
+    count_orphans: bool = False,
 ) -> DataFrame:
     """``n_with``, ``n_without`` and both unrounded medians for each skill and stratum with postings on both sides."""
-    keys = [*strata, "skill"]
-    sides = pooled_medians(*skill_sides(jobs, job_skills, min_postings, strata), [*keys, "side"])
+    keys = [*strata, "skill", "n_postings"]
+    sides = pooled_medians(*skill_sides(jobs, job_skills, min_postings, strata, count_orphans), [*keys, "side"])
     figures = [
         F.max(F.when(F.col("side") == side, F.col(figure))).alias(f"{name}_{side}")
         for name, figure in (("n", "n_values"), ("median", "median"))
@@ -58,21 +66,13 @@ def compare_sides(
 
 
 def join_premium_sides(frequent: DataFrame, sides: DataFrame) -> DataFrame:
-    """The premium of each frequent skill in whole euros. The medians are subtracted before any rounding."""
-    return frequent.join(sides, "skill").select(
-        "skill",
-        F.col("n_postings").alias("n_postings_with_skill"),
-        F.col("n_with").alias("n_with_salary"),
-        whole_euros("median_with").alias("median_salary_eur_with_skill"),
-        whole_euros("median_without").alias("median_salary_eur_without_skill"),
-        _diff_eur(),
-    )
+    """The premium of each frequent skill in whole euros, with that table's ``n_postings``."""
+    return _premiums(frequent.join(sides.drop("n_postings"), "skill"))
 
 
 def skill_premium(jobs: DataFrame, job_skills: DataFrame, min_postings: int = MIN_SKILL_POSTINGS) -> DataFrame:
     """Median pay with and without each skill that has ``min_postings`` distinct bridge pairs, highest premium first."""
-    frequent = frequent_skills(distinct_skill_pairs(job_skills), min_postings)
-    premiums = join_premium_sides(frequent, compare_sides(jobs, job_skills))
+    premiums = _premiums(compare_sides(jobs, job_skills, min_postings, count_orphans=True))
     return report_ordering(premiums, F.desc_nulls_last("diff_eur"), "skill")
 
 
@@ -117,5 +117,17 @@ def skill_recommendation(premiums: DataFrame, excluded: Collection[str] = LANGUA
     return judged.withColumn("recommended", (premium > 0) & (F.col("beaten_by") == 0))
 
 
+def _premiums(sides: DataFrame) -> DataFrame:
+    return sides.select(
+        "skill",
+        F.col("n_postings").alias("n_postings_with_skill"),
+        F.col("n_with").alias("n_with_salary"),
+        whole_euros("median_with").alias("median_salary_eur_with_skill"),
+        whole_euros("median_without").alias("median_salary_eur_without_skill"),
+        _diff_eur(),
+    )
+
+
 def _diff_eur() -> Column:
+    """The medians are subtracted before any rounding."""
     return whole_euros(F.col("median_with") - F.col("median_without")).alias("diff_eur")

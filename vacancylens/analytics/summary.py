@@ -4,12 +4,13 @@ The headline figures come from the two small tables, so each extract is read onl
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.analytics.skills import top_skills
-from vacancylens.functions.numbers import total, whole_euros
+from vacancylens.functions.numbers import finite, total, whole_euros
 from vacancylens.operators.joins import with_totals
 from vacancylens.operators.medians import medians
 from vacancylens.operators.ordering import report_ordering
@@ -32,13 +33,7 @@ def report_base(jobs_flat: DataFrame) -> DataFrame:
 
 def pivot_country(base: DataFrame) -> DataFrame:
     """Postings, salaried postings and median pay per upper-cased country, in alphabetical order."""
-    countries = medians(base.withColumn("country", F.upper("country")), ["country"], "salary_eur").select(
-        "country",
-        F.col("n_rows").alias("postings"),
-        F.col("n_values").alias("n_with_salary"),
-        whole_euros("median").alias("median_salary_eur"),
-    )
-    return report_ordering(countries, "country")
+    return report_ordering(_country_table(base), "country")
 
 
 def postings_by_country(base: DataFrame) -> DataFrame:
@@ -52,18 +47,16 @@ def pivot_skills(skills_long: DataFrame, k: int = 15) -> DataFrame:
     return top_skills(skills_long, k)
 
 
-def kpi_totals(countries: DataFrame) -> DataFrame:
-    """``(total_postings, salary_share)`` from the country table. The share is an unrounded fraction."""
-    share = F.try_divide(F.sum("n_with_salary"), F.sum("postings"))
-    return countries.agg(total("postings").alias("total_postings"), share.alias("salary_share"))
+def kpi_totals(base: DataFrame) -> DataFrame:
+    """``(total_postings, salary_share)``. The share is an unrounded fraction."""
+    has_salary = finite("salary_eur").isNotNull().cast("int")
+    return _totals(base.select(F.lit(1).alias("postings"), has_salary.alias("n_with_salary")))
 
 
-def kpi_country_medians(countries: DataFrame, headline: Sequence[str] = HEADLINE_COUNTRIES) -> DataFrame:
-    """One row with ``median_<country>`` for each headline country, from the country table."""
-    return countries.agg(*[
-        F.max(F.when(F.col("country") == name.upper(), F.col("median_salary_eur"))).alias(f"median_{name}")
-        for name in headline
-    ])
+def kpi_country_medians(base: DataFrame, headline: Sequence[str] = HEADLINE_COUNTRIES) -> DataFrame:
+    """One row with ``median_<country>`` for each headline country code, in whatever case the postings spell it."""
+    spellings = ["".join(letters) for code in headline for letters in product(*zip(code.lower(), code.upper()))]
+    return _headline_medians(_country_table(base.where(F.col("country").isin(spellings))), headline)
 
 
 def kpi_top_skill(skills: DataFrame) -> DataFrame:
@@ -72,8 +65,9 @@ def kpi_top_skill(skills: DataFrame) -> DataFrame:
 
 
 def kpis(countries: DataFrame, skills: DataFrame) -> DataFrame:
-    """All headline figures in one row."""
-    return with_totals(with_totals(kpi_totals(countries), kpi_country_medians(countries)), kpi_top_skill(skills))
+    """All headline figures in one row, from the country table and the skill table."""
+    figures = with_totals(_totals(countries), _headline_medians(countries, HEADLINE_COUNTRIES))
+    return with_totals(figures, kpi_top_skill(skills))
 
 
 def summary_sheet(headlines: DataFrame, countries: DataFrame, skills: DataFrame) -> DataFrame:
@@ -92,3 +86,24 @@ def summary_sheet(headlines: DataFrame, countries: DataFrame, skills: DataFrame)
         rows = table.withColumnsRenamed({section: "label", count: "n"}).withColumn("section", F.lit(section))
         sheet = sheet.unionByName(rows, allowMissingColumns=True).select(*sheet.columns)
     return sheet
+
+
+def _country_table(base: DataFrame) -> DataFrame:
+    return medians(base.withColumn("country", F.upper("country")), ["country"], "salary_eur").select(
+        "country",
+        F.col("n_rows").alias("postings"),
+        F.col("n_values").alias("n_with_salary"),
+        whole_euros("median").alias("median_salary_eur"),
+    )
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    share = F.try_divide(F.sum("n_with_salary"), F.sum("postings"))
+    return counts.agg(total("postings").alias("total_postings"), share.alias("salary_share"))
+
+
+def _headline_medians(countries: DataFrame, headline: Sequence[str]) -> DataFrame:
+    return countries.agg(*[
+        F.max(F.when(F.col("country") == name.upper(), F.col("median_salary_eur"))).alias(f"median_{name}")
+        for name in headline
+    ])

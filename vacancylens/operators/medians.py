@@ -9,7 +9,7 @@ Counts can be added and subtracted, which medians cannot. The ``pooled`` functio
 such as moving windows or "all postings except those with this skill", without copying a row into each group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ def value_counts(rows: DataFrame, keys: Sequence[Column | str], value: Column |
 def medians(rows: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
     """``(keys, n_rows, n_values, median)`` for every group. The median skips missing values and is null without any."""
     counts = _with_band(value_counts(rows, keys, value))
-    bands = _middle_bands(_sum_counts(counts, [*keys, "band"]), keys, reach=0)
+    bands = _middle_bands(_sum_counts(counts, [*keys, "band"]), keys)
     return _pick_median(_rank_values(join_null_safe(counts, bands, [*keys, "band"]), keys), keys)
 
 
@@ -41,30 +41,46 @@ def pooled_medians(counts: DataFrame, members: DataFrame, keys: Sequence[str]) -
     each cell of each group: sign 1 adds the cell's rows to the group and -1 takes them out again. A group that is left
     without rows is not returned. Both inputs are read twice, so costly ones should be checkpointed.
     """
-    return _pick_median(pooled_middle_values(counts, members, keys), keys)
+    return _pick_median(_pooled_values(counts, members, keys, lambda bands: _middle_bands(bands, keys)), keys)
 
 
-def pooled_middle_values(counts: DataFrame, members: DataFrame, keys: Sequence[str], reach: float = 0) -> DataFrame:
-    """``(keys, n_rows, n_values, value, n, n_up_to)`` for the values around the middle of each pooled group.
+def pooled_values_at(counts: DataFrame, members: DataFrame, keys: Sequence[str], ranks: DataFrame) -> DataFrame:
+    """Add to the rows ``(keys, rank)`` the exact ``value`` of that rank, from 1, in each pooled group.
 
-    All ranks within ``reach * sqrt(n_values)`` of the middle are covered. ``n_up_to`` is the highest rank of the value.
+    The work grows with the distance between a group's lowest and highest rank, so they should lie close together.
     """
-    counts = _with_band(counts)
-    signed = F.col("n") * F.col("sign")
-    cell_bands = _sum_counts(counts, ["cell", "band"])
-    bands = _middle_bands(_sum_counts(cell_bands.join(members, "cell"), [*keys, "band"], signed), keys, reach)
-    candidates = counts.join(join_null_safe(members, bands, keys), ["cell", "band"])
-    return _rank_values(_sum_counts(candidates, [*bands.columns, "value"], signed), keys)
+    spans = ranks.groupBy(*keys).agg(F.min("rank").alias("lowest"), F.max("rank").alias("highest"))
+
+    def within_span(rows: DataFrame, last_rank: Column) -> DataFrame:
+        first, last = F.greatest(last_rank - F.col("n") + 1, "lowest"), F.least(last_rank, "highest")
+        return join_null_safe(rows, spans, keys).where(first <= last).withColumns({"lowest": first, "highest": last})
+
+    def wanted_bands(bands: DataFrame) -> DataFrame:
+        wanted = within_span(_place_bands(bands, keys), F.col("n_before_band") + F.col("n"))
+        return wanted.drop("n", "lowest", "highest")
+
+    values = within_span(_pooled_values(counts, members, keys, wanted_bands), F.col("n_up_to"))
+    by_rank = values.select(*keys, F.explode(F.sequence("lowest", "highest")).alias("rank"), "value")
+    return join_null_safe(ranks, by_rank, [*keys, "rank"])
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
     """``(keys, value, n, n_up_to, n_values)`` for every distinct value: ``n_up_to`` values are at or below it."""
-    counts = _with_band(value_counts(rows.where(finite(value).isNotNull()), keys, value))
-    bands = _place_bands(_sum_counts(counts, [*keys, "band"]), keys).drop("n")
-    within_band = Window.partitionBy(*keys, "band").orderBy("value")
-    n_up_to = F.col("n_before_band") + F.sum("n").over(within_band)
-    placed = join_null_safe(counts, bands, [*keys, "band"])
-    return placed.select(*keys, "value", "n", n_up_to.alias("n_up_to"), "n_values")
+    counts = running_counts(value_counts(rows.where(finite(value).isNotNull()), keys, value), keys, ["n"])
+    return counts.withColumnRenamed("n_in_all", "n_values")
+
+
+def running_counts(counts: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """To the named counts of each group's distinct ``value``, add ``NAME_up_to`` that value and ``NAME_in_all``."""
+    banded, band = _with_band(counts), [*keys, "band"]
+    in_group, in_band = Window.partitionBy(*keys), Window.partitionBy(*band).orderBy("value")
+    placed, running = [], []
+    for name in names:
+        placed += [(F.sum(name).over(in_group.orderBy("band")) - F.col(name)).alias(f"{name}_before_band")]
+        placed += [F.sum(name).over(in_group).alias(f"{name}_in_all")]
+        running += [(F.col(f"{name}_before_band") + F.sum(name).over(in_band)).alias(f"{name}_up_to"), f"{name}_in_all"]
+    bands = banded.groupBy(*band).agg(*[F.sum(name).alias(name) for name in names]).select(*band, *placed)
+    return join_null_safe(banded, bands, band).select(*counts.columns, *running)
 
 
 def middle_ranks() -> tuple[Column, Column]:
@@ -98,13 +114,23 @@ def _place_bands(band_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     })
 
 
-def _middle_bands(band_counts: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
+def _middle_bands(band_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The bands that hold the middle ranks. A group without values keeps the band of its missing ones."""
     lower, upper = middle_ranks()
-    margin = F.ceil(F.sqrt("n_values") * reach)
-    before = F.col("n_before_band")
-    holds_middle = (before < F.least(upper + margin, "n_values")) & (before + F.col("n") >= lower - margin)
-    return _place_bands(band_counts, keys).where(holds_middle | (F.col("n_values") == 0)).drop("n")
+    holds_middle = (F.col("n_before_band") < upper) & (F.col("n_before_band") + F.col("n") >= lower)
+    return _place_bands(band_counts, keys).where(holds_middle).drop("n")
+
+
+def _pooled_values(
+    counts: DataFrame, members: DataFrame, keys: Sequence[str], choose_bands: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ranked values of each pooled group, in the consecutive bands that are chosen from its band counts."""
+    counts = _with_band(counts)
+    signed = F.col("n") * F.col("sign")
+    cell_bands = _sum_counts(counts, ["cell", "band"])
+    bands = choose_bands(_sum_counts(cell_bands.join(members, "cell"), [*keys, "band"], signed))
+    candidates = counts.join(join_null_safe(members, bands, keys), ["cell", "band"])
+    return _rank_values(_sum_counts(candidates, [*bands.columns, "value"], signed), keys)
 
 
 def _rank_values(middle_counts: DataFrame, keys: Sequence[str]) -> DataFrame:

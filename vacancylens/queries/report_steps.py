@@ -155,7 +155,7 @@ KPI_TOTALS_SQL = f"SELECT count(*) AS total_postings, count({SALARY}) / nullif(c
 
 def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of postings and the fraction that has a salary."""
-    return summary.kpi_totals(pivot_country(spark, data_dir))
+    return summary.kpi_totals(report_base(spark, data_dir))
 
 
 KPI_COUNTRY_MEDIANS_SQL = f"""
@@ -167,7 +167,7 @@ FROM jobs
 
 def kpi_country_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median salaries of the two headline countries, side by side."""
-    return summary.kpi_country_medians(pivot_country(spark, data_dir))
+    return summary.kpi_country_medians(report_base(spark, data_dir))
 
 
 KPI_TOP_SKILL_SQL = f"SELECT (SELECT skill FROM ({PIVOT_SKILLS_SQL}) WHERE sort_pos = 1) AS top_skill"
