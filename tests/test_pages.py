@@ -1,8 +1,12 @@
 """Classifying page files and unnesting their postings. The broken pages are made up for the tests."""
 
+import pytest
+from pyarrow import fs
+
 from tests.builders import by_key, page_body, pages_table, values, write_pages
 from vacancylens.analytics.quality import page_schema_drift
 from vacancylens.operators.pages import explode_results, parse_pages, triage_pages, unnest_postings
+from vacancylens.session import ALLOW_REPEATED_JSON_KEYS
 from vacancylens.sources.landing import scan_raw_pages
 from vacancylens.sources.page_store import PageStore
 
@@ -63,6 +67,20 @@ def test_a_wrongly_typed_value_costs_only_itself(spark):
     assert (fourth.id, fourth.salary_min, fourth.area_last, fourth.company_name) == (None, None, "5", "é")
 
 
+def test_a_number_in_a_text_field_keeps_its_fraction(spark):
+    place = {"area": [2.0], "display_name": 10**30}
+    results = [{"id": 10.0, "title": 10.5, "created": 10, "salary_is_predicted": 1.0, "location": place}]
+    (posting,) = postings_of(spark, page_body(results))
+    assert (posting.id, posting.title, posting.created, posting.salary_is_predicted) == ("10.0", "10.5", "10", "1.0")
+    assert (posting.area_last, posting.location_name) == ("2.0", str(10**30))
+
+
+def test_a_session_that_refuses_repeated_keys_keeps_its_choice(spark, configure):
+    configure({ALLOW_REPEATED_JSON_KEYS: "false"})
+    assert postings_of(spark, '{"results": [{"id": "1", "id": "2"}]}') == []
+    assert spark.conf.get(ALLOW_REPEATED_JSON_KEYS) == "false"
+
+
 def test_escapes_are_decoded_and_the_last_repeated_key_wins(spark):
     (posting,) = postings_of(spark, r'{"results": [{"id": "1", "title": "\ud83d\ude80\t", "id": "2"}]}')
     assert (posting.id, posting.title) == ("2", "🚀\t")
@@ -85,16 +103,29 @@ def test_folder_scan_sees_every_file(spark, tmp_path):
         "_hidden_p1.json": "{}",
         ".notes": "x",
         "backup 12:30.gz": "not compressed",
+        "it_a_p1 12:30.json": "{}",
+        "it_a:b_p1.json": "{}",
     }
     pages = parse_pages(scan_raw_pages(spark, write_pages(tmp_path / "landing 100%", bodies)))
     statuses = {name: row.status for name, row in by_key(triage_pages(pages), "file_name").items()}
-    assert statuses == dict(zip(bodies, ["ok", "corrupt", "corrupt", "bad_name", "ignored", "ignored"]))
-
-
-def test_folder_scan_works_on_file_systems_that_arrow_lacks(spark, tmp_path, monkeypatch):
-    def unsupported(store):
-        raise ValueError(f"unrecognised file system in {store.uri}")
-
-    monkeypatch.setattr(PageStore, "sizes", unsupported)
-    pages = scan_raw_pages(spark, write_pages(tmp_path, {"it_a_p1.json": "{}", "it_a_p2.json": "", "notes": "x"}))
-    assert dict(values(pages, "file_name", "body")) == {"it_a_p1.json": "{}", "it_a_p2.json": None, "notes": None}
+    assert statuses == dict(
+        zip(bodies, ["ok", "corrupt", "corrupt", "bad_name", "ignored", "ignored", "bad_name", "ok"])
+    )
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_subfolders_give_the_rows_of_a_flat_folder(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        # A file system that isn't the local one stands in for an object store.
+        store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+        monkeypatch.setattr(PageStore, "_location", property(lambda pages: (store, pages.uri.rpartition("/")[2])))
+    bodies = {"it_a_p1.json": "{}", "it_a_p2.json": "", "notes": "x", "fr_a_p1.json": "[]"}
+    write_pages(tmp_path / "flat", bodies)
+    for subfolder, name in zip(["", "it", "it/2026/07", "fr"], bodies):
+        write_pages(tmp_path / "nested" / subfolder, {name: bodies[name]})
+    write_pages(tmp_path / "nested" / ".trash", {"it_a_p9.json": "{}"})
+
+    for folder in ("flat", "nested"):
+        assert sorted(values(scan_raw_pages(spark, tmp_path / folder), "file_name", "body")) == [
+            ("fr_a_p1.json", "[]"), ("it_a_p1.json", "{}"), ("it_a_p2.json", None), ("notes", None),
+        ]

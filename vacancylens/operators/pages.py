@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from vacancylens.functions.text import or_null, unslug
 from vacancylens.schemas import POSTING_FIELDS, ddl
+from vacancylens.session import ALLOW_REPEATED_JSON_KEYS
 
 OK, CORRUPT, BAD_NAME, IGNORED = "ok", "corrupt", "bad_name", "ignored"
 
 # Pages are named COUNTRY_SLUG_pPAGE.json.
 PAGE_NAME_FORMAT = "%s_%s_p%d.json"
-_PAGE_NAME = r"(?s)^([a-z]+)_(.+)_p([0-9]+)\.json\z"
+PAGE_NAME = r"(?s)^([a-z]+)_(.+)_p([0-9]+)\.json\z"
 
 _ORIGIN = ("file_name", "pos", "country", "search_query")
 _AMOUNTS = ("salary_min", "salary_max")
-_DELIVERED_POSTING = f"struct<{ddl(POSTING_FIELDS | dict.fromkeys(_AMOUNTS, 'variant'))}>"
+_DELIVERED_POSTING = f"struct<{ddl(POSTING_FIELDS)}>".replace("string", "variant").replace("double", "variant")
 
 
 def file_lineage(files: DataFrame) -> DataFrame:
@@ -36,7 +37,12 @@ def parse_pages(files: DataFrame) -> DataFrame:
 
     The status is 'ignored' unless the name ends in .json, 'bad_name' unless it is a page's name, 'corrupt' unless the
     body is exactly one JSON object, and else 'ok'. ``source_total`` is the API's estimate of the search's hits.
+
+    A page may repeat a key. Spark has only a session setting for that, which it reads when the rows are computed.
+    ``build_session`` switches it on; in another session this function does, unless the session has made its own choice.
     """
+    if files.sparkSession.conf.get(ALLOW_REPEATED_JSON_KEYS, None) is None:
+        files.sparkSession.conf.set(ALLOW_REPEATED_JSON_KEYS, "true")
     pages = _with_document(file_lineage(files))
     page = F.try_variant_get("document", "$[0]", "struct<count: variant>")
     status = (
@@ -76,9 +82,7 @@ def skip_corrupt_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per posting and one per unusable file, told apart by ``status``, so that one pass yields both."""
     rows = pages.select("*", F.posexplode_outer(results_as(_DELIVERED_POSTING)).alias("pos", "posting"))
-    fields = {"fetched_at": F.col("landed_at")} | {name: F.col("posting")[name] for name in POSTING_FIELDS}
-    # Only a JSON number is an amount: the JSON spelling of a string keeps its quotes and fails the cast.
-    fields |= {name: F.to_json(fields[name]).try_cast("double") for name in _AMOUNTS}
+    fields = {"fetched_at": F.col("landed_at"), **_typed_fields(F.col("posting"))}
     records = rows.where(F.col("pos").isNotNull() | ~is_ok())
     return records.select(*_ORIGIN, *[value.alias(name) for name, value in fields.items()], "status")
 
@@ -106,8 +110,26 @@ def unnest_postings(postings: DataFrame) -> DataFrame:
     )
 
 
+def _typed_fields(posting: Column) -> dict[str, Column]:
+    def named(value: Column, *more: Column) -> Column:
+        return F.when(value.isNotNull(), F.struct(*more, _text(value["display_name"]).alias("display_name")))
+
+    return {name: _text(posting[name]) for name in POSTING_FIELDS} | {
+        "company": named(posting["company"]),
+        "location": named(posting["location"], F.transform(posting["location"]["area"], _text).alias("area")),
+        # Only a JSON number is an amount: the JSON spelling of a string keeps its quotes and fails the cast.
+        **{name: F.to_json(posting[name]).try_cast("double") for name in _AMOUNTS},
+    }
+
+
+def _text(value: Column) -> Column:
+    """A JSON value as text. Spark would spell 10.0 as '10', which as an id is another posting's."""
+    lost_fraction = F.schema_of_variant(value).endswith(",0)") & value.try_cast("bigint").isNotNull()
+    return F.concat(value.cast("string"), F.when(lost_fraction, ".0").otherwise(""))
+
+
 def _name_part(group: int) -> Column:
-    return or_null(F.regexp_extract("file_name", _PAGE_NAME, group))
+    return or_null(F.regexp_extract("file_name", PAGE_NAME, group))
 
 
 def _with_document(files: DataFrame) -> DataFrame:
@@ -116,8 +138,6 @@ def _with_document(files: DataFrame) -> DataFrame:
     Spark's parser stops after the first value and would accept junk behind it. The seal, a hash of the body, is the
     array's second element only if the body was exactly one value.
     """
-    # A repeated key is valid JSON, and the last value wins. By default Spark would reject the whole page.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     sealed = F.concat(F.lit("["), "body", F.lit(","), F.col("seal").cast("string"), F.lit("]"))
     document = F.when(F.col("country").isNotNull(), F.try_parse_json(sealed))
     # Filters are not pushed through a generator, so those on the status cannot cause a second parse.

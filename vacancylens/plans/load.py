@@ -14,7 +14,7 @@ from vacancylens.plans.exports import sink_clean_csv
 from vacancylens.plans.parallel import run_together
 from vacancylens.settings import MIN_SALARY_COVERAGE_PCT
 from vacancylens.sources import files
-from vacancylens.sources.landing import scan_raw_pages, tuned_for_small_files
+from vacancylens.sources.landing import scan_raw_pages
 from vacancylens.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -38,19 +38,15 @@ def transform_pages_to_tables(page_folder: str, warehouse: Warehouse) -> DataFra
 
     records = page_records(parse_pages(scan_raw_pages(spark, page_folder)))
     with files.temporary_work_folder(spark) as staging:
-        with tuned_for_small_files(spark):
-            postings, skipped = skip_corrupt_pages(Warehouse(spark, staging).save(records, "records"))
+        postings, skipped = skip_corrupt_pages(Warehouse(spark, staging).save(records, "records"))
         if postings.isEmpty():
             raise NothingToLoad(f"no usable page in {page_folder} holds a posting")
-        warehouse.declare_tables()
         run_together(spark, [
-            partial(warehouse.replace_table, "jobs", clean_jobs(postings)),
+            partial(warehouse.replace_tables, clean_jobs(postings), job_skills_long),
             partial(store_skipped_files, skipped, warehouse),
         ])
 
-    jobs = warehouse.table("jobs")
-    warehouse.replace_table("job_skills", job_skills_long(jobs))
-    job_skills = warehouse.table("job_skills")
+    jobs, job_skills = warehouse.table("jobs"), warehouse.table("job_skills")
     report, _ = run_together(spark, [
         partial(emit_sanity_report, jobs, job_skills),
         partial(sink_clean_csv, jobs, job_skills, warehouse.path("processed")),
@@ -60,19 +56,14 @@ def transform_pages_to_tables(page_folder: str, warehouse: Warehouse) -> DataFra
 
 def triage_folder(page_folder: str, warehouse: Warehouse) -> DataFrame:
     """Store and return the status of every file in the folder, and store the unusable ones as ``skipped_files``."""
-    with tuned_for_small_files(warehouse.spark):
-        triage = warehouse.save(triage_pages(parse_pages(scan_raw_pages(warehouse.spark, page_folder))), "triage")
+    triage = warehouse.save(triage_pages(parse_pages(scan_raw_pages(warehouse.spark, page_folder))), "triage")
     store_skipped_files(skip_corrupt_pages(triage)[1], warehouse)
     return triage
 
 
 def store_skipped_files(skipped: DataFrame, warehouse: Warehouse) -> None:
     """Store the full list of skipped files with their reasons, and name the first few in the log."""
-    log_skipped_files(warehouse.save(skipped, "skipped_files"))
-
-
-def log_skipped_files(skipped: DataFrame) -> None:
-    """Warn of skipped files, naming the first few with their reasons."""
+    skipped = warehouse.save(skipped, "skipped_files")
     examples = [f"{name} ({reason})" for name, reason in skipped.orderBy("file_name").take(_LOGGED_FILE_NAMES)]
     if examples:
         logger.warning("files were skipped, among them %s", ", ".join(examples))

@@ -1,5 +1,6 @@
 """The whole market study, from landed pages to the summary, as stages that can be stopped and resumed."""
 
+import hashlib
 import logging
 from functools import partial
 
@@ -23,8 +24,9 @@ def refresh_market_study(
 ) -> list[str]:
     """Run the stages up to ``stop_after``, each on the stored output of those before it. Returns the stages it ran.
 
-    Each finished stage leaves a marker. If the last refresh didn't reach its end, this one goes on from there, unless
-    ``resume`` is false. Every stage replaces its outputs in full, so one that was cut short is simply repeated.
+    Each finished stage leaves a marker. If the last refresh didn't reach its end and was for the same folder and
+    country, this one goes on from there, unless ``resume`` is false. Every stage replaces its outputs in full, so one
+    that was cut short is simply repeated.
     """
     actions = {
         "load": partial(transform_pages_to_tables, page_folder, warehouse),
@@ -32,7 +34,8 @@ def refresh_market_study(
         "extracts": partial(export_extracts, warehouse),
         "summary": partial(summarise_extracts, warehouse),
     }
-    progress = _progress_folder(warehouse, resume)
+    arguments = repr((files.qualified(warehouse.spark, page_folder), country))
+    progress = _progress_folder(warehouse, hashlib.sha256(arguments.encode()).hexdigest()[:16], resume)
     finished = files.list_names(warehouse.spark, progress)
     due = [stage for stage in STAGES[: STAGES.index(stop_after) + 1] if stage not in finished]
     for stage in due:
@@ -42,17 +45,15 @@ def refresh_market_study(
     return due
 
 
-def _progress_folder(warehouse: Warehouse, resume: bool) -> str:
-    """The marker folder of the unfinished last refresh, or else that of a new one."""
+def _progress_folder(warehouse: Warehouse, arguments: str, resume: bool) -> str:
+    """The marker folder of the unfinished last refresh if it had these arguments, or else that of a new one."""
     spark = warehouse.spark
     refreshes = [int(name) for name in files.list_names(spark, warehouse.path("progress")) if name.isdigit()]
     if not refreshes:
-        return warehouse.path("progress", "1")
-    last, new = (warehouse.path("progress", str(max(refreshes) + step)) for step in (0, 1))
-    if STAGES[-1] in files.list_names(spark, last):
-        return new
-    if resume:
+        return warehouse.path("progress", "1", arguments)
+    last, new = (warehouse.path("progress", str(max(refreshes) + step), arguments) for step in (0, 1))
+    if resume and files.exists(spark, last) and STAGES[-1] not in files.list_names(spark, last):
         return last
-    # The abandoned refresh must not be resumed later, even if this one fails in its first stage.
+    # An abandoned refresh must not be resumed later, even if this one fails in its first stage.
     files.make_folder(spark, new)
     return new

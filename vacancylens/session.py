@@ -1,11 +1,16 @@
-"""A Spark session with the settings that the jobs were tuned under. Results don't depend on them."""
+"""A Spark session with the settings that the jobs were tuned under."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A repeated key is valid JSON, and the last value wins. By default Spark would reject the whole page. This is the only
+# setting that a result depends on.
+ALLOW_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
+    ALLOW_REPEATED_JSON_KEYS: "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Other tools read Spark's legacy timestamp format as a local time.

@@ -52,12 +52,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The size in bytes of every file in a folder, by name."""
-    file_system, location = _locate(spark, folder)
-    return {file.getPath().getName(): file.getLen() for file in file_system.listStatus(location) if file.isFile()}
-
-
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which outlives any executor.
 

@@ -1,65 +1,100 @@
 """The landing folder, in which each fetched page is one JSON file, as a DataFrame ``(file_name, landed_at, body)``.
 
-Only files that are named roughly like pages are opened, so a stray archive can neither slow a load nor break it.
+Pages may lie in subfolders of any depth, except those whose name starts with '.' or '_'. A page is known by its file
+name alone, so no name should occur twice. Only files that are named like pages are opened, so a stray file can neither
+slow a load nor break it.
 """
 
-from contextlib import AbstractContextManager
-from fnmatch import fnmatchcase
+import math
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylens.operators.materialize import local_table
-from vacancylens.schemas import RAW_PAGES, ddl
-from vacancylens.session import default_settings
-from vacancylens.sources.files import file_sizes, qualified
+from vacancylens.operators.materialize import checkpoint, local_table
+from vacancylens.operators.pages import PAGE_NAME
+from vacancylens.sources.files import qualified
 from vacancylens.sources.page_store import PageStore
 
-PAGE_GLOB = "[a-z]*_*_p[0-9]*.json"
-
-_SCAN = {
-    "format": "binaryFile",
-    "schema": "path string, modificationTime timestamp, length bigint, content binary",
-    "pathGlobFilter": PAGE_GLOB,
+_ENTRIES = "path string, is_folder boolean, size bigint, modified_micros bigint"
+_ENTRIES_PER_BATCH = 10_000
+_PAGES_PER_BATCH = 100
+_FOLDERS_PER_TASK = 16
+_BYTES_PER_TASK = 128 * 2**20
+
+_STREAM_OPTIONS = {
+    "recursiveFileLookup": True,
+    "pathGlobFilter": "*.json",
+    "maxFileAge": "36500d",
+    # Hadoop's checksum layer for local files cannot open a name with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
 }
 
 
-def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block in which scans of a landing folder use far fewer tasks, and so also write fewer files.
-
-    By default Spark reckons every file as 4 MB, and a stream looks up each new file in a task of its own.
-    """
-    return default_settings(spark, {
-        "spark.sql.files.openCostInBytes": "128k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-    })
+def scan_raw_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file in the folder, listed and read in tasks. The body is null for stray, empty and non-UTF-8 files."""
+    store = PageStore(qualified(spark, folder))
+    listing, n_bytes = _list_files(spark, store)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _PAGES_PER_BATCH):
+                files = batch.slice(start, _PAGES_PER_BATCH)
+                contents = [store.read(file["path"]) if file["is_page"] else None for file in files.to_pylist()]
+                yield files.append_column("content", pa.array(contents, pa.binary()))
 
-def scan_raw_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in the folder. The body is null for ``unopened_files`` and for those that are not UTF-8."""
-    return _as_pages(spark.read.load(str(folder), **_SCAN)).unionByName(unopened_files(spark, folder))
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / _BYTES_PER_TASK))
+    files = listing.withColumn("is_page", _is_page()).repartition(n_tasks, "path")
+    files = files.mapInArrow(read, f"{_ENTRIES}, is_page boolean, content binary")
+    return _as_pages(files, F.timestamp_micros("modified_micros"), F.col("content"))
 
 
 def stream_raw_pages(spark: SparkSession, folder: str, max_files_per_batch: int = 1_000_000) -> DataFrame:
     """The folder's files as a stream, except for ``unopened_files``. A file is taken however old it is."""
-    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-    return _as_pages(reader.load(str(folder), **_SCAN))
+    reader = spark.readStream.options(**_STREAM_OPTIONS, maxFilesPerTrigger=max_files_per_batch)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = reader.load(str(folder), "binaryFile", schema)
+    # A filter on the metadata is applied to the listing, before any file is opened.
+    pages = files.where(F.col("_metadata.file_name").rlike(PAGE_NAME))
+    return _as_pages(pages, F.col("modificationTime"), F.col("content"))
 
 
 def unopened_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The names of the stray files, and of the empty ones, for which Spark's scans give no row."""
-    try:
-        sizes = PageStore(qualified(spark, folder)).sizes()
-    except (OSError, ValueError):
-        # Arrow lists much faster, but doesn't reach every file system that Spark does.
-        sizes = file_sizes(spark, folder)
-    names = [name for name, size in sizes.items() if size == 0 or not fnmatchcase(name, PAGE_GLOB)]
-    return local_table(spark, [(name, None, None) for name in names], ddl(RAW_PAGES))
-
-
-def _as_pages(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    )
+    """The stray files and the empty ones, without a body."""
+    listing, _ = _list_files(spark, PageStore(qualified(spark, folder)))
+    return _as_pages(listing.where(~_is_page()), F.timestamp_micros("modified_micros"), F.lit(None))
+
+
+def _list_files(spark: SparkSession, store: PageStore) -> tuple[DataFrame, int]:
+    """The entries of all files, and their total size. Each level of subfolders is listed by the tasks of one job."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = (entry for batch in batches for path in batch["path"].to_pylist() for entry in store.entries(path))
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist([entry._asdict() for entry in some])
+
+    is_subfolder = F.col("is_folder") & ~_file_name().rlike("^[._]")
+    folders, n_folders, levels, n_bytes = local_table(spark, [("",)], "path string"), 1, [], 0
+    while n_folders:
+        level = checkpoint(folders.mapInArrow(list_folders, _ENTRIES))
+        n_folders, size = level.agg(F.count_if(is_subfolder), F.sum("size")).first()
+        folders = level.where(is_subfolder).repartition(n_folders // _FOLDERS_PER_TASK + 1, "path")
+        levels, n_bytes = [*levels, level], n_bytes + (size or 0)
+    return reduce(DataFrame.union, levels).where(~F.col("is_folder")), n_bytes
+
+
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1)
+
+
+def _is_page() -> Column:
+    return _file_name().rlike(PAGE_NAME) & (F.col("size") > 0)
+
+
+def _as_pages(files: DataFrame, landed_at: Column, content: Column) -> DataFrame:
+    body = F.try_validate_utf8(content.cast("string"))
+    return files.select(_file_name().alias("file_name"), landed_at.alias("landed_at"), body.alias("body"))

@@ -1,14 +1,27 @@
 """Single page files by name, for use inside tasks. Spark's own writers cannot choose a file's name."""
 
+import os
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyarrow import fs
 
 
+class Entry(NamedTuple):
+    """A file or folder, with its path inside the store."""
+
+    path: str
+    is_folder: bool
+    size: int
+    modified_micros: int
+
+
 @dataclass(frozen=True)
 class PageStore:
     """A folder of page files. ``uri`` includes the scheme, as ``vacancylens.sources.files.qualified`` returns it."""
@@ -32,11 +45,19 @@ class PageStore:
             file.write(content)
         file_system.move(draft, f"{folder}/{file_name}")
 
-    def sizes(self) -> dict[str, int]:
-        """The size in bytes of every file, by name."""
+    def entries(self, subfolder: str = "") -> Iterator[Entry]:
+        """What one folder holds. A mounted folder is read entry by entry; other stores only list a folder at once."""
         file_system, folder = self._location
-        entries = file_system.get_file_info(fs.FileSelector(folder))
-        return {entry.base_name: entry.size for entry in entries if entry.is_file}
+        prefix = f"{subfolder}/" if subfolder else ""
+        if isinstance(file_system, fs.LocalFileSystem):
+            for entry in os.scandir(f"{folder}/{subfolder}"):
+                # A collector may rename its draft between the listing and this look at it.
+                with suppress(FileNotFoundError):
+                    status = entry.stat()
+                    yield Entry(prefix + entry.name, entry.is_dir(), status.st_size, status.st_mtime_ns // 1000)
+        else:
+            for entry in file_system.get_file_info(fs.FileSelector(f"{folder}/{subfolder}")):
+                yield Entry(prefix + entry.base_name, not entry.is_file, entry.size or 0, (entry.mtime_ns or 0) // 1000)
 
     @cached_property
     def _location(self) -> tuple[fs.FileSystem, str]:

@@ -2,23 +2,34 @@
 
 import hashlib
 import re
+import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vacancylens.schemas import TABLES, ddl
 from vacancylens.sources import files
-from vacancylens.sources.dataset import table_path
+from vacancylens.sources.dataset import read_table, table_path
 
 _ID_COLUMNS = {"jobs": "id", "job_skills": "job_id"}
 _LAYOUT_MARKER = "_buckets_"
+_REPLACED_MARKER = "_replaced_"
+
+
+def current_dataset(spark: SparkSession, folder: str) -> str:
+    """The dataset folder that is in force in a warehouse's ``tables``. Any other folder stands for itself."""
+    n_replacements = _count_replacements(spark, folder)
+    return _slot(folder, n_replacements) if n_replacements else str(folder)
 
 
 class Warehouse:
     """A folder that holds the catalog tables ``jobs`` and ``job_skills``, and results stored beside them.
 
-    The tables are external, so a session with an empty catalog finds their rows again by declaring them, and their
-    subfolder ``tables`` is a dataset folder. Without a ``namespace``, one is derived from the folder.
+    The tables are external, so a session with an empty catalog finds their rows again by declaring them. They
+    alternate between two dataset folders in ``tables``, so a replacement never writes where the current rows are.
+    Without a ``namespace``, one is derived from the folder. There may be one writer at a time.
 
     With ``buckets``, both tables are bucketed by posting id, and reports join them without a shuffle. The folder
     remembers the choice made when its tables were first declared.
@@ -43,19 +54,19 @@ class Warehouse:
 
     def declare_tables(self) -> None:
         """Create the namespace and the two typed tables unless they exist. Existing rows stay."""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {_literal(self.path('tables'))}")
-        if unquote(self.spark.catalog.getDatabase(f"`{self.namespace}`").locationUri) != self.path("tables"):
-            raise ValueError(f"the namespace {self.namespace} belongs to another folder than {self.folder}")
-
-        buckets = self._stored_buckets()
+        self._declare_namespace()
+        buckets, dataset = self._stored_buckets(), current_dataset(self.spark, self.path("tables"))
         for name, id_column in _ID_COLUMNS.items():
-            path = table_path(self.path("tables"), name)
+            path = table_path(dataset, name)
             layout = f"CLUSTERED BY ({id_column}) INTO {buckets} BUCKETS" if buckets else ""
             files.make_folder(self.spark, path)
-            self.spark.sql(f"""
-                CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({ddl(TABLES[name])})
-                USING parquet {layout} LOCATION {_literal(path)}
-            """)
+            if self.spark.catalog.tableExists(self.table_name(name)):
+                self.spark.sql(f"ALTER TABLE {self.table_name(name)} SET LOCATION {_literal(path)}")
+            else:
+                self.spark.sql(f"""
+                    CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({ddl(TABLES[name])})
+                    USING parquet {layout} LOCATION {_literal(path)}
+                """)
 
     def table_name(self, name: str) -> str:
         """The name under which SQL finds a table."""
@@ -70,18 +81,19 @@ class Warehouse:
         self.declare_tables()
         return self.table("jobs"), self.table("job_skills")
 
-    def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Replace all rows of a declared table. Columns are matched by name."""
-        if buckets := self._stored_buckets():
-            # Otherwise every task would write a file for every bucket.
-            rows = rows.repartition(buckets, _ID_COLUMNS[name])
-        rows.select(*TABLES[name]).write.insertInto(self.table_name(name), overwrite=True)
-
-    def replace_tables(self, jobs: DataFrame, job_skills: DataFrame) -> None:
-        """Declare both tables and replace their content in full, so that a rerun adds no rows."""
+    def replace_tables(self, jobs: DataFrame, job_skills: DataFrame | Callable[[DataFrame], DataFrame]) -> None:
+        """Declare both tables and replace their content in full, so that a rerun adds no rows.
+
+        ``job_skills`` may be a function of the newly stored jobs. One marker file switches both tables once both are
+        written, so a failure leaves the earlier pair in force. Columns are matched by name.
+        """
+        self._declare_namespace()
+        number = _count_replacements(self.spark, self.path("tables")) + 1
+        dataset = _slot(self.path("tables"), number)
+        stored_jobs = self._write_table(jobs, dataset, "jobs")
+        self._write_table(job_skills(stored_jobs) if callable(job_skills) else job_skills, dataset, "job_skills")
+        files.touch(self.spark, self.path("tables", f"{_REPLACED_MARKER}{number}"))
         self.declare_tables()
-        self.replace_table("jobs", jobs)
-        self.replace_table("job_skills", job_skills)
 
     def save(self, rows: DataFrame, name: str, *subnames: str) -> DataFrame:
         """Store a result as Parquet in place of the last run's, and return it as read from there."""
@@ -93,6 +105,24 @@ class Warehouse:
         """A stored result."""
         return self.spark.read.parquet(self.path(*names))
 
+    def _declare_namespace(self) -> None:
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {_literal(self.path('tables'))}")
+        if unquote(self.spark.catalog.getDatabase(f"`{self.namespace}`").locationUri) != self.path("tables"):
+            raise ValueError(f"the namespace {self.namespace} belongs to another folder than {self.folder}")
+
+    def _write_table(self, rows: DataFrame, dataset: str, name: str) -> DataFrame:
+        path = table_path(dataset, name)
+        rows = rows.select(*[F.col(column).cast(kind) for column, kind in TABLES[name].items()])
+        if buckets := self._stored_buckets():
+            # Spark writes buckets only through the catalog. Dropping an external table leaves its files.
+            draft = self.table_name(f"draft_{uuid.uuid4().hex}")
+            writer = rows.repartition(buckets, _ID_COLUMNS[name]).write.bucketBy(buckets, _ID_COLUMNS[name])
+            writer.saveAsTable(draft, "parquet", "overwrite", path=path)
+            self.spark.sql(f"DROP TABLE {draft}")
+        else:
+            rows.write.parquet(path, mode="overwrite")
+        return read_table(self.spark, dataset, name)
+
     def _stored_buckets(self) -> int:
         """The folder's number of buckets, or 0. Declaring its files with any other would make joins lose rows."""
         markers = [name for name in files.list_names(self.spark, self.path("tables")) if _LAYOUT_MARKER in name]
@@ -105,6 +135,15 @@ class Warehouse:
         return stored
 
 
+def _count_replacements(spark: SparkSession, folder: str) -> int:
+    markers = [name for name in files.list_names(spark, folder) if name.startswith(_REPLACED_MARKER)]
+    return max((int(name.removeprefix(_REPLACED_MARKER)) for name in markers), default=0)
+
+
+def _slot(folder: str, replacement: int) -> str:
+    return files.join_path(folder, "odd" if replacement % 2 else "even")
+
+
 def _literal(text: str) -> str:
     escaped = re.sub(r"['\\]", r"\\\g<0>", text)
     return f"'{escaped}'"

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from vacancylens.operators.pages import page_records, parse_pages, skip_corrupt_pages
-from vacancylens.plans.load import log_skipped_files
+from vacancylens.plans.load import store_skipped_files
 from vacancylens.schemas import RAW_POSTINGS, ddl
-from vacancylens.sources.landing import stream_raw_pages, tuned_for_small_files, unopened_files
+from vacancylens.session import default_settings
+from vacancylens.sources.landing import stream_raw_pages, unopened_files
+from vacancylens.sources.warehouse import Warehouse
 from vacancylens.streaming.job import StreamingJob
 
 _RECORDS = {**RAW_POSTINGS, "status": "string"}
@@ -22,12 +24,19 @@ class PageIngest(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, page_folder: str):
         super().__init__(spark, folder)
         self.page_folder = page_folder
+        self.results = Warehouse(spark, folder)
 
     def run(self) -> None:
-        """Take the files that have landed since the last run, and name those that are of no use."""
-        with tuned_for_small_files(self.spark):
+        """Take the files that have landed since the last run, and store the list of all that are of no use."""
+        # By default Spark reckons every file as 4 MB, and looks up each new file in a task of its own.
+        with default_settings(self.spark, {
+            "spark.sql.files.openCostInBytes": "128k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism,
+        }):
             self.catch_up(stream_raw_pages(self.spark, self.page_folder))
-        log_skipped_files(self.skipped_files())
+        _, opened = skip_corrupt_pages(self._records())
+        _, unopened = skip_corrupt_pages(parse_pages(unopened_files(self.spark, self.page_folder)))
+        store_skipped_files(opened.union(unopened), self.results)
 
     def read(self) -> DataFrame:
         """All ingested postings, nested as they were delivered."""
@@ -35,10 +44,8 @@ class PageIngest(StreamingJob):
         return postings.drop("status")
 
     def skipped_files(self) -> DataFrame:
-        """``(file_name, reason)`` for the files that gave no postings because they are misnamed, corrupt or empty."""
-        _, opened = skip_corrupt_pages(self._records())
-        _, unopened = skip_corrupt_pages(parse_pages(unopened_files(self.spark, self.page_folder)))
-        return opened.union(unopened)
+        """``(file_name, reason)`` for the files that the last run found misnamed, corrupt or empty."""
+        return self.results.load("skipped_files")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         records = page_records(parse_pages(stream))
