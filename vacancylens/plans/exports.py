@@ -62,6 +62,6 @@ def sink_clean_csv(jobs: DataFrame, job_skills: DataFrame, folder: str) -> None:
 
 
 def read_clean_csv(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The CSV copies of ``jobs`` and ``job_skills`` with their types."""
+    """The CSV copies of ``jobs`` and ``job_skills`` with their types. A null job_id stays apart from the id ''."""
     jobs = read_csv(spark, join_path(folder, "jobs_clean"), JOBS, _OPTIONAL_TEXT)
-    return jobs, read_csv(spark, join_path(folder, "job_skills"), JOB_SKILLS)
+    return jobs, read_csv(spark, join_path(folder, "job_skills"), JOB_SKILLS, exact_text=["job_id"])

@@ -105,7 +105,7 @@ def export_skills_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SINK_CLEAN_CSV_SQL = f"""
-SELECT {JOB_COLUMNS}, (SELECT count(*) FROM job_skills WHERE coalesce(job_id, '') = id) AS n_skill_rows
+SELECT {JOB_COLUMNS}, (SELECT count(*) FROM job_skills WHERE job_id = id) AS n_skill_rows
 FROM ({EXPORT_JOBS_FLAT_SQL}) JOIN (SELECT id, description, nullif(url, '') AS url FROM jobs) USING (id)
 """
 

@@ -4,12 +4,14 @@ Files are UTF-8 with a header. Quotes are doubled, a backslash is an ordinary ch
 an empty field, and booleans are t and f.
 """
 
+import uuid
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylens.functions.numbers import finite
+from vacancylens.functions.text import or_null
 from vacancylens.schemas import ddl
 from vacancylens.sources import files
 
@@ -36,16 +38,26 @@ def write_report_csv(report: DataFrame, folder: str, file_name: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], nullable_text: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    nullable_text: Collection[str] = (),
+    exact_text: Collection[str] = (),
 ) -> DataFrame:
     """Read CSV files with the given columns and types. A wrong header or a malformed line is an error.
 
-    CSV cannot tell empty text from null, so empty text is null in ``nullable_text`` and '' in all other columns.
+    Many tools write empty text and null alike, so both are null in ``nullable_text`` and '' in other columns. Only in
+    ``exact_text`` is an empty field null and a quoted one ''.
     """
     stored = {name: "string" if kind == "boolean" else kind for name, kind in columns.items()}
     reader = spark.read.schema(ddl(stored)).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    typed = reader.csv(str(path)).select(*[F.col(name).cast(kind) for name, kind in columns.items()])
-    return typed.fillna("", [name for name in columns if name not in nullable_text])
+    # Spark reads quoted empty text as null too, unless null has a spelling of its own, which no text may have.
+    cells = reader.csv(str(path), nullValue=uuid.uuid4().hex)
+    typed = cells.select(*[
+        (or_null(name) if name in nullable_text else F.col(name)).cast(kind).alias(name)
+        for name, kind in columns.items()
+    ])
+    return typed.fillna("", [name for name in columns if name not in (*nullable_text, *exact_text)])
 
 
 def read_report_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
