@@ -60,6 +60,13 @@ def test_jobs_extract_is_in_the_dialect_of_databases(spark, tmp_path):
     assert read_back == [("007", "", None, 0.1 + 0.2, True)]
 
 
+def test_the_bridge_copy_keeps_a_null_id_apart_from_the_empty_one(spark, tmp_path):
+    bridge = [(None, "sql"), ("", "git"), ("0", "")]
+    exports.sink_clean_csv(jobs_table(spark, [{"id": ""}]), bridge_table(spark, bridge), tmp_path)
+    jobs, job_skills = exports.read_clean_csv(spark, tmp_path)
+    assert values(jobs, "id") == [""] and set(values(job_skills, "job_id", "skill")) == set(bridge)
+
+
 def test_csv_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("value,key\n1,2\n")
     with pytest.raises(SPARK_ERRORS, match="FAILED_READ_FILE"):
@@ -94,6 +101,20 @@ def test_declaring_keeps_rows_and_replacing_adds_none(spark, tmp_path):
     assert [rows.count() for rows in in_a_new_catalog.tables()] == [1, 2]
 
 
+@pytest.mark.parametrize(("failing", "buckets"), [(0, None), (1, None), (1, 2)])
+def test_a_failed_replacement_leaves_both_earlier_tables(spark, tmp_path, failing, buckets):
+    warehouse = Warehouse(spark, tmp_path, buckets=buckets)
+    warehouse.replace_tables(*jobs_and_bridge(spark, [{"skills": ["sql"]}] * 3))
+    fresh = jobs_and_bridge(spark, [{"skills": ["git"]}])
+    broken = [rows.where(F.raise_error("disk full").isNull()) if n == failing else rows for n, rows in enumerate(fresh)]
+    with pytest.raises(SPARK_ERRORS, match="disk full"):
+        warehouse.replace_tables(*broken)
+    assert [rows.count() for rows in warehouse.tables()] == [3, 3]
+    for _ in range(2):
+        warehouse.replace_tables(*fresh)
+        assert [rows.count() for rows in warehouse.tables()] == [1, 1]
+
+
 def test_a_namespace_serves_only_one_folder(spark, tmp_path):
     Warehouse(spark, tmp_path / "first", "taken").declare_tables()
     with pytest.raises(ValueError, match="another folder"):
@@ -124,17 +145,19 @@ def test_partition_values_survive_and_filters_read_one_folder(spark, tmp_path):
 
 def test_merges_equal_updating_a_dict_across_snapshots(spark, tmp_path):
     draw, expected = random.Random(15), []
-    stored = VersionedTable(spark, tmp_path, PAIRS, ["key"], max_changes=2)
+    stored = VersionedTable(spark, tmp_path, PAIRS, ["key"])
     for version in range(6):
         *upserts, deleted = draw.sample(["a", "b", "c", "", None], 3)
         stored.merge(pairs(spark, *[(key, str(version)) for key in upserts]), deletes=pairs(spark, (deleted, None)))
+        if version == 3:
+            stored.compact()
         merged = {**(expected[-1] if expected else {}), **dict.fromkeys(upserts, str(version))}
         expected.append({key: value for key, value in merged.items() if key != deleted})
 
     for version, rows in enumerate(expected):
         assert sorted(map(tuple, stored.read(before=version + 1).collect()), key=str) == sorted(rows.items(), key=str)
     kinds = [path.name.partition("-")[2] for path in sorted(tmp_path.iterdir())]
-    assert kinds == ["snapshot", "changes", "changes"] * 2
+    assert kinds == ["snapshot", "changes", "changes", "changes", "snapshot", "changes", "changes"]
     with pytest.raises(ValueError, match="not after"):
         stored.merge(pairs(spark), version=5)
 

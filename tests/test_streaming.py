@@ -1,6 +1,7 @@
 """Streaming jobs give the batch answer although rows come late, twice, and around restarts and crashes."""
 
 import os
+import re
 from datetime import date, timedelta
 from unittest import mock
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOON, jobs_table, page_body, postings_table, values, write_pages
 from vacancylens.operators.cleaning import clean_jobs
+from vacancylens.sources.versioned import VersionedTable
 from vacancylens.streaming.alerts import SalaryAlerts
 from vacancylens.streaming.counts import CoverageGate, WeeklySkillDemand
 from vacancylens.streaming.ingest import PageIngest
@@ -65,19 +67,29 @@ def test_a_late_earlier_sighting_replaces_the_stored_row(spark, tmp_path, delive
     assert sorted(values(job.table.read_with_versions(), "file_name", "written_by")) == [("page 10", 1), ("page 3", 1)]
 
 
-@pytest.mark.parametrize(("table", "commit"), [("contributions", "merge"), ("table", "replace")])
-def test_overview_takes_a_contribution_back_once_despite_a_crash(spark, tmp_path, deliver, table, commit):
+@pytest.mark.parametrize("step", ["next_version", "replace"], ids=["before the commit", "after the commit"])
+def test_overview_takes_a_contribution_back_once_despite_a_crash(spark, tmp_path, deliver, step):
     job = CountryOverview(spark, tmp_path / "job")
     deliver(job, seen(5, country="fr", title="Junior"), seen(6, id="2", salary_max=0))
     assert sorted(job.read().collect()) == [("fr", 1, 100.0, 0.0, 0.0), ("it", 1, 0.0, 0.0, 100.0)]
 
-    with crash_after(getattr(job, table), commit), pytest.raises(StreamingQueryException):
+    with crash_after(job.table, step), pytest.raises(StreamingQueryException):
         deliver(job, seen(1, title="Remote"))
     restarted = CountryOverview(spark, tmp_path / "job")
     deliver(restarted)
     assert restarted.read().collect() == [("it", 2, 0.0, 50.0, 50.0)]
 
 
+@pytest.mark.parametrize("kind", [CleanJobs, CountryOverview, PostingSpells])
+def test_a_batch_reads_no_stored_id_and_writes_only_its_own(spark, tmp_path, deliver, kind):
+    job = kind(spark, tmp_path / "job")
+    deliver(job, *[seen(1, pos=number, id=str(number)) for number in range(30)])
+    with mock.patch.object(VersionedTable, "_scan", autospec=True, side_effect=VersionedTable._scan) as scan:
+        deliver(job, seen(2, id="new"), seen(1, id="0"))
+    assert not any("id" in call.args[0].columns for call in scan.call_args_list)
+    assert [spark.read.parquet(str(path)).count() for path in tmp_path.glob("job/*/0000000001-*")] == [1]
+
+
 def test_weekly_demand_updates_past_weeks_and_counts_an_id_once_per_group(spark, tmp_path, deliver):
     job = WeeklySkillDemand(spark, tmp_path / "job")
     deliver(job, seen(1, title="SQL", created="2026-05-10T23:59:00Z"), seen(2, id="2", title="SQL", created="n/a"))
@@ -133,6 +145,25 @@ def test_an_offer_alerts_once_and_a_revised_one_again(spark, tmp_path, deliver):
     assert sorted(restarted().read().collect()) == [("1", "it", 150, None, 150, 100), ("1", "it", 160, None, 160, 100)]
 
 
+def test_alerts_do_not_shuffle_the_stored_ids(spark, tmp_path, many_partitions, capsys):
+    postings_table(spark, [seen(1, salary_min=900, salary_is_predicted="0")]).write.parquet(str(tmp_path / "inbox"))
+    job = SalaryAlerts(spark, tmp_path / "job", jobs_table(spark, [{"salary_eur": 100}]))
+    query = job.start(stream_postings(spark, tmp_path / "inbox"), availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and not re.search(r"Exchange.*\n(.*(Filter|ColumnarToRow).*\n)*.*known_ids", plan)
+
+
+def test_no_file_name_stops_the_ingest_and_every_skipped_file_is_stored(spark, tmp_path):
+    strays = {f"it_a_p1 12:{minute}.json": "{}" for minute in range(25)}
+    write_pages(tmp_path / "pages" / "monday", {"it_a:b_p1.json": page_body([{"id": "1"}])})
+    job = PageIngest(spark, tmp_path / "job", write_pages(tmp_path / "pages", strays))
+    job.run()
+    assert values(job.read(), "file_name", "search_query", "id") == [("it_a:b_p1.json", "a:b", "1")]
+    assert dict(spark.read.parquet(str(tmp_path / "job/skipped_files")).collect()) == dict.fromkeys(strays, "bad_name")
+
+
 def test_each_page_is_ingested_once_whenever_it_lands(spark, tmp_path):
     def ingest(bodies):
         job = PageIngest(spark, tmp_path / "job", write_pages(tmp_path / "pages", bodies))

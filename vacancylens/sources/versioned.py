@@ -1,14 +1,14 @@
 """A Parquet table that can be merged into by key without being rewritten, and stays readable if a merge stops."""
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylens.operators.joins import join_null_safe
-from vacancylens.operators.materialize import broadcast_if_small, local_table
+from vacancylens.operators.materialize import local_table
 from vacancylens.operators.ordering import top_per_group
 from vacancylens.schemas import ddl
 from vacancylens.sources import files
@@ -26,25 +26,21 @@ class VersionedTable:
     """A table kept as numbered folders, each either a full snapshot or the changes of one merge.
 
     A folder counts only once its marker file exists, and a committed folder is never touched again. A merge therefore
-    writes no more than its own rows and cannot harm readers. After ``max_changes`` merges the next one writes a new
-    snapshot, which keeps reads cheap. Folders before the last two snapshots are no longer read and may be expired.
+    writes no more than its own rows, reads none, and cannot harm readers. Reads get dearer with every merge until
+    ``compact`` is run. Folders before the last two snapshots are no longer read and may be expired.
 
-    There may be one writer at a time.
+    There may be one writer at a time, and one compaction beside it.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: Mapping[str, str], key: Sequence[str], max_changes: int = 20
-    ):
+    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], key: Sequence[str]):
         self.spark = spark
         self.path = str(path)
         self.columns = columns
         self.key = list(key)
-        self.max_changes = max_changes
 
     def next_version(self) -> int:
         """The number after that of the last committed version; 0 for a new table."""
-        live = self._live_versions()
-        return live[-1].number + 1 if live else 0
+        return next((version.number + 1 for version in self._live_versions()), 0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the version of that number."""
@@ -52,17 +48,14 @@ class VersionedTable:
 
     def read_with_versions(self, before: int | None = None) -> DataFrame:
         """``read``, with the number of the version that last wrote each row as ``written_by``."""
-        return self._resolve(self._live_versions(before), self._scan)
-
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of ``read`` that match a row of ``keys``, which has some or all of the key columns.
-
-        Few keys are broadcast and applied while scanning, so a small batch never makes a large table shuffle.
-        """
-        live = self._live_versions(before)
-        wanted = broadcast_if_small(keys) if live else keys
-        found = self._resolve(live, lambda versions: self._scan(versions).join(wanted, keys.columns, "left_semi"))
-        return found.select(*self.columns)
+        live = list(self._live_versions(before))
+        snapshot = self._scan(live[-1:]).drop("deleted")
+        if len(live) <= 1:
+            return snapshot
+        changes = self._scan(live[:-1])
+        newest = top_per_group(changes, self.key, 1, F.desc("written_by")) if len(live) > 2 else changes
+        unchanged = join_null_safe(snapshot, newest.select(*self.key), self.key, "left_anti")
+        return unchanged.union(newest.where(~F.col("deleted")).select(*snapshot.columns))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit a snapshot that replaces all rows."""
@@ -71,29 +64,21 @@ class VersionedTable:
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None) -> None:
         """Commit rows that replace all stored ones of their key, and keys to delete. No key may be given twice."""
+        if not self.next_version():
+            self.replace(upserts, version)
+            return
         version = self._claim(version)
         changes = upserts.select(*self.columns, F.lit(False).alias("deleted"))
         if deletes is not None:
             tombstones = deletes.select(*self.key, F.lit(True).alias("deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        changes = self._stamp(changes, version)
-        if 0 < len(self._live_versions()) <= self.max_changes:
-            self._commit(changes, version, "changes")
-        else:
-            self._commit(self._apply(changes, self.read_with_versions()), version, "snapshot")
-
-    def _resolve(self, live: list[_Version], scan: Callable[[list[_Version]], DataFrame]) -> DataFrame:
-        """The snapshot with each key's newest change applied."""
-        snapshot = scan(live[:1]).drop("deleted")
-        if len(live) <= 1:
-            return snapshot
-        changes = scan(live[1:])
-        newest = top_per_group(changes, self.key, 1, F.desc("written_by")) if len(live) > 2 else changes
-        return self._apply(newest, snapshot)
+        self._commit(self._stamp(changes, version), version, "changes")
 
-    def _apply(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
-        unchanged = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
-        return unchanged.union(changes.where(~F.col("deleted")).select(*rows.columns))
+    def compact(self) -> None:
+        """Store the last version once more as a snapshot. It takes no new number, so merges can go on meanwhile."""
+        last = next(self._live_versions(), None)
+        if last and not last.is_snapshot:
+            self._commit(self.read_with_versions(before=last.number + 1), last.number, "snapshot")
 
     @staticmethod
     def _stamp(rows: DataFrame, version: int) -> DataFrame:
@@ -110,18 +95,16 @@ class VersionedTable:
         rows.write.parquet(folder, mode="overwrite")
         files.touch(self.spark, files.join_path(folder, _MARKER))
 
-    def _live_versions(self, before: int | None = None) -> list[_Version]:
-        """The last committed snapshot and the changes after it, oldest first."""
-        live = []
+    def _live_versions(self, before: int | None = None) -> Iterator[_Version]:
+        """The committed versions from the newest back to the last snapshot."""
         for name in reversed(files.list_names(self.spark, self.path)):
             named = re.fullmatch(r"(\d+)-(snapshot|changes)", name)
             if not named or (before is not None and int(named[1]) >= before):
                 continue
             if files.exists(self.spark, files.join_path(self.path, name, _MARKER)):
-                live.insert(0, _Version(int(named[1]), named[2] == "snapshot", files.join_path(self.path, name)))
-                if live[0].is_snapshot:
-                    break
-        return live
+                yield _Version(int(named[1]), named[2] == "snapshot", files.join_path(self.path, name))
+                if named[2] == "snapshot":
+                    return
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
         schema = ddl({**self.columns, "written_by": "bigint", "deleted": "boolean"})

@@ -1,5 +1,7 @@
 """Alerts for new offers that pay far more than their market usually does."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vacancylens.analytics.salaries import country_benchmarks
 from vacancylens.operators.cleaning import clean_sightings, drop_null_ids
 from vacancylens.schemas import JOBS, ddl, subset
+from vacancylens.sources.files import join_path, qualified
 from vacancylens.streaming.job import StreamingJob
 
 _OFFER = ("id", "country", "salary_min", "salary_max")
@@ -21,7 +24,8 @@ class SalaryAlerts(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, jobs: DataFrame, factor: float = 1.5):
         super().__init__(spark, folder)
-        self.known_ids = jobs.select("id")
+        self.jobs = jobs
+        self.known_ids_path = qualified(spark, join_path(folder, "known_ids"))
         self.benchmarks = country_benchmarks(jobs)
         self.factor = factor
 
@@ -32,5 +36,13 @@ class SalaryAlerts(StreamingJob):
         stated = clean_sightings(drop_null_ids(stream)).where(~F.col("salary_is_predicted"))
         multiple = F.round(F.col("salary_eur") / F.col("country_median"), 6)
         high = stated.join(self.benchmarks, "country").where(multiple >= self.factor).select(*_ALERTS)
-        alerts = high.dropDuplicates(list(_OFFER)).join(self.known_ids, "id", "left_anti")
+        alerts = high.dropDuplicates(list(_OFFER)).join(self._store_known_ids(), "id", "left_anti")
         return alerts.writeStream.format("parquet").option("path", self.table_path)
+
+    def _store_known_ids(self) -> DataFrame:
+        """The stored ids, bucketed and sorted once at the start, so that a batch shuffles only its own alerts."""
+        name = f"vacancylens_known_ids_{hashlib.sha256(self.known_ids_path.encode()).hexdigest()[:16]}"
+        buckets = self.spark.sparkContext.defaultParallelism
+        writer = self.jobs.select("id").repartition(buckets, "id").write.bucketBy(buckets, "id").sortBy("id")
+        writer.saveAsTable(name, "parquet", "overwrite", path=self.known_ids_path)
+        return self.spark.table(name)

@@ -1,22 +1,31 @@
 """How long each posting stays visible, and when it comes back after a break."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vacancylens.operators.cleaning import drop_null_ids
 from vacancylens.operators.materialize import cached
-from vacancylens.schemas import SIGHTING_KEY
+from vacancylens.schemas import SIGHTING_KEY, ddl
 from vacancylens.streaming.job import LiveTable
 
 _MICROS_PER_HOUR = 3_600_000_000
 
+# Inside the stream, times are microseconds.
+_INTERVAL = {"id": "string", "first_seen": "bigint", "last_seen": "bigint", "n_sightings": "bigint"}
+
+Interval = tuple[int, int, int]
+
 
 class PostingSpells(LiveTable):
     """One row per spell: a longest run of an id's sightings without a gap of more than ``max_gap_hours``.
 
-    Sightings within one period as long as that gap always share a spell, so a batch is first reduced to one interval
-    per id and period, however often a promoted id was seen. These are merged with the id's stored spells, which lets a
-    late sighting extend a spell or join two.
+    Sightings within one period as long as that gap always share a spell, so each task first reduces its rows to one
+    interval per id and period, however often a promoted id was seen. These are merged with the id's spells in the state
+    store, which lets a late sighting extend a spell or join two. Only the spells that changed are written.
     """
 
     columns = {"id": "string", "first_seen": "timestamp", "last_seen": "timestamp", "n_sightings": "bigint"}
@@ -27,30 +36,43 @@ class PostingSpells(LiveTable):
         self.max_gap_micros = max_gap_hours * _MICROS_PER_HOUR
 
     def updates(self, postings: DataFrame) -> DataFrame:
-        return drop_null_ids(postings).select(*SIGHTING_KEY, "id", "fetched_at").dropDuplicates(list(SIGHTING_KEY))
+        """The new and changed spells. One that has been absorbed by another comes without sightings."""
+        max_gap = self.max_gap_micros
+
+        def by_period(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for chunk in chunks:
+                periods = chunk.groupby(["id", chunk["seen"] // max_gap])["seen"]
+                yield periods.agg(first_seen="min", last_seen="max", n_sightings="size").reset_index("id")
+
+        def changes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            before = {tuple(spell) for spell in state.get[0]} if state.exists else set()
+            arrived = [tuple(row[1:]) for chunk in chunks for row in chunk.to_numpy().tolist()]
+            spells = _join_close([*before, *arrived], max_gap)
+            state.update(([list(spell) for spell in spells],))
+            absorbed = {first for first, _, _ in before} - {first for first, _, _ in spells}
+            changed = [*(set(spells) - before), *((first, first, 0) for first in absorbed)]
+            yield pd.DataFrame([(*key, *spell) for spell in changed], columns=list(_INTERVAL))
+
+        sightings = drop_null_ids(postings).select(*SIGHTING_KEY, "id", F.unix_micros("fetched_at").alias("seen"))
+        unseen = sightings.dropDuplicates(list(SIGHTING_KEY)).select("id", "seen")
+        intervals = unseen.mapInPandas(by_period, ddl(_INTERVAL))
+        spells = intervals.groupBy("id").applyInPandasWithState(
+            changes, ddl(_INTERVAL), "spells array<array<bigint>>", "update", GroupStateTimeout.NoTimeout
+        )
+        return spells.withColumns({end: F.timestamp_micros(end) for end in ("first_seen", "last_seen")})
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        period = F.floor(F.unix_micros("fetched_at") / self.max_gap_micros)
-        points = batch.select("id", "fetched_at", "fetched_at", F.lit(1), period).toDF(*self.columns, "part")
-        with cached(_span(points)) as intervals:
-            touched = self.table.lookup(intervals.select("id"))
-            with cached(touched) as stored, cached(self._join_close(stored.union(intervals))) as spells:
-                absorbed = stored.join(spells, list(self.key), "left_anti")
-                self.table.merge(spells, deletes=absorbed, version=version)
-
-    def _join_close(self, intervals: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy("id").orderBy("first_seen")
-        seen_until = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        after_break = F.unix_micros("first_seen") - F.unix_micros(seen_until) > self.max_gap_micros
-        breaks = intervals.withColumn("after_break", after_break)
-        return _span(breaks.withColumn("part", F.count_if("after_break").over(in_time)))
-
-
-def _span(intervals: DataFrame) -> DataFrame:
-    """One interval for all those with the same id and ``part``."""
-    spans = intervals.groupBy("id", "part").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("n_sightings").alias("n_sightings"),
-    )
-    return spans.drop("part")
+        is_absorbed = F.col("n_sightings") == 0
+        with cached(batch) as spells:
+            self.table.merge(spells.where(~is_absorbed), deletes=spells.where(is_absorbed), version=version)
+
+
+def _join_close(intervals: Iterable[Interval], max_gap: int) -> list[Interval]:
+    """Join the intervals ``(first, last, count)`` that are at most ``max_gap`` apart."""
+    spells = []
+    for first, last, count in sorted(intervals):
+        if spells and first - spells[-1][1] <= max_gap:
+            first, earlier_last, earlier_count = spells.pop()
+            last, count = max(last, earlier_last), count + earlier_count
+        spells.append((first, last, count))
+    return spells

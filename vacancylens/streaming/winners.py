@@ -1,17 +1,23 @@
-"""Live tables that count each posting by its first sighting, although that one may be the last to arrive."""
+"""Live tables that count each posting by its first sighting, although that one may be the last to arrive.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Each id's winner is kept in the state store, so a batch touches only its own ids and reads no per-id table.
+"""
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vacancylens.analytics.reports import overview_shares
 from vacancylens.operators.cleaning import clean_sightings, dedup_keep_first, drop_null_ids
-from vacancylens.operators.materialize import cached
-from vacancylens.schemas import JOBS, SIGHTING_KEY
-from vacancylens.sources.files import join_path
-from vacancylens.sources.versioned import VersionedTable
+from vacancylens.schemas import JOBS, SIGHTING_KEY, ddl
 from vacancylens.streaming.job import LiveTable
 
 _COUNTS = dict.fromkeys(("total_jobs", "n_junior", "n_remote", "n_with_salary"), "bigint")
+_OVERVIEW = {"country": "string", **_COUNTS}
+_WINNER = SIGHTING_KEY | _OVERVIEW
 
 
 class CleanJobs(LiveTable):
@@ -21,45 +27,34 @@ class CleanJobs(LiveTable):
     key = ("id",)
 
     def updates(self, postings: DataFrame) -> DataFrame:
-        return drop_null_ids(postings)
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        stored = self.table.lookup(batch.select("id").distinct()).select("id", *SIGHTING_KEY)
-        self.table.merge(clean_sightings(_new_winners(dedup_keep_first(batch), stored)), version=version)
+        # In a stream the current time is that of the batch, also when the batch is repeated.
+        stamped = postings.withColumn("batch_time", F.current_timestamp())
+        winners = dedup_keep_first(stamped, arrival=F.min(F.struct(*SIGHTING_KEY, "batch_time")))
+        return clean_sightings(winners.where(F.col("arrival.batch_time") == F.current_timestamp()))
 
 
 class CountryOverview(LiveTable):
     """The per-country overview.
 
-    Each id's contribution to the counts is stored beside them. When an earlier sighting arrives, the old contribution
-    is subtracted and the new one added, so the postings are never counted afresh.
+    The state holds each id's contribution to the counts. When an earlier sighting arrives, the old contribution is
+    subtracted and the new one added, so the postings are never counted afresh.
     """
 
-    columns = {"country": "string", **_COUNTS}
+    columns = _OVERVIEW
     key = ("country",)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        columns = {"id": "string", **SIGHTING_KEY, **self.columns}
-        self.contributions = VersionedTable(spark, join_path(folder, "contributions"), columns, ["id"])
-
     def read(self) -> DataFrame:
         return overview_shares(self.table.read())
 
     def updates(self, postings: DataFrame) -> DataFrame:
-        return drop_null_ids(postings)
+        sightings = _contributions(drop_null_ids(postings))
+        return sightings.mapInPandas(_local_winners, sightings.schema).groupBy("id").applyInPandasWithState(
+            _corrections, ddl(_OVERVIEW), ddl(_WINNER), "update", GroupStateTimeout.NoTimeout
+        )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        # If the job stopped between the two commits below, the contributions are already one version ahead.
-        stored = self.contributions.lookup(batch.select("id").distinct(), before=version)
-        with cached(_new_winners(dedup_keep_first(_contributions(batch)), stored)) as winners:
-            if version >= self.contributions.next_version():
-                self.contributions.merge(winners, version=version)
-            displaced = winners.where(F.col("displaced").isNotNull()).select("displaced.*")
-            taken_back = displaced.select("country", *[-F.col(name) for name in _COUNTS])
-            changes = self.table.read().union(winners.select(*self.columns)).union(taken_back)
-            counts = changes.groupBy("country").agg(*[F.sum(name).alias(name) for name in _COUNTS])
-            self.table.replace(counts.where(F.col("total_jobs") > 0), version)
+        counts = self.table.read().union(batch).groupBy("country").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+        self.table.replace(counts.where(F.col("total_jobs") > 0), version)
 
 
 def _contributions(postings: DataFrame) -> DataFrame:
@@ -69,12 +64,18 @@ def _contributions(postings: DataFrame) -> DataFrame:
     return clean_sightings(postings).select("id", *SIGHTING_KEY, "country", *counts)
 
 
-def _new_winners(challengers: DataFrame, stored: DataFrame) -> DataFrame:
-    """The challengers whose id is new or whose sighting precedes the stored one, with that row as ``displaced``."""
-    holders = stored.select("id", F.struct("*").alias("displaced"))
-    contested = holders.join(challengers, "id", "right")
-    return contested.where(F.col("displaced").isNull() | (_sighting("") < _sighting("displaced.")))
+def _local_winners(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold a promoted id before the shuffle. A stream allows no aggregation ahead of its own state."""
+    return (chunk.sort_values(list(SIGHTING_KEY)).drop_duplicates("id") for chunk in chunks)
 
 
-def _sighting(prefix: str) -> Column:
-    return F.struct(*[F.col(prefix + name) for name in SIGHTING_KEY])
+def _corrections(_: tuple, sightings: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """How the counts change with one id's new sightings."""
+    challenger = min(tuple(row[1:]) for chunk in sightings for row in chunk.to_numpy().tolist())
+    holder = state.getOption
+    if holder and holder[:2] <= challenger[:2]:
+        return
+    state.update(challenger)
+    signed = [(challenger, 1), (holder, -1)] if holder else [(challenger, 1)]
+    changes = [(country, *(sign * count for count in counts)) for (_, _, country, *counts), sign in signed]
+    yield pd.DataFrame(changes, columns=list(_OVERVIEW))
