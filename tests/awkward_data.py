@@ -42,6 +42,13 @@ TERMS = [
     ("office", "home  office", False), ("office", "ÉXCEL", False), ("launch", "🚀", True), ("none", " ", False),
     ("none", None, None),
 ]
+LOCAL_TITLES = [None, "Analyste de DONNÉES", "donne\u0301es,\u00a0Analyste junior", "?"]
+TITLE_TERMS = [
+    ("role", "data", " analyste données ", 20), ("role", "data", "Data Analyst", 20), ("role", "any", "analyst", 20),
+    ("role", "twin", "ANALYST", 20), ("role", "none", None, 99), ("role", "none", " - ", 99),
+    ("seniority", "junior", "júnior", 40), ("seniority", "junior", "entry level", 40),
+    ("seniority", "lead", "lead", 10),
+]
 
 
 def write_dataset(spark, folder, tables):
@@ -74,6 +81,14 @@ def awkward_tables(seed=7):
             }
             for n in range(40)
         ],
+        "local_jobs": [
+            {
+                "posting_id": n, "title": draw.choice([*TITLES, *LOCAL_TITLES]), "country": "fr",
+                "salary_eur": _amount(draw)
+            }
+            for n in range(100)
+        ],
+        "title_terms": [dict(zip(TABLES["title_terms"], (n, *term))) for n, term in enumerate(TITLE_TERMS)],
     }
 
 

@@ -5,9 +5,11 @@ import re
 from collections import Counter
 from datetime import date
 
-from tests.builders import by_key, jobs_table, values
+from tests.builders import by_key, jobs_table, table, values
 from vacancylens.analytics.employers import LEGAL_FORMS, company_name_clusters, top_employers
-from vacancylens.analytics.titles import canonical_job_titles, demand_and_pay_by_role
+from vacancylens.analytics.titles import canonical_job_titles, demand_and_pay_by_role, titles_by_terms
+from vacancylens.schemas import TITLE_TERMS
+from vacancylens.sources.dataset import read_table
 
 
 def form(name):
@@ -68,7 +70,19 @@ def test_titles_in_six_languages_share_roles_and_levels(spark):
         "Lead Data Engineer (AWS)": ("data engineer", "lead"),
         "Ingeniero de datos": ("data engineer", "mid"),
         "Astrology Analyst": ("analyst", "mid"),
-        "Data Entry Clerk": ("clerk", "mid"),
+        "Data Entry Clerk": ("data entry clerk", "mid"),
+        "BI Analyst": ("business intelligence analyst", "mid"),
+        "Business Intelligence Analyst": ("business intelligence analyst", "mid"),
+        "Analista Business Intelligence": ("business intelligence analyst", "mid"),
+        "Analyst - Business Intelligence": ("business intelligence analyst", "mid"),
+        "Analyst, Data": ("data analyst", "mid"),
+        "Datenanalystin - Marketing": ("data analyst", "mid"),
+        "Lead Generation Analyst": ("lead generation analyst", "mid"),
+        "Web Analyst, early-stage firm": ("web analyst", "mid"),
+        "Web Analyst Manager": ("web analyst", "lead"),
+        "Product Manager": ("product manager", "mid"),
+        "Senior Data Manager": ("data manager", "senior"),
+        "Head of Data": ("data manager", "lead"),
         "Office Dog": ("other", "mid"),
         "": ("other", "mid"),
     }
@@ -76,6 +90,37 @@ def test_titles_in_six_languages_share_roles_and_levels(spark):
     assert {title: (row.role, row.seniority) for title, row in titles.items()} == expected
 
 
+def test_a_role_does_not_depend_on_the_rest_of_the_table(spark):
+    for n_others in (0, 6_000):
+        jobs = jobs_table(spark, [{"title": "Risk Analyst"}] + [{"title": "Cook"}] * n_others)
+        assert by_key(canonical_job_titles(jobs), "title")["Risk Analyst"].role == "risk analyst"
+
+
+def test_built_in_translations_agree_with_the_hand_kept_terms(spark, data_dir):
+    jobs, terms = (read_table(spark, data_dir, name) for name in ("local_jobs", "title_terms"))
+    built_in, hand_kept = by_key(canonical_job_titles(jobs), "title"), titles_by_terms(jobs, terms).collect()
+    names = {"bi analyst": "business intelligence analyst", "other analyst": "analyst"}
+    agreed = sum(row.n_postings for row in hand_kept if built_in[row.title].role == names.get(row.role, row.role))
+    assert agreed >= 0.9 * jobs.count()
+
+
+def test_the_term_with_the_highest_priority_and_most_words_wins(spark):
+    terms = [
+        (1, "role", "any", "analyste", 10), (2, "role", "data", "Analyste données", 10),
+        (3, "role", "late", "analyste", 10),
+        (4, "seniority", "lead", "lead", 10), (5, "seniority", "unspecified", "lead generation", 20),
+    ]
+    expected = {
+        "DONNEES, Lead Analyste": ("data", "lead"),
+        "Analyste Lead Generation": ("any", "unspecified"),
+        "Analystes": ("other", "unspecified"),
+        None: ("other", "unspecified"),
+    }
+    jobs = jobs_table(spark, [{"title": title} for title in expected])
+    titles = titles_by_terms(jobs, table(spark, TITLE_TERMS, [dict(zip(TITLE_TERMS, term)) for term in terms]))
+    assert {title: (row.role, row.seniority) for title, row in by_key(titles, "title").items()} == expected
+
+
 def test_demand_and_pay_by_role_counts_every_posting_once(spark):
     adverts = [("Data Platform Analyst", 10), ("DATA PLATFORM ANALYST H/F", 20)]
     adverts += [("Data Platform Analyst", None), ("Cook", 5)]

@@ -10,6 +10,7 @@ from vacancylens.analytics.reports import posting_counts
 from vacancylens.analytics.skills import leading_skills
 from vacancylens.functions import fields
 from vacancylens.functions.numbers import percent, whole_euros
+from vacancylens.functions.text import strip
 from vacancylens.operators.bridge import flag_tagged
 from vacancylens.operators.cleaning import dedup_keep_first
 from vacancylens.operators.materialize import broadcast_if_small, checkpoint
@@ -18,6 +19,9 @@ from vacancylens.operators.ordering import top_per_group
 
 DASHBOARD_FILTERS = ("country", "contract_time", "is_junior", "is_remote")
 
+# What a place is, by the length of its path. Anything below a town is a district.
+PLACE_LEVELS = ("unknown", "country", "region", "town", "district")
+
 
 def country_vs_overall(jobs: DataFrame) -> DataFrame:
     """Each country's share of all postings, and its junior and remote rates beside those of all postings."""
@@ -64,14 +68,7 @@ def junior_city_ranking(jobs: DataFrame, job_skills: DataFrame, k: int = 10) ->
 
 def area_rollup(postings: DataFrame) -> DataFrame:
     """Postings at every level of the location hierarchy, each place with its share of the place above it."""
-    paths = dedup_keep_first(postings, ["country", "location"]).groupBy("country", fields.area_path().alias("path"))
-    levels = paths.count().withColumn("depth", F.explode(F.sequence(F.lit(0), F.array_size("path"))))
-    places = checkpoint(
-        levels.groupBy("country", "depth", F.slice("path", 1, "depth").alias("place")).agg(
-            F.sum("count").alias("n_postings"),
-            F.sum(F.when(F.col("depth") == F.array_size("path"), F.col("count")).otherwise(0)).alias("n_ending_here"),
-        )
-    )
+    places = checkpoint(_known_places(postings))
     parent = F.when(F.col("depth") > 0, F.slice("place", 1, F.col("depth") - 1))
     parents = places.select("country", F.col("place").alias("parent"), F.col("n_postings").alias("n_in_parent"))
     return places.withColumn("parent", parent).join(parents, ["country", "parent"], "left").select(
@@ -84,6 +81,30 @@ def area_rollup(postings: DataFrame) -> DataFrame:
     )
 
 
+def resolve_posting_places(jobs: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each stored posting's ``place_level``, ``region`` and ``town``, by finding its city in the postings' hierarchy.
+
+    A stored city may really be a district, a region or the country. Of the ``n_candidates`` places of that name in the
+    country, the one with most postings is taken, then the highest, then the first by path. Without any, the level is
+    'unknown'.
+    """
+    places = _known_places(postings).where(F.col("depth") > 0)
+    preference = F.struct(-F.col("n_postings"), "depth", F.array_join("place", " > "), "place")
+    by_name = places.groupBy("country", F.element_at("place", -1).alias("name")).agg(
+        F.min_by("place", preference).alias("place"), F.count("*").alias("n_candidates")
+    )
+    depth = F.least(F.coalesce(F.array_size("place"), F.lit(0)), F.lit(len(PLACE_LEVELS) - 1))
+    return jobs.withColumn("name", strip("city")).join(broadcast_if_small(by_name), ["country", "name"], "left").select(
+        "id",
+        "country",
+        "city",
+        F.get(F.lit(list(PLACE_LEVELS)), depth).alias("place_level"),
+        F.get("place", 1).alias("region"),
+        F.get("place", 2).alias("town"),
+        F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
+    )
+
+
 def dashboard_cube(jobs: DataFrame, job_skills: DataFrame, filters: Sequence[str] = DASHBOARD_FILTERS) -> DataFrame:
     """Demand, company and salary measures for every subset of the dashboard's filters, named in ``grouped_by``.
 
@@ -106,6 +127,16 @@ def dashboard_cube(jobs: DataFrame, job_skills: DataFrame, filters: Sequence[str
     )
 
 
+def _known_places(postings: DataFrame) -> DataFrame:
+    """Each leading part of a posting's path as a ``place``, with the postings in it and those that end there."""
+    paths = dedup_keep_first(postings, ["country", "location"]).groupBy("country", fields.area_path().alias("path"))
+    levels = paths.count().withColumn("depth", F.explode(F.sequence(F.lit(0), F.array_size("path"))))
+    return levels.groupBy("country", "depth", F.slice("path", 1, "depth").alias("place")).agg(
+        F.sum("count").alias("n_postings"),
+        F.sum(F.when(F.col("depth") == F.array_size("path"), F.col("count")).otherwise(0)).alias("n_ending_here"),
+    )
+
+
 def _companies_per_group(postings: DataFrame, members: DataFrame) -> DataFrame:
     """``(group, n_companies)``. One company stands for all those that appear in exactly the same cells."""
     footprints = postings.groupBy("company").agg(F.sort_array(F.collect_set("cell")).alias("cells"))

@@ -1,93 +1,82 @@
 """Canonical roles and seniority levels from free-text titles in English, French, German, Italian, Dutch and Spanish.
 
-A role is a job noun with up to two qualifying words, such as "data platform analyst". The word lists below only
-translate and discard words. Which phrases are roles is learned from how many postings use them.
+A title's role and level depend on that title alone, never on the other postings. They come either from the built-in
+words of ``functions.job_words`` or from a table of terms that a team keeps itself.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.functions.keywords import mentions_any
+from vacancylens.functions.job_words import FIELDS, JOB_NOUNS, LEADER_NOUNS, LEVELS, MISLEADING_PHRASES
 from vacancylens.functions.numbers import percent, whole_euros
-from vacancylens.functions.text import words
+from vacancylens.functions.text import or_empty, unaccented_words
 from vacancylens.operators.joins import with_totals
 from vacancylens.operators.materialize import broadcast_if_small, checkpoint
 from vacancylens.operators.medians import medians
 
-# Words for each level of seniority, without accents. A title gets the first level that it names, and else 'mid'.
-SENIORITY_WORDS = {
-    "intern": (
-        "intern", "internship", "stage", "stagiaire", "alternance", "alternant", "werkstudent", "praktik", "praktikum",
-        "praktikant", "stagista", "tirocinio", "tirocinante", "stagiair", "becario", "becaria", "practicas",
-    ),
-    "junior": (
-        "junior", "jr", "graduate", "trainee", "entry~level", "debutant", "berufseinsteiger", "neolaureato", "starter",
-    ),
-    "lead": ("lead", "principal", "head", "manager", "responsable", "leiter", "responsabile", "jefe"),
-    "senior": ("senior", "sr", "confirme", "esperto"),
-}
-
-# Job nouns with their translations.
-JOB_NOUNS = {
-    "analyst": ("analyste", "analystin", "analytiker", "analytikerin", "analista", "analist"),
-    "engineer": ("ingenieur", "ingenieure", "ingenieurin", "ingegnere", "ingeniero", "ingeniera"),
-    "scientist": ("scientifique", "wissenschaftler", "scienziato", "wetenschapper", "cientifico", "cientifica"),
-    "developer": ("developpeur", "entwickler", "sviluppatore", "ontwikkelaar", "desarrollador"),
-    "consultant": ("consultante", "berater", "consulente", "adviseur", "consultor"),
-    "architect": ("architecte", "architekt", "architetto", "arquitecto"),
-    "specialist": ("specialiste", "spezialist", "specialista", "especialista"),
-    "controller": ("controleur", "controllore", "controlador"),
-    "administrator": ("administrateur", "amministratore", "beheerder", "administrador"),
-    "clerk": ("sachbearbeiter", "impiegato", "administrativo"),
+_MEANINGS = {
+    spelling: word
+    for word, spellings in (FIELDS | JOB_NOUNS | LEADER_NOUNS | LEVELS | dict.fromkeys(MISLEADING_PHRASES, ())).items()
+    for spelling in (word, *spellings)
 }
 
-# Qualifying words with their translations.
-QUALIFIERS = {
-    "data": ("donnees", "daten", "dati", "gegevens", "datos"),
-    "business": ("affaires", "metier", "geschafts", "aziendale", "bedrijfs", "negocio", "negocios"),
-    "finance": ("financial", "financier", "finanz", "finanziario", "financieel", "financiero"),
-    "process": ("processus", "prozess", "processi", "proces", "procesos"),
-    "systems": ("system", "systemes", "sistemi", "systeem", "sistemas"),
-    "risk": ("risques", "risiko", "rischi", "risico", "riesgos"),
-    "product": ("produit", "produkt", "prodotto", "producto"),
-}
-
-# Articles, gender markers, grades and working conditions, none of which says what the role is.
-FILLER_WORDS = (
-    "of", "the", "de", "des", "du", "en", "di", "dei", "del", "van", "a", "d", "e", "f", "h", "m", "v", "w", "x", "in",
-    "i", "ii", "iii", "level", "permanent", "remote", "hybrid", "cdi", "cdd",
-)
-
-_ACCENTED, _PLAIN = "áàâäçéèêëíìîïñóòôöúùûü", "aaaaceeeeiiiinoooouuuu"
-_CLAUSE_BREAK = r"\s[-–]\s|[(),|:;\"\n\t\\]"
-
 
-def canonical_job_titles(jobs: DataFrame, min_postings: int = 3, min_share: float = 0.001) -> DataFrame:
+def canonical_job_titles(jobs: DataFrame) -> DataFrame:
     """``(title, role, seniority, n_postings)`` for each distinct title.
 
-    The role is the title's most specific phrase that at least ``min_postings`` and ``min_share`` of all postings have
-    in common, or else its bare job noun. A title without a job noun has the role 'other'.
+    The role is the title's first job noun, qualified by the nearest field before it or else the first one after it.
+    'Manager' and 'head' are the noun only if there is no other, and else make the post a leading one. A title without
+    a noun has the role 'other', and one that names no level is 'mid'.
     """
-    counted = jobs.groupBy("title").agg(F.count("*").alias("n_postings"))
-    plain = counted.withColumn("plain", F.translate(F.lower("title"), _ACCENTED + "_", _PLAIN + " "))
-    described = _with_phrases(plain).withColumn("seniority", _seniority("plain"))
-    titles = checkpoint(described.select("title", "n_postings", "phrases", "seniority"))
-
-    uses = titles.select("*", F.posexplode("phrases").alias("specificity", "role"))
-    support = with_totals(
-        uses.groupBy("role").agg(F.sum("n_postings").alias("support")), titles.agg(F.sum("n_postings").alias("n_all"))
+    titles = jobs.groupBy("title").agg(F.count("*").alias("n_postings")).withColumn("known", _known_words("title"))
+    titles = titles.withColumn("noun", F.coalesce(_first_of("known", JOB_NOUNS), _first_of("known", LEADER_NOUNS)))
+
+    before_noun = F.slice("known", 1, F.array_position("known", F.col("noun")).cast("int"))
+    field = _first_of(F.concat(F.reverse(before_noun), "known"), FIELDS)
+    noun = F.when(F.col("noun").isin(*LEADER_NOUNS), "manager").otherwise(F.col("noun"))
+    leads = F.array_contains("known", "head") | (F.array_contains("known", "manager") & (noun != "manager"))
+    levels = F.array_intersect(_array(LEVELS), F.array_append("known", F.when(leads, "lead")))
+    return titles.select(
+        "title",
+        F.when(noun.isNull(), "other").otherwise(F.concat_ws(" ", field, noun)).alias("role"),
+        F.coalesce(F.get(levels, 0), F.lit("mid")).alias("seniority"),
+        "n_postings",
     )
-    is_common = F.col("support") >= F.greatest(F.col("n_all") * min_share, F.lit(min_postings))
-    roles = support.where(is_common | ~F.col("role").contains(" ")).select("role")
-    chosen = uses.join(broadcast_if_small(roles), "role").groupBy("title", "seniority", "n_postings")
-    return chosen.agg(F.max_by("role", "specificity").alias("role")).select("title", "role", "seniority", "n_postings")
 
 
-def demand_and_pay_by_role(jobs: DataFrame) -> DataFrame:
-    """Postings, their share of all postings, and median pay for each canonical role and seniority."""
-    titles = broadcast_if_small(canonical_job_titles(jobs).drop("n_postings"))
-    pay = medians(jobs.join(titles, "title"), ["role", "seniority"], "salary_eur")
-    return with_totals(pay, jobs.agg(F.count("*").alias("n_all"))).select(
+def titles_by_terms(jobs: DataFrame, title_terms: DataFrame) -> DataFrame:
+    """Like ``canonical_job_titles``, with roles and levels from a table of terms.
+
+    A term fits a title that has all its words, in any order, case and accents. Of several, the one with the highest
+    priority wins, then the one with more words, then the lowest ``term_id``. Without any, the role is 'other' and the
+    seniority 'unspecified'.
+    """
+    terms = title_terms.withColumn("needed", F.array_distinct(unaccented_words("term")))
+    # A term is looked up by its longest word, which tends to be its rarest.
+    longest = F.array_max(F.transform("needed", lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
+    titles = jobs.groupBy("title").agg(F.count("*").alias("n_postings"))
+    worded = titles.withColumn("words", F.array_distinct(unaccented_words("title")))
+    words = worded.withColumn("word", F.explode_outer("words"))
+    offers = words.join(broadcast_if_small(terms.withColumn("word", longest)), "word", "left")
+
+    def best(kind: str, default: str) -> Column:
+        fits = (F.col("kind") == kind) & (F.array_size(F.array_except("needed", "words")) == 0)
+        rank = F.when(fits, F.struct("priority", F.array_size("needed"), -F.col("term_id")))
+        return F.coalesce(F.max_by("label", rank), F.lit(default)).alias(kind)
+
+    chosen = offers.groupBy("title", "n_postings").agg(best("role", "other"), best("seniority", "unspecified"))
+    return chosen.select("title", "role", "seniority", "n_postings")
+
+
+def demand_and_pay_by_role(jobs: DataFrame, title_terms: DataFrame | None = None) -> DataFrame:
+    """Postings, their share of all, and median pay for each role and seniority, by the terms or the built-in words."""
+    jobs = jobs.select(or_empty("title").alias("title"), "salary_eur")
+    titles = canonical_job_titles(jobs) if title_terms is None else titles_by_terms(jobs, title_terms)
+    labelled = jobs.join(broadcast_if_small(titles.drop("n_postings")), "title")
+    pay = checkpoint(medians(labelled, ["role", "seniority"], "salary_eur"))
+    return with_totals(pay, pay.agg(F.sum("n_rows").alias("n_all"))).select(
         "role",
         "seniority",
         F.col("n_rows").alias("n_postings"),
@@ -97,35 +86,23 @@ def demand_and_pay_by_role(jobs: DataFrame) -> DataFrame:
     )
 
 
-def _seniority(title: str) -> Column:
-    levels = [F.when(mentions_any(title, spellings), level) for level, spellings in SENIORITY_WORDS.items()]
-    return F.coalesce(*levels, F.lit("mid"))
-
-
-def _with_phrases(titles: DataFrame) -> DataFrame:
-    """Add ``phrases``: the title's job noun with none, one and two of its qualifiers, in English word order."""
-    nouns = F.lit(list(JOB_NOUNS))
-    clauses = F.transform(F.split("plain", _CLAUSE_BREAK), _english_words)
-    clause = F.get(F.filter(clauses, lambda clause: F.arrays_overlap(clause, nouns)), 0)
-    noun = F.get(F.array_intersect("clause", nouns), 0)
-    place = F.array_position("clause", F.col("noun")).cast("int")
-    # Qualifiers stand before the noun in the Germanic languages and after it in the Romance ones.
-    nearest_first = F.when(place > 1, F.reverse(F.slice("clause", 1, place - 1))).otherwise(F.slice("clause", 2, 2))
-    phrases = [F.concat_ws(" ", F.reverse(F.slice("qualifiers", 1, length)), "noun") for length in range(3)]
-    return (
-        titles.withColumn("clause", clause)
-        .withColumn("noun", F.coalesce(noun, F.lit("other")))
-        .withColumn("qualifiers", nearest_first)
-        .withColumn("phrases", F.array_distinct(F.array(*phrases)))
-    )
+def _known_words(title: str) -> Column:
+    """The meanings of the title's known words and phrases, in order. A field and a noun may be written as one word."""
+
+    def any_of(words: Iterable[str]) -> str:
+        spellings = [spelling for spelling, word in _MEANINGS.items() if word in words]
+        return "|".join(sorted(spellings, key=len, reverse=True))
+
+    plain = F.array_join(unaccented_words(title), " ")
+    separated = F.regexp_replace(plain, rf"({any_of(JOB_NOUNS | LEADER_NOUNS)})(in|e)?\b", " $1")
+    found = F.regexp_extract_all(F.replace(separated, F.lit("  "), F.lit(" ")), F.lit(rf"\b({any_of(_MEANINGS)})\b"), 1)
+    glossary = F.str_to_map(F.lit(",".join(f"{spelling}:{word}" for spelling, word in _MEANINGS.items())))
+    return F.transform(found, lambda spelling: glossary[spelling])
+
+
+def _first_of(words: Column | str, wanted: Iterable[str]) -> Column:
+    return F.get(F.array_intersect(words, _array(wanted)), 0)
 
 
-def _english_words(clause: Column) -> Column:
-    """The clause's words that can be part of a role, with compounds such as 'Datenanalyst' split and all translated."""
-    noun_spellings = "|".join(spelling for noun, others in JOB_NOUNS.items() for spelling in (noun, *others))
-    separated = F.regexp_replace(F.regexp_replace(clause, r"entry\W?level", ""), rf"({noun_spellings})\b", " $1")
-    english = {spelling: word for word, others in (JOB_NOUNS | QUALIFIERS).items() for spelling in others}
-    glossary = F.str_to_map(F.lit(",".join(f"{spelling}:{word}" for spelling, word in english.items())))
-    dropped = " ".join([*FILLER_WORDS, *(word for spellings in SENIORITY_WORDS.values() for word in spellings)])
-    kept = F.array_except(words(separated), F.split(F.lit(dropped), " "))
-    return F.transform(kept, lambda word: F.coalesce(F.try_element_at(glossary, word), word))
+def _array(words: Iterable[str]) -> Column:
+    return F.split(F.lit(",".join(words)), ",")

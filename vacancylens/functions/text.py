@@ -1,5 +1,6 @@
 """Unicode-aware text expressions."""
 
+import unicodedata
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -17,6 +18,13 @@ WORD_END = f"(?!{WORD_CHARACTER})"
 
 _OUTER_WHITE_SPACE = rf"^{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
 
+# The lower-case Latin letters with accents, and what is left of them without.
+_UNACCENTED = {
+    letter: unicodedata.normalize("NFD", letter)[0]
+    for letter in map(chr, range(0xE0, 0x180))
+    if letter.islower() and len(unicodedata.normalize("NFD", letter)) > 1
+}
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null as ''."""
@@ -48,6 +56,12 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{javaLetterOrDigit}+"), 0)
 
 
+def unaccented_words(text: Column | str) -> Column:
+    """The ``words`` of a text without the accents of Latin letters, whether composed or not. Null has none."""
+    composed = F.regexp_replace(F.lower(or_empty(text)), r"\p{M}", "")
+    return words(F.translate(composed, "".join(_UNACCENTED), "".join(_UNACCENTED.values())))
+
+
 def fingerprint(value: Column | str) -> Column:
     """Eight bytes that stand in for a value when two versions of it are compared, so long texts aren't shuffled."""
     return F.xxhash64(value, F.isnull(value))

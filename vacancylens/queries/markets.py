@@ -66,7 +66,7 @@ def junior_city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.junior_city_ranking(*read_jobs_and_skills(spark, data_dir))
 
 
-AREA_ROLLUP_SQL = f"""
+_PLACES = f"""
 WITH names AS (
     SELECT country, list_append([{stripped("coalesce(name, '')")} FOR name IN location.area], '') AS names
     FROM {first_sightings()}),
@@ -74,7 +74,9 @@ levels AS (
     SELECT *, list_position(names, '') - 1 AS length, unnest(range(list_position(names, ''))) AS depth FROM names),
 places AS (
     SELECT country, depth, names[:depth] AS place, count(*) AS n, count(*) FILTER (depth = length) AS n_ending_here
-    FROM levels GROUP BY ALL)
+    FROM levels GROUP BY ALL)"""
+
+AREA_ROLLUP_SQL = f"""{_PLACES}
 SELECT p.country, p.depth::INTEGER AS depth, coalesce(array_to_string(p.place, ' > '), '') AS area_path,
     p.n AS n_postings, p.n_ending_here, {pct("p.n", "up.n")} AS pct_of_parent
 FROM places p LEFT JOIN places up
@@ -87,6 +89,20 @@ def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.area_rollup(read_table(spark, data_dir, "raw_postings"))
 
 
+RESOLVE_POSTING_PLACES_SQL = f"""{_PLACES}
+SELECT id, jobs.country, city,
+    ['unknown', 'country', 'region', 'town', 'district'][least(coalesce(depth, 0), 4) + 1] AS place_level,
+    place[2] AS region, place[3] AS town, count(place) OVER (PARTITION BY id) AS n_candidates
+FROM jobs LEFT JOIN places ON places.country = jobs.country AND place[-1] = {stripped("city")}
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY n DESC, depth, array_to_string(place, ' > '), place) = 1
+"""
+
+
+def resolve_posting_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored posting's town and region, from the location hierarchy of the raw postings."""
+    return markets.resolve_posting_places(*[read_table(spark, data_dir, name) for name in ("jobs", "raw_postings")])
+
+
 COMPANY_PROFILES_SQL = f"""
 WITH leaders AS (
     SELECT company, array_to_string(list(skill ORDER BY n DESC, skill)[:3], ',') AS labels
@@ -124,3 +140,34 @@ def canonical_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_and_pay_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings and median pay for each canonical role and seniority."""
     return titles.demand_and_pay_by_role(read_table(spark, data_dir, "jobs"))
+
+
+def _plain_words(text: str) -> str:
+    return rf"list_distinct(regexp_extract_all(strip_accents(lower(coalesce({text}, ''))), '[\pL\p{{Nd}}]+'))"
+
+
+LOCAL_TITLE_ROLES_SQL = f"""
+WITH titles AS (SELECT title, {_plain_words("title")} AS words, count(*) AS n_postings FROM local_jobs GROUP BY title),
+terms AS (SELECT *, {_plain_words("term")} AS needed, (priority, len(needed), -term_id) AS rank FROM title_terms)
+SELECT title, coalesce(arg_max(label, rank) FILTER (kind = 'role'), 'other') AS role,
+    coalesce(arg_max(label, rank) FILTER (kind = 'seniority'), 'unspecified') AS seniority, n_postings
+FROM titles LEFT JOIN terms ON len(needed) > 0 AND list_has_all(words, needed) GROUP BY title, n_postings
+"""
+
+
+def local_title_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct title in a market's own language, with its role and seniority by the hand-kept terms."""
+    return titles.titles_by_terms(*[read_table(spark, data_dir, name) for name in ("local_jobs", "title_terms")])
+
+
+LOCAL_PAY_BY_ROLE_SQL = f"""
+SELECT role, seniority, count(*) AS n_postings, {pct("count(*)", "SELECT count(*) FROM local_jobs")} AS pct_of_postings,
+    count({SALARY}) AS n_with_salary, {MEDIAN_EUR} AS median_salary_eur
+FROM local_jobs JOIN ({LOCAL_TITLE_ROLES_SQL}) roles ON roles.title IS NOT DISTINCT FROM local_jobs.title
+GROUP BY role, seniority
+"""
+
+
+def local_pay_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and median pay for each hand-kept role and seniority, over the titles in the markets' own languages."""
+    return titles.demand_and_pay_by_role(*[read_table(spark, data_dir, name) for name in ("local_jobs", "title_terms")])

@@ -54,6 +54,8 @@ JOB_SKILLS = {"job_id": "string", "skill": "string"}
 SEARCH_PHRASES = {"phrase_id": "bigint", "phrase": "string"}
 SKILL_TERMS = {"term_id": "bigint", "skill": "string", "term": "string", "match_case": "boolean"}
 FX_RATES = {"rate_id": "bigint", "country": "string", "rate_date": "date", "eur_rate": "double"}
+LOCAL_JOBS = {"posting_id": "bigint", "title": "string", "country": "string", "salary_eur": "double"}
+TITLE_TERMS = {"term_id": "bigint", "kind": "string", "label": "string", "term": "string", "priority": "int"}
 
 TABLES = {
     "raw_pages": RAW_PAGES,
@@ -63,6 +65,8 @@ TABLES = {
     "search_phrases": SEARCH_PHRASES,
     "skill_terms": SKILL_TERMS,
     "fx_rates": FX_RATES,
+    "local_jobs": LOCAL_JOBS,
+    "title_terms": TITLE_TERMS,
 }
 
 
