@@ -1,15 +1,16 @@
 """Properties of the physical plans that decide whether a query holds up on large and skewed tables."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from vacancylens.analytics import premium
 from vacancylens.operators.bridge import join_skills_jobs, with_skills
 from vacancylens.operators.materialize import broadcast_if_small, collect_bounded
-from vacancylens.operators.term_table import tag_with_term_table
 from vacancylens.queries.catalog import all_queries
-from vacancylens.sources.dataset import read_jobs_and_skills, read_table
+from vacancylens.sources.dataset import read_jobs_and_skills
 from vacancylens.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -62,19 +63,27 @@ def test_medians_scan_once_and_keep_no_group_in_memory(plan_of, name):
     assert plan.count("FileScan") == 1 and "percentile" not in plan and "collect_" not in plan
 
 
-@pytest.mark.parametrize("name", ["skill_premium", "dashboard_cube", "search_overlap", "reprice_at_dated_rates"])
+@pytest.mark.parametrize("name", [
+    "skill_premium", "dashboard_cube", "search_overlap", "reprice_at_dated_rates", "tag_with_term_table",
+    "local_title_roles", "collection_drift_check", "resolve_posting_places",
+])
 def test_no_nested_loops_and_no_python(plan_of, name):
     assert not re.search(SLOW_OPERATORS, plan_of(name))
 
 
-def test_a_small_dictionary_adds_no_shuffle(plan_of):
-    plan = plan_of("tag_with_term_table")
-    assert plan.count("Exchange") == 1 and re.findall(SLOW_OPERATORS, plan) == ["InArrow"]
+def test_the_headline_totals_take_one_scan_and_one_shuffle(plan_of):
+    plan = plan_of("kpi_totals")
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
 
 
-def test_a_large_dictionary_is_joined_without_nested_loops_or_python(spark, data_dir, executed_plan):
-    jobs, terms = read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "skill_terms")
-    assert not re.search(SLOW_OPERATORS, executed_plan(tag_with_term_table(jobs, terms, max_automaton_characters=0)))
+def test_the_headline_medians_read_only_their_countries(plan_of):
+    assert "In(country, [FR,Fr,GB,Gb,fR,fr,gB,gb])" in plan_of("kpi_country_medians")
+
+
+def test_the_premium_reads_and_shuffles_the_bridge_once(plan_of, executed_plan):
+    with mock.patch.object(premium, "checkpoint", wraps=premium.checkpoint) as checkpoint:
+        plan = plan_of("skill_premium") + "".join(executed_plan(*call.args) for call in checkpoint.call_args_list)
+    assert plan.count("FileScan parquet [job_id") == plan.count("Exchange hashpartitioning(job_id") == 1
 
 
 def test_bucketed_tables_join_without_a_shuffle_in_any_later_session(spark, data_dir, tmp_path, executed_plan):

@@ -10,6 +10,7 @@ from vacancylens import cli
 from vacancylens.plans import exports, study
 from vacancylens.plans.load import NothingToLoad, transform_pages_to_tables
 from vacancylens.plans.reporting import stored_summary
+from vacancylens.plans.star_schema import StarSchema
 from vacancylens.sources.warehouse import Warehouse
 
 # The cut-off and misnamed pages are made up for the tests.
@@ -86,6 +87,17 @@ def test_a_stopped_or_failed_study_goes_on_where_it_left_off(pages, warehouse, t
     assert study.refresh_market_study(pages, warehouse, stop_after="load", resume=False) == ["load"]
 
 
+def test_a_study_of_another_folder_or_country_starts_over(pages, warehouse, tmp_path):
+    other = write_pages(tmp_path / "other", {"it_a:b_p1.json": page_body([{"id": "7"}]), "it_a_p1 12:30.json": "{}"})
+    study.refresh_market_study(pages, warehouse, stop_after="load")
+    assert study.refresh_market_study(other, warehouse, stop_after="load") == ["load"]
+    assert values(warehouse.table("jobs"), "id") == ["7"]
+    assert warehouse.load("skipped_files").collect() == [("it_a_p1 12:30.json", "bad_name")]
+    with mock.patch.object(study, "transform_pages_to_tables"):
+        assert study.refresh_market_study(other, warehouse, "fr", stop_after="load") == ["load"]
+        assert study.refresh_market_study(pages, warehouse, stop_after="load") == ["load"]
+
+
 def test_commands_run_the_study_step_by_step(pages, warehouse, capsys):
     assert cli.main(["load", pages, warehouse.folder]) == 0
     for command in ("reports", "extracts", "summary"):
@@ -123,6 +135,13 @@ def test_collections_are_validated_merged_and_watched_for_high_offers(spark, pag
     assert sorted(values(jobs, "id")) == list("1234569")
     assert values(job_skills.where("job_id = '1'"), "skill") == ["excel"]
 
+    assert cli.main(["drift", second, warehouse.folder]) == 0
+    assert "description_length" in capsys.readouterr().out
+    assert cli.main(["archive", store, "--before", "2026-01-01"]) == cli.main(["compact", store]) == 0
+    assert (tmp_path / "store/jobs_versions/0000000001-snapshot").exists()
+    assert cli.main(["star", warehouse.folder, str(tmp_path / "star"), "--load", "1"]) == 0
+    assert StarSchema(spark, tmp_path / "star").facts.read().count() == 7
+
 
 def test_update_command_shows_the_live_table(spark, tmp_path, capsys):
     postings_table(spark, [{"id": "1", "title": "Remote"}]).write.parquet(str(tmp_path / "inbox"))

@@ -4,11 +4,16 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vacancylens.analytics.drift import collection_drift
+from vacancylens.operators.cleaning import clean_jobs
 from vacancylens.operators.materialize import local_table
 from vacancylens.plans import collect, load, maintenance, reporting, study, validation
+from vacancylens.plans.archive import PostingArchive
+from vacancylens.plans.star_schema import StarSchema
 from vacancylens.queries.catalog import all_queries
 from vacancylens.schemas import SEARCH_PHRASES, ddl
 from vacancylens.session import build_session
@@ -18,7 +23,7 @@ from vacancylens.sources.dataset import read_postings
 from vacancylens.sources.files import qualified
 from vacancylens.sources.jdbc import replace_jdbc_tables
 from vacancylens.sources.page_store import PageStore
-from vacancylens.sources.warehouse import Warehouse
+from vacancylens.sources.warehouse import Warehouse, current_dataset
 from vacancylens.streaming.alerts import SalaryAlerts
 from vacancylens.streaming.counts import CoverageGate, WeeklySkillDemand
 from vacancylens.streaming.ingest import PageIngest
@@ -113,6 +118,13 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(quarantine.groupBy("reasons").count())
 
 
+def _drift(spark: SparkSession, options: argparse.Namespace) -> None:
+    """show how far a collection of raw postings has moved from the stored jobs"""
+    stored, _ = _warehouse(spark, options).tables()
+    incoming = clean_jobs(read_postings(spark, options.postings))
+    _show(collection_drift(stored, incoming).orderBy("distance", ascending=False))
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """merge a collection of raw postings by id into the tables of earlier collections"""
     tables = maintenance.merge_collection(read_postings(spark, options.postings), options.target)
@@ -120,6 +132,23 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
         _warehouse(spark, options).replace_tables(*tables)
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """move old postings from the merged tables to their archive"""
+    PostingArchive(spark, options.target).run(options.before)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """fold the changes of the merged tables, or of a live table, into a snapshot that is quick to read"""
+    merged = [maintenance.versioned_jobs(spark, options.target), maintenance.versioned_bridge(spark, options.target)]
+    for table in [_LIVE_TABLES[options.table](spark, options.target).table] if options.table else merged:
+        table.compact()
+
+
+def _star(spark: SparkSession, options: argparse.Namespace) -> None:
+    """load the warehouse's tables into a star schema for BI tools"""
+    StarSchema(spark, options.target).load(*_warehouse(spark, options).tables(), options.load)
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """append the postings of newly landed pages to a table"""
     PageIngest(spark, options.target, options.pages).run()
@@ -141,7 +170,7 @@ def _alerts(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """run one of the ready-made queries over a dataset folder"""
-    result = all_queries()[options.name].run(spark, options.data_dir)
+    result = all_queries()[options.name].run(spark, current_dataset(spark, options.data_dir))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -206,8 +235,14 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("--secret", help="a connection option whose value is in an environment variable", **secret)
 
     command("validate", _validate, "postings", "warehouse")
+    command("drift", _drift, "postings", "warehouse")
     merging = command("merge", _merge, "postings", "target")
     merging.add_argument("--warehouse", help="also replace this warehouse's tables by the merged ones, for reporting")
+    archiving = command("archive", _archive, "target")
+    archiving.add_argument("--before", type=date.fromisoformat, required=True, help="the first day that stays live")
+    command("compact", _compact, "target").add_argument("--table", choices=_LIVE_TABLES)
+    modelling = command("star", _star, "warehouse", "target")
+    modelling.add_argument("--load", type=int, required=True, help="the number that this load's new members get")
 
     command("ingest", _ingest, "pages", "target")
     command("update", _update, "postings", "target").add_argument("--table", choices=_LIVE_TABLES, required=True)

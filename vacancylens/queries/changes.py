@@ -1,13 +1,19 @@
 """Change over time: comparing and merging collections, and the history of postings."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylens.analytics import history
+from vacancylens.analytics import drift, history
 from vacancylens.operators.cleaning import clean_jobs
+from vacancylens.operators.materialize import checkpoint
+from vacancylens.operators.tagging import job_skills_long
 from vacancylens.plans import maintenance
+from vacancylens.plans.archive import PostingArchive
+from vacancylens.plans.star_schema import StarSchema
 from vacancylens.queries.postings import CLEAN_JOBS_SQL, EXTRACT_SKILLS_SQL
-from vacancylens.queries.sql_parts import SIGHTINGS, finite
+from vacancylens.queries.sql_parts import SIGHTINGS, SKILL_PAIRS, finite
 from vacancylens.settings import FOCUS_COUNTRY
 from vacancylens.sources.dataset import read_jobs_and_skills, read_table
 from vacancylens.sources.files import new_work_folder
@@ -61,6 +67,98 @@ def reload_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().select("id", "country", "title", "city", "created", "salary_eur", reloaded)
 
 
+ARCHIVE_OLD_POSTINGS_SQL = """
+WITH dated AS (
+    SELECT id,
+        CASE WHEN created < '2025-10-01' THEN DATE '2025-10-01' WHEN created < '2026-01-01' THEN DATE '2026-01-01' END
+            AS cut_off
+    FROM jobs),
+entries AS (SELECT id, true AS is_posting FROM jobs UNION ALL SELECT job_id, false FROM job_skills)
+SELECT id, count(*) FILTER (is_posting AND cut_off IS NULL) AS n_live, count(cut_off) FILTER (is_posting) AS n_archived,
+    count(*) FILTER (NOT is_posting AND cut_off IS NULL) AS n_live_skills,
+    count(cut_off) FILTER (NOT is_posting) AS n_archived_skills, cut_off
+FROM entries LEFT JOIN dated USING (id) GROUP BY id, cut_off
+"""
+
+
+def archive_old_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive stored copies of both tables at two quarterly cut-offs, and show where each id's rows are afterwards."""
+    jobs, job_skills = read_jobs_and_skills(spark, data_dir)
+    archive = PostingArchive(spark, new_work_folder(spark, "archive"))
+    archive.live_jobs.replace(jobs)
+    archive.live_skills.replace(job_skills)
+    for cut_off in (date(2025, 10, 1), date(2026, 1, 1)):
+        archive.run(cut_off)
+    return archive.whereabouts()
+
+
+LOAD_DASHBOARD_MODEL_SQL = f"""
+WITH incoming AS ({CLEAN_JOBS_SQL}),
+postings AS (SELECT 1 AS load, * FROM jobs UNION ALL SELECT 2, * FROM incoming),
+uses AS (
+    SELECT load, id, 'company' AS dimension, NULL AS country, company AS name FROM postings
+    UNION ALL SELECT load, id, 'place', country, city FROM postings
+    UNION ALL SELECT 1, id, 'skill', NULL, skill FROM {SKILL_PAIRS}
+    UNION ALL SELECT 2, job_id, 'skill', NULL, skill FROM ({EXTRACT_SKILLS_SQL})),
+members AS (
+    SELECT dimension, country, name, min(load) AS first_load,
+        count(*) FILTER (load = 2 OR id NOT IN (SELECT id FROM incoming)) AS n_postings
+    FROM uses GROUP BY dimension, country, name)
+SELECT dimension, country, name,
+    row_number() OVER (PARTITION BY dimension ORDER BY first_load, country, name NULLS FIRST) AS member_key,
+    if(first_load = 1, member_key, NULL) AS earlier_key, first_load, n_postings
+FROM members
+"""
+
+
+def load_dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored tables and then the raw postings into a star schema, and show each member's key after both."""
+    model = StarSchema(spark, new_work_folder(spark, "star-schema"))
+    model.load(*read_jobs_and_skills(spark, data_dir), number=1)
+    member = F.struct("dimension", "country", "name").alias("member")
+    earlier = model.members().select(member, F.col("member_key").alias("earlier_key"))
+
+    incoming = checkpoint(_new_jobs(spark, data_dir))
+    model.load(incoming, job_skills_long(incoming), number=2)
+    members = model.members().join(model.key_usage(), ["dimension", "member_key"], "left").fillna(0, "n_postings")
+    compared = members.select("*", member).join(earlier, "member", "left")
+    return compared.select("dimension", "country", "name", "member_key", "earlier_key", "first_load", "n_postings")
+
+
+COLLECTION_DRIFT_CHECK_SQL = f"""
+WITH sides AS (SELECT false AS is_new, * FROM jobs UNION ALL SELECT true, * FROM ({CLEAN_JOBS_SQL})),
+numbers AS (
+    SELECT country, is_new, unnest(['salary_mid', 'description_length']) AS measure,
+        unnest([{finite("salary_mid")}, length(description)]) AS value
+    FROM sides),
+categories AS (
+    SELECT country, is_new,
+        unnest(['contract_time', 'salary_is_predicted', 'is_junior', 'is_remote', 'has_salary']) AS measure,
+        unnest([contract_time] || [salary_is_predicted, is_junior, is_remote, isfinite(salary_mid) IS TRUE]::VARCHAR[])
+            AS value
+    FROM sides),
+points AS (
+    SELECT country, measure, true AS is_numeric,
+        count(value) FILTER (NOT is_new) OVER (whole ORDER BY value)::HUGEINT AS a,
+        count(value) FILTER (is_new) OVER (whole ORDER BY value)::HUGEINT AS b,
+        count(value) FILTER (NOT is_new) OVER whole AS n_a, count(value) FILTER (is_new) OVER whole AS n_b
+    FROM numbers WINDOW whole AS (PARTITION BY country, measure)
+    UNION ALL
+    SELECT country, measure, false, count(*) FILTER (NOT is_new) AS a, count(*) FILTER (is_new) AS b,
+        sum(a) OVER (PARTITION BY country, measure), sum(b) OVER (PARTITION BY country, measure)
+    FROM categories GROUP BY country, measure, value)
+SELECT country, measure, n_a::BIGINT AS n_old, n_b::BIGINT AS n_new,
+    (1000000 * if(is_numeric, 2 * max(abs(a * n_b - b * n_a)), sum(abs(a * n_b - b * n_a))) + n_a * n_b)
+        // nullif(2 * n_a * n_b, 0) / 1e6 AS distance
+FROM points GROUP BY country, measure, is_numeric, n_a, n_b
+"""
+
+
+def collection_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far pay, text length and flags of the raw postings lie from those of the jobs table, in each country."""
+    return drift.collection_drift(read_table(spark, data_dir, "jobs"), _new_jobs(spark, data_dir))
+
+
 _DIFFERENCES = ", ".join(f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in history.COMPARED_COLUMNS)
 _FINITE_BOUNDS = f"{finite('salary_min')} AS salary_min, {finite('salary_max')} AS salary_max"
 
