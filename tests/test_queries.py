@@ -1,4 +1,4 @@
-"""Every ready-made query runs on sample, awkward and empty tables, and equals its SQL statement where it has one."""
+"""Every ready-made query runs on sample, odd, awkward and empty tables, and equals its SQL where it has any."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,10 +11,12 @@ from vacancylens.queries.catalog import all_queries
 QUERIES = all_queries()
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def dataset(request, spark, data_dir, tmp_path_factory):
-    if request.param == "sample":
-        return data_dir
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "awkward", "empty"])
+def dataset(request, spark, data_root, tmp_path_factory):
+    if request.param == "odd" and not (data_root / "odd").exists():
+        pytest.skip("the sample datasets include no copy with nulls and repeated rows")
+    if request.param in ("sf0.01", "odd"):
+        return str(data_root / request.param)
     tables = awkward_tables() if request.param == "awkward" else {}
     return write_dataset(spark, tmp_path_factory.mktemp(request.param), tables)
 
