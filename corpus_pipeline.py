@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode a training corpus.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset folder with the ``labels`` and ``benchmark``
-tables. All but the last return the columns that they were given, whatever those are called, and pass nulls in them on.
-An empty table gives an empty table.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset folder with the ``labels`` and
+``benchmark`` tables. All but the last return the columns that they were given, whatever those are called, and pass
+nulls in them on. An empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession

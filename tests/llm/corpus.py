@@ -31,7 +31,7 @@ ODD_TEXTS = [
     "",
     " \t\n\x0b\x0c\r ",
     "x",
-    "Ünï İ ΣΑΣ 東京 🙂🙂 no break\x00nul \x1f  two  spaces \n\n end ",
+    "Ünï İ ΣΑΣ 東京 🙂🙂\u00a0no\u2003break\x00nul \x1f  two  spaces \n\n end ",
     "same line\nsame line\n \n \nsame line\r\nSame line",
     "ha " * 700,
     "z" * 3000,
@@ -56,7 +56,9 @@ def by_id(rows):
 
 def as_tuples(rows, *columns):
     """Some columns of a result, sorted with nulls first."""
-    return sorted(map(tuple, rows.select(*columns).collect()), key=lambda row: [(value is not None, value) for value in row])
+    return sorted(
+        map(tuple, rows.select(*columns).collect()), key=lambda row: [(value is not None, value) for value in row]
+    )
 
 
 def lower(text):

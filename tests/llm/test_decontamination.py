@@ -36,16 +36,22 @@ def plain_overlap(texts, items):
 
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
 def test_overlap_equals_a_sliding_comparison(spark, many_partitions, monkeypatch, max_broadcast_bytes):
-    monkeypatch.setattr(decontamination, "broadcast_if_small", lambda rows: broadcast_if_small(rows, max_broadcast_bytes))
+    monkeypatch.setattr(
+        decontamination, "broadcast_if_small", lambda rows: broadcast_if_small(rows, max_broadcast_bytes)
+    )
     rng = random.Random(8)
     items = [(number, prose(number, size)) for number, size in enumerate([2, 3, 5, 12, 13, 14, 40, 40])]
-    items += [(10, items[6][1].upper()), items[7], (None, "ha ha"), (11, None), (12, "?!"), (13, "東京"), (14, "a b " * 9)]
+    items += [
+        (10, items[6][1].upper()), items[7], (None, "ha ha"), (11, None), (12, "?!"), (13, "東京"), (14, "a b " * 9)
+    ]
 
     def excerpt():
         words = rng.choice(items[:9])[1].split()
         return " - ".join(words[rng.randrange(3) :][: rng.randrange(10, 30)])
 
-    texts = [*ODD_TEXTS, "b a " * 20, *(f"{excerpt()} {prose(-n, rng.randrange(300))} {excerpt()}" for n in range(100, 250))]
+    texts = [
+        *ODD_TEXTS, "b a " * 20, *(f"{excerpt()} {prose(-n, rng.randrange(300))} {excerpt()}" for n in range(100, 250))
+    ]
     overlap = find_contamination(documents(spark, texts), benchmark(spark, items))
     assert as_tuples(overlap, *COLUMNS) == list(plain_overlap(texts, items))
 
@@ -59,4 +65,5 @@ def test_a_twentieth_is_enough_and_each_row_is_judged_by_its_own_text(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")])).isEmpty()
-    assert as_tuples(find_contamination(documents(spark, ["a b"]), benchmark(spark, [])), *COLUMNS) == [(0, 2, 0, [], False)]
+    overlap = find_contamination(documents(spark, ["a b"]), benchmark(spark, []))
+    assert as_tuples(overlap, *COLUMNS) == [(0, 2, 0, [], False)]

@@ -17,7 +17,9 @@ def plain_matches(text):
     words, found = plain_words(text), []
 
     def stands(phrase, start, shifts):
-        return any(start + shift >= 0 and words[start + shift : start + shift + len(phrase)] == phrase for shift in shifts)
+        return any(
+            start + shift >= 0 and words[start + shift : start + shift + len(phrase)] == phrase for shift in shifts
+        )
 
     for number, (label, wording, min_coverage) in enumerate(TEMPLATES):
         wanted = plain_words(wording)
@@ -62,7 +64,8 @@ def test_query_describes_the_bare_names(spark, tmp_path):
     texts = ["An MIT-license; the GNU Lesser General Public License, mit license", "permit license", None]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     assert as_tuples(queries.license_labels(spark, str(tmp_path)), "*") == [
-        (0, 11, 3, 1, 9, "gpl,mit", "gpl,lgpl,mit", 1), (1, 2, 0, None, None, "", "", 0), (2, 0, 0, None, None, "", "", 0)
+        (0, 11, 3, 1, 9, "gpl,mit", "gpl,lgpl,mit", 1), (1, 2, 0, None, None, "", "", 0),
+        (2, 0, 0, None, None, "", "", 0)
     ]
 
 

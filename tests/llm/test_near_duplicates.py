@@ -32,7 +32,10 @@ def plain_groups(texts, width):
     sets = [shingles(text, width) for text in texts]
     pairs = combinations(enumerate(sets), 2)
     links = [(a, b) for (a, x), (b, y) in pairs if x and 100 * len(x & y) >= 80 * (len(x) + len(y) - len(x & y))]
-    return [(node, len(sets[node]), root, node == root) for node, root in smallest_reachable(range(len(sets)), links).items()]
+    return [
+        (node, len(sets[node]), root, node == root)
+        for node, root in smallest_reachable(range(len(sets)), links).items()
+    ]
 
 
 def edited(text, n_edits, rng):
@@ -54,7 +57,10 @@ def test_groups_equal_those_of_all_pairs(spark, many_partitions, minhash, block_
     for _ in range(25):
         chain.append(edited(chain[-1], 3, rng))
     outsiders = [edited(prose("crowd", 150), 14, rng) for _ in range(15)]
-    texts = [*ODD_TEXTS, "X", "Ü", "ü", "a b", "A  b", *crowd, *chain, *outsiders, *(edited(text, 1, rng) for text in outsiders)]
+    texts = [
+        *ODD_TEXTS, "X", "Ü", "ü", "a b", "A  b", *crowd, *chain, *outsiders,
+        *(edited(text, 1, rng) for text in outsiders)
+    ]
     rng.shuffle(texts)
     groups = near_duplicates(documents(spark, texts), minhash, block_size)
     assert as_tuples(groups, "*") == plain_groups(texts, minhash.shingle_words)
@@ -72,7 +78,10 @@ def test_threshold_is_inclusive(spark):
 
 def test_null_and_repeated_ids(spark):
     first, second = prose(1, 100), prose(2, 100)
-    rows = [(None, first), (3, first + " end"), (5, first), (5, first), (5, second), (7, second + " end"), (8, None), (9, None)]
+    rows = [
+        (None, first), (3, first + " end"), (5, first), (5, first), (5, second), (7, second + " end"), (8, None),
+        (9, None)
+    ]
     assert as_tuples(near_duplicates(documents(spark, rows)), "doc_id", "component_id", "kept") == [
         (None, None, True), (3, 3, True), *[(5, 3, False)] * 3, (7, 3, False), (8, 8, True), (9, 9, True)
     ]

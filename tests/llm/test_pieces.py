@@ -2,6 +2,7 @@
 
 import random
 import struct
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ def unigram_file(scores, byte_fallback):
     pieces = [("<unk>", 0, unknown), ("<s>", 0, control), ("</s>", 0, control)]
     pieces += [(f"<0x{value:02X}>", 0, byte) for value in range(256 * byte_fallback)]
     pieces += [(piece, score, normal) for piece, score in scores.items()]
-    entries = [field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for piece, score, kind in pieces]
+    entries = [
+        field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for piece, score, kind in pieces
+    ]
     trainer, normaliser = bytes([0x18, 1, 0x98, 0x02, byte_fallback]), bytes([0x20, 0])
     return b"".join(field(1, entry) for entry in entries) + field(2, trainer) + field(3, normaliser)
 
@@ -42,7 +45,9 @@ def every_path(text):
 
 
 def with_spelled_alternatives(encoded):
-    return encoded.withColumn("others", F.transform("alternatives", lambda other: apply_edits(F.col("ids"), other.edits)))
+    return encoded.withColumn(
+        "others", F.transform("alternatives", lambda other: apply_edits(F.col("ids"), other.edits))
+    )
 
 
 def assert_like_library(spark, texts, path, library):
@@ -79,7 +84,8 @@ def test_alternatives_are_the_best_of_all_paths(spark, tmp_path, n_best):
     texts = ["".join(rng.choices("ab ", k=rng.randrange(1, 22))) for _ in range(300)]
     encoded = by_id(with_spelled_alternatives(encode_pieces(documents(spark, texts), str(path), n_best)))
     for number, text in enumerate(texts):
-        paths, row = {pieces: sum(map(TYING.get, pieces)) for pieces in every_path(library.normalize(text))}, encoded[number]
+        paths = {pieces: sum(map(TYING.get, pieces)) for pieces in every_path(library.normalize(text))}
+        row = encoded[number]
         found = [tuple(library.id_to_piece(ids)) for ids in (row["ids"], *row["others"])]
         scores = [row["score"], *(other["score"] for other in row["alternatives"])]
         assert scores == [paths[pieces] for pieces in found] == sorted(paths.values(), reverse=True)[:n_best]
@@ -89,16 +95,23 @@ def test_alternatives_are_the_best_of_all_paths(spark, tmp_path, n_best):
 def test_every_row_decodes_to_its_text(spark):
     rows, path = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "x")], tokenizer_path(PIECE_MODEL)
     decoded = decode_pieces(encode_pieces(documents(spark, rows), path), path)
-    assert as_tuples(decoded, "doc_id", "text") == as_tuples(documents(spark, rows), "doc_id", F.ifnull("text", F.lit("")))
+    assert Counter(as_tuples(decoded, "doc_id", "text")) == Counter((doc_id, text or "") for doc_id, text in rows)
 
 
 def test_odd_ids_decode_as_in_the_library(spark):
     path = tokenizer_path(PIECE_MODEL)
     library = SentencePieceProcessor(model_file=path)
     lists = [[], [1, 264, 264, 2], [28705, 28705, 264], [35, 264], [264, 200, 264], [264, 0]]
-    cases = [*((ids, library.decode(ids)) for ids in lists), (None, ""), ([264, None, -1, 10**6], library.decode([264, 0, 0, 0]))]
-    rows = local_table(spark, [(number, ids, "old") for number, (ids, _) in enumerate(cases)], "n int, ids array<int>, text string")
-    assert as_tuples(decode_pieces(rows, path), "n", "text") == [(number, text) for number, (_, text) in enumerate(cases)]
+    cases = [
+        *((ids, library.decode(ids)) for ids in lists), (None, ""),
+        ([264, None, -1, 10**6], library.decode([264, 0, 0, 0]))
+    ]
+    rows = local_table(
+        spark, [(number, ids, "old") for number, (ids, _) in enumerate(cases)], "n int, ids array<int>, text string"
+    )
+    assert as_tuples(decode_pieces(rows, path), "n", "text") == [
+        (number, text) for number, (_, text) in enumerate(cases)
+    ]
 
 
 def test_empty_table(spark):

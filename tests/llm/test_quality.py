@@ -73,7 +73,9 @@ def test_cutoffs_apply_only_in_strata_whose_holdout_proves_them(spark):
     assert not any(verdicts[number]["kept"] for number in range(0, 600, 4))
     assert sum(not verdicts[number]["kept"] for number in range(600) if number % 4) <= 5
     assert 0 < verdicts[0]["false_rejection_bound"] <= RiskPolicy().max_false_rejection
-    assert all(verdicts[number]["kept"] and verdicts[number]["false_rejection_bound"] == 0 for number in range(600, 660))
+    assert all(
+        verdicts[number]["kept"] and verdicts[number]["false_rejection_bound"] == 0 for number in range(600, 660)
+    )
 
 
 def test_more_strata_need_more_evidence(spark):
@@ -91,7 +93,10 @@ def test_base_rules_turn_at_their_limits_and_need_no_labels(spark):
     def with_repeat(n_others):
         return " ".join([*"abcdefghi", *map(str, range(n_others)), *"abcdefghi"])
 
-    rows = [(1, prose(1, 19)), (2, prose(1, 20)), (2, prose(1, 20)), (3, with_repeat(42)), (4, with_repeat(41)), (None, None)]
+    rows = [
+        (1, prose(1, 19)), (2, prose(1, 20)), (2, prose(1, 20)), (3, with_repeat(42)), (4, with_repeat(41)),
+        (None, None)
+    ]
     verdicts = apply_quality_rules(documents(spark, rows), labels(spark, [(None, 1), (1, None)]))
     assert as_tuples(verdicts, "doc_id", "base_failed", "kept") == [
         (None, True, False), (1, True, False), (2, False, True), (2, False, True), (3, False, True), (4, True, False)
@@ -111,7 +116,8 @@ def test_pair_tables_learn_what_no_single_feature_shows():
 
 
 def test_classifier_is_accurate_on_held_out_documents(spark, data_dir):
-    scored = queries.quality_scores(spark, data_dir).join(queries.read_corpus_table(spark, data_dir, "labels"), "doc_id")
+    known = queries.read_corpus_table(spark, data_dir, "labels")
+    scored = queries.quality_scores(spark, data_dir).join(known, "doc_id")
     rows = scored.collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     for quality in (0, 1):
@@ -123,7 +129,10 @@ def test_scores_depend_on_the_text_alone_and_not_on_the_partitioning(spark):
     rows = [*enumerate(texts + ODD_TEXTS), (None, texts[1]), (0, texts[0])]
     known = labels(spark, [(number, 1 - number % 2) for number in range(80)] + [(0, 1), (None, 0), (5, None), (999, 0)])
     one, many = (
-        as_tuples(classify_quality(documents(spark, rows, partitions), known, Boosting(max_training_rows=50)), "doc_id", "score")
+        as_tuples(
+            classify_quality(documents(spark, rows, partitions), known, Boosting(max_training_rows=50)), "doc_id",
+            "score"
+        )
         for partitions in (1, 5)
     )
     scores = dict(one)

@@ -82,7 +82,9 @@ def test_whole_characters_keep_the_rest_valid(spark):
 
 def test_null_and_repeated_ids(spark):
     twice, once, other = (prose(seed, 100) for seed in range(3))
-    result = remove_repeated_passages(documents(spark, [(1, twice), (1, twice), (1, once), (None, other), (None, other + "!")]))
+    result = remove_repeated_passages(
+        documents(spark, [(1, twice), (1, twice), (1, once), (None, other), (None, other + "!")])
+    )
     assert as_tuples(result, "doc_id", "kept") == [(None, b""), (None, b"!"), (1, b""), (1, b""), (1, once.encode())]
 
 
@@ -94,7 +96,10 @@ def test_query_digests_the_sample_corpus(spark, data_root):
     folder = str(data_root / "sf0.001")
     docs = by_id(queries.read_corpus_table(spark, folder, "documents"))
     expected = [
-        (doc_id, row["n_bytes"], row["n_bytes"] - len(row["kept"]), len(row["spans"]), hashlib.sha256(row["kept"]).hexdigest())
+        (
+            doc_id, row["n_bytes"], row["n_bytes"] - len(row["kept"]), len(row["spans"]),
+            hashlib.sha256(row["kept"]).hexdigest()
+        )
         for doc_id, row in zip(docs, plain_removal([doc["text"] for doc in docs.values()], 400))
     ]
     assert as_tuples(queries.repeated_passage_removals(spark, folder), "*") == sorted(expected)

@@ -22,7 +22,10 @@ def library_ids(texts, name=BYTE_TOKENIZER):
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_by_pieces_equals_encoding_whole_texts(name):
     rng = random.Random(9)
-    parts = [" ", " ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "'s", "'", "ll", "é", "7", "!", ".", "word", "<|endoftext|>"]
+    parts = [
+        " ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "'s", "'", "ll", "é", "7", "!", ".", "word",
+        "<|endoftext|>"
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5000)]
     ids, offsets = TextEncoder(read_tokenizer(tokenizer_path(name)).decode()).encode(Texts.of(pa.array(texts)))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == library_ids(texts, name)

@@ -39,7 +39,8 @@ def find_contamination(
         hits = store_result(_hits_by_text(occurrences), "contamination")
 
     n_words, n_hit = F.col("n_words"), F.coalesce("n_hit", F.lit(0))
-    counted = texts.select("key", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"))
+    n_matches = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0))
+    counted = texts.select("key", n_matches.cast("long").alias("n_words"))
     return counted.join(hits, "key", "left").select(
         "key",
         "key.doc_id",
@@ -92,7 +93,8 @@ def _candidate_places(texts: DataFrame, windows: DataFrame, shingle_words: int,
     prefixes = rarest.select("rarest.shingle", "rarest.offset", F.size("words").alias("length")).distinct()
 
     start = F.col("position") - F.col("offset")
-    fitting = seen.join(scratch.store(prefixes), "shingle").where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
+    fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
+    fitting = seen.join(scratch.store(prefixes), "shingle").where(fits)
     return fitting.groupBy("key").agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("places"))
 
 
@@ -104,7 +106,8 @@ def _passages(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _hits_by_text(occurrences: DataFrame) -> DataFrame:
-    words = occurrences.select("key", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("word"))
+    last = F.col("start") + F.col("length") - 1
+    words = occurrences.select("key", F.explode(F.sequence("start", last)).alias("word"))
     items = occurrences.select("key", F.explode("item_ids").alias("item_id"))
     return words.unionByName(items, allowMissingColumns=True).distinct().groupBy("key").agg(
         F.count("word").alias("n_hit"), F.sort_array(F.collect_list("item_id")).alias("item_ids")

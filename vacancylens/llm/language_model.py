@@ -68,8 +68,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     changes. The weights therefore depend a little on how the texts are partitioned; the counts do not.
     """
     texts = docs.select(text_bytes())
-    counts = map_batches(texts, _count_tokens, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    counts = store_result(counts, "token-counts")
+    by_batch = map_batches(texts, _count_tokens, "word binary, count long")
+    counts = store_result(by_batch.groupBy("word").agg(F.sum("count").alias("count")), "token-counts")
 
     # Words become outcomes by whole octaves of their counts, which needs neither a sort nor a rule for ties.
     octave = F.floor(F.log2("count"))
@@ -120,9 +120,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     scored = map_texts(docs, lambda: score, _SCORES).withColumn("serial", F.monotonically_increasing_id())
     scored = store_result(scored, "text-scores")
-    rare = scored.select("serial", F.explode("rare").alias("word")).join(model.counts, "word", "left").groupBy("serial").agg(
-        F.count("count").alias("n_rare_known"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_log")
-    )
+    counted = scored.select("serial", F.explode("rare").alias("word")).join(model.counts, "word", "left")
+    log_mass = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
+    rare = counted.groupBy("serial").agg(F.count("count").alias("n_rare_known"), F.sum(log_mass).alias("rare_log"))
     base_score = F.col("frequent_log") + F.col("rare_log") - F.col("n_tokens") * math.log10(model.total_mass)
     return scored.join(rare, "serial", "left").fillna(0, ["n_rare_known", "rare_log"]).select(
         "doc_id",
@@ -167,18 +167,21 @@ def _mean_change(
     """
 
     def learn(batches):
-        learner, shuffler = AdaGrad(classes, state[:, :-1], state[:, -1], training.learning_rate), np.random.default_rng(0)
+        learner = AdaGrad(classes, state[:, :-1], state[:, -1], training.learning_rate)
+        shuffler = np.random.default_rng(0)
         for _, batch in text_batches(batches):
             tokens = _tokens(batch)
             outcomes = _outcomes(tokens, frequent)
-            features, order = context_features(outcomes, tokens.offsets, training.patterns), shuffler.permutation(len(outcomes))
+            features = context_features(outcomes, tokens.offsets, training.patterns)
+            order = shuffler.permutation(len(outcomes))
             for part in _minibatches(len(order), training):
                 learner.step(outcomes[order[part]], features.take(order[part], axis=1))
         change = np.column_stack([learner.weights, learner.n_steps]) - state
         if change.any():
             weighted = np.column_stack([change * change[:, -1:], change[:, -1]]).astype(np.float32)
             starts = np.append(np.arange(0, len(state), _ROWS_PER_BLOCK), len(state))
-            yield {"first_row": starts[:-1], "sums": binary_array(weighted.view(np.uint8).ravel(), starts * weighted[0].nbytes)}
+            blocks = binary_array(weighted.view(np.uint8).ravel(), starts * weighted[0].nbytes)
+            yield {"first_row": starts[:-1], "sums": blocks}
 
     def add_up(batches):
         totals = {}

@@ -47,7 +47,8 @@ NOTICES = (
     Template("cc-by-sa", "{CC BY-SA}"),
     Template("cc-by-sa", "licensed under a {Creative Commons Attribution-ShareAlike} 4.0 International License", 0.5),
     Template("cc-by-nc", "{CC BY-NC}"),
-    Template("cc-by-nc", "licensed under a {Creative Commons Attribution-NonCommercial} 4.0 International License", 0.5),
+    Template("cc-by-nc", "licensed under a {Creative Commons Attribution-NonCommercial} 4.0 International License",
+             min_coverage=0.5),
     Template("all-rights-reserved", "{All rights reserved}"),
 )
 

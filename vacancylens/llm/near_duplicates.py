@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.llm.arrays import binary_array, binary_parts, list_array, list_parts, mix, ranges, run_offsets, segment_sums
+from vacancylens.llm.arrays import (
+    binary_array, binary_parts, list_array, list_parts, mix, ranges, run_offsets, segment_sums,
+)
 from vacancylens.llm.minhash import MinHash, ShingleSets, band_buckets, count_equal, signatures
 from vacancylens.llm.star_components import star_components
 from vacancylens.llm.tasks import Columns, map_batches, map_texts, row_key, text_bytes, whole_groups
@@ -89,7 +91,8 @@ def _followers(sets: DataFrame, scratch: Workspace) -> DataFrame:
 def _pivot_tiles(followers: DataFrame) -> DataFrame:
     """A tile of two for each follower and pivot."""
     pairs = followers.select("pivot", "doc_id").distinct()
-    rows = pairs.select(F.xxhash64("pivot", "doc_id").alias("tile"), F.explode(F.array("pivot", "doc_id")).alias("doc_id"))
+    pair = F.array("pivot", "doc_id")
+    rows = pairs.select(F.xxhash64(pair).alias("tile"), F.explode(pair).alias("doc_id"))
     return rows.withColumns({"band": F.lit(0), "side": F.col("doc_id"), "component": F.col("doc_id")})
 
 

@@ -119,7 +119,8 @@ class Lattice:
 
         depths = np.arange(1, size) - np.repeat(self.cuts[:-1], np.diff(self.cuts))
         edges = inside[np.argsort(ends[inside], kind="stable")]
-        edges = edges[np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0)))[ends[edges] - 1], kind="stable")]
+        narrow_depths = depths.astype(np.min_scalar_type(depths.max(initial=0)))
+        edges = edges[np.argsort(narrow_depths[ends[edges] - 1], kind="stable")]
         self.starts, self.ends, self.pieces = starts[edges], ends[edges], pieces[edges]
         self.sources = np.where(is_cut[self.starts], 0, self.starts)
         self.scores = model.scores[self.pieces]

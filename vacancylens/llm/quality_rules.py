@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vacancylens.llm.signals import COUNTS, measure_texts, quality_labels, share
 from vacancylens.llm.tasks import map_batches, row_key
@@ -104,8 +105,8 @@ def calibrate(labelled: DataFrame, policy: RiskPolicy) -> DataFrame:
             steps, bounds = zip(*map(certify, batch["n_good"].to_pylist(), batch["n_rejected"].to_pylist()))
             yield {"stratum": batch["stratum"], "cutoffs": steps, "false_rejection_bound": bounds}
 
-    schema = outcomes.schema[:1].add("cutoffs", labelled.schema["levels"].dataType).add("false_rejection_bound", "double")
-    return map_batches(outcomes, certify_strata, schema)
+    proof = StructType.fromDDL("cutoffs array<int>, false_rejection_bound double")
+    return map_batches(outcomes, certify_strata, StructType([outcomes.schema["stratum"], *proof]))
 
 
 def binomial_upper_bound(events: int, trials: int, error: float) -> float:

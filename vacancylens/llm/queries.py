@@ -34,7 +34,7 @@ _PLAIN_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents (doc_id, text, lang, source, n_chars)``, ``labels (doc_id, quality)`` or ``benchmark (item_id, text)``."""
+    """``documents (doc_id, text, lang)``, ``labels (doc_id, quality)`` or ``benchmark (item_id, text)``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -76,7 +76,8 @@ shingles AS (
     SELECT DISTINCT doc_id, unnest([words[i:i + 1] FOR i IN range(1, greatest(len(words), 2))]) AS shingle
     FROM texts WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-shared AS (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
+shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
 links AS (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * n >= 80 * (x.n_shingles + y.n_shingles - n)),
@@ -134,7 +135,9 @@ passages AS (
     SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start,
         unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS passage
     FROM texts, (SELECT DISTINCT len(passage) AS width FROM windows)),
-hits AS (SELECT doc_id, item_id, unnest(range(start, start + len(passage))) AS word FROM passages JOIN windows USING (passage))
+hits AS (
+    SELECT doc_id, item_id, unnest(range(start, start + len(passage))) AS word
+    FROM passages JOIN windows USING (passage))
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
     n_hit > 0 AND 20 * n_hit >= n_words AS contaminated

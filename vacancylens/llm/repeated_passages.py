@@ -53,13 +53,15 @@ def remove_repeated_passages(
 
     def cut(batches):
         for batch, texts in text_batches(batches):
-            found = zip(batch["text"].to_pylist(), batch["starts"].to_pylist(), batch["stops"].to_pylist())
-            spans, kept = zip(*[_cut(text, starts or [], stops or [], whole_characters) for text, starts, stops in found])
+            found = zip(*(batch[name].to_pylist() for name in ("text", "starts", "stops")))
+            cuts = [_cut(text, starts or [], stops or [], whole_characters) for text, starts, stops in found]
+            spans, kept = zip(*cuts)
             yield {"carried": batch["carried"], "n_bytes": np.diff(texts.offsets), "spans": spans, "kept": kept}
 
     fields = StructType.fromDDL(_RESULT)
     result = map_batches(rows, cut, StructType([rows.schema["carried"], *fields]))
-    return result.select(*[F.col("carried")[name].alias(name) for name in carry if name not in fields.names], *fields.names)
+    unpacked = [F.col("carried")[name].alias(name) for name in carry if name not in fields.names]
+    return result.select(*unpacked, *fields.names)
 
 
 def repeated_spans(docs: DataFrame, length: int, bucket_size: int) -> DataFrame:
@@ -92,7 +94,8 @@ def _shared_anchors(sampled: DataFrame, scratch: Workspace) -> DataFrame:
     anchors = sampled.select("key", F.inline("anchors"))
     shared = scratch.store(anchors.groupBy("seed_hash").count().where(F.col("count") > 1).select("seed_hash"))
     by_text = anchors.join(shared, "seed_hash", "left_semi").groupBy("key")
-    return scratch.store(by_text.agg(F.sort_array(F.collect_set(F.struct("position", "start", "stop"))).alias("anchors")))
+    in_order = F.sort_array(F.collect_set(F.struct("position", "start", "stop")))
+    return scratch.store(by_text.agg(in_order.alias("anchors")))
 
 
 def _cut_suffixes(docs: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -121,7 +124,8 @@ def _sort_and_match(suffixes: DataFrame, length: int, bucket_size: int, scratch:
             yield match_bucket(pa.concat_batches(bucket), length, seed_length(length))
 
     n_buckets = max(1, math.ceil(suffixes.count() / bucket_size))
-    numbered = suffixes.select("key", "position", "leading", "trailing", F.monotonically_increasing_id().alias("serial"))
+    serial = F.monotonically_increasing_id().alias("serial")
+    numbered = suffixes.select("key", "position", "leading", "trailing", serial)
     with default_settings(suffixes.sparkSession, _SPLITTER_SAMPLE):
         return scratch.store(map_batches(numbered.repartitionByRange(n_buckets, "leading", "serial"), match, _MATCH))
 

@@ -66,7 +66,9 @@ def encode_pieces(
 def apply_edits(ids: Column, edits: Column) -> Column:
     """The ids of an alternative. Edits apply from the last to the first, which keeps their positions valid."""
     return F.aggregate(F.reverse(edits), ids, lambda current, edit: F.concat(
-        F.slice(current, 1, edit.position), edit.ids, F.slice(current, edit.position + edit.n_replaced + 1, F.size(current))
+        F.slice(current, 1, edit.position),
+        edit.ids,
+        F.slice(current, edit.position + edit.n_replaced + 1, F.size(current)),
     ))
 
 
@@ -94,7 +96,8 @@ class Decoder:
 
     def __init__(self, model: PieceModel):
         surfaces = model.surfaces(at_start=False)
-        self._size, self._unknown_id, self._spells_anything = len(surfaces), model.unknown_id, np.array(list(map(bool, surfaces)))
+        self._size, self._unknown_id = len(surfaces), model.unknown_id
+        self._spells_anything = np.array(list(map(bool, surfaces)))
         self._surfaces = pa.array(surfaces + model.surfaces(at_start=True), pa.large_binary())
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -148,7 +151,8 @@ class Segmenter:
     def _best_paths(self, words: pa.Array) -> pa.Array:
         """For each word the ``ids`` and ``score`` of its best path, and the ``gap`` to the second best."""
         lattice = Lattice(self._model, words)
-        best, second, last_edge = np.zeros(lattice.size), np.full(lattice.size, -np.inf), np.zeros(lattice.size, np.int64)
+        best, second = np.zeros(lattice.size), np.full(lattice.size, -np.inf)
+        last_edge = np.zeros(lattice.size, np.int64)
         for nodes, edges, firsts, winners in lattice.viterbi(best):
             before = best[lattice.sources[edges]]
             before[winners - edges.start] = second[lattice.sources[winners]]

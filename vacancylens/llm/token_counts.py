@@ -26,7 +26,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
         def count(texts):
             words = model.words(texts)
             counts, scores = (field.to_numpy() for field in cache.lookup(words.vocabulary).flatten())
-            return {"n_bytes": np.diff(texts.offsets), "n_tokens": words.total(counts), "score": words.total(scores, float)}
+            totals = {"n_tokens": words.total(counts), "score": words.total(scores, float)}
+            return {"n_bytes": np.diff(texts.offsets), **totals}
 
         return count
 

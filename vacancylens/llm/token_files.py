@@ -55,7 +55,8 @@ def write_token_files(
 
     n_shards = max(math.ceil(docs.count() / docs_per_shard), spark.sparkContext.defaultParallelism)
     rows = docs.select(F.col("doc_id").cast("long"), text_bytes())
-    shards = map_batches(rows.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text"), write, _SHARD)
+    ordered = rows.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    shards = map_batches(ordered, write, _SHARD)
     base = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     with default_settings(spark, RELEASE_SHUFFLES):
         shards.withColumn("base", base).write.parquet(join_path(folder, "manifest"))
