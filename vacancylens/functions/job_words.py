@@ -42,7 +42,8 @@ LEADER_NOUNS = {
 # Fields of work.
 FIELDS = {
     "data": ("donnees", "daten", "dati", "gegevens", "datos"),
-    "data platform": ("plateforme de donnees", "datenplattform", "piattaforma dati", "dataplatform", "plataforma de datos"),
+    "data platform": ("plateforme de donnees", "datenplattform", "piattaforma dati", "dataplatform",
+                      "plataforma de datos"),
     "data entry": ("saisie", "inserimento dati", "gegevensinvoer"),
     "analytics": ("analytique", "analitica"),
     "machine learning": ("ml",),
