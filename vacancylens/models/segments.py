@@ -6,6 +6,7 @@ same for any partitioning, and no segment is ever empty.
 """
 
 import json
+import logging
 import math
 from collections import Counter, defaultdict
 
@@ -17,6 +18,8 @@ from vacancylens.operators.bridge import tagged_jobs
 from vacancylens.operators.materialize import checkpoint, collect_bounded
 from vacancylens.operators.medians import medians
 
+logger = logging.getLogger(__name__)
+
 _MAX_CENTRE_ENTRIES = 1_000_000
 
 # The postings with each label in each segment. The label None stands for all of the segment's postings.
@@ -28,12 +31,14 @@ def market_segments(jobs: DataFrame, job_skills: DataFrame, k: int = 6, max_step
     postings = checkpoint(tagged_jobs(jobs.select("id", "salary_eur"), job_skills))
     baskets = checkpoint(postings.groupBy("skills").agg(F.count("*").alias("n")))
     segment, tallies = _split_until(baskets, k)
-    for _ in range(max_steps if len(tallies) > 1 else 0):
+    for step in range(max_steps if len(tallies) > 1 else 0):
         nearest = _nearest_centre(tallies)
         moved = _tally(baskets, nearest)
         if moved == tallies or len(moved) < len(tallies):
             break
         segment, tallies = nearest, moved
+        if step + 1 == max_steps:
+            logger.warning("postings were still changing segments after %d steps", max_steps)
 
     own_distance = [F.when(F.col("segment") == number, _squared_distance(tally)) for number, tally in tallies.items()]
     return postings.withColumns({"n_skills": F.array_size("skills"), "segment": segment}).withColumn(

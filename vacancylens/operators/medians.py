@@ -41,7 +41,12 @@ def pooled_medians(counts: DataFrame, members: DataFrame, keys: Sequence[str]) -
     each cell of each group: sign 1 adds the cell's rows to the group and -1 takes them out again. A group that is left
     without rows is not returned. Both inputs are read twice, so costly ones should be checkpointed.
     """
-    return _pick_median(_pooled_values(counts, members, keys, lambda bands: _middle_bands(bands, keys)), keys)
+    return _pick_median(pooled_middle_values(counts, members, keys), keys)
+
+
+def pooled_middle_values(counts: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(keys, n_rows, n_values, value, n, n_up_to)`` near each pooled group's middle; ``n_up_to`` is the top rank."""
+    return _pooled_values(counts, members, keys, lambda bands: _middle_bands(bands, keys))
 
 
 def pooled_values_at(counts: DataFrame, members: DataFrame, keys: Sequence[str], ranks: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Folder operations on whatever file system Spark itself would use for a path."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -55,14 +57,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which outlives any executor.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes when Python exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="vacancylens-"))
+        context.setCheckpointDir(configured or _folder_for_this_process())
     return context.getCheckpointDir()
 
 
@@ -84,6 +86,12 @@ def temporary_work_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+def _folder_for_this_process() -> str:
+    folder = tempfile.mkdtemp(prefix="vacancylens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
