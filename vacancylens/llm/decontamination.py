@@ -16,7 +16,10 @@ from vacancylens.llm.workspace import Workspace, scratch_tables, store_result
 from vacancylens.operators.materialize import broadcast_if_small, collect_bounded
 
 # A word is a run of ASCII letters, digits and non-ASCII characters.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+
+# Every text has the empty shingle once, which carries its number of words out of the one pass over the corpus.
+_EMPTY_WIDTH = 0
 
 
 def find_contamination(
@@ -34,31 +37,34 @@ def find_contamination(
     texts = docs.select(row_key(), "text")
     with scratch_tables(docs.sparkSession) as scratch:
         windows = scratch.store(_windows(benchmark, window_words))
-        places = _candidate_places(texts, windows, shingle_words, scratch)
+        wanted = _window_shingles(windows, shingle_words)
+        seen = scratch.store(_shingles_in_texts(texts, wanted, shingle_words))
+        places = _candidate_places(seen, scratch.store(_prefixes(wanted, seen)))
         occurrences = scratch.store(_passages(texts, places).join(windows, "words").drop("words"))
-        hits = store_result(_hits_by_text(occurrences), "contamination")
 
-    n_words, n_hit = F.col("n_words"), F.coalesce("n_hit", F.lit(0))
-    n_matches = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0))
-    counted = texts.select("key", n_matches.cast("long").alias("n_words"))
-    return counted.join(hits, "key", "left").select(
-        "key",
-        "key.doc_id",
-        n_words,
-        n_hit.alias("n_hit"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        ((n_hit > 0) & (100 * n_hit >= min_hit_pct * n_words)).alias("contaminated"),
-    )
+        n_hit = F.coalesce("n_hit", F.lit(0))
+        overlap = seen.where(F.col("width") == _EMPTY_WIDTH).join(_hits_by_text(occurrences), "key", "left").select(
+            "key",
+            "key.doc_id",
+            F.col("n_words").cast("long"),
+            n_hit.alias("n_hit"),
+            F.coalesce("item_ids", F.array()).alias("item_ids"),
+            ((n_hit > 0) & (100 * n_hit >= min_hit_pct * F.col("n_words").cast("long"))).alias("contaminated"),
+        )
+        return store_result(overlap, "contamination")
 
 
 def _words() -> Column:
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
+    """One translation lowers the letters and blanks the separators. Splitting at a space then needs no regex."""
+    text = F.coalesce("text", F.lit(""))
+    plain = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(plain, " "), "").alias("words")
 
 
-def _starts(width: Column | int) -> Column:
+def _starts(width: Column) -> Column:
     """A row for each place, from 0, at which ``width`` of the ``words`` fit."""
-    return F.explode(F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width)))
+    last = F.when(width == _EMPTY_WIDTH, 0).when(F.size("words") >= width, F.size("words") - width)
+    return F.explode(F.sequence(F.lit(0), last))
 
 
 def _shingle(start: str, width: Column, max_width: int) -> Column:
@@ -74,27 +80,42 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return windows.groupBy("words").agg(F.collect_set("item_id").alias("item_ids"))
 
 
-def _candidate_places(texts: DataFrame, windows: DataFrame, shingle_words: int, scratch: Workspace) -> DataFrame:
-    """For each text, the distinct ``places (start, length)`` at which a window's rarest shingle fits."""
+def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
+    """``(words, width, offset, shingle)`` for each shingle of each window. A short window is one narrower shingle."""
     width = F.col("width")
-    windows = windows.withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
-    widths = [row.width for row in collect_bounded(windows.select(width).distinct(), shingle_words, "shingle widths")]
-    wanted = windows.withColumn("offset", _starts(width))
-    wanted = wanted.select("words", "offset", _shingle("offset", width, shingle_words).alias("shingle"))
-
-    shingled = texts.select("key", _words()).withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-    shingled = shingled.withColumn("position", _starts(width)).select(
-        "key", F.size("words").alias("n_words"), "position", _shingle("position", width, shingle_words).alias("shingle")
+    placed = windows.withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
+    placed = placed.withColumn("offset", _starts(width))
+    return placed.select("words", width, "offset", _shingle("offset", width, shingle_words).alias("shingle"))
+
+
+def _shingles_in_texts(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """``(key, n_words, width, position, shingle)`` for the empty shingle and every occurrence of a wanted one."""
+    width = F.col("width")
+    widths = [row.width for row in collect_bounded(wanted.select(width).distinct(), shingle_words, "shingle widths")]
+    placed = texts.select("key", _words()).withColumn("width", F.explode(F.lit([_EMPTY_WIDTH, *widths])))
+    shingled = placed.withColumn("position", _starts(width)).select(
+        "key",
+        F.size("words").alias("n_words"),
+        width,
+        "position",
+        _shingle("position", width, shingle_words).alias("shingle"),
     )
-    seen = scratch.store(shingled.join(broadcast_if_small(wanted.select("shingle").distinct()), "shingle", "left_semi"))
+    lookup = broadcast_if_small(wanted.select("shingle", F.lit(True).alias("wanted")).distinct())
+    return shingled.join(lookup, "shingle", "left").where(F.col("wanted") | (width == _EMPTY_WIDTH)).drop("wanted")
+
 
+def _prefixes(wanted: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct ``(shingle, offset, length)`` of the windows' rarest shingles."""
     ranked = wanted.join(seen.groupBy("shingle").count(), "shingle", "left").fillna(0, "count")
     rarest = ranked.groupBy("words").agg(F.min(F.struct("count", "shingle", "offset")).alias("rarest"))
-    prefixes = rarest.select("rarest.shingle", "rarest.offset", F.size("words").alias("length")).distinct()
+    return rarest.select("rarest.shingle", "rarest.offset", F.size("words").alias("length")).distinct()
 
+
+def _candidate_places(seen: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """For each text, the distinct ``places (start, length)`` at which a window's rarest shingle fits."""
     start = F.col("position") - F.col("offset")
     fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
-    fitting = seen.join(scratch.store(prefixes), "shingle").where(fits)
+    fitting = seen.join(prefixes, "shingle").where(fits)
     return fitting.groupBy("key").agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("places"))
 
 
