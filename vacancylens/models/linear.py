@@ -17,15 +17,16 @@ from vacancylens.operators.materialize import checkpoint
 
 HELD_OUT_SHARE = 0.2
 
-# Hashed terms share this many coefficients. A corpus with many more distinct terms is better served by more.
-HASH_FEATURES = 2**18
+# Hashed terms share this many coefficients, all of which every iteration sends to every task. A corpus with many more
+# distinct terms is better served by more.
+HASH_FEATURES = 2**16
 
 # The columns in which scored rows say how the fit went.
 FIT_COLUMNS = ("n_iterations", "converged")
 
-# A fit ends when the loss has all but stopped falling. The limit on iterations only guards against a runaway.
+# A fit ends when twenty iterations have lowered the loss by less than the tolerance. The limit only stops a runaway.
 _MAX_ITERATIONS = 1_000
-_FIT = {"tol": 1e-6, "maxIter": _MAX_ITERATIONS, "standardization": False}
+_FIT = {"tol": 1e-4, "maxIter": _MAX_ITERATIONS, "standardization": False}
 _ROWS_PER_TASK = 100_000
 
 
