@@ -41,8 +41,10 @@ class TextEncoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.largest_id = max(tokenizer.get_vocab().values())
-        self._cache = WordCache(lambda pieces: self._encode_each(Texts.of(pieces)))
+        vocabulary = tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        # A byte-level vocabulary spells each byte as one character.
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
         # An added token ends the text before it, so white space there is grouped as at the end of a text.
@@ -54,6 +56,7 @@ class TextEncoder:
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
             and not any(len(self._token_starts(Texts.of(pa.array([token.content + "x"])))) for token in added)
         )
+        self._cache = WordCache(lambda pieces: self._encode_pieces(Texts.of(pieces)), max_bytes=32 << 20)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that divide them."""
@@ -63,6 +66,17 @@ class TextEncoder:
         ids, offsets = list_parts(self._cache.lookup(pieces.vocabulary).take(pieces.ids))
         return ids, offsets[pieces.offsets]
 
+    def _encode_pieces(self, pieces: Texts) -> pa.Array:
+        """A text costs the library more than a word does, so pieces that start with a space are encoded in runs."""
+        starts, padded = pieces.offsets[1:-1], Texts(np.pad(pieces.data, (0, 1)), pieces.offsets)
+        is_spaced = (padded.data[starts] == ord(" ")) & padded.mask(self._visible)[starts + 1]
+        joins = np.flatnonzero(is_spaced & (pieces.offsets[2:] > starts + 1)) + 1
+        ids, _ = list_parts(self._encode_each(Texts(pieces.data, np.delete(pieces.offsets, joins))))
+        token_offsets = offsets_of(self._token_bytes[ids])
+        if token_offsets[-1] != len(pieces.data):
+            return self._encode_each(pieces)
+        return list_array(ids, np.searchsorted(token_offsets, pieces.offsets))
+
     def _encode_each(self, texts: Texts) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts.strings(), add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
