@@ -103,6 +103,8 @@ def test_commands_run_the_study_step_by_step(pages, warehouse, capsys):
     for command in ("reports", "extracts", "summary"):
         assert cli.main([command, warehouse.folder]) == 0
     assert "pct_remote_italy" in capsys.readouterr().out
+    assert cli.main(["query", "kpi_country_medians", warehouse.path("tables")]) == 0
+    assert "46800" in capsys.readouterr().out
     assert summary_of(warehouse) == SUMMARY
 
 

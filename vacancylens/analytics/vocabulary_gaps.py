@@ -5,10 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.analytics.skills import skill_coverage
-from vacancylens.functions.text import words
+from vacancylens.functions.text import or_empty, words
 from vacancylens.operators.bridge import flag_tagged
 from vacancylens.operators.joins import with_totals
+from vacancylens.operators.materialize import checkpoint
 
 
 def dictionary_gap_terms(
@@ -20,13 +20,16 @@ def dictionary_gap_terms(
     """
     # Descriptions are shuffled by id for the join in any case. Saying so spreads the splitting of small tables too.
     postings = flag_tagged(jobs.select("id", "description").repartition("id"), job_skills)
-    occurrences = postings.select("has_skill", F.explode(F.array_distinct(words("description"))).alias("word"))
-    counts = occurrences.groupBy("word").agg(
+    # Every posting also counts for the null word, whose row gives the totals.
+    own_words = F.array_append(F.array_distinct(words(or_empty("description"))), None)
+    occurrences = postings.select("has_skill", F.explode(own_words).alias("word"))
+    counts = checkpoint(occurrences.groupBy("word").agg(
         F.count("*").alias("n_postings"), F.count_if("has_skill").alias("n_tagged")
-    )
+    ))
+    totals = counts.where(F.col("word").isNull()).drop("word").toDF("total_jobs", "n_with_skill")
     known = skill_terms.select(F.explode(words("term")).alias("word")).distinct()
-    candidates = counts.where((F.col("n_postings") >= min_postings) & (F.col("n_tagged") > 0))
-    candidates = with_totals(candidates.join(known, "word", "left_anti"), skill_coverage(jobs, job_skills))
+    candidates = counts.dropna().where((F.col("n_postings") >= min_postings) & (F.col("n_tagged") > 0))
+    candidates = with_totals(candidates.join(known, "word", "left_anti"), totals)
 
     # Products of counts outgrow both bigint and double, and the threshold is compared exactly.
     observed = F.col("n_tagged").cast("decimal(19,0)") * F.col("total_jobs")
