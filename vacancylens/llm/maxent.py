@@ -3,7 +3,7 @@
 The softmax is factored by nested word classes: a word's probability is that of its class, times that of its subclass
 within the class, and so on. Each factor is a softmax over at most ``BRANCHES`` members. Its logits are the members' log
 frequencies plus one row of weights for each feature of the context, found by hashing the feature with the class. All
-features choose the top class. Within a class there are fewer examples to learn from, and only the first feature is used.
+features choose the top class. Within a class there is less to learn from, and only the first feature is used.
 """
 
 import heapq
@@ -67,7 +67,7 @@ def context_features(outcomes: np.ndarray, offsets: np.ndarray, patterns: Sequen
 
 
 class Softmaxes:
-    """Choices of ``seats`` within their classes, given features. The number of rows of ``weights`` is a power of two."""
+    """Choices of ``seats`` within their classes, given features. ``weights`` has a power of two of rows."""
 
     def __init__(self, classes: WordClasses, weights: np.ndarray, seats: np.ndarray, features: np.ndarray):
         in_class = seats // BRANCHES
@@ -116,7 +116,8 @@ class AdaGrad:
     """
 
     def __init__(self, classes: WordClasses, weights: np.ndarray, n_steps: np.ndarray, learning_rate: float):
-        self.weights, self.n_steps = weights.copy(), n_steps.astype(float)
+        # A plain copy of an unpickled array would keep a dtype object that sends ``np.add.at`` down its slow path.
+        self.weights, self.n_steps = weights.astype(np.float32, order="C"), n_steps.astype(float)
         self._classes, self._rate, self._random = classes, learning_rate, np.random.default_rng(0)
 
     def step(self, outcomes: np.ndarray, features: np.ndarray) -> None:
