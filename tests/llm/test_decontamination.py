@@ -34,8 +34,8 @@ def plain_overlap(texts, items):
         yield doc_id, len(words), len(hit), sorted(found - {None}), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
-def test_overlap_equals_a_sliding_comparison(spark, many_partitions, monkeypatch, max_broadcast_bytes):
+@pytest.mark.parametrize("max_broadcast_bytes, filter_blocks", [(1 << 20, 1 << 20), (0, 1)])
+def test_overlap_equals_a_sliding_comparison(spark, many_partitions, monkeypatch, max_broadcast_bytes, filter_blocks):
     monkeypatch.setattr(
         decontamination, "broadcast_if_small", lambda rows: broadcast_if_small(rows, max_broadcast_bytes)
     )
@@ -52,7 +52,7 @@ def test_overlap_equals_a_sliding_comparison(spark, many_partitions, monkeypatch
     texts = [
         *ODD_TEXTS, "b a " * 20, *(f"{excerpt()} {prose(-n, rng.randrange(300))} {excerpt()}" for n in range(100, 250))
     ]
-    overlap = find_contamination(documents(spark, texts), benchmark(spark, items))
+    overlap = find_contamination(documents(spark, texts), benchmark(spark, items), filter_blocks=filter_blocks)
     assert as_tuples(overlap, *COLUMNS) == list(plain_overlap(texts, items))
 
 

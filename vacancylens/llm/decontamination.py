@@ -4,9 +4,13 @@ Each window of a benchmark item is a set of shingles, ordered by their rarity in
 window contains all of them, so the necessary prefix is the rarest one, and only that is joined. Its offset in the
 window fixes where the window would start, and that must leave room for the whole window inside the text. The words at
 the places that remain are then compared with the windows exactly.
+
+The shingles of the corpus pass a Bloom filter of fixed size as they are made, so they are not shuffled, however large
+the benchmark is. What the filter lets through in error finds no partner in the join.
 """
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +25,17 @@ _SEPARATORS = "".join(character for character in map(chr, range(128)) if not cha
 # Every text has the empty shingle once, which carries its number of words out of the one pass over the corpus.
 _EMPTY_WIDTH = 0
 
+# A shingle sets this many bits in one 64-bit block of the filter.
+_FILTER_BITS = 4
+
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_hit_pct: int = 5, shingle_words: int = 4
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 13,
+    min_hit_pct: int = 5,
+    shingle_words: int = 4,
+    filter_blocks: int = 1 << 20,
 ) -> DataFrame:
     """``(key, doc_id, n_words, n_hit, item_ids, contaminated)`` for a benchmark of ``(item_id, text)``.
 
@@ -32,13 +44,16 @@ def find_contamination(
     items of those windows. A text is contaminated if it has hits and they are at least ``min_hit_pct`` percent of it.
 
     An item without words matches nothing. One without an id gives hits but is not listed. Repeated items count once.
-    ``shingle_words`` affects only the speed.
+    A null text has no words.
+
+    ``shingle_words`` and ``filter_blocks`` affect only the speed. The latter bounds the rows of the broadcast filter.
+    With one block for every five words of the benchmark, about one unwanted shingle in a hundred gets through.
     """
     texts = docs.select(row_key(), "text")
     with scratch_tables(docs.sparkSession) as scratch:
         windows = scratch.store(_windows(benchmark, window_words))
         wanted = _window_shingles(windows, shingle_words)
-        seen = scratch.store(_shingles_in_texts(texts, wanted, shingle_words))
+        seen = scratch.store(_shingles_in_texts(texts, wanted, shingle_words, filter_blocks))
         places = _candidate_places(seen, scratch.store(_prefixes(wanted, seen)))
         occurrences = scratch.store(_passages(texts, places).join(windows, "words").drop("words"))
 
@@ -88,8 +103,16 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     return placed.select("words", width, "offset", _shingle("offset", width, shingle_words).alias("shingle"))
 
 
-def _shingles_in_texts(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """``(key, n_words, width, position, shingle)`` for the empty shingle and every occurrence of a wanted one."""
+def _filter_place(n_blocks: int) -> tuple[Column, Column]:
+    """The block of the filter in which a ``shingle`` lies, and the mask of its bits there."""
+    places = [F.shiftright("shingle", 6 * step).bitwiseAND(63).cast("int") for step in range(_FILTER_BITS)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    return F.pmod(F.shiftright("shingle", 6 * _FILTER_BITS), F.lit(n_blocks)).alias("block"), mask
+
+
+def _shingles_in_texts(texts: DataFrame, wanted: DataFrame, shingle_words: int, filter_blocks: int) -> DataFrame:
+    """``(key, n_words, width, position, shingle)`` for the empty shingle, all wanted ones and a few others."""
     width = F.col("width")
     widths = [row.width for row in collect_bounded(wanted.select(width).distinct(), shingle_words, "shingle widths")]
     placed = texts.select("key", _words()).withColumn("width", F.explode(F.lit([_EMPTY_WIDTH, *widths])))
@@ -100,8 +123,10 @@ def _shingles_in_texts(texts: DataFrame, wanted: DataFrame, shingle_words: int)
         "position",
         _shingle("position", width, shingle_words).alias("shingle"),
     )
-    lookup = broadcast_if_small(wanted.select("shingle", F.lit(True).alias("wanted")).distinct())
-    return shingled.join(lookup, "shingle", "left").where(F.col("wanted") | (width == _EMPTY_WIDTH)).drop("wanted")
+    block, mask = _filter_place(filter_blocks)
+    bloom = F.broadcast(wanted.groupBy(block).agg(F.bit_or(mask).alias("bits")))
+    passes = (F.col("bits").bitwiseAND(mask) == mask) | (width == _EMPTY_WIDTH)
+    return shingled.select("*", block).join(bloom, "block", "left").where(passes).drop("block", "bits")
 
 
 def _prefixes(wanted: DataFrame, seen: DataFrame) -> DataFrame:
@@ -115,7 +140,7 @@ def _candidate_places(seen: DataFrame, prefixes: DataFrame) -> DataFrame:
     """For each text, the distinct ``places (start, length)`` at which a window's rarest shingle fits."""
     start = F.col("position") - F.col("offset")
     fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
-    fitting = seen.join(prefixes, "shingle").where(fits)
+    fitting = seen.where(F.col("width") != _EMPTY_WIDTH).join(prefixes, "shingle").where(fits)
     return fitting.groupBy("key").agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("places"))
 
 
