@@ -38,9 +38,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes that occurs again, count ``n_chars`` anew, and drop what has no text left."""
+    """Cut every passage of 400 bytes, or of over 50 words, that occurs again, and drop what has no text left.
+
+    Fifty words of prose often have fewer than 400 bytes, and some scripts have no spaces, so both lengths are needed.
+    ``n_chars`` is counted anew.
+    """
     rows = spread(docs).select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    cut = remove_repeated_passages(rows, whole_characters=True, carry=["row"]).where(F.octet_length("kept") > 0)
+    cut = remove_repeated_passages(rows, whole_characters=True, carry=["row"], n_words=51)
+    cut = cut.where(F.octet_length("kept") > 0)
     docs = cut.select(F.col("row").withField("text", F.col("kept").cast("string")).alias("row")).select("row.*")
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -51,13 +51,17 @@ def test_token_queries_agree_with_the_library_and_each_other(spark, data_root):
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
-    clean, copied, passage, left, right = (prose(seed, 200) for seed in range(5))
+    clean, copied, passage, left, right, before, after = (prose(seed, 200) for seed in range(7))
+    brief = " ".join(f"w{number}" for number in range(51))
     folder = write_dataset(spark, tmp_path, [
         (1, clean), (2, "too short"), (3, None), (4, copied), (4, copied), (5, copied + " again"), (None, prose(9, 50)),
         (6, f"{left}<{passage}>"), (7, f"[{passage}]{right}"), (8, f"{prose(8, 100)} {ITEM}"),
+        (9, f"{before} {brief}"), (10, f"{brief} {after}"),
     ])
     corpus = decode_pieces(corpus_pipeline.run(spark, folder), tokenizer_path(queries.PIECE_MODEL))
-    assert as_tuples(corpus, "doc_id", "text") == [(1, clean), (4, copied), (6, f"{left}<>"), (7, f"[]{right}")]
+    assert as_tuples(corpus, "doc_id", "text") == [
+        (1, clean), (4, copied), (6, f"{left}<>"), (7, f"[]{right}"), (9, f"{before} "), (10, f" {after}")
+    ]
 
 
 @pytest.mark.parametrize("name, kept", [

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -17,11 +18,22 @@ from vacancylens.llm.suffix_sort import SortedStrings
 from vacancylens.llm.words import Texts
 
 
-def plain_removal(texts, length):
+def word_runs(text, n_words):
+    words = list(re.finditer(rb"[^\x20\x09-\x0D]+", text)) if n_words else []
+    spelled = [word[0] for word in words]
+    for first, last in zip(range(len(words)), range((n_words or 1) - 1, len(words))):
+        yield b" ".join(spelled[first : last + 1]), slice(words[first].start(), words[last].end())
+
+
+def plain_removal(texts, length, n_words=None):
     encoded = [(text or "").encode() for text in texts]
     seen = Counter(text[start : start + length] for text in encoded for start in range(len(text) - length + 1))
+    seen_runs = Counter(run for text in encoded for run, _ in word_runs(text, n_words))
     for text in encoded:
         removed = np.zeros(len(text), bool)
+        for run, place in word_runs(text, n_words):
+            if seen_runs[run] > 1:
+                removed[place] = True
         for start in range(len(text) - length + 1):
             if seen[text[start : start + length]] > 1:
                 removed[start : start + length] = True
@@ -35,7 +47,7 @@ def plain_removal(texts, length):
 
 def assert_plain(spark, texts, length, **options):
     result = by_id(remove_repeated_passages(documents(spark, texts), length, **options))
-    for number, expected in enumerate(plain_removal(texts, length)):
+    for number, expected in enumerate(plain_removal(texts, length, options.get("n_words"))):
         assert result[number] == {"doc_id": number, **expected}
 
 
@@ -68,6 +80,17 @@ def test_odd_texts_and_passages_at_the_length_limit(spark):
     assert_plain(spark, [*texts, long[1000:1300], long[1300:1600]], 400)
 
 
+def test_runs_of_short_words_at_the_word_limit(spark):
+    exact, short = ([f"{letter}{number}" for number in range(size)] for letter, size in (("é", 51), ("b", 50)))
+    texts = [
+        f"{prose(seed, seed)} {gap.join(run)} {prose(-seed - 0.5, 9)}"
+        for seed, (run, gap) in enumerate([(exact, " "), (exact, "\n "), (short, " "), (short, " ")])
+    ]
+    assert [bool(row["spans"]) for row in plain_removal(texts, 400, 51)] == [True, True, False, False]
+    assert not any(row["spans"] for row in plain_removal(texts, 400))
+    assert_plain(spark, [*texts, *ODD_TEXTS, "o " * 51, "u " * 52], 400, n_words=51)
+
+
 def test_periodic_text_needs_only_a_few_suffixes():
     sample = sample_suffixes(Texts.of(pa.array(["a" * 100_000, "ab c" * 25_000])), 400)
     assert len(sample["anchors"].flatten()) <= 8

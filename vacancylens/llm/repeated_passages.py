@@ -7,7 +7,8 @@
 4. Windows that may continue across a boundary go through the same sort in the other reading direction. The few that
    touch a boundary there too are written out and compared whole.
 
-Hashes only ever rule matches out; every match is decided on the bytes.
+Hashes only ever rule matches out; every match is decided on the bytes. Passages that are measured in words go through
+the same steps, with the codes of their words (``word_codes``) in place of the text.
 """
 
 import math
@@ -24,6 +25,7 @@ from vacancylens.llm.arrays import list_parts, owners
 from vacancylens.llm.suffix_sampling import SAMPLE_FIELDS, sample_suffixes, seed_length
 from vacancylens.llm.suffix_sort import match_bucket
 from vacancylens.llm.tasks import map_batches, map_texts, row_key, text_batches, text_bytes
+from vacancylens.llm.word_codes import CODE_BYTES, spans_in_text, word_codes
 from vacancylens.llm.workspace import Workspace, scratch_tables, store_result
 from vacancylens.session import default_settings
 
@@ -41,21 +43,30 @@ def remove_repeated_passages(
     whole_characters: bool = False,
     carry: Sequence[str] = ("doc_id",),
     bucket_size: int = 30_000,
+    n_words: int | None = None,
 ) -> DataFrame:
     """The ``carry`` columns with ``n_bytes``, the removed byte ``spans`` and the ``kept`` bytes of each UTF-8 text.
 
     A byte is removed if it lies in a window of ``length`` bytes that also starts anywhere else: in another text, in the
     same one, or in a repeated row. No occurrence is spared. Spans are maximal and ordered, and ``stop`` is exclusive.
     With ``whole_characters`` they are widened to the characters they touch, so that ``kept`` is valid UTF-8.
+
+    With ``n_words``, at least 8, every run of so many words that also starts anywhere else is removed as well, however
+    few bytes it has and whatever white space lies between its words. Both kinds are judged on the input. A null text
+    is empty.
     """
-    carried = F.struct(*carry).alias("carried")
-    rows = docs.select(carried, row_key(), text_bytes()).join(repeated_spans(docs, length, bucket_size), "key", "left")
+    keyed = docs.select(row_key(), text_bytes())
+    rows = docs.select(F.struct(*carry).alias("carried"), row_key(), text_bytes())
+    rows = rows.join(repeated_spans(keyed, length, bucket_size), "key", "left")
+    if n_words:
+        coded = map_texts(keyed, lambda: word_codes, "codes binary", ["key"]).toDF("key", "text")
+        runs = repeated_spans(coded, CODE_BYTES * n_words, bucket_size)
+        rows = rows.join(runs.toDF("key", "code_starts", "code_stops"), "key", "left")
 
     def cut(batches):
         for batch, texts in text_batches(batches):
-            found = zip(*(batch[name].to_pylist() for name in ("text", "starts", "stops")))
-            cuts = [_cut(text, starts or [], stops or [], whole_characters) for text, starts, stops in found]
-            spans, kept = zip(*cuts)
+            found = batch.drop_columns(["key", "carried"]).to_pylist()
+            spans, kept = zip(*(_cut(row["text"], _found_spans(row), whole_characters) for row in found))
             yield {"carried": batch["carried"], "n_bytes": np.diff(texts.offsets), "spans": spans, "kept": kept}
 
     fields = StructType.fromDDL(_RESULT)
@@ -65,10 +76,10 @@ def remove_repeated_passages(
 
 
 def repeated_spans(docs: DataFrame, length: int, bucket_size: int) -> DataFrame:
-    """``(key, starts, stops)`` for the texts with a repeat: spans, ordered but overlapping, that cover all of them."""
+    """``(key, starts, stops)`` for each ``(key, text)`` with repeats: ordered, overlapping spans that cover them."""
     seed = seed_length(length)
     with scratch_tables(docs.sparkSession) as scratch:
-        sampled = map_texts(docs, lambda: lambda texts: sample_suffixes(texts, length), SAMPLE_FIELDS, [row_key()])
+        sampled = map_texts(docs, lambda: lambda texts: sample_suffixes(texts, length), SAMPLE_FIELDS, ["key"])
         sampled = scratch.store(sampled)
         suffixes = scratch.store(_cut_suffixes(docs, _shared_anchors(sampled, scratch)))
         forward = _sort_and_match(suffixes, length, bucket_size, scratch)
@@ -115,7 +126,7 @@ def _cut_suffixes(docs: DataFrame, anchors: DataFrame) -> DataFrame:
 
     bounds = ("position", "start", "stop")
     anchors = anchors.select("key", *[f"anchors.{name}" for name in bounds])
-    return map_batches(docs.select(row_key(), text_bytes()).join(anchors, "key"), cut, _SUFFIX)
+    return map_batches(docs.join(anchors, "key"), cut, _SUFFIX)
 
 
 def _sort_and_match(suffixes: DataFrame, length: int, bucket_size: int, scratch: Workspace) -> DataFrame:
@@ -143,10 +154,16 @@ def _equal_open_windows(matches: DataFrame, length: int) -> DataFrame:
     return windows.withColumn("n_equal", n_equal).where(F.col("n_equal") > 1)
 
 
-def _cut(text: bytes, starts: list[int], stops: list[int], whole_characters: bool) -> tuple[list[tuple], bytes]:
+def _found_spans(row: dict) -> list[tuple[int, int]]:
+    """A row's spans of both kinds, as ordered bytes of its text."""
+    in_bytes, in_codes = (list(zip(row.get(f"{of}starts") or [], row.get(f"{of}stops") or [])) for of in ("", "code_"))
+    return sorted(in_bytes + spans_in_text(row["text"], in_codes))
+
+
+def _cut(text: bytes, found: list[tuple[int, int]], whole_characters: bool) -> tuple[list[tuple], bytes]:
     """Merge ordered spans, and join what lies between them."""
     spans = []
-    for start, stop in zip(starts, stops):
+    for start, stop in found:
         while whole_characters and start > 0 and text[start] & 0xC0 == 0x80:
             start -= 1
         while whole_characters and stop < len(text) and text[stop] & 0xC0 == 0x80:
