@@ -124,8 +124,10 @@ def _typed_fields(posting: Column) -> dict[str, Column]:
 
 def _text(value: Column) -> Column:
     """A JSON value as text. Spark would spell 10.0 as '10', which as an id is another posting's."""
+    text = value.cast("string")
     lost_fraction = F.schema_of_variant(value).endswith(",0)") & value.try_cast("bigint").isNotNull()
-    return F.concat(value.cast("string"), F.when(lost_fraction, ".0").otherwise(""))
+    # Asking for a value's type is slow. Numbers start with '-' or a digit, which sort before ':'.
+    return F.when((text < ":") & lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
 def _name_part(group: int) -> Column:
