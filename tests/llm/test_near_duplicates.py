@@ -87,6 +87,14 @@ def test_null_and_repeated_ids(spark):
     ]
 
 
+def test_an_id_with_two_texts_joins_the_groups_of_their_exact_copies(spark):
+    first, second = prose(1, 100), prose(2, 100)
+    rows = [(1, first), (2, second), (5, first), (5, second), (7, second)]
+    assert as_tuples(near_duplicates(documents(spark, rows)), "doc_id", "component_id") == [
+        (doc_id, 1) for doc_id, _ in rows
+    ]
+
+
 def test_empty_table(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
 

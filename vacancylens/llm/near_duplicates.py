@@ -40,7 +40,8 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_size: i
     with scratch_tables(docs.sparkSession) as scratch:
         sketches = scratch.store(map_texts(docs, lambda: lambda texts: _sketch(texts, minhash), _SKETCH, [row_key()]))
         is_linkable = (F.col("n_shingles") > 0) & F.col("key.doc_id").isNotNull()
-        sets = sketches.where(is_linkable).groupBy("fingerprint").agg(
+        linkable = sketches.where(is_linkable)
+        sets = linkable.groupBy("fingerprint").agg(
             F.min("key").alias("key"), *[F.first(name).alias(name) for name in ("n_shingles", "signature", "buckets")]
         )
         sets = scratch.store(sets.withColumn("doc_id", F.col("key.doc_id")))
@@ -50,7 +51,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_size: i
             return scratch.store(_confirm(candidates.join(docs.select(row_key(), text_bytes()), "key"), minhash))
 
         followers = _followers(sets, scratch)
-        stars = star_components(links(_pivot_tiles(followers)))
+        stars = star_components(links(_pivot_tiles(followers)).union(_shared_id_links(linkable, sets, scratch)))
         stars = star_components(links(_remaining_tiles(followers, stars, block_size, scratch)).union(stars))
 
         groups = sets.join(stars, F.col("doc_id") == F.col("node"), "left")
@@ -79,6 +80,13 @@ def _sketch(texts: Texts, minhash: MinHash) -> Columns:
     }
 
 
+def _shared_id_links(sketches: DataFrame, sets: DataFrame, scratch: Workspace) -> DataFrame:
+    """Links ``(a, b)`` from an id with several texts to the ids into which those texts were folded."""
+    texts = sketches.select(F.col("key.doc_id").alias("a"), "fingerprint")
+    shared = scratch.store(texts.groupBy("a").count().where(F.col("count") > 1).select("a"))
+    return texts.join(shared, "a", "left_semi").join(sets, "fingerprint").select("a", F.col("doc_id").alias("b"))
+
+
 def _followers(sets: DataFrame, scratch: Workspace) -> DataFrame:
     """The members of every bucket other than its ``pivot``, the smallest id."""
     weight = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)).alias("weight")
