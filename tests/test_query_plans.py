@@ -118,6 +118,19 @@ def test_a_lookup_is_broadcast_only_if_small_and_else_its_hot_key_is_split(skewe
     assert "skew=true" in executed_plan(skewed_bridge.join(broadcast_if_small(lookup, max_bytes=1_000), "job_id"))
 
 
+@pytest.mark.parametrize("value, row_bytes", [
+    ("cast(null AS string)", 24),
+    ("repeat('é', 50)", 124),
+    ("named_struct('a.b', array('xy', null))", 50),
+    ("map('key', array(1, 2))", 75),
+])
+def test_a_lookup_is_measured_with_its_nulls_and_nested_values(spark, executed_plan, value, row_bytes):
+    lookup = spark.range(10, numPartitions=1).withColumn("value", F.expr(value))
+    for max_bytes, is_broadcast in ((10 * row_bytes, True), (10 * row_bytes - 1, False)):
+        plan = executed_plan(spark.range(20).join(broadcast_if_small(lookup, max_bytes), "id"))
+        assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
 def test_collecting_more_rows_than_expected_is_an_error(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 3 rows"):

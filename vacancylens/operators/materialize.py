@@ -4,16 +4,19 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from vacancylens.session import default_settings
 from vacancylens.sources.files import shared_folder
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# In a row, every value takes this much, even a null. Texts and nested values take their content besides.
+_SLOT_BYTES = 8
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where losing an executor cannot harm them."""
@@ -40,7 +43,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     all. If not, both sides reach the join as plain shuffles, the shape in which adaptive execution splits hot keys.
     """
     stored = checkpoint(rows)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = stored.agg(F.sum(_size(F.struct("*"), stored.schema))).first()[0] or 0
     return F.broadcast(stored) if size <= max_bytes else stored
 
 
@@ -63,3 +66,19 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores. Large scans stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def _size(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in memory, from its type and its lengths alone."""
+    if isinstance(kind, StructType):
+        content = sum((_size(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, MapType):
+        content = _size(F.map_keys(value), ArrayType(kind.keyType))
+        content += _size(F.map_values(value), ArrayType(kind.valueType))
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda total, element: total + _size(element, kind.elementType))
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    else:
+        return F.lit(_SLOT_BYTES)
+    return F.coalesce(content, F.lit(0)) + _SLOT_BYTES
