@@ -8,6 +8,8 @@ from datetime import date
 from tests.builders import by_key, jobs_table, table, values
 from vacancylens.analytics.employers import LEGAL_FORMS, company_name_clusters, top_employers
 from vacancylens.analytics.titles import canonical_job_titles, demand_and_pay_by_role, titles_by_terms
+from vacancylens.operators.materialize import local_table
+from vacancylens.operators.spelling import meant_words
 from vacancylens.schemas import TITLE_TERMS
 from vacancylens.sources.dataset import read_table
 
@@ -121,6 +123,48 @@ def test_the_term_with_the_highest_priority_and_most_words_wins(spark):
     assert {title: (row.role, row.seniority) for title, row in by_key(titles, "title").items()} == expected
 
 
+def test_slips_and_compounds_count_as_role_words_but_never_as_levels(spark):
+    terms = [
+        (1, "role", "any", "analyst", 10), (2, "role", "data", "Analyste données", 20),
+        (3, "role", "data", "datenanalyst", 20), (4, "role", "cook", "chef", 20),
+        (5, "seniority", "junior", "trainee", 10),
+    ]
+    expected = {
+        "Anayste de donneés": ("data", "unspecified"),
+        "Trainee Kreditanalyst": ("any", "junior"),
+        "Geodatenanalyst": ("data", "unspecified"),
+        "Trainer Anaylst": ("any", "unspecified"),
+        "Analyst données": ("any", "unspecified"),
+        "Chief": ("other", "unspecified"),
+        "x" * 50_000 + "analyst": ("any", "unspecified"),
+        "???": ("other", "unspecified"),
+        None: ("other", "unspecified"),
+    }
+    jobs = jobs_table(spark, [{"title": title} for title in expected])
+    title_terms = table(spark, TITLE_TERMS, [dict(zip(TITLE_TERMS, term)) for term in terms])
+    titles = titles_by_terms(jobs, title_terms, mend_spelling=True)
+    assert {title: (row.role, row.seniority) for title, row in by_key(titles, "title").items()} == expected
+
+
+def test_meant_words_equal_trying_every_slip(spark):
+    def slips(word):
+        for head, tail in ((word[:place], word[place:]) for place in range(len(word) + 1)):
+            yield from (head + tail[1:], head + tail[:2][::-1] + tail[2:])
+            yield from (head + letter + rest for letter in "abß" for rest in (tail, tail[1:]))
+
+    draw = random.Random(12)
+    words, dictionary = (
+        ["".join(draw.choices("abß", k=draw.randrange(longest))) for _ in range(count)]
+        for count, longest in ((800, 10), (40, 7))
+    )
+    expected = {
+        (word, meant) for meant in dictionary for word in words
+        if len(meant) >= 3 and (word.endswith(meant) or word in slips(meant))
+    }
+    tables = [local_table(spark, [(word,) for word in (*some, None)], "word string") for some in (words, dictionary)]
+    assert sorted(map(tuple, meant_words(*tables, min_length=3).collect())) == sorted(expected)
+
+
 def test_demand_and_pay_by_role_counts_every_posting_once(spark):
     adverts = [("Data Platform Analyst", 10), ("DATA PLATFORM ANALYST H/F", 20)]
     adverts += [("Data Platform Analyst", None), ("Cook", 5)]

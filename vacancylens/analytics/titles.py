@@ -15,6 +15,7 @@ from vacancylens.functions.text import or_empty, unaccented_words
 from vacancylens.operators.joins import with_totals
 from vacancylens.operators.materialize import broadcast_if_small, checkpoint
 from vacancylens.operators.medians import medians
+from vacancylens.operators.spelling import meant_words
 
 _MEANINGS = {
     spelling: word
@@ -46,18 +47,23 @@ def canonical_job_titles(jobs: DataFrame) -> DataFrame:
     )
 
 
-def titles_by_terms(jobs: DataFrame, title_terms: DataFrame) -> DataFrame:
+def titles_by_terms(jobs: DataFrame, title_terms: DataFrame, mend_spelling: bool = False) -> DataFrame:
     """Like ``canonical_job_titles``, with roles and levels from a table of terms.
 
     A term fits a title that has all its words, in any order, case and accents. Of several, the one with the highest
     priority wins, then the one with more words, then the lowest ``term_id``. Without any, the role is 'other' and the
     seniority 'unspecified'.
+
+    With ``mend_spelling``, a word that no term has counts as the role words of which it is a typing slip or a compound:
+    'Anayste' is 'analyste', and 'Kreditanalyst' an 'analyst'. Words of levels are not guessed: a trainer is no trainee.
     """
     terms = title_terms.withColumn("needed", F.array_distinct(unaccented_words("term")))
     # A term is looked up by its longest word, which tends to be its rarest.
     longest = F.array_max(F.transform("needed", lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
     titles = jobs.groupBy("title").agg(F.count("*").alias("n_postings"))
     worded = titles.withColumn("words", F.array_distinct(unaccented_words("title")))
+    if mend_spelling:
+        worded = _with_mended_words(checkpoint(worded), terms)
     words = worded.withColumn("word", F.explode_outer("words"))
     offers = words.join(broadcast_if_small(terms.withColumn("word", longest)), "word", "left")
 
@@ -73,7 +79,10 @@ def titles_by_terms(jobs: DataFrame, title_terms: DataFrame) -> DataFrame:
 def demand_and_pay_by_role(jobs: DataFrame, title_terms: DataFrame | None = None) -> DataFrame:
     """Postings, their share of all, and median pay for each role and seniority, by the terms or the built-in words."""
     jobs = jobs.select(or_empty("title").alias("title"), "salary_eur")
-    titles = canonical_job_titles(jobs) if title_terms is None else titles_by_terms(jobs, title_terms)
+    if title_terms is None:
+        titles = canonical_job_titles(jobs)
+    else:
+        titles = titles_by_terms(jobs, title_terms, mend_spelling=True)
     labelled = jobs.join(broadcast_if_small(titles.drop("n_postings")), "title")
     pay = checkpoint(medians(labelled, ["role", "seniority"], "salary_eur"))
     return with_totals(pay, pay.agg(F.sum("n_rows").alias("n_all"))).select(
@@ -86,6 +95,16 @@ def demand_and_pay_by_role(jobs: DataFrame, title_terms: DataFrame | None = None
     )
 
 
+def _with_mended_words(titles: DataFrame, terms: DataFrame) -> DataFrame:
+    """Replace the titles' unlisted ``words`` by the role words that they stand for. Each is looked up once."""
+    words = titles.select("title", "n_postings", F.explode_outer("words").alias("word"))
+    listed = terms.select("kind", F.explode("needed").alias("word"))
+    unlisted = words.select("word").distinct().join(listed, "word", "left_anti")
+    readings = broadcast_if_small(meant_words(unlisted, listed.where(F.col("kind") == "role")))
+    by_title = words.join(readings, "word", "left").groupBy("title", "n_postings")
+    return by_title.agg(F.collect_set(F.coalesce("meant", "word")).alias("words"))
+
+
 def _known_words(title: str) -> Column:
     """The meanings of the title's known words and phrases, in order. A field and a noun may be written as one word."""
 

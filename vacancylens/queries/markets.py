@@ -147,8 +147,17 @@ def _plain_words(text: str) -> str:
 
 
 LOCAL_TITLE_ROLES_SQL = f"""
-WITH titles AS (SELECT title, {_plain_words("title")} AS words, count(*) AS n_postings FROM local_jobs GROUP BY title),
-terms AS (SELECT *, {_plain_words("term")} AS needed, (priority, len(needed), -term_id) AS rank FROM title_terms)
+WITH terms AS (SELECT *, {_plain_words("term")} AS needed, (priority, len(needed), -term_id) AS rank FROM title_terms),
+listed AS (SELECT DISTINCT kind, unnest(needed) AS meant FROM terms),
+written AS (
+    SELECT title, count(*) AS n_postings, unnest(list_append({_plain_words("title")}, '')) AS word
+    FROM local_jobs GROUP BY title),
+readings AS (
+    SELECT word, meant FROM (SELECT word FROM written EXCEPT SELECT meant FROM listed), listed
+    WHERE kind = 'role' AND length(meant) >= 7 AND (damerau_levenshtein(word, meant) = 1 OR ends_with(word, meant))),
+titles AS (
+    SELECT title, n_postings, list(coalesce(meant, word)) AS words
+    FROM written LEFT JOIN readings USING (word) GROUP BY ALL)
 SELECT title, coalesce(arg_max(label, rank) FILTER (kind = 'role'), 'other') AS role,
     coalesce(arg_max(label, rank) FILTER (kind = 'seniority'), 'unspecified') AS seniority, n_postings
 FROM titles LEFT JOIN terms ON len(needed) > 0 AND list_has_all(words, needed) GROUP BY title, n_postings
@@ -157,7 +166,8 @@ FROM titles LEFT JOIN terms ON len(needed) > 0 AND list_has_all(words, needed) G
 
 def local_title_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct title in a market's own language, with its role and seniority by the hand-kept terms."""
-    return titles.titles_by_terms(*[read_table(spark, data_dir, name) for name in ("local_jobs", "title_terms")])
+    jobs, title_terms = (read_table(spark, data_dir, name) for name in ("local_jobs", "title_terms"))
+    return titles.titles_by_terms(jobs, title_terms, mend_spelling=True)
 
 
 LOCAL_PAY_BY_ROLE_SQL = f"""
