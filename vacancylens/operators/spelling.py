@@ -23,7 +23,7 @@ def meant_words(words: DataFrame, dictionary: DataFrame, min_length: int = 7) ->
     index = broadcast_if_small(known.select("meant", swaps.alias("swaps"), F.explode(_shortened("meant")).alias("key")))
 
     # No match involves more of a word's end than this, so a very long word costs no more than a short one.
-    reach = (index.agg(F.max(F.length("meant"))).first()[0] or 0) + 1
+    reach = (known.agg(F.max(F.length("meant"))).first()[0] or 0) + 1
     tails = words.select("word", F.right("word", F.lit(reach)).alias("tail"))
     keys = F.array_union(_shortened("tail"), _at_each_letter("tail", F.right))
     is_slip = (F.levenshtein("word", "meant", 1) >= 0) | F.array_contains("swaps", F.col("word"))
