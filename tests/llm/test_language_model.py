@@ -71,6 +71,29 @@ def test_skip_features_learn_what_adjacent_words_cannot_tell(spark):
     assert adjacent > 0.3 and gain(((1,), (2,))) > adjacent + 0.2
 
 
+def test_words_beyond_the_frequent_ones_predict_and_are_predicted(spark):
+    pairs = [f"open{kind} close{kind}" for kind in range(8)]
+    swapped = [f"open{kind} close{kind ^ 1}" for kind in range(8)]
+    training = Training(max_outcomes=1, hash_bits=12, minibatch=64)
+    model = train_language_model(documents(spark, pairs * 100, partitions=2), training)
+    rows = by_id(score_texts(documents(spark, pairs + swapped), model))
+    for kind in range(8):
+        assert rows[kind]["base_score"] == pytest.approx(rows[kind + 8]["base_score"])
+        assert rows[kind]["score"] > rows[kind + 8]["score"] + 1
+
+
+@pytest.mark.parametrize("tail_classes", [3, 1 << 18])
+def test_probabilities_of_frequent_tail_and_unknown_words_add_up_to_one(spark, tail_classes):
+    rng, words = random.Random(3), [f"word{number}" for number in range(40)]
+    texts = [" ".join(rng.choices(words, [1 / rank for rank in range(1, 41)], k=30)) for _ in range(100)]
+    training = Training(((2,),), max_outcomes=10, hash_bits=10, minibatch=256, tail_classes=tail_classes)
+    model = train_language_model(documents(spark, texts), training)
+    rows = by_id(score_texts(documents(spark, ["", "unseen", *words]), model))
+    # The only feature skips a word, so the end is as likely after one word as in the empty text.
+    end, *whole_texts = (10 ** rows[number]["score"] for number in range(len(rows)))
+    assert end + sum(whole_texts) / end == pytest.approx(1, abs=1e-6)
+
+
 def test_model_beats_the_unigram_base_on_held_out_documents(spark, data_dir):
     rows = by_id(queries.language_model_scores(spark, data_dir)).values()
     assert {row["train_tokens"] for row in rows} == {sum(row["n_tokens"] for row in rows if not row["held_out"])}

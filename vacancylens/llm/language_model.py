@@ -1,9 +1,10 @@
 """Training a maximum-entropy language model on a corpus, and scoring texts with it.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token. Every token of the
-corpus is counted. The most frequent ones are the model's outcomes, and travel with the tasks. All others form one more
-outcome, whose probability is divided among them by their exact counts in a join. With zero weights the model is the
-smoothed unigram model, and training learns how the context departs from that.
+corpus is counted, and every word is a context of its own, by its hash. The most frequent words are outcomes of the
+model, and travel with the tasks. All others are hashed into tail classes. Each of those is an outcome too, whose
+probability is divided among its words by their exact counts in a join. One more outcome stands for unknown words. With
+zero weights the model is the smoothed unigram model, and training learns how the context departs from that.
 """
 
 import math
@@ -28,12 +29,14 @@ from vacancylens.session import default_settings
 SMOOTHING = 0.5
 
 _ROWS_PER_BLOCK = 64
-_SCORES = "n_tokens long, n_frequent long, frequent_log double, gain double, rare array<binary>"
+_SCORES = "n_tokens long, n_frequent long, frequent_log double, gain double, rare array<binary>, shift array<float>"
 
 
 @dataclass(frozen=True)
 class Training:
-    """The model's size and how it is learnt. Only ``max_outcomes`` words and ``2 ** hash_bits`` rows are collected.
+    """The model's size and how it is learnt.
+
+    Only ``max_outcomes`` words, the masses of the ``tail_classes`` and ``2 ** hash_bits`` rows are collected.
 
     A pattern lists how far before a token the words of one feature stand: ``(1, 2)`` is a trigram, and ``(2,)`` skips
     a word. The first pattern also chooses words within classes. Every text is learnt from once, in one of the
@@ -47,15 +50,21 @@ class Training:
     minibatch: int = 4096
     learning_rate: float = 0.5
     damping: float = 8.0
+    tail_classes: int = 1 << 18
 
 
 class LanguageModel(NamedTuple):
-    """The ``counts (word, count)`` of ``n_tokens`` tokens, the ``frequent`` ones among them, and what was learnt."""
+    """The ``counts (word, count)`` of ``n_tokens`` tokens, the ``frequent`` ones among them, and what was learnt.
+
+    Outcomes are numbered frequent words first, then the unknown word, then the tail classes that have words. ``tail``
+    gives the outcome of each tail class; a word that falls into an empty one is unknown.
+    """
 
     counts: DataFrame
     n_tokens: int
     total_mass: float
     frequent: pa.Table
+    tail: np.ndarray
     classes: WordClasses
     weights: np.ndarray
     training: Training
@@ -71,7 +80,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     by_batch = map_batches(texts, _count_tokens, "word binary, count long")
     counts = store_result(by_batch.groupBy("word").agg(F.sum("count").alias("count")), "token-counts")
 
-    # Words become outcomes by whole octaves of their counts, which needs neither a sort nor a rule for ties.
+    # Words count as frequent by whole octaves of their counts, which needs neither a sort nor a rule for ties.
     octave = F.floor(F.log2("count"))
     octaves = sorted(counts.groupBy(octave).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
     levels, n_words, n_tokens = np.array(octaves, np.int64).reshape(-1, 3).T
@@ -80,16 +89,19 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
 
     total_mass = float(n_tokens.sum() + SMOOTHING * (n_words.sum() + 1))
     masses = frequent["count"].to_numpy() + SMOOTHING
-    classes = WordClasses.of(np.append(masses, total_mass - masses.sum()))
+    tail_masses = _tail_masses(counts.where(octave < int(lowest)), training.tail_classes)
+    has_words = tail_masses > 0
+    tail = len(frequent) + np.cumsum(has_words) * has_words
+    classes = WordClasses.of(np.concatenate([masses, [SMOOTHING], tail_masses[has_words]]))
 
     # The last column counts the steps that a row has had. Starting above zero damps the first ones.
     state = np.zeros((1 << training.hash_bits, BRANCHES + 1), np.float32)
     state[:, -1] = training.damping
     turn = F.pmod(F.xxhash64("text"), F.lit(training.synchronisations))
     for number in range(training.synchronisations):
-        state = state + _mean_change(texts.where(turn == number), frequent, classes, state, training)
+        state = state + _mean_change(texts.where(turn == number), frequent, tail, classes, state, training)
     weights = np.ascontiguousarray(state[:, :-1])
-    return LanguageModel(counts, int(n_tokens.sum()), total_mass, frequent, classes, weights, training)
+    return LanguageModel(counts, int(n_tokens.sum()), total_mass, frequent, tail, classes, weights, training)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -98,38 +110,47 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the text, and ``base_score`` that of the unigram model beneath it. An
     empty text is the end token alone.
     """
-    _, _, _, frequent, classes, weights, training = model
-    log_masses = np.append(np.log10(frequent["count"].to_numpy() + SMOOTHING), 0)
+    _, _, _, frequent, tail, classes, weights, training = model
+    log_masses, unknown = np.append(np.log10(frequent["count"].to_numpy() + SMOOTHING), 0), len(frequent)
+
+    def gains_of(outcomes, features):
+        gains = np.empty(len(outcomes))
+        for part in _minibatches(len(outcomes), training):
+            gains[part] = log_gains(classes, weights, outcomes[part], features[:, part])
+        return gains / math.log(10)
 
     def score(texts):
         tokens = _tokens(texts)
-        outcomes = _outcomes(tokens, frequent)
-        features, is_rare = context_features(outcomes, tokens.offsets, training.patterns), outcomes == len(frequent)
-        gains = np.concatenate([
-            log_gains(classes, weights, outcomes[part], features[:, part])
-            for part in _minibatches(len(outcomes), training)
-        ])
+        outcomes, features = _examples(tokens, frequent, tail, training)
+        gains, is_rare = gains_of(outcomes, features), outcomes >= unknown
         n_tokens, n_rare = np.diff(tokens.offsets), segment_sums(is_rare, tokens.offsets)
+        # Only the join tells whether a rare word is known. If it isn't, its gain shifts to that of the unknown word.
+        shifts = gains_of(np.full(n_rare.sum(), unknown), features[:, is_rare]) - gains[is_rare]
         return {
             "n_tokens": n_tokens,
             "n_frequent": n_tokens - n_rare,
-            "frequent_log": segment_sums(log_masses[outcomes], tokens.offsets, float),
-            "gain": segment_sums(gains, tokens.offsets, float) / math.log(10),
+            "frequent_log": segment_sums(log_masses[np.minimum(outcomes, unknown)], tokens.offsets, float),
+            "gain": segment_sums(gains, tokens.offsets, float),
             "rare": list_array(tokens.vocabulary.take(tokens.ids[is_rare]), offsets_of(n_rare)),
+            "shift": list_array(shifts.astype(np.float32), offsets_of(n_rare)),
         }
 
     scored = map_texts(docs, lambda: score, _SCORES).withColumn("serial", F.monotonically_increasing_id())
     scored = store_result(scored, "text-scores")
-    counted = scored.select("serial", F.explode("rare").alias("word")).join(model.counts, "word", "left")
+    rare_tokens = scored.select("serial", F.inline(F.arrays_zip("rare", "shift")).alias("word", "shift"))
     log_mass = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
-    rare = counted.groupBy("serial").agg(F.count("count").alias("n_rare_known"), F.sum(log_mass).alias("rare_log"))
+    rare = rare_tokens.join(model.counts, "word", "left").groupBy("serial").agg(
+        F.count("count").alias("n_rare_known"),
+        F.sum(log_mass).alias("rare_log"),
+        F.sum(F.when(F.col("count").isNull(), F.col("shift"))).alias("unknown_shift"),
+    )
     base_score = F.col("frequent_log") + F.col("rare_log") - F.col("n_tokens") * math.log10(model.total_mass)
-    return scored.join(rare, "serial", "left").fillna(0, ["n_rare_known", "rare_log"]).select(
+    return scored.join(rare, "serial", "left").fillna(0, ["n_rare_known", "rare_log", "unknown_shift"]).select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.col("n_rare_known")).alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+        (base_score + F.col("gain") + F.col("unknown_shift")).alias("score"),
     )
 
 
@@ -140,12 +161,29 @@ def _tokens(texts: Texts) -> Words:
     return Words(np.insert(ids, offsets[1:], len(vocabulary)), offsets + np.arange(len(offsets)), with_end)
 
 
-def _outcomes(tokens: Words, frequent: pa.Table) -> np.ndarray:
-    """Each token's row among the frequent words, or the number of those for a rare one."""
-    outcomes = np.full(len(tokens.vocabulary) + 1, len(frequent))
+def _hashes(words: pa.Array) -> np.ndarray:
+    return Words(np.arange(len(words)), np.array([0, len(words)]), words).hashes()
+
+
+def _tail_masses(counts: DataFrame, n_classes: int) -> np.ndarray:
+    """For each tail class, the sum of its words' smoothed counts."""
+
+    def classify(batches):
+        for batch in batches:
+            yield {"tail_class": _hashes(batch["word"]) % np.uint64(n_classes), "count": batch["count"]}
+
+    by_class = map_batches(counts, classify, "tail_class long, count long").groupBy("tail_class")
+    sums = by_class.agg(F.sum(F.col("count") + SMOOTHING).alias("mass")).toArrow()
+    return np.bincount(sums["tail_class"].to_numpy(), sums["mass"].to_numpy(), n_classes)
+
+
+def _examples(tokens: Words, frequent: pa.Table, tail: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's outcome, which is its own or that of its tail class, and the features of the words before it."""
+    hashes = _hashes(tokens.vocabulary)
+    outcomes = np.append(tail[hashes % np.uint64(len(tail))], 0)
     places = pc.index_in(frequent["word"].cast(tokens.vocabulary.type), tokens.vocabulary).fill_null(-1)
     outcomes[places.to_numpy()] = np.arange(len(frequent))
-    return outcomes[tokens.ids]
+    return outcomes[tokens.ids], context_features(hashes[tokens.ids], tokens.offsets, training.patterns)
 
 
 def _minibatches(n_tokens: int, training: Training) -> Iterator[slice]:
@@ -159,7 +197,7 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _mean_change(
-    texts: DataFrame, frequent: pa.Table, classes: WordClasses, state: np.ndarray, training: Training
+    texts: DataFrame, frequent: pa.Table, tail: np.ndarray, classes: WordClasses, state: np.ndarray, training: Training
 ) -> np.ndarray:
     """How the tasks change the state, averaged row by row in proportion to the steps that each took there.
 
@@ -170,9 +208,7 @@ def _mean_change(
         learner = AdaGrad(classes, state[:, :-1], state[:, -1], training.learning_rate)
         shuffler = np.random.default_rng(0)
         for _, batch in text_batches(batches):
-            tokens = _tokens(batch)
-            outcomes = _outcomes(tokens, frequent)
-            features = context_features(outcomes, tokens.offsets, training.patterns)
+            outcomes, features = _examples(_tokens(batch), frequent, tail, training)
             order = shuffler.permutation(len(outcomes))
             for part in _minibatches(len(order), training):
                 learner.step(outcomes[order[part]], features.take(order[part], axis=1))

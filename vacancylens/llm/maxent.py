@@ -55,9 +55,9 @@ class WordClasses(NamedTuple):
         return top, *map(np.concatenate, zip(*steps))
 
 
-def context_features(outcomes: np.ndarray, offsets: np.ndarray, patterns: Sequence[Sequence[int]]) -> np.ndarray:
+def context_features(hashes: np.ndarray, offsets: np.ndarray, patterns: Sequence[Sequence[int]]) -> np.ndarray:
     """For each pattern and token, a hash of the tokens that lie the pattern's distances before it in its text."""
-    position, tokens = ranges(0, np.diff(offsets)), outcomes.astype(np.uint64) + np.uint64(1)
+    position, tokens = ranges(0, np.diff(offsets)), hashes + np.uint64(1)
     features = np.empty((len(patterns), len(tokens)), np.uint64)
     for number, distances in enumerate(patterns):
         features[number] = number << 48
