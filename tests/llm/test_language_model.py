@@ -94,6 +94,13 @@ def test_probabilities_of_frequent_tail_and_unknown_words_add_up_to_one(spark, t
     assert end + sum(whole_texts) / end == pytest.approx(1, abs=1e-6)
 
 
+def test_weight_rows_grow_with_the_corpus_up_to_their_bound(spark):
+    model = train_language_model(documents(spark, ["one two " * 1000] * 70, partitions=2))
+    assert len(model.weights) == 1 << 18
+    assert [Training().n_rows(n_tokens) for n_tokens in (0, 1 << 19, 10**12)] == [1 << 17, 1 << 19, 1 << 20]
+    assert Training(max_hash_bits=24).n_rows(10**7) == 1 << 24 and Training(hash_bits=8).n_rows(10**7) == 1 << 8
+
+
 def test_model_beats_the_unigram_base_on_held_out_documents(spark, data_dir):
     rows = by_id(queries.language_model_scores(spark, data_dir)).values()
     assert {row["train_tokens"] for row in rows} == {sum(row["n_tokens"] for row in rows if not row["held_out"])}

@@ -18,17 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.llm.arrays import binary_array, list_array, offsets_of, segment_sums
+from vacancylens.llm.arrays import list_array, offsets_of, segment_sums
 from vacancylens.llm.maxent import BRANCHES, AdaGrad, WordClasses, context_features, log_gains
 from vacancylens.llm.tasks import Columns, map_batches, map_texts, text_batches, text_bytes
 from vacancylens.llm.words import NON_SPACE, Texts, Words
-from vacancylens.llm.workspace import RELEASE_SHUFFLES, store_result
-from vacancylens.session import default_settings
+from vacancylens.llm.workspace import scratch_tables, store_result
 
 # What is added to every count, and to that of the one unknown token.
 SMOOTHING = 0.5
 
-_ROWS_PER_BLOCK = 64
+_MIN_HASH_BITS = 17
+_ROWS_PER_BLOCK = 512
+_BLOCKS_PER_BATCH = 64
 _SCORES = "n_tokens long, n_frequent long, frequent_log double, gain double, rare array<binary>, shift array<float>"
 
 
@@ -36,7 +37,9 @@ _SCORES = "n_tokens long, n_frequent long, frequent_log double, gain double, rar
 class Training:
     """The model's size and how it is learnt.
 
-    Only ``max_outcomes`` words, the masses of the ``tail_classes`` and ``2 ** hash_bits`` rows are collected.
+    Only ``max_outcomes`` words, the masses of the ``tail_classes`` and ``2 ** hash_bits`` rows are collected. Unless
+    ``hash_bits`` is given, there is a row for every training token, rounded up to a power of two, from ``2 ** 17`` up
+    to ``2 ** max_hash_bits``. A row takes 68 bytes, so 20 bits are 71 MB, and a task that learns holds two copies.
 
     A pattern lists how far before a token the words of one feature stand: ``(1, 2)`` is a trigram, and ``(2,)`` skips
     a word. The first pattern also chooses words within classes. Every text is learnt from once, in one of the
@@ -45,12 +48,18 @@ class Training:
 
     patterns: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     max_outcomes: int = 1 << 18
-    hash_bits: int = 17
+    hash_bits: int | None = None
     synchronisations: int = 2
     minibatch: int = 4096
     learning_rate: float = 0.5
     damping: float = 8.0
     tail_classes: int = 1 << 18
+    max_hash_bits: int = 20
+
+    def n_rows(self, n_tokens: int) -> int:
+        """The number of weight rows for a corpus of so many tokens."""
+        fitting = min(max((n_tokens - 1).bit_length(), _MIN_HASH_BITS), self.max_hash_bits)
+        return 1 << (fitting if self.hash_bits is None else self.hash_bits)
 
 
 class LanguageModel(NamedTuple):
@@ -95,11 +104,11 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     classes = WordClasses.of(np.concatenate([masses, [SMOOTHING], tail_masses[has_words]]))
 
     # The last column counts the steps that a row has had. Starting above zero damps the first ones.
-    state = np.zeros((1 << training.hash_bits, BRANCHES + 1), np.float32)
+    state = np.zeros((training.n_rows(int(n_tokens.sum())), BRANCHES + 1), np.float32)
     state[:, -1] = training.damping
     turn = F.pmod(F.xxhash64("text"), F.lit(training.synchronisations))
     for number in range(training.synchronisations):
-        state = state + _mean_change(texts.where(turn == number), frequent, tail, classes, state, training)
+        _add_mean_change(texts.where(turn == number), frequent, tail, classes, state, training)
     weights = np.ascontiguousarray(state[:, :-1])
     return LanguageModel(counts, int(n_tokens.sum()), total_mass, frequent, tail, classes, weights, training)
 
@@ -112,11 +121,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     _, _, _, frequent, tail, classes, weights, training = model
     log_masses, unknown = np.append(np.log10(frequent["count"].to_numpy() + SMOOTHING), 0), len(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast((classes, weights))
 
     def gains_of(outcomes, features):
         gains = np.empty(len(outcomes))
         for part in _minibatches(len(outcomes), training):
-            gains[part] = log_gains(classes, weights, outcomes[part], features[:, part])
+            gains[part] = log_gains(*shared.value, outcomes[part], features[:, part])
         return gains / math.log(10)
 
     def score(texts):
@@ -196,40 +206,77 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"word": tokens.vocabulary, "count": np.bincount(tokens.ids)}
 
 
-def _mean_change(
+def _add_mean_change(
     texts: DataFrame, frequent: pa.Table, tail: np.ndarray, classes: WordClasses, state: np.ndarray, training: Training
-) -> np.ndarray:
-    """How the tasks change the state, averaged row by row in proportion to the steps that each took there.
+) -> None:
+    """Add the tasks' changes to the state, averaged row by row in proportion to the steps that each took there.
 
-    A task sends its change in blocks of rows, so the sums are spread over the cluster and one table is collected.
+    A task sends its change in blocks of rows, so the sums are spread over the cluster. The means are fetched part by
+    part, so that no second table is held beside the state.
     """
+    shared = texts.sparkSession.sparkContext.broadcast((frequent, tail, classes, state))
+    shape = state[:_ROWS_PER_BLOCK].shape
 
     def learn(batches):
-        learner = AdaGrad(classes, state[:, :-1], state[:, -1], training.learning_rate)
-        shuffler = np.random.default_rng(0)
-        for _, batch in text_batches(batches):
-            outcomes, features = _examples(_tokens(batch), frequent, tail, training)
-            order = shuffler.permutation(len(outcomes))
-            for part in _minibatches(len(order), training):
-                learner.step(outcomes[order[part]], features.take(order[part], axis=1))
-        change = np.column_stack([learner.weights, learner.n_steps]) - state
-        if change.any():
-            weighted = np.column_stack([change * change[:, -1:], change[:, -1]]).astype(np.float32)
-            starts = np.append(np.arange(0, len(state), _ROWS_PER_BLOCK), len(state))
-            blocks = binary_array(weighted.view(np.uint8).ravel(), starts * weighted[0].nbytes)
-            yield {"first_row": starts[:-1], "sums": blocks}
-
-    def add_up(batches):
-        totals = {}
+        return _task_change(batches, *shared.value, training)
+
+    def average(batches):
+        sums, steps = {}, {}
         for batch in batches:
-            for first_row, sums in zip(batch["first_row"].to_pylist(), batch["sums"].to_pylist()):
-                totals[first_row] = totals.get(first_row, 0) + np.frombuffer(sums, np.float32).astype(float)
-        yield {"first_row": list(totals), "sums": [total.astype(np.float32).tobytes() for total in totals.values()]}
-
-    schema = "first_row long, sums binary"
-    with default_settings(texts.sparkSession, RELEASE_SHUFFLES):
-        summed = map_batches(map_batches(texts, learn, schema).repartition("first_row"), add_up, schema).collect()
-    sums = np.zeros((len(state), state.shape[1] + 1), np.float32)
-    for first_row, block in summed:
-        sums[first_row : first_row + _ROWS_PER_BLOCK] = np.frombuffer(block, np.float32).reshape(-1, sums.shape[1])
-    return np.divide(sums[:, :-1], sums[:, -1:], out=np.zeros_like(state), where=sums[:, -1:] > 0)
+            for first_row, block in zip(batch["first_row"].to_pylist(), batch["change"]):
+                change = _unpack(block.as_py(), shape).astype(float)
+                sums[first_row] = sums.get(first_row, 0) + change * change[:, -1:]
+                steps[first_row] = steps.get(first_row, 0) + change[:, -1:]
+        yield {"first_row": list(sums), "change": [_pack(sums[row] / np.maximum(steps[row], 1)) for row in sums]}
+
+    schema = "first_row long, change binary"
+    means = map_batches(map_batches(texts, learn, schema).repartition("first_row"), average, schema)
+    with scratch_tables(texts.sparkSession) as scratch:
+        try:
+            means = scratch.store(means)
+        finally:
+            shared.destroy()
+        for first_row, block in means.toLocalIterator():
+            state[first_row : first_row + _ROWS_PER_BLOCK] += _unpack(block, shape)
+
+
+def _task_change(
+    batches: Iterable[pa.RecordBatch],
+    frequent: pa.Table,
+    tail: np.ndarray,
+    classes: WordClasses,
+    state: np.ndarray,
+    training: Training,
+) -> Iterator[Columns]:
+    """Learn from one task's texts, and yield the change of every block of rows that had a step."""
+    learner = AdaGrad(classes, state[:, :-1], state[:, -1], training.learning_rate)
+    shuffler = np.random.default_rng(0)
+    for _, batch in text_batches(batches):
+        outcomes, features = _examples(_tokens(batch), frequent, tail, training)
+        order = shuffler.permutation(len(outcomes))
+        for part in _minibatches(len(order), training):
+            learner.step(outcomes[order[part]], features.take(order[part], axis=1))
+
+    def change_from(first_row):
+        rows = slice(first_row, first_row + _ROWS_PER_BLOCK)
+        return _pack(np.column_stack([learner.weights[rows], learner.n_steps[rows]]) - state[rows])
+
+    starts = np.arange(0, len(state), _ROWS_PER_BLOCK)
+    changed = starts[np.logical_or.reduceat(learner.n_steps > state[:, -1], starts)]
+    for start in range(0, len(changed), _BLOCKS_PER_BATCH):
+        first_rows = changed[start : start + _BLOCKS_PER_BATCH]
+        yield {"first_row": first_rows, "change": [change_from(row) for row in first_rows]}
+
+
+def _pack(block: np.ndarray) -> bytes:
+    """A bit for each value, and then those that aren't zero. A task leaves most weights of a large table alone."""
+    values = block.astype(np.float32).ravel()
+    is_set = values != 0
+    return np.packbits(is_set).tobytes() + values.compress(is_set).tobytes()
+
+
+def _unpack(packed: bytes, shape: tuple[int, int]) -> np.ndarray:
+    values = np.zeros(math.prod(shape), np.float32)
+    bits = np.frombuffer(packed, np.uint8, math.ceil(len(values) / 8))
+    values[np.flatnonzero(np.unpackbits(bits).view(bool))] = np.frombuffer(packed[len(bits) :], np.float32)
+    return values.reshape(shape)
