@@ -12,6 +12,7 @@ from vacancylens.plans.collect import CollectionRun, collect_pages, landed_pages
 from vacancylens.schemas import SEARCH_PHRASES
 from vacancylens.sources.api import HttpSource, MirrorSource, PageRequest
 from vacancylens.sources.files import qualified
+from vacancylens.sources.landing import scan_raw_pages
 from vacancylens.sources.page_store import PageStore
 
 FULL, SHORT = page_body([{"title": "é"}] * 2, count=9), page_body([{}])
@@ -47,7 +48,9 @@ def collect(spark, tmp_path):
 
 
 def landed(tmp_path):
-    return {path.name: path.read_text(encoding="utf-8") for path in (tmp_path / "landing").iterdir()}
+    paths = [path for path in (tmp_path / "landing").rglob("*") if path.is_file()]
+    assert len({path.name for path in paths}) == len(paths)
+    return {path.name: path.read_text(encoding="utf-8") for path in paths}
 
 
 def test_a_search_ends_at_a_short_page_a_failure_or_the_last_page(spark, collect, tmp_path):
@@ -67,6 +70,22 @@ def test_a_resumed_run_never_asks_for_a_landed_page(collect, tmp_path):
     assert landed(tmp_path) == REACHABLE
 
 
+def test_written_pages_are_spread_over_subfolders_and_all_found_again(spark, tmp_path):
+    store, bodies = PageStore(qualified(spark, tmp_path)), {f"it_a_p{page}.json": f"[{page}]" for page in range(40)}
+    for name, body in bodies.items():
+        store.write(name, body.encode())
+    top_level = list(store.entries())
+    assert len(top_level) > 30 and all(entry.is_folder for entry in top_level)
+    assert {name: store.read(name).decode() for name in bodies} == bodies
+    assert sorted(values(scan_raw_pages(spark, tmp_path), "file_name", "body")) == sorted(bodies.items())
+
+
+def test_a_run_resumes_in_a_folder_without_subfolders(collect, tmp_path):
+    write_pages(tmp_path / "landing", {"it_data_analyst_p1.json": FULL})
+    assert collect("mirror", REACHABLE) == CollectionRun(landed=5, skipped=1, failed=3, postponed=0)
+    assert landed(tmp_path) == REACHABLE
+
+
 def test_a_task_that_dies_part_way_is_made_good_by_its_retry(spark, tmp_path):
     bodies = {name: body.encode() for name, body in REACHABLE.items()}
 

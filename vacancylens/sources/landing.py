@@ -44,7 +44,7 @@ def scan_raw_pages(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), _PAGES_PER_BATCH):
                 files = batch.slice(start, _PAGES_PER_BATCH)
-                contents = [store.read(file["path"]) if file["is_page"] else None for file in files.to_pylist()]
+                contents = [store.read_path(file["path"]) if file["is_page"] else None for file in files.to_pylist()]
                 yield files.append_column("content", pa.array(contents, pa.binary()))
 
     n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / _BYTES_PER_TASK))

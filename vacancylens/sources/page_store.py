@@ -3,6 +3,7 @@
 import os
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
@@ -12,6 +13,9 @@ from urllib.parse import quote
 
 from pyarrow import fs
 
+# Pages are looked up by this number, so changing it would hide those that have landed from the collector.
+_SUBFOLDERS = 256
+
 
 class Entry(NamedTuple):
     """A file or folder, with its path inside the store."""
@@ -24,22 +28,32 @@ class Entry(NamedTuple):
 
 @dataclass(frozen=True)
 class PageStore:
-    """A folder of page files. ``uri`` includes the scheme, as ``vacancylens.sources.files.qualified`` returns it."""
+    """A folder of page files. ``uri`` includes the scheme, as ``vacancylens.sources.files.qualified`` returns it.
+
+    A page is written to a subfolder chosen by a hash of its name, so that many tasks can share the listing.
+    """
 
     uri: str
 
     def read(self, file_name: str) -> bytes | None:
-        """The file's content, or None if there is no such file."""
+        """The page's content from its subfolder or else from the folder itself, or None if it is in neither."""
+        content = self.read_path(f"{_subfolder(file_name)}/{file_name}")
+        return self.read_path(file_name) if content is None else content
+
+    def read_path(self, path: str) -> bytes | None:
+        """The content of the file at a path inside the store, or None if there is no such file."""
         file_system, folder = self._location
         try:
-            with file_system.open_input_file(f"{folder}/{file_name}") as file:
+            with file_system.open_input_file(f"{folder}/{path}") as file:
                 return file.read()
         except FileNotFoundError:
             return None
 
     def write(self, file_name: str, content: bytes) -> None:
         """Write under a hidden name and then rename, so that a task that dies never leaves half a page."""
-        file_system, folder = self._location
+        file_system, root = self._location
+        folder = f"{root}/{_subfolder(file_name)}"
+        file_system.create_dir(folder)
         draft = f"{folder}/.{uuid.uuid4().hex}.part"
         with file_system.open_output_stream(draft) as file:
             file.write(content)
@@ -62,3 +76,7 @@ class PageStore:
     @cached_property
     def _location(self) -> tuple[fs.FileSystem, str]:
         return fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", self.uri), safe="/:@"))
+
+
+def _subfolder(file_name: str) -> str:
+    return f"pages-{zlib.crc32(file_name.encode()) % _SUBFOLDERS:02x}"
