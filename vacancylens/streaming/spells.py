@@ -1,31 +1,29 @@
 """How long each posting stays visible, and when it comes back after a break."""
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vacancylens.operators.cleaning import drop_null_ids
 from vacancylens.operators.materialize import cached
 from vacancylens.schemas import SIGHTING_KEY, ddl
 from vacancylens.streaming.job import LiveTable
+from vacancylens.streaming.summaries import summaries_by_id
 
 _MICROS_PER_HOUR = 3_600_000_000
 
 # Inside the stream, times are microseconds.
-_INTERVAL = {"id": "string", "first_seen": "bigint", "last_seen": "bigint", "n_sightings": "bigint"}
-
-Interval = tuple[int, int, int]
+_SPELL = dict.fromkeys(("first_seen", "last_seen", "n_sightings"), "bigint")
+_INTERVAL = {"id": "string", **_SPELL}
 
 
 class PostingSpells(LiveTable):
     """One row per spell: a longest run of an id's sightings without a gap of more than ``max_gap_hours``.
 
     Sightings within one period as long as that gap always share a spell, so each task first reduces its rows to one
-    interval per id and period, however often a promoted id was seen. These are merged with the id's spells in the state
-    store, which lets a late sighting extend a spell or join two. Only the spells that changed are written.
+    interval per id and period, however often a promoted id was seen. The state store keeps these, and an id's spells
+    are formed from them with and without the batch, which lets a late sighting extend a spell or join two. Only the
+    spells that changed are written.
     """
 
     columns = {"id": "string", "first_seen": "timestamp", "last_seen": "timestamp", "n_sightings": "bigint"}
@@ -37,28 +35,18 @@ class PostingSpells(LiveTable):
 
     def updates(self, postings: DataFrame) -> DataFrame:
         """The new and changed spells. One that has been absorbed by another comes without sightings."""
-        max_gap = self.max_gap_micros
-
-        def by_period(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for chunk in chunks:
-                periods = chunk.groupby(["id", chunk["seen"] // max_gap])["seen"]
-                yield periods.agg(first_seen="min", last_seen="max", n_sightings="size").reset_index("id")
-
-        def changes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            before = {tuple(spell) for spell in state.get[0]} if state.exists else set()
-            arrived = [tuple(row[1:]) for chunk in chunks for row in chunk.to_numpy().tolist()]
-            spells = _join_close([*before, *arrived], max_gap)
-            state.update(([list(spell) for spell in spells],))
-            absorbed = {first for first, _, _ in before} - {first for first, _, _ in spells}
-            changed = [*(set(spells) - before), *((first, first, 0) for first in absorbed)]
-            yield pd.DataFrame([(*key, *spell) for spell in changed], columns=list(_INTERVAL))
-
         sightings = drop_null_ids(postings).select(*SIGHTING_KEY, "id", F.unix_micros("fetched_at").alias("seen"))
-        unseen = sightings.dropDuplicates(list(SIGHTING_KEY)).select("id", "seen")
-        intervals = unseen.mapInPandas(by_period, ddl(_INTERVAL))
-        spells = intervals.groupBy("id").applyInPandasWithState(
-            changes, ddl(_INTERVAL), "spells array<array<bigint>>", "update", GroupStateTimeout.NoTimeout
+        unseen = sightings.dropDuplicates(list(SIGHTING_KEY)).dropna(subset="seen")
+        period = F.col("seen") - F.pmod("seen", F.lit(max(self.max_gap_micros, 1)))
+        intervals = summaries_by_id(unseen.select("id", "seen", period.alias("period")), _by_period, ddl(_INTERVAL))
+        joined = intervals.select(
+            "id",
+            _join_close("earlier", self.max_gap_micros).alias("before"),
+            _join_close("summaries", self.max_gap_micros).alias("after"),
         )
+        lost_starts = F.array_except("before.first_seen", "after.first_seen")
+        absorbed = F.transform(lost_starts, lambda start: _spell(start, start, F.lit(0)))
+        spells = joined.select("id", F.inline(F.concat(F.array_except("after", "before"), absorbed)))
         return spells.withColumns({end: F.timestamp_micros(end) for end in ("first_seen", "last_seen")})
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -67,12 +55,26 @@ class PostingSpells(LiveTable):
             self.table.merge(spells.where(~is_absorbed), deletes=spells.where(is_absorbed), version=version)
 
 
-def _join_close(intervals: Iterable[Interval], max_gap: int) -> list[Interval]:
-    """Join the intervals ``(first, last, count)`` that are at most ``max_gap`` apart."""
-    spells = []
-    for first, last, count in sorted(intervals):
-        if spells and first - spells[-1][1] <= max_gap:
-            first, earlier_last, earlier_count = spells.pop()
-            last, count = max(last, earlier_last), count + earlier_count
-        spells.append((first, last, count))
-    return spells
+def _by_period(sightings: pa.Table) -> pa.Table:
+    """One interval for each id and period."""
+    periods = sightings.group_by(["id", "period"], use_threads=False)
+    intervals = periods.aggregate([("seen", "min"), ("seen", "max"), ("seen", "count")])
+    return intervals.select(["id", "seen_min", "seen_max", "seen_count"]).rename_columns(list(_INTERVAL))
+
+
+def _join_close(intervals: str, max_gap: int) -> Column:
+    """The spells that an array of intervals forms when those at most ``max_gap`` apart are joined."""
+
+    def add(spells: Column, interval: Column) -> Column:
+        first, last, count = (interval[name] for name in _SPELL)
+        latest = F.try_element_at(spells, F.lit(-1))
+        longer = _spell(latest["first_seen"], F.greatest(latest["last_seen"], last), latest["n_sightings"] + count)
+        extended = F.array_append(F.slice(spells, 1, F.size(spells) - 1), longer)
+        begun = F.array_append(spells, _spell(first, last, count))
+        return F.when(first - latest["last_seen"] <= max_gap, extended).otherwise(begun)
+
+    return F.aggregate(F.sort_array(intervals), F.array().cast(f"array<struct<{ddl(_SPELL)}>>"), add)
+
+
+def _spell(*values: Column) -> Column:
+    return F.struct(*[value.cast("bigint").alias(name) for name, value in zip(_SPELL, values, strict=True)])
