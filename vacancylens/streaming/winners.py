@@ -3,21 +3,19 @@
 Each id's winner is kept in the state store, so a batch touches only its own ids and reads no per-id table.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vacancylens.analytics.reports import overview_shares
 from vacancylens.operators.cleaning import clean_sightings, dedup_keep_first, drop_null_ids
 from vacancylens.schemas import JOBS, SIGHTING_KEY, ddl
 from vacancylens.streaming.job import LiveTable
+from vacancylens.streaming.summaries import summaries_by_id
 
 _COUNTS = dict.fromkeys(("total_jobs", "n_junior", "n_remote", "n_with_salary"), "bigint")
 _OVERVIEW = {"country": "string", **_COUNTS}
-_WINNER = SIGHTING_KEY | _OVERVIEW
 
 
 class CleanJobs(LiveTable):
@@ -36,8 +34,8 @@ class CleanJobs(LiveTable):
 class CountryOverview(LiveTable):
     """The per-country overview.
 
-    The state holds each id's contribution to the counts. When an earlier sighting arrives, the old contribution is
-    subtracted and the new one added, so the postings are never counted afresh.
+    The state holds what each id's local winners would contribute to the counts. When an earlier sighting arrives, the
+    old contribution is subtracted and the new one added, so the postings are never counted afresh.
     """
 
     columns = _OVERVIEW
@@ -48,9 +46,9 @@ class CountryOverview(LiveTable):
 
     def updates(self, postings: DataFrame) -> DataFrame:
         sightings = _contributions(drop_null_ids(postings))
-        return sightings.mapInPandas(_local_winners, sightings.schema).groupBy("id").applyInPandasWithState(
-            _corrections, ddl(_OVERVIEW), ddl(_WINNER), "update", GroupStateTimeout.NoTimeout
-        )
+        candidates = summaries_by_id(sightings, _local_winners, sightings.schema)
+        firsts = candidates.select(_first("earlier").alias("holder"), _first("summaries").alias("winner"))
+        return firsts.select(F.inline(_corrections(F.col("holder"), F.col("winner"))))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         counts = self.table.read().union(batch).groupBy("country").agg(*[F.sum(name).alias(name) for name in _COUNTS])
@@ -64,18 +62,24 @@ def _contributions(postings: DataFrame) -> DataFrame:
     return clean_sightings(postings).select("id", *SIGHTING_KEY, "country", *counts)
 
 
-def _local_winners(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold a promoted id before the shuffle. A stream allows no aggregation ahead of its own state."""
-    return (chunk.sort_values(list(SIGHTING_KEY)).drop_duplicates("id") for chunk in chunks)
+def _local_winners(sightings: pa.Table) -> pa.Table:
+    """The first of each id's sightings, which folds a promoted id before the shuffle."""
+    in_order = sightings.sort_by([(name, "ascending") for name in SIGHTING_KEY])
+    return in_order.take(pc.index_in(pc.unique(in_order["id"]), in_order["id"]))
+
+
+def _first(candidates: str) -> Column:
+    """The first of an array of sightings, or null if it is empty. Of copies, the one that arrived first stays."""
+    order = (*SIGHTING_KEY, "batch_time", *_OVERVIEW)
+    return F.array_min(F.transform(candidates, lambda seen: F.struct(*[seen[name].alias(name) for name in order])))
+
+
+def _corrections(holder: Column, winner: Column) -> Column:
+    """The changes to the counts when an id's ``winner`` follows its ``holder``; none if they are the same."""
 
+    def signed(sighting: Column, sign: int) -> Column:
+        counts = [(sign * sighting[name]).alias(name) for name in _COUNTS]
+        return F.struct(sighting["country"].alias("country"), *counts)
 
-def _corrections(_: tuple, sightings: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """How the counts change with one id's new sightings."""
-    challenger = min(tuple(row[1:]) for chunk in sightings for row in chunk.to_numpy().tolist())
-    holder = state.getOption
-    if holder and holder[:2] <= challenger[:2]:
-        return
-    state.update(challenger)
-    signed = [(challenger, 1), (holder, -1)] if holder else [(challenger, 1)]
-    changes = [(country, *(sign * count for count in counts)) for (_, _, country, *counts), sign in signed]
-    yield pd.DataFrame(changes, columns=list(_OVERVIEW))
+    added, taken_back = signed(winner, 1), signed(holder, -1)
+    return F.when(holder.isNull(), F.array(added)).when(winner != holder, F.array(added, taken_back))
