@@ -118,11 +118,22 @@ def test_empty_table(spark):
 def test_query_digests_the_sample_corpus(spark, data_root):
     folder = str(data_root / "sf0.001")
     docs = by_id(queries.read_corpus_table(spark, folder, "documents"))
+    texts = [doc["text"] for doc in docs.values()]
     expected = [
         (
             doc_id, row["n_bytes"], row["n_bytes"] - len(row["kept"]), len(row["spans"]),
-            hashlib.sha256(row["kept"]).hexdigest()
+            hashlib.sha256(row["kept"]).hexdigest(), by_words["n_bytes"] - len(by_words["kept"])
         )
-        for doc_id, row in zip(docs, plain_removal([doc["text"] for doc in docs.values()], 400))
+        for doc_id, row, by_words in zip(docs, plain_removal(texts, 400), plain_removal(texts, 2**31, 51))
     ]
     assert as_tuples(queries.repeated_passage_removals(spark, folder), "*") == sorted(expected)
+
+
+def test_query_reports_a_repeat_of_over_50_words_that_is_too_short_to_remove(spark, tmp_path):
+    brief, fewer = (" ".join(f"{letter}{number}" for number in range(size)) for letter, size in (("w", 51), ("v", 50)))
+    texts = [f"{prose(seed, 30)} {run}" for seed, run in enumerate([brief, brief])] + [fewer, f"again {fewer}", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.repeated_passage_removals(spark, str(tmp_path))
+    assert as_tuples(result, "doc_id", "n_removed", "n_word_run_bytes") == [
+        (0, 0, len(brief)), (1, 0, len(brief)), (2, 0, 0), (3, 0, 0), (4, 0, 0)
+    ]

@@ -115,13 +115,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur again, and a digest of the rest."""
-    return remove_repeated_passages(_documents(spark, data_dir)).select(
+    """How much of each document lies in passages of 400 bytes that occur again, and a digest of the rest.
+
+    Fifty words often have fewer bytes than that, so ``n_word_run_bytes`` also tells how much lies in repeated passages
+    of over 50 words, removed or not.
+    """
+    in_word_runs = F.aggregate("word_spans", F.lit(0), lambda total, span: total + (span["stop"] - span["start"]))
+    return remove_repeated_passages(_documents(spark, data_dir), n_words=51, keep_word_runs=True).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        in_word_runs.cast("long").alias("n_word_run_bytes"),
     )
 
 

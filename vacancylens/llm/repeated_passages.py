@@ -31,7 +31,8 @@ from vacancylens.session import default_settings
 
 _SUFFIX = "key struct<doc_id long, text_hash long>, position int, leading binary, trailing binary"
 _MATCH = f"{_SUFFIX}, n_leading int, n_trailing int, open_lengths array<int>"
-_RESULT = "n_bytes long, spans array<struct<start int, stop int>>, kept binary"
+_SPANS = "array<struct<start int, stop int>>"
+_RESULT = f"n_bytes long, spans {_SPANS}, kept binary"
 
 # Suffixes are long keys. This many for each bucket keep buckets within about twice their mean size.
 _SPLITTER_SAMPLE = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": 10}
@@ -44,6 +45,7 @@ def remove_repeated_passages(
     carry: Sequence[str] = ("doc_id",),
     bucket_size: int = 30_000,
     n_words: int | None = None,
+    keep_word_runs: bool = False,
 ) -> DataFrame:
     """The ``carry`` columns with ``n_bytes``, the removed byte ``spans`` and the ``kept`` bytes of each UTF-8 text.
 
@@ -52,8 +54,8 @@ def remove_repeated_passages(
     With ``whole_characters`` they are widened to the characters they touch, so that ``kept`` is valid UTF-8.
 
     With ``n_words``, at least 8, every run of so many words that also starts anywhere else is removed as well, however
-    few bytes it has and whatever white space lies between its words. Both kinds are judged on the input. A null text
-    is empty.
+    few bytes it has and whatever white space lies between its words. With ``keep_word_runs`` these runs are not
+    removed, but listed as ``word_spans``. Both kinds are judged on the input. A null text is empty.
     """
     keyed = docs.select(row_key(), text_bytes())
     rows = docs.select(F.struct(*carry).alias("carried"), row_key(), text_bytes())
@@ -66,10 +68,15 @@ def remove_repeated_passages(
     def cut(batches):
         for batch, texts in text_batches(batches):
             found = batch.drop_columns(["key", "carried"]).to_pylist()
-            spans, kept = zip(*(_cut(row["text"], _found_spans(row), whole_characters) for row in found))
-            yield {"carried": batch["carried"], "n_bytes": np.diff(texts.offsets), "spans": spans, "kept": kept}
-
-    fields = StructType.fromDDL(_RESULT)
+            in_words = [spans_in_text(row["text"], _found_spans(row, "code_")) for row in found]
+            gone = (sorted(_found_spans(row) + ([] if keep_word_runs else runs)) for row, runs in zip(found, in_words))
+            spans, kept = zip(*(_cut(row["text"], some, whole_characters) for row, some in zip(found, gone)))
+            columns = {"carried": batch["carried"], "n_bytes": np.diff(texts.offsets), "spans": spans, "kept": kept}
+            if keep_word_runs:
+                columns["word_spans"] = [_cut(row["text"], runs, False)[0] for row, runs in zip(found, in_words)]
+            yield columns
+
+    fields = StructType.fromDDL(f"{_RESULT}, word_spans {_SPANS}" if keep_word_runs else _RESULT)
     result = map_batches(rows, cut, StructType([rows.schema["carried"], *fields]))
     unpacked = [F.col("carried")[name].alias(name) for name in carry if name not in fields.names]
     return result.select(*unpacked, *fields.names)
@@ -154,10 +161,9 @@ def _equal_open_windows(matches: DataFrame, length: int) -> DataFrame:
     return windows.withColumn("n_equal", n_equal).where(F.col("n_equal") > 1)
 
 
-def _found_spans(row: dict) -> list[tuple[int, int]]:
-    """A row's spans of both kinds, as ordered bytes of its text."""
-    in_bytes, in_codes = (list(zip(row.get(f"{of}starts") or [], row.get(f"{of}stops") or [])) for of in ("", "code_"))
-    return sorted(in_bytes + spans_in_text(row["text"], in_codes))
+def _found_spans(row: dict, kind: str = "") -> list[tuple[int, int]]:
+    """A row's ordered spans of its text, or with the kind ``code_`` those of its words' codes."""
+    return list(zip(row.get(f"{kind}starts") or [], row.get(f"{kind}stops") or []))
 
 
 def _cut(text: bytes, found: list[tuple[int, int]], whole_characters: bool) -> tuple[list[tuple], bytes]:
