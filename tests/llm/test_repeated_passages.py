@@ -16,6 +16,7 @@ from vacancylens.llm.repeated_passages import remove_repeated_passages
 from vacancylens.llm.suffix_sampling import sample_suffixes
 from vacancylens.llm.suffix_sort import SortedStrings
 from vacancylens.llm.words import Texts
+from vacancylens.llm.workspace import Workspace
 
 
 def word_runs(text, n_words):
@@ -115,6 +116,26 @@ def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
 
+def test_runs_of_words_need_only_one_python_worker_in_a_task(spark, monkeypatch, capsys):
+    store, python_steps = Workspace.store, []
+
+    def explained(workspace, rows):
+        rows.explain()
+        python_steps.append(capsys.readouterr().out.count("MapInArrow"))
+        return store(workspace, rows)
+
+    monkeypatch.setattr(Workspace, "store", explained)
+    assert_plain(spark, [prose(1, 60), prose(1, 60), prose(2, 60)], 400, n_words=51)
+    assert max(python_steps) == 1
+
+
+def test_repeats_are_searched_a_few_megabytes_at_a_time(spark, large_batches):
+    texts = [random.Random(seed // 2).randbytes(25_000).hex() for seed in range(100)]
+    result = remove_repeated_passages(documents(spark, texts, partitions=1))
+    assert large_batches.value == 0
+    assert as_tuples(result, "n_bytes", "kept") == [(50_000, b"")] * 100
+
+
 def test_query_digests_the_sample_corpus(spark, data_root):
     folder = str(data_root / "sf0.001")
     docs = by_id(queries.read_corpus_table(spark, folder, "documents"))

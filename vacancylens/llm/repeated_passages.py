@@ -12,7 +12,7 @@ the same steps, with the codes of their words (``word_codes``) in place of the t
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -24,8 +24,9 @@ from pyspark.sql.types import StructType
 from vacancylens.llm.arrays import list_parts, owners
 from vacancylens.llm.suffix_sampling import SAMPLE_FIELDS, sample_suffixes, seed_length
 from vacancylens.llm.suffix_sort import match_bucket
-from vacancylens.llm.tasks import map_batches, map_texts, row_key, text_batches, text_bytes
+from vacancylens.llm.tasks import SMALL_BATCHES, map_batches, map_texts, row_key, text_batches, text_bytes
 from vacancylens.llm.word_codes import CODE_BYTES, spans_in_text, word_codes
+from vacancylens.llm.words import Texts
 from vacancylens.llm.workspace import Workspace, scratch_tables, store_result
 from vacancylens.session import default_settings
 
@@ -61,8 +62,7 @@ def remove_repeated_passages(
     rows = docs.select(F.struct(*carry).alias("carried"), row_key(), text_bytes())
     rows = rows.join(repeated_spans(keyed, length, bucket_size), "key", "left")
     if n_words:
-        coded = map_texts(keyed, lambda: word_codes, "codes binary", ["key"]).toDF("key", "text")
-        runs = repeated_spans(coded, CODE_BYTES * n_words, bucket_size)
+        runs = repeated_spans(keyed, CODE_BYTES * n_words, bucket_size, word_codes)
         rows = rows.join(runs.toDF("key", "code_starts", "code_stops"), "key", "left")
 
     def cut(batches):
@@ -82,13 +82,19 @@ def remove_repeated_passages(
     return result.select(*unpacked, *fields.names)
 
 
-def repeated_spans(docs: DataFrame, length: int, bucket_size: int) -> DataFrame:
-    """``(key, starts, stops)`` for each ``(key, text)`` with repeats: ordered, overlapping spans that cover them."""
+def repeated_spans(
+    docs: DataFrame, length: int, bucket_size: int, recode: Callable[[Texts], Texts] = lambda texts: texts
+) -> DataFrame:
+    """``(key, starts, stops)`` for each ``(key, text)`` with repeats: ordered, overlapping spans that cover them.
+
+    Lengths and spans refer to the texts as ``recode`` rewrites them. It runs inside the steps that read the texts,
+    because a step of its own would give every core a second Python worker, which stays for the rest of the session.
+    """
     seed = seed_length(length)
-    with scratch_tables(docs.sparkSession) as scratch:
-        sampled = map_texts(docs, lambda: lambda texts: sample_suffixes(texts, length), SAMPLE_FIELDS, ["key"])
+    with default_settings(docs.sparkSession, SMALL_BATCHES), scratch_tables(docs.sparkSession) as scratch:
+        sampled = map_texts(docs, lambda: lambda texts: sample_suffixes(recode(texts), length), SAMPLE_FIELDS, ["key"])
         sampled = scratch.store(sampled)
-        suffixes = scratch.store(_cut_suffixes(docs, _shared_anchors(sampled, scratch)))
+        suffixes = scratch.store(_cut_suffixes(docs, _shared_anchors(sampled, scratch), recode))
         forward = _sort_and_match(suffixes, length, bucket_size, scratch)
         backward = _sort_and_match(forward.dropna(subset="leading"), length, bucket_size, scratch)
 
@@ -116,11 +122,12 @@ def _shared_anchors(sampled: DataFrame, scratch: Workspace) -> DataFrame:
     return scratch.store(by_text.agg(in_order.alias("anchors")))
 
 
-def _cut_suffixes(docs: DataFrame, anchors: DataFrame) -> DataFrame:
+def _cut_suffixes(docs: DataFrame, anchors: DataFrame, recode: Callable[[Texts], Texts]) -> DataFrame:
     """A suffix for each anchor, with as many bytes on either side as its windows need."""
 
     def cut(batches):
         for batch, texts in text_batches(batches):
+            texts = recode(texts)
             (positions, offsets), (starts, _), (stops, _) = (list_parts(batch[name]) for name in bounds)
             rows, data = owners(offsets), texts.data.tobytes()
             places = (np.array([starts, positions, stops]) + texts.offsets[rows]).T.tolist()
@@ -139,7 +146,8 @@ def _cut_suffixes(docs: DataFrame, anchors: DataFrame) -> DataFrame:
 def _sort_and_match(suffixes: DataFrame, length: int, bucket_size: int, scratch: Workspace) -> DataFrame:
     def match(batches):
         if bucket := list(batches):
-            yield match_bucket(pa.concat_batches(bucket), length, seed_length(length))
+            bucket = pa.concat_batches(bucket)
+            yield match_bucket(bucket, length, seed_length(length))
 
     n_buckets = max(1, math.ceil(suffixes.count() / bucket_size))
     serial = F.monotonically_increasing_id().alias("serial")

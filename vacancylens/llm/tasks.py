@@ -17,6 +17,9 @@ from vacancylens.llm.words import Texts
 # Working arrays take some tens of bytes for each byte of text.
 BATCH_BYTES = 2 << 20
 
+# By default Spark hands a worker up to 64 MB at once. Both sides then keep buffers of that size, outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES}
+
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 

@@ -9,8 +9,6 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from vacancylens.llm.arrays import binary_array
-from vacancylens.llm.tasks import Columns
 from vacancylens.llm.words import NON_SPACE, Texts
 
 CODE_BYTES = 4
@@ -18,10 +16,10 @@ CODE_BYTES = 4
 _WORD = re.compile(rb"\S+")
 
 
-def word_codes(texts: Texts) -> Columns:
-    """The ``codes`` of each text's words, back to back."""
+def word_codes(texts: Texts) -> Texts:
+    """The codes of each text's words, back to back."""
     words = texts.words(NON_SPACE)
-    return {"codes": binary_array(words.hashes().astype("<u4").view(np.uint8), CODE_BYTES * words.offsets)}
+    return Texts(words.hashes().astype("<u4").view(np.uint8), CODE_BYTES * words.offsets)
 
 
 def spans_in_text(text: bytes, code_spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
