@@ -101,6 +101,17 @@ def test_weight_rows_grow_with_the_corpus_up_to_their_bound(spark):
     assert Training(max_hash_bits=24).n_rows(10**7) == 1 << 24 and Training(hash_bits=8).n_rows(10**7) == 1 << 8
 
 
+def test_workers_are_handed_a_few_megabytes_at_a_time_and_learn_the_same(spark, configure, large_batches):
+    docs = documents(spark, [prose(seed, 2000) for seed in range(20)] * 30, partitions=1)
+    model = train_language_model(docs, Training(hash_bits=12))
+    assert score_texts(docs, model).count() == 600
+    assert large_batches.value == 0
+
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "64m"})
+    assert np.array_equal(train_language_model(docs, Training(hash_bits=12)).weights, model.weights)
+    assert large_batches.value > 0
+
+
 def test_model_beats_the_unigram_base_on_held_out_documents(spark, data_dir):
     rows = by_id(queries.language_model_scores(spark, data_dir)).values()
     assert {row["train_tokens"] for row in rows} == {sum(row["n_tokens"] for row in rows if not row["held_out"])}

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from vacancylens.llm.arrays import list_array, offsets_of, segment_sums
 from vacancylens.llm.maxent import BRANCHES, AdaGrad, WordClasses, context_features, log_gains
-from vacancylens.llm.tasks import Columns, map_batches, map_texts, text_batches, text_bytes
+from vacancylens.llm.tasks import SMALL_BATCHES, Columns, map_batches, map_texts, text_batches, text_bytes
 from vacancylens.llm.words import NON_SPACE, Texts, Words
 from vacancylens.llm.workspace import scratch_tables, store_result
+from vacancylens.session import default_settings
 
 # What is added to every count, and to that of the one unknown token.
 SMOOTHING = 0.5
@@ -30,6 +31,7 @@ SMOOTHING = 0.5
 _MIN_HASH_BITS = 17
 _ROWS_PER_BLOCK = 512
 _BLOCKS_PER_BATCH = 64
+_MAX_WAITING_TEXTS = 10_000
 _SCORES = "n_tokens long, n_frequent long, frequent_log double, gain double, rare array<binary>, shift array<float>"
 
 
@@ -87,7 +89,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     """
     texts = docs.select(text_bytes())
     by_batch = map_batches(texts, _count_tokens, "word binary, count long")
-    counts = store_result(by_batch.groupBy("word").agg(F.sum("count").alias("count")), "token-counts")
+    with default_settings(docs.sparkSession, SMALL_BATCHES):
+        counts = store_result(by_batch.groupBy("word").agg(F.sum("count").alias("count")), "token-counts")
 
     # Words count as frequent by whole octaves of their counts, which needs neither a sort nor a rule for ties.
     octave = F.floor(F.log2("count"))
@@ -146,7 +149,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         }
 
     scored = map_texts(docs, lambda: score, _SCORES).withColumn("serial", F.monotonically_increasing_id())
-    scored = store_result(scored, "text-scores")
+    with default_settings(docs.sparkSession, SMALL_BATCHES):
+        try:
+            scored = store_result(scored, "text-scores")
+        finally:
+            shared.destroy()
     rare_tokens = scored.select("serial", F.inline(F.arrays_zip("rare", "shift")).alias("word", "shift"))
     log_mass = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
     rare = rare_tokens.join(model.counts, "word", "left").groupBy("serial").agg(
@@ -200,6 +207,16 @@ def _minibatches(n_tokens: int, training: Training) -> Iterator[slice]:
     return (slice(start, start + training.minibatch) for start in range(0, n_tokens, training.minibatch))
 
 
+def _lessons(batches: Iterable[pa.RecordBatch]) -> Iterator[Texts]:
+    """The texts whose tokens are shuffled together. A batch's last slice is filled up from the next batch."""
+    waiting = []
+    for batch in batches:
+        slices = list(text_batches([pa.concat_batches([*(rows for rows, _ in waiting), batch])]))
+        waiting = [slices.pop()] if slices and len(slices[-1][0]) < _MAX_WAITING_TEXTS else []
+        yield from (texts for _, texts in slices)
+    yield from (texts for _, texts in waiting)
+
+
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for _, texts in text_batches(batches):
         tokens = _tokens(texts)
@@ -231,7 +248,7 @@ def _add_mean_change(
 
     schema = "first_row long, change binary"
     means = map_batches(map_batches(texts, learn, schema).repartition("first_row"), average, schema)
-    with scratch_tables(texts.sparkSession) as scratch:
+    with default_settings(texts.sparkSession, SMALL_BATCHES), scratch_tables(texts.sparkSession) as scratch:
         try:
             means = scratch.store(means)
         finally:
@@ -251,11 +268,13 @@ def _task_change(
     """Learn from one task's texts, and yield the change of every block of rows that had a step."""
     learner = AdaGrad(classes, state[:, :-1], state[:, -1], training.learning_rate)
     shuffler = np.random.default_rng(0)
-    for _, batch in text_batches(batches):
-        outcomes, features = _examples(_tokens(batch), frequent, tail, training)
+    for texts in _lessons(batches):
+        outcomes, features = _examples(_tokens(texts), frequent, tail, training)
+        pa.default_memory_pool().release_unused()
         order = shuffler.permutation(len(outcomes))
         for part in _minibatches(len(order), training):
             learner.step(outcomes[order[part]], features.take(order[part], axis=1))
+        del outcomes, features, order
 
     def change_from(first_row):
         rows = slice(first_row, first_row + _ROWS_PER_BLOCK)
