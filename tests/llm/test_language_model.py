@@ -5,10 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, as_tuples, by_id, documents, lower, prose, spaced_words
-from vacancylens.llm import queries
+from vacancylens.llm import language_model, queries
 from vacancylens.llm.language_model import Training, score_texts, train_language_model
 from vacancylens.llm.maxent import BRANCHES, AdaGrad, WordClasses, log_gains
 
@@ -112,6 +113,37 @@ def test_workers_are_handed_a_few_megabytes_at_a_time_and_learn_the_same(spark,
     assert large_batches.value > 0
 
 
+def learn_in_one_task(model, texts):
+    """The blocks that a task would send after learning from the texts, starting from zero weights."""
+    state = np.zeros((len(model.weights), BRANCHES + 1), np.float32)
+    state[:, -1] = model.training.damping
+    batch = pa.record_batch({"text": pa.array([(text or "").encode() for text in texts], pa.binary())})
+    changes = language_model._task_change([batch], model.frequent, model.tail, model.classes, state, model.training)
+    return [block for change in changes for block in change["change"]]
+
+
+def test_shuffled_changes_are_smaller_than_the_changed_weights_alone_under_lz4(spark):
+    texts = [prose(seed, 300) for seed in range(30)]
+    model = train_language_model(documents(spark, texts, partitions=1), Training(hash_bits=12, synchronisations=1))
+    sent = b"".join(learn_in_one_task(model, texts))
+    changed = model.weights[model.weights != 0]
+    assert len(pa.compress(sent, "lz4")) < len(pa.compress(changed, "lz4"))
+
+
+@pytest.mark.parametrize("texts", [ODD_TEXTS, [None], [""]], ids=["odd", "null", "empty"])
+@pytest.mark.parametrize("hash_bits", [4, 12])
+def test_what_a_lone_task_learns_reaches_the_model_bit_for_bit(spark, monkeypatch, texts, hash_bits):
+    rows = [(doc_id, text) for doc_id in (None, 7, 7) for text in texts]
+    docs = documents(spark, rows, partitions=1)
+    model = train_language_model(docs, Training(hash_bits=hash_bits, synchronisations=1))
+
+    learner = AdaGrad(model.classes, np.zeros_like(model.weights), np.full(len(model.weights), 8.0), learning_rate=0.5)
+    monkeypatch.setattr(language_model, "AdaGrad", lambda *_: learner)
+    learn_in_one_task(model, [row.text for row in docs.collect()])
+    assert np.array_equal(model.weights, learner.weights)
+    assert score_texts(docs, model).count() == len(rows)
+
+
 def test_model_beats_the_unigram_base_on_held_out_documents(spark, data_dir):
     rows = by_id(queries.language_model_scores(spark, data_dir)).values()
     assert {row["train_tokens"] for row in rows} == {sum(row["n_tokens"] for row in rows if not row["held_out"])}

@@ -34,6 +34,9 @@ _BLOCKS_PER_BATCH = 64
 _MAX_WAITING_TEXTS = 10_000
 _SCORES = "n_tokens long, n_frequent long, frequent_log double, gain double, rare array<binary>, shift array<float>"
 
+# Step sizes recur, but the shuffle's own LZ4 gains little on floats. Higher levels cost much more and save little.
+_ZSTD_LEVEL = 4
+
 
 @dataclass(frozen=True)
 class Training:
@@ -288,13 +291,18 @@ def _task_change(
 
 
 def _pack(block: np.ndarray) -> bytes:
-    """A bit for each value, and then those that aren't zero. A task leaves most weights of a large table alone."""
+    """A bit for each value, and then those that aren't zero, compressed without loss.
+
+    A task leaves most weights of a large table alone. Even so, these blocks are most of what training shuffles.
+    """
     values = block.astype(np.float32).ravel()
     is_set = values != 0
-    return np.packbits(is_set).tobytes() + values.compress(is_set).tobytes()
+    packed = np.packbits(is_set).tobytes() + values.compress(is_set).tobytes()
+    return pa.Codec("zstd", _ZSTD_LEVEL).compress(packed, asbytes=True)
 
 
-def _unpack(packed: bytes, shape: tuple[int, int]) -> np.ndarray:
+def _unpack(compressed: bytes, shape: tuple[int, int]) -> np.ndarray:
+    packed = pa.input_stream(pa.py_buffer(compressed), compression="zstd").read()
     values = np.zeros(math.prod(shape), np.float32)
     bits = np.frombuffer(packed, np.uint8, math.ceil(len(values) / 8))
     values[np.flatnonzero(np.unpackbits(bits).view(bool))] = np.frombuffer(packed[len(bits) :], np.float32)
