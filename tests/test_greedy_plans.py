@@ -66,6 +66,48 @@ def test_search_overlap_counts_promoted_ids_exactly(spark, many_partitions, min_
     assert sorted(search_overlap(sightings(spark, found), min_shared).collect()) == expected
 
 
+@pytest.mark.parametrize("min_shared", [2, 5])
+def test_search_overlap_ignores_nulls_and_repeats(spark, many_partitions, min_shared):
+    ids = ["", "0", "00", "1", "2"]
+    found = {
+        ("gb", ""): ids, ("gb", "twice"): [*ids, *ids, "own", None], ("gb", "one short"): [*ids[1:], None, None],
+        ("gb", "no ids"): [None], ("gb", None): ids, (None, ""): ids, (None, "twice"): ids, ("it", "twice"): ids,
+    }
+    postings = postings_table(spark, [
+        {"country": country, "search_query": query, "id": posting_id}
+        for (country, query), seen in found.items()
+        for posting_id in seen
+    ])
+    pairs = [("", "one short", 5, 4, 4, 4 / 5), ("", "twice", 5, 6, 5, 5 / 6), ("one short", "twice", 4, 6, 4, 4 / 6)]
+    expected = [("gb", *pair) for pair in pairs if pair[4] >= min_shared]
+    assert sorted(search_overlap(postings.union(postings), min_shared).collect()) == expected
+    assert search_overlap(postings.limit(0), min_shared).isEmpty()
+
+
+def shuffles(plan):
+    """The column names and the number of rows of each shuffle in a plan that has run."""
+    if plan.nodeName() == "Exchange":
+        yield list(plan.schema().names()), plan.metrics().apply("shuffleRecordsWritten").value()
+    for number in range(plan.children().size()):
+        yield from shuffles(plan.children().apply(number))
+
+
+@pytest.fixture
+def overlap_shuffles(spark, many_partitions, configure):
+    """The shuffles behind the overlap of searches of which many meet by chance, and few share five ids."""
+    configure({"spark.sql.adaptive.enabled": "false"})
+    pairs = search_overlap(sightings(spark, random_searches(200, 150, seed=10)))
+    assert pairs.collect()
+    return list(shuffles(pairs._jdf.queryExecution().executedPlan()))
+
+
+def test_search_overlap_looks_up_ids_only_for_pairs_that_can_qualify(overlap_shuffles):
+    (n_counted,) = [n_rows for columns, n_rows in overlap_shuffles if "max" in columns]
+    (n_asked,) = [n_rows for columns, n_rows in overlap_shuffles if "n_known" in columns]
+    (n_met,) = [n_rows for columns, n_rows in overlap_shuffles if columns == ["country", "query_a", "query_b", "sum"]]
+    assert n_counted < n_asked < n_met
+
+
 def plain_learning_path(country, pool):
     learned, path = set(), []
 

search_overlap: look up ids only for pairs that can still qualify

Symptom: Finding overlapping searches shuffled 68 MB for a 0.05 GB table of which it reads three columns.
Evidence: Every pair that met on one id had up to eight widespread ids looked up, and hits and misses alike were shuffled again: 29 MB for a result of 4,437 pairs.
Fix: Ask a search only about ids that it can have, and drop pairs that cannot reach the threshold before the lookup and misses right after it. The counts stay exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 460 -> 402 s, shuffle 0.94 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 155 -> 139 MB; at 6 GB of input CPU 1365 -> 1126 s, shuffle 6.07 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 453 -> 319 MB; with hot keys, at 1 GB of input CPU 477 -> 389 s, shuffle 0.94 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 155 -> 139 MB.

@@ -56,7 +56,7 @@ def search_overlap(postings: DataFrame, min_shared: int = 5) -> DataFrame:
     A promoted id appears in nearly every search, and pairing the searches on it would take quadratic time. So each
     search sets aside its ``min_shared - 1`` most widespread ids (prefix filtering; Chaudhuri, Ganti and Kaushik,
     ICDE 2006). Two searches that qualify still meet on another id, and the ids set aside are then looked up for just
-    those pairs.
+    those pairs that they could bring up to ``min_shared``.
     """
     finds = checkpoint(_finds(postings))
     reach = finds.groupBy("country", "id").agg(F.count("*").alias("n_searches")).where(F.col("n_searches") > 1)
@@ -64,18 +64,20 @@ def search_overlap(postings: DataFrame, min_shared: int = 5) -> DataFrame:
 
     breadth = F.struct("n_searches", "id")
     widespread = top_per_group(shared, SEARCH_KEY, min_shared, breadth.desc()).groupBy(*SEARCH_KEY).agg(
-        F.collect_list(F.when(F.col("place") < min_shared, F.col("id"))).alias("set_aside"),
+        F.collect_list(F.when(F.col("place") < min_shared, breadth)).alias("set_aside"),
         F.max(F.when(F.col("place") == min_shared, breadth)).alias("cut"),
     )
-    searches = broadcast_if_small(widespread.join(finds.groupBy(*SEARCH_KEY).count(), SEARCH_KEY))
+    sizes = finds.groupBy(*SEARCH_KEY).count()
+    searches = broadcast_if_small(widespread.where(F.col("cut").isNotNull()).join(sizes, SEARCH_KEY))
     prefixes = shared.join(searches, SEARCH_KEY).where(breadth <= F.col("cut"))
 
     candidates = _count_meetings(checkpoint(prefixes.select(*finds.columns)))
     for side in "ab":
-        names = {"search_query": f"query_{side}", "set_aside": f"set_aside_{side}", "count": f"n_{side}"}
-        candidates = candidates.join(searches.drop("cut").withColumnsRenamed(names), ["country", f"query_{side}"])
+        stems = {"search_query": "query", "set_aside": "set_aside", "cut": "cut", "count": "n"}
+        names = {name: f"{stem}_{side}" for name, stem in stems.items()}
+        candidates = candidates.join(searches.withColumnsRenamed(names), ["country", f"query_{side}"])
 
-    pairs = _add_ids_set_aside(candidates, shared).where(F.col("n_shared") >= min_shared)
+    pairs = _add_ids_set_aside(candidates, shared, min_shared).where(F.col("n_shared") >= min_shared)
     return pairs.withColumn("jaccard", F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared")))
 
 
@@ -133,21 +135,27 @@ def _delegate_ids(finds: DataFrame) -> DataFrame:
     return alike.agg(F.min("id").alias("id"), F.count("*").alias("n_ids")).drop(*marks)
 
 
-def _add_ids_set_aside(candidates: DataFrame, finds: DataFrame) -> DataFrame:
-    """Complete each pair's count with the ids that both set aside, and those that one did and the other has seen."""
+def _add_ids_set_aside(candidates: DataFrame, finds: DataFrame, min_shared: int) -> DataFrame:
+    """Complete each pair's count with the ids that both set aside, and those that one did and the other has seen.
+
+    A search has set aside all its ids above its cut, so it is asked only about those up to the cut. Pairs are dropped
+    before each shuffle if they cannot reach ``min_shared``.
+    """
 
     def lookups(own: str, other: str) -> Column:
-        only_own = F.array_except(f"set_aside_{own}", f"set_aside_{other}")
+        undecided = F.filter(f"set_aside_{own}", lambda breadth: breadth <= F.col(f"cut_{other}"))
         other_query = F.col(f"query_{other}").alias("search_query")
-        return F.transform(only_own, lambda found: F.struct(found.alias("id"), other_query))
+        return F.transform(undecided, lambda breadth: F.struct(breadth["id"].alias("id"), other_query))
 
     pair = ["country", "query_a", "query_b", "n_a", "n_b"]
     n_known = F.col("n_met") + F.array_size(F.array_intersect("set_aside_a", "set_aside_b"))
-    asked = candidates.select(
-        *pair, n_known.alias("n_known"), F.inline_outer(F.concat(lookups("a", "b"), lookups("b", "a")))
-    )
+    wanted = F.concat(lookups("a", "b"), lookups("b", "a"))
+    within_reach = candidates.where(n_known + F.array_size(wanted) >= min_shared)
+    asked = within_reach.select(*pair, n_known.alias("n_known"), F.inline_outer(wanted))
     answered = asked.join(finds, [*SEARCH_KEY, "id"], "left")
-    return answered.groupBy(*pair).agg((F.max("n_known") + F.count("n_searches")).alias("n_shared"))
+    # A miss adds nothing. It is kept only to stand for a pair that qualifies without any hit.
+    counting = answered.where(F.col("n_searches").isNotNull() | (F.col("n_known") >= min_shared))
+    return counting.groupBy(*pair).agg((F.max("n_known") + F.count("n_searches")).alias("n_shared"))
 
 
 def _pick_from_shortlist(uncovered: DataFrame, leaders: list[Row], max_picks: int) -> list[tuple[str, str, int]]:
