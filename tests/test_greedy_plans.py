@@ -108,6 +108,18 @@ def test_search_overlap_looks_up_ids_only_for_pairs_that_can_qualify(overlap_shu
     assert n_counted < n_asked < n_met
 
 
+def test_search_overlap_pairs_ordinary_ids_without_the_salted_join(overlap_shuffles):
+    assert sum(n_rows for columns, n_rows in overlap_shuffles if "salt" in columns) == 0
+
+
+def test_search_overlap_adds_up_ids_on_both_sides_of_the_salting_bound(spark, many_partitions):
+    reach = {"pair": 2, "twin": 2, "last listed": 256, "first salted": 257, "everywhere": 260}
+    found = {("gb", f"q{n:03}"): {name for name, size in reach.items() if n < size} for n in range(260)}
+    expected = [(a[1], b[1], len(found[a] & found[b])) for a, b in combinations(sorted(found), 2)]
+    pairs = search_overlap(sightings(spark, found), min_shared=1)
+    assert sorted(pairs.select("query_a", "query_b", "n_shared").collect()) == expected
+
+
 def plain_learning_path(country, pool):
     learned, path = set(), []
 

search_overlap: keep the salted join for widespread ids only

Symptom: Finding overlapping searches still shuffled 43 MB for a 0.05 GB table.
Evidence: Every shared id went through the salted self-join that is meant for promoted ids, which took seven shuffles and 17 MB, although most ids have a handful of searches.
Fix: Pair an id with at most 256 searches straight from a list of them, which takes two shuffles. Ids with more keep the salted join, so no list grows with the data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 460 -> 402 s, shuffle 0.94 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 155 -> 139 MB; at 6 GB of input CPU 1365 -> 1126 s, shuffle 6.07 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 453 -> 319 MB; with hot keys, at 1 GB of input CPU 477 -> 389 s, shuffle 0.94 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 155 -> 139 MB.

@@ -71,7 +71,7 @@ def search_overlap(postings: DataFrame, min_shared: int = 5) -> DataFrame:
     searches = broadcast_if_small(widespread.where(F.col("cut").isNotNull()).join(sizes, SEARCH_KEY))
     prefixes = shared.join(searches, SEARCH_KEY).where(breadth <= F.col("cut"))
 
-    candidates = _count_meetings(checkpoint(prefixes.select(*finds.columns)))
+    candidates = _count_meetings(checkpoint(prefixes.select(*shared.columns)))
     for side in "ab":
         stems = {"search_query": "query", "set_aside": "set_aside", "cut": "cut", "count": "n"}
         names = {name: f"{stem}_{side}" for name, stem in stems.items()}
@@ -112,14 +112,28 @@ def _finds(postings: DataFrame) -> DataFrame:
 
 def _count_meetings(finds: DataFrame) -> DataFrame:
     """``(country, query_a, query_b, n_met)``: on how many of the given ids two searches meet."""
+    fits_task = F.col("n_searches") <= _SEARCHES_PER_TASK
+    pairs = _pair_from_lists(finds.where(fits_task)).unionByName(_pair_with_salts(finds.where(~fits_task)))
+    meetings = pairs.where(F.col("query_a") < F.col("query_b"))
+    return meetings.groupBy("country", "query_a", "query_b").agg(F.sum("n_ids").alias("n_met"))
+
+
+def _pair_from_lists(finds: DataFrame) -> DataFrame:
+    """``(country, query_a, query_b, n_ids)`` for ids with few enough searches to list. Equal lists are paired once."""
+    finders = finds.groupBy("country", "id").agg(F.sort_array(F.collect_list("search_query")).alias("queries"))
+    alike = finders.where(F.array_size("queries") > 1).groupBy("country", "queries").agg(F.count("*").alias("n_ids"))
+    return alike.withColumn("query_a", F.explode("queries")).withColumn("query_b", F.explode("queries")).drop("queries")
+
+
+def _pair_with_salts(finds: DataFrame) -> DataFrame:
+    """The same for ids with any number of searches, by a join that spreads each id over several tasks."""
     delegates = finds.join(checkpoint(_delegate_ids(finds)), ["country", "id"])
     n_salts = F.ceil(F.col("n_finders") / _SEARCHES_PER_TASK)
     one_salt = F.pmod(F.xxhash64("search_query"), n_salts).alias("salt")
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt")
     left = delegates.select("country", "id", one_salt, F.col("search_query").alias("query_a"), "n_ids")
     right = delegates.select("country", "id", every_salt, F.col("search_query").alias("query_b"))
-    meetings = left.join(right, ["country", "id", "salt"]).where(F.col("query_a") < F.col("query_b"))
-    return meetings.groupBy("country", "query_a", "query_b").agg(F.sum("n_ids").alias("n_met"))
+    return left.join(right, ["country", "id", "salt"]).drop("id", "salt")
 
 
 def _delegate_ids(finds: DataFrame) -> DataFrame:
