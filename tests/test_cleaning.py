@@ -81,3 +81,23 @@ def test_first_sighting_is_by_file_name_as_text_and_is_kept_whole(spark):
     assert dict(jobs.dtypes) == JOBS and jobs.columns == list(JOBS)
     kept = {posting_id: (row.title, row.contract_time) for posting_id, row in by_key(jobs, "id").items()}
     assert kept == {"1": ("page 10", None), "01": ("earlier", None), "": ("", None)}
+
+
+def test_jobs_are_the_first_sightings_cleaned_however_odd_the_rows(spark):
+    full = {
+        "title": "Junior", "company": {"display_name": "Acme"}, "location": {"area": ["UK", "Leeds"]}, "country": "gb",
+        "created": "2026-05-01T10:00:00Z", "description": "remote", "salary_min": 1.0, "salary_is_predicted": "1",
+    }
+    odd = {
+        "company": {"display_name": None}, "location": {"area": [None], "display_name": " York "}, "country": None,
+        "created": "2026-02-30", "salary_min": float("nan"), "salary_max": 2.0, "salary_is_predicted": "maybe",
+    }
+    postings = postings_table(spark, [
+        {"id": "bare"}, {"id": "bare", **full}, {"id": "", **odd}, {"id": "", **full}, {"id": None, **full},
+        {"id": "full", **full}, {"id": "full", **odd}, {"id": "unplaced"}, {"id": "unplaced", "pos": None, **full},
+    ])
+    jobs = by_key(cleaning.clean_jobs(postings.union(postings).repartition(5)), "id")
+    assert jobs == by_key(cleaning.clean_sightings(cleaning.dedup_keep_first(postings)).select(*JOBS), "id")
+    cities = {posting_id: job.city for posting_id, job in jobs.items()}
+    assert cities == {"bare": None, "": "York", "full": "Leeds", "unplaced": "Leeds"}
+    assert cleaning.clean_jobs(postings.limit(0)).isEmpty()

@@ -48,6 +48,12 @@ def test_cleaning_takes_one_shuffle_and_picks_winners_before_it(plan_of):
     assert plan.count("Exchange") == 1 and "partial_min_by" in plan
 
 
+def test_cleaning_shuffles_flat_rows_and_searches_the_texts_afterwards(plan_of):
+    after, before = plan_of("clean_jobs").split("Exchange")
+    assert "fetched_at" not in before and "location" not in after
+    assert "(?iu)" in after and "(?iu)" not in before
+
+
 def test_each_text_is_searched_once(plan_of):
     assert plan_of("extract_skills").count("regexp_extract_all") == 1
 

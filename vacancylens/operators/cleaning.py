@@ -99,10 +99,17 @@ def flag_remote(postings: DataFrame, terms: Collection[str] = REMOTE_TERMS) -> D
     return postings.withColumn("is_remote", mentions_any(advert_text(), terms))
 
 
-def clean_sightings(postings: DataFrame, rates: Mapping[str, float] = FIXED_EUR_RATES) -> DataFrame:
-    """The columns of the jobs table for every given row, followed by its file_name and pos."""
+def clean_sightings(
+    postings: DataFrame, rates: Mapping[str, float] = FIXED_EUR_RATES, first_only: bool = False
+) -> DataFrame:
+    """The columns of the jobs table for every given row, followed by its file_name and pos.
+
+    ``first_only`` keeps just the first sighting of each id. That takes a shuffle, which comes where the rows are
+    narrowest: after flattening, and before any column is derived.
+    """
+    flat = flatten_postings(postings)
     return (
-        flatten_postings(postings)
+        (dedup_keep_first(flat) if first_only else flat)
         .transform(salary_midpoint)
         .transform(salary_to_eur, rates)
         .transform(flag_junior)
@@ -113,4 +120,4 @@ def clean_sightings(postings: DataFrame, rates: Mapping[str, float] = FIXED_EUR_
 
 def clean_jobs(postings: DataFrame, rates: Mapping[str, float] = FIXED_EUR_RATES) -> DataFrame:
     """The jobs table: each id's first sighting, cleaned. One shuffle, and the text is searched only after it."""
-    return clean_sightings(dedup_keep_first(postings), rates).select(*JOBS)
+    return clean_sightings(postings, rates, first_only=True).select(*JOBS)
